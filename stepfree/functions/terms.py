@@ -1,0 +1,24 @@
+"""The words and word pairs by which texts are classified."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stepfree.functions.arrays import let, matches
+
+WORD = r"[\p{L}\p{N}_]{2,}+"
+
+
+def words(text: Column | str) -> Column:
+    """The lower-cased runs of two or more letters, digits or underscores, in order."""
+    return matches(F.lower(text), WORD)
+
+
+def terms(text: Column | str) -> Column:
+    """Every word and every two consecutive words joined by a space, repeats included."""
+
+    def with_pairs(found: Column) -> Column:
+        followers = F.slice(found, 2, F.size(found))
+        pairs = F.transform(followers, lambda word, index: F.concat_ws(" ", found[index], word))
+        return F.concat(found, pairs)
+
+    return let(words(text), with_pairs)
