@@ -59,10 +59,10 @@ def luminance(color: Column) -> Column:
 
 
 def contrast_ratio(foreground: Column, background: Column) -> Column:
-    """From 1 for equal colours to 21 for black on white."""
+    """From 1 for equal colours to 21 for black on white; null if either is."""
     return let(
         F.transform(F.array(foreground, background), lambda color: luminance(color) + 0.05),
-        lambda pair: F.array_max(pair) / F.array_min(pair),
+        lambda pair: F.greatest(pair[0] / pair[1], pair[1] / pair[0]),
     )
 
 

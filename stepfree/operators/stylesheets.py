@@ -115,7 +115,7 @@ def _usable_rules(nodes: Column) -> Column:
     return let(
         F.array_distinct(F.flatten(nodes["traits"])),
         lambda on_page: F.filter(
-            F.flatten(F.transform(F.array_compact(nodes["sheet"]), css.rules)),
+            css.rules(F.array_join(nodes["sheet"], "\n")),
             lambda rule: css.has_all(on_page, F.flatten(rule["steps"]["needs"])),
         ),
     )

@@ -28,3 +28,10 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predicted_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = examples.training_rows(spread(read_table(spark, data_dir, "violations")))
     return Scorer(LinearModel.load(spark, data_dir)).classify(rows.select(examples.LABEL, "text"))
+
+
+JOBS = (
+    predict_violation_types,
+    classification_report,
+    confusion_matrix,
+)

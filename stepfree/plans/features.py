@@ -62,3 +62,15 @@ def class_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _spread_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.training_rows(spread(read_table(spark, data_dir, "violations")))
+
+
+JOBS = (
+    prepare_training_rows,
+    training_text_with_html,
+    training_row_funnel,
+    high_severity_ranking,
+    stratified_holdout_split,
+    term_vocabulary,
+    tfidf_features,
+    class_keywords,
+)

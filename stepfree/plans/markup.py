@@ -119,3 +119,28 @@ def keyboard_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _evidence(spark: SparkSession, data_dir: str, *rules: str) -> DataFrame:
     return page_evidence.rule_snippets(read_fetches(spark, data_dir), rules)
+
+
+JOBS = (
+    page_tokens,
+    page_feature_text,
+    page_structure_features,
+    markup_usage_by_domain,
+    inline_contrast_ratios,
+    stylesheet_contrast_audit,
+    approx_page_size_quantiles,
+    audit_pages,
+    recorded_violation_evidence,
+    detector_agreement,
+    duplicate_element_ids,
+    duplicate_id_evidence,
+    image_alt_evidence,
+    unnamed_control_evidence,
+    contrast_style_evidence,
+    landmark_evidence,
+    heading_evidence,
+    aria_evidence,
+    document_setup_evidence,
+    list_evidence,
+    keyboard_evidence,
+)

@@ -88,3 +88,15 @@ def html_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each domain's findings have their saved page."""
     violations = read_table(spark, data_dir, "violations")
     return saved_pages.coverage(violations, read_table(spark, data_dir, "html_files"))
+
+
+JOBS = (
+    csv_export_health,
+    profile_raw_violations,
+    preview_violations,
+    raw_value_counts,
+    uncategorized_violations,
+    clean_violations,
+    decode_html_files,
+    html_file_coverage,
+)

@@ -50,3 +50,16 @@ def approx_violation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offending markup that recurs most, where one fix removes many findings."""
     return sketches.frequent_elements(read_table(spark, data_dir, "violations"))
+
+
+JOBS = (
+    high_severity_set,
+    page_barrier_profile,
+    page_recommendations,
+    site_remediation_priorities,
+    rescan_changes,
+    violation_cooccurrence,
+    frequent_violation_sets,
+    approx_violation_reach,
+    approx_frequent_elements,
+)

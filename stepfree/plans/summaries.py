@@ -121,3 +121,17 @@ def _stacked(column: str, tables: dict[str, DataFrame]) -> DataFrame:
     for rows in others:
         stacked = stacked.unionByName(rows)
     return stacked
+
+
+JOBS = (
+    publish_violation_summaries,
+    chart_series,
+    domain_chart_series,
+    domain_violation_crosstab,
+    domain_violation_totals,
+    domain_harm_summary,
+    domain_impact_matrix,
+    domain_top_categories,
+    critical_by_domain,
+    wcag_criterion_counts,
+)

@@ -2,12 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stepfree import storage
-from stepfree.operators.frequencies import top_ranked
 
 
 @dataclass(frozen=True)
@@ -75,7 +74,8 @@ class KeyedTable:
         return reader.parquet(*[f"{self.folder}/{name}" for name in versions])
 
     def _resolved(self, log: DataFrame) -> DataFrame:
-        newest = top_ranked(log, 1, F.desc("version"), within=self.keys)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+        newest = log.withColumn("version", age).where(F.col("version") == 1)
         return newest.where(~F.col("deleted")).select(StructType.fromDDL(self.schema).names)
 
 
