@@ -1,9 +1,11 @@
 """Taking HTML apart into tags, attributes and text.
 
-Every quantifier that could backtrack is possessive and an unfinished construct swallows the rest
-of the page, so the time is linear in the page's length however broken its markup is.
+The patterns never backtrack into an attribute, and an unfinished construct swallows the rest of the
+page, so the time is linear in the page's length however broken its markup is.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,46 +19,48 @@ MAX_CHARS = 500_000
 # The attributes that bear on accessibility, besides all that start with 'aria-'.
 ACCESSIBILITY_ATTRIBUTES = "role alt title name id class href type for style".split()
 
-_TAG_NAME = r"[a-zA-Z][^\s/>]*+"
-_KEY = r"[^\s/>][^\s/>=]*+"
-_VALUE = r""""[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+"""
-_ATTRIBUTES = rf"(?:[\s/]*+{_KEY}(?:\s*+=\s*+(?:{_VALUE})|(?!\s*+=)))*+"
-
-_TEXT_RUN = r"(?:[^<]++|<(?=[^a-zA-Z/!?]))++"
-_START_TAG = rf"<{_TAG_NAME}{_ATTRIBUTES}[\s/]*+>"
-_END_TAG = rf"</{_TAG_NAME}[^>]*+>"
-_CODE_START = rf"<(?<code>(?i:script|style))(?=[\s/>]){_ATTRIBUTES}\s*+>"
-_CODE_END = r"</(?i:\k<code>)\s*+>"
+_TAG_NAME = r"(?>[a-zA-Z][^\t\n\f\r />]*)"
+_KEY = r"(?>[^\t\n\f\r />][^\t\n\f\r />=]*)"
+_GAP = r"[\t\n\f\r /]*"
+_BARE_VALUE = r"[^\t\n\f\r >]*"
+_VALUE = rf"""(?>\s*=\s*+(?:"[^"]*"|'[^']*'|(?!["']){_BARE_VALUE})|(?!\s*=))"""
+_ATTRIBUTES = rf"(?:{_GAP}{_KEY}{_VALUE})*+"
+
+_TEXT_RUN = r"(?:[^<]+|<(?=[^a-zA-Z/!?]))++"
+_START_TAG = rf"<{_TAG_NAME}{_ATTRIBUTES}{_GAP}>"
+_END_TAG = r"</[a-zA-Z][^>]*>"
+_CODE_START = rf"<(?<code>(?i:script|style))(?=[\s/>]){_ATTRIBUTES}\s*>"
+_CODE_END = r"</(?i:\k<code>)\s*>"
 _CODE_BLOCK = rf"{_CODE_START}.*?(?:{_CODE_END}|\z)"
-_PASSED_OVER = r"<!--.*?(?:-->|\z)|<[/!?][^>]*+>|<.*+"
+_PASSED_OVER = r"\s++(?=<[a-zA-Z/])|<!--.*?(?:-->|\z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*>"
 
 # Walks a complete start tag: group 1 is an attribute's name, group 2 its value without quotes.
 _NEXT_ATTRIBUTE = (
-    rf"\G(?:\A<{_TAG_NAME})?+[\s/]*+({_KEY})"
-    r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)["']?+)?+"""
+    rf"\G(?:\A<{_TAG_NAME})?+{_GAP}({_KEY})"
+    rf"""(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|{_BARE_VALUE})["']?)?"""
 )
 
 
 def pieces(html: Column | str, *, text: bool = False, end_tags: bool = False) -> Column:
     """The source of each start tag in document order, and on request text runs and end tags.
 
-    A script or style element is one piece with its body. Comments, declarations and an unfinished
-    last tag give no piece.
+    A script or style element is one piece with its body. Comments, declarations, indentation
+    between tags and an unfinished last tag give no piece.
     """
     kinds = {_TEXT_RUN: text, _END_TAG: end_tags, _CODE_BLOCK: True, _START_TAG: True}
     wanted = "|".join(kind for kind, keep in kinds.items() if keep)
     unwanted = "|".join([kind for kind, keep in kinds.items() if not keep] + [_PASSED_OVER])
-    return F.array_remove(matches(html, f"(?s)({wanted})|{unwanted}", 1), "")
+    return F.array_remove(matches(html, f"(?s)(?:{unwanted})*+(?:({wanted})|.*)", 1), "")
 
 
-def tag_name(piece: Column | str) -> Column:
-    """The lower-cased name of a start tag; empty for any other piece."""
-    return F.lower(F.regexp_extract(piece, rf"\A<({_TAG_NAME})", 1))
+def is_start_tag(piece: Column) -> Column:
+    opening = F.substring(piece, 1, 2)
+    return opening.between("<a", "<z") | opening.between("<A", "<Z")
 
 
-def end_tag_name(piece: Column | str) -> Column:
-    """The lower-cased name of an end tag; empty for any other piece."""
-    return F.lower(F.regexp_extract(piece, rf"\A</({_TAG_NAME})", 1))
+def tag_name(piece: Column | str) -> Column:
+    """The lower-cased name of a start tag, or of an end tag after its '/'; empty for text."""
+    return F.lower(F.regexp_extract(piece, rf"\A<(/?{_TAG_NAME})", 1))
 
 
 def attribute_names(tag: Column | str) -> Column:
@@ -66,11 +70,7 @@ def attribute_names(tag: Column | str) -> Column:
 
 def attributes(tag: Column | str) -> Column:
     """A start tag's attributes as ``(name, value)``. Values are decoded, and empty if absent."""
-    return F.zip_with(
-        attribute_names(tag),
-        matches(tag, _NEXT_ATTRIBUTE, 2),
-        lambda name, value: F.struct(name.alias("name"), unescaped(value).alias("value")),
-    )
+    return _per_attribute(tag, lambda name, value: F.struct(name.alias("name"), value.alias("value")))
 
 
 def first_value(attribute_list: Column, name: str) -> Column:
@@ -90,23 +90,13 @@ def is_accessibility_attribute(name: Column) -> Column:
 def tokens(html: Column | str) -> Column:
     """``(kind, token)`` for each tag, accessibility attribute and text run, in document order."""
 
-    def token(kind: str, text: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), text.alias("token"))
-
-    def of_tag(tag: Column, name: Column) -> Column:
-        kept = F.filter(attributes(tag), lambda found: is_accessibility_attribute(found["name"]))
-        body = F.when(name.isin("script", "style"), collapsed(code_body(tag)))
-        return F.concat(
-            F.array(token("tag", F.concat(F.lit("tag="), name))),
-            F.transform(kept, lambda a: token("attr", F.concat_ws("=", a["name"], a["value"]))),
-            F.array(token("text", body)),
-        )
+    def marked(kind: str, texts: Column) -> Column:
+        return F.transform(texts, lambda t: F.struct(F.lit(kind).alias("kind"), t.alias("token")))
 
     def of_piece(piece: Column) -> Column:
-        of_text = F.array(token("text", collapsed(unescaped(piece))))
-        return let(
-            tag_name(piece), lambda name: F.when(name == "", of_text).otherwise(of_tag(piece, name))
-        )
+        text, tag, of_attributes, body = _token_texts(piece)
+        of_tag = marked("tag", F.array(tag)), marked("attr", of_attributes), marked("text", body)
+        return F.when(is_start_tag(piece), F.concat(*of_tag)).otherwise(marked("text", F.array(text)))
 
     found = F.flatten(F.transform(pieces(html, text=True), of_piece))
     return F.filter(found, lambda entry: entry["token"] != "")
@@ -114,5 +104,33 @@ def tokens(html: Column | str) -> Column:
 
 def feature_text(html: Column | str, max_chars: int = MAX_CHARS) -> Column:
     """What the model sees of a page: its markup up to the limit, then that markup's tokens."""
-    seen = F.substring(html, 1, max_chars)
-    return trimmed(F.concat_ws(" ", seen, tokens(seen)["token"]))
+
+    def of_piece(piece: Column) -> Column:
+        text, *of_tag = _token_texts(piece)
+        return F.when(is_start_tag(piece), F.concat_ws(" ", *of_tag)).otherwise(text)
+
+    def with_tokens(seen: Column) -> Column:
+        found = F.array_remove(F.transform(pieces(seen, text=True), of_piece), "")
+        return F.concat(seen, F.lit(" "), F.array_join(found, " "))
+
+    return trimmed(let(F.substring(html, 1, max_chars), with_tokens))
+
+
+def _token_texts(piece: Column) -> tuple[Column, Column, Column, Column]:
+    """A piece's token if it is text. If it is a tag: its own, its attributes' and its body's."""
+    of_attributes = _per_attribute(
+        piece,
+        lambda name, value: F.when(is_accessibility_attribute(name), F.concat(name, F.lit("="), value)),
+    )
+    body = F.array_remove(F.array(collapsed(code_body(piece))), "")
+    return (
+        collapsed(unescaped(piece)),
+        F.concat(F.lit("tag="), tag_name(piece)),
+        of_attributes,
+        F.when(piece.contains("</"), body).otherwise(F.array()),
+    )
+
+
+def _per_attribute(tag: Column | str, combine: Callable[[Column, Column], Column]) -> Column:
+    values = matches(tag, _NEXT_ATTRIBUTE, 2)
+    return F.zip_with(attribute_names(tag), values, lambda name, raw: combine(name, unescaped(raw)))

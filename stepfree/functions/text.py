@@ -39,7 +39,7 @@ def keyword(text: Column | str) -> Column:
 
 def collapsed(text: Column | str) -> Column:
     """Trimmed, with one space for each run of white space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s\s+|[^\S ]", " "))
+    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
 def abbreviated(text: Column, max_length: int) -> Column:

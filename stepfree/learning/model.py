@@ -28,5 +28,5 @@ class LinearModel:
     def save(self, folder: str) -> "LinearModel":
         """Replace the model in ``folder`` and return it as a later run would load it."""
         write_table(self.terms, table_path(folder, "model_terms"))
-        write_table(self.classes.coalesce(1), table_path(folder, "model_classes"))
+        write_table(self.classes.repartition(1), table_path(folder, "model_classes"))
         return self.load(self.terms.sparkSession, folder)

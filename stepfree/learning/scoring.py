@@ -5,15 +5,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.functions.arrays import pinned
-from stepfree.functions.terms import words
 from stepfree.learning import tfidf
 from stepfree.learning.model import LinearModel
-from stepfree.learning.vectors import SparseMatrix, TermIndex
-from stepfree.operators.joins import lookup_join
+from stepfree.learning.vectors import SparseMatrix, TermIndex, as_lists, in_slices
+from stepfree.operators.joins import salted_join
 
 NAME = "violation_name"
 
@@ -32,7 +32,7 @@ class Scorer:
         self.model = model
         classes = model.classes.toArrow().sort_by(NAME)
         self.labels: list[str] = classes[NAME].to_pylist()
-        row_bytes = F.octet_length("term") + 8 * (len(self.labels) + 1)
+        row_bytes = 2 * F.octet_length("term") + 8 * (len(self.labels) + 2)
         size = model.terms.agg(F.sum(row_bytes)).first()[0] or 0
         self._shared = None
         if size <= max_broadcast_bytes:
@@ -45,14 +45,13 @@ class Scorer:
             raise ValueError("top_k must be at least 1")
         if self._shared is None:
             return _rank_by_join(rows, text, self.model, top_k)
-        best = _ranker(self._shared, top_k)("words").alias("predictions")
-        return rows.withColumn("words", pinned(words(text))).select(*rows.columns, best)
+        best = _best_classes(self._shared, "scored_text", top_k).alias("predictions")
+        return rows.withColumn("scored_text", pinned(text)).select(*rows.columns, best)
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_name`` and ``score`` of the best class for the column ``text``."""
-        ranked = self.rank(rows, F.col("text"), 1)
         best = F.inline_outer("predictions").alias("predicted_name", "score")
-        return ranked.select(*rows.columns, best)
+        return self.rank(rows, F.col("text"), 1).select(*rows.columns, best)
 
 
 def _as_arrays(terms: pa.Table, classes: pa.Table) -> tuple:
@@ -62,48 +61,56 @@ def _as_arrays(terms: pa.Table, classes: pa.Table) -> tuple:
     places = pc.index_in(entries.field(NAME), labels).fill_null(len(labels)).to_numpy()
     matrix = np.zeros((terms.num_rows, len(labels) + 1))
     matrix[pc.list_parent_indices(listed).to_numpy(), places] = entries.field("weight").to_numpy()
-    return tuple(TermIndex.of(terms)), matrix[:, :-1].copy(), classes["intercept"].to_numpy(), labels
+    intercepts = classes["intercept"].to_numpy()
+    return tuple(TermIndex.of(terms)), matrix[:, :-1].copy(), intercepts, labels
 
 
-def _ranker(shared, top_k: int):
-    @F.arrow_udf(f"array<struct<{NAME}: string, score: double>>")
-    def rank_classes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _best_classes(shared: Broadcast, text: str, top_k: int) -> Column:
+    @F.arrow_udf("array<struct<violation_name: string, score: double>>")
+    def best_classes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index, matrix, intercepts, labels = shared.value
-        for word_lists in batches:
-            vectors = SparseMatrix(TermIndex(*index).vectors(word_lists), len(word_lists))
+        for texts in in_slices(batches):
+            vectors = SparseMatrix(TermIndex(*index).vectors(texts), len(texts))
             scores = vectors.times(matrix) + intercepts
             best = np.argsort(-scores, axis=1, kind="stable")[:, :top_k]
-            fields = [labels.take(best.ravel()), np.take_along_axis(scores, best, 1).ravel()]
-            offsets = np.arange(len(best) + 1) * best.shape[1]
-            yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, [NAME, "score"]))
+            rows, classes = np.arange(len(texts)).repeat(best.shape[1]), best.ravel()
+            names = labels.take(classes)
+            yield as_lists(len(texts), rows, violation_name=names, score=scores[rows, classes])
 
-    return rank_classes
+    return best_classes(text)
 
 
 def _rank_by_join(rows: DataFrame, text: Column, model: LinearModel, top_k: int) -> DataFrame:
-    key = "text_key"
-    texts = rows.select(text.alias("text")).withColumn(key, F.sha2("text", 256)).dropDuplicates([key])
-    values = tfidf.weights(texts, model.terms, key).withColumnRenamed("weight", "value")
+    key = "text_digest"
+    keyed = rows.withColumn(key, F.sha2(text, 256))
+    texts = keyed.select(key, text.alias("text")).dropDuplicates([key])
+    values = tfidf.weights(texts, model.terms).withColumnRenamed("weight", "value")
+    # Decimals add up alike in any order, so classes that tie stay tied.
+    product = (F.col("value") * F.col("weight")).cast("decimal(28, 16)")
     sums = (
-        lookup_join(values, model.terms.select("term", F.inline("weights")), "term")
+        salted_join(values, model.terms.select("term", F.inline("weights")), "term")
         .groupBy(key, NAME)
-        .agg(F.sum((F.col("value") * F.col("weight")).cast("decimal(28, 16)")).alias("sum"))
+        .agg(F.sum(product).cast("double").alias("sum"))
         .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(F.struct(NAME, "sum"))).alias("sums"))
+        .agg(_by_class("sum").alias("sums"))
     )
-    intercepts = model.classes.agg(F.map_from_entries(F.collect_list(F.struct(NAME, "intercept"))))
+
+    def ascending(name: Column, intercept: Column, added: Column) -> Column:
+        cost = -(intercept + F.coalesce(added, F.lit(0.0)))
+        return F.when(intercept.isNotNull(), F.struct(cost.alias("cost"), name.alias(NAME)))
+
     no_sums = F.create_map().cast("map<string, double>")
-    scored = F.map_zip_with(
-        "intercepts",
-        F.coalesce(F.col("sums").cast("map<string, double>"), no_sums),
-        lambda name, start, added: F.struct((-start - F.zeroifnull(added)).alias("cost"), name.alias(NAME)),
-    )
-    in_order = F.sort_array(F.filter(F.map_values(scored), lambda entry: entry["cost"].isNotNull()))
+    costs = F.map_values(F.map_zip_with("intercepts", F.coalesce("sums", no_sums), ascending))
     best = F.transform(
-        F.slice(in_order, 1, top_k), lambda e: F.struct(e[NAME].alias(NAME), (-e["cost"]).alias("score"))
+        F.slice(F.sort_array(F.array_compact(costs)), 1, top_k),
+        lambda entry: F.struct(entry[NAME].alias(NAME), (-entry["cost"]).alias("score")),
     )
     return (
-        lookup_join(rows.withColumn(key, F.sha2(text, 256)), sums, key, "left")
-        .withColumn("intercepts", intercepts.scalar())
+        salted_join(keyed, sums, key, "left")
+        .withColumn("intercepts", model.classes.agg(_by_class("intercept")).scalar())
         .select(*rows.columns, best.alias("predictions"))
     )
+
+
+def _by_class(value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(NAME, value)))

@@ -1,12 +1,16 @@
 """The vocabulary of words and word pairs, and TF-IDF weights as tables."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepfree.functions.arrays import pinned
-from stepfree.functions.terms import terms
+from stepfree import storage
+from stepfree.learning.vectors import TermIndex, as_lists, count_terms, in_slices
 from stepfree.operators.frequencies import top_ranked
-from stepfree.operators.joins import lookup_join
+from stepfree.operators.joins import lookup_join, salted_join
 
 # A term must be in this many rows, and only this many of the commonest are kept.
 MIN_ROWS = 2
@@ -14,54 +18,88 @@ MAX_TERMS = 50_000
 
 
 def vocabulary(rows: DataFrame, min_rows: int = MIN_ROWS, max_terms: int = MAX_TERMS) -> DataFrame:
-    """``(term, occurrences, row_count, idf)`` for the commonest terms in the ``text`` of ``rows``."""
-    # Each text is listed twice: in full for the occurrences, and without repeats for the rows.
-    listed = (
-        rows.select(pinned(terms("text")).alias("terms"))
-        .select(F.posexplode(F.array("terms", F.array_distinct("terms"))).alias("once", "terms"))
-        .select("once", F.explode("terms").alias("term"))
-    )
-    counts = listed.groupBy("term").agg(
-        F.sum(1 - F.col("once")).alias("occurrences"), F.sum("once").alias("row_count")
+    """``(term, occurrences, row_count, idf)`` for the commonest terms in the column ``text``.
+
+    Each batch of texts is tallied before the shuffle. The null term counts all the rows, which
+    saves a second pass.
+    """
+    is_total, holders = F.col("term").isNull(), F.col("row_count")
+    kept = (
+        rows.select("text")
+        .mapInArrow(_tally, "term string, occurrences bigint, row_count bigint")
+        .groupBy("term")
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum(holders).alias("row_count"))
+        .where(is_total | (holders >= min_rows))
+        .orderBy(is_total.desc(), F.desc("occurrences"), "term")
+        .limit(max_terms + 1)
     )
-    kept = counts.where(F.col("row_count") >= min_rows)
-    idf = 1 + F.log((1 + rows.agg(F.count("*")).scalar()) / (1 + F.col("row_count")))
-    return kept.orderBy(F.desc("occurrences"), "term").limit(max_terms).withColumn("idf", idf)
+    all_rows = F.max(holders).over(Window.partitionBy())
+    return kept.withColumn("idf", 1 + F.log((1 + all_rows) / (1 + holders))).where(~is_total)
 
 
-def weights(texts: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """A row per text and ``known`` term in it, with a ``weight`` of unit length per text.
+def weights(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """In place of ``text``, a row per ``known`` term in it, with a ``weight`` of unit length.
 
-    ``key`` must identify a row of ``texts``. Its other columns but ``text`` are carried along.
+    A vocabulary that proves small is broadcast, and nothing is shuffled. A large one is joined.
     """
     carried = [name for name in texts.columns if name != "text"]
-    used = texts.select(*carried, F.explode(terms("text")).alias("term"))
-    values = (
-        lookup_join(used, known.select("term", "idf"), "term")
-        .groupBy(*carried, "term")
-        .agg((F.count("*") * F.max("idf")).alias("value"))
-    )
-    length = F.sqrt(F.sum(F.col("value") * F.col("value")).over(Window.partitionBy(key)))
-    return values.select(*carried, "term", (F.col("value") / length).alias("weight"))
+    small = storage.collect_if_small(known.select("term", "idf"))
+    if small is None:
+        return _weights_by_join(texts, known, carried)
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(TermIndex.of(small)))
+
+    @F.arrow_udf("array<struct<term: string, weight: double>>")
+    def term_weights(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = TermIndex(*shared.value)
+        for batch in in_slices(batches):
+            rows, columns, values = index.vectors(batch)
+            yield as_lists(len(batch), rows, term=index.terms.take(columns), weight=values)
+
+    return texts.select(*carried, F.inline(term_weights("text")))
 
 
 def finding_weights(rows: DataFrame) -> DataFrame:
     """``(id, term, weight)`` for each distinct training row. Copies do count in the vocabulary."""
-    return weights(rows.select("id", "text").dropDuplicates(["id"]), vocabulary(rows), "id")
+    return weights(rows.select("id", "text").distinct(), vocabulary(rows))
 
 
 def keywords(rows: DataFrame, label: str, n: int = 10) -> DataFrame:
     """Each label's ``n`` terms with the greatest mean weight over the label's rows."""
-    distinct = rows.groupBy("id").agg(
-        F.first(label).alias(label), F.first("text").alias("text"), F.count("*").alias("copies")
-    )
     means = (
-        weights(distinct, vocabulary(rows), "id")
+        weights(rows.select(label, "text"), vocabulary(rows))
         .groupBy(label, "term")
-        .agg(F.sum(F.col("weight") * F.col("copies")).alias("summed"))
+        .agg(F.sum("weight").alias("summed"))
         .transform(lookup_join, rows.groupBy(label).count(), label)
         .withColumn("mean_weight", F.col("summed") / F.col("count"))
     )
     # Sums differ in their last digits from run to run; rounding keeps true ties tied.
     best = top_ranked(means, n, F.round("mean_weight", 9).desc(), "term", within=[label])
     return best.select(label, "rank", "term", "mean_weight")
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        terms, (_, columns, counts) = count_terms(batch["text"])
+        yield pa.record_batch(
+            {
+                "term": pa.concat_arrays([terms, pa.nulls(1, terms.type)]),
+                "occurrences": np.append(np.bincount(columns, counts), 0).astype(np.int64),
+                "row_count": np.append(np.bincount(columns), len(batch)),
+            }
+        )
+
+
+def _weights_by_join(texts: DataFrame, known: DataFrame, carried: list[str]) -> DataFrame:
+    @F.arrow_udf("array<struct<term: string, count: bigint>>")
+    def term_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in in_slices(batches):
+            terms, (rows, columns, counts) = count_terms(batch)
+            yield as_lists(len(batch), rows, term=terms.take(columns), count=counts)
+
+    # Storing the rows makes their numbers the same for every reader and every retry.
+    number = F.monotonically_increasing_id().alias("text_number")
+    stored = storage.materialize(texts.select(*carried, number, term_counts("text").alias("terms")), "terms")
+    used = salted_join(stored.select(*carried, "text_number", F.inline("terms")), known.select("term", "idf"), "term")
+    value = F.col("count") * F.col("idf")
+    length = F.sqrt(F.sum(value * value).over(Window.partitionBy("text_number")))
+    return used.select(*carried, "term", (value / length).alias("weight"))

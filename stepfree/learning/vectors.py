@@ -1,14 +1,28 @@
-"""NumPy helpers that run inside tasks, on one Arrow batch of texts at a time."""
+"""Arrow and NumPy helpers that run inside tasks, on one batch of texts at a time.
 
+A word is a lower-cased run of two or more letters, digits or underscores. A term is a word, or two
+consecutive words joined by a space. Inside a batch, words are numbered from 1 and a term is a code
+made of its two numbers, so word pairs need not be built as strings. That is several times faster
+than Spark's regular expressions and array functions.
+"""
+
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Text that is worked on at once, which bounds a task's memory.
+_BYTES_PER_SLICE = 4 * 2**20
+
 # Entries multiplied in one step, so that the gathered rows stay in the processor's cache.
 _ENTRIES_PER_STEP = 4096
 
+_ASCII_GAPS = bytes(code for code in range(128) if not (chr(code).isalnum() or chr(code) == "_"))
+_GAPS_TO_SPACES = bytes.maketrans(_ASCII_GAPS, b" " * len(_ASCII_GAPS))
+_LOW_HALF = 2**32 - 1
+
 
 class Entries(NamedTuple):
     """The non-zero cells of a matrix."""
@@ -18,39 +32,59 @@ class Entries(NamedTuple):
     values: np.ndarray
 
 
-class TermIndex(NamedTuple):
-    """Turns lists of words into TF-IDF vectors without building the word pairs as strings.
+def in_slices(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+    """The same rows in pieces of moderate size."""
+    for batch in batches:
+        step = max(1, len(batch) * _BYTES_PER_SLICE // max(batch.nbytes, 1))
+        for start in range(0, len(batch), step):
+            yield batch.slice(start, step)
+
 
-    Words are numbered from 1, and a term's code is made of its two numbers, the second being 0 for
-    a single word.
-    """
+def as_lists(height: int, rows: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
+    """A list of structs for each of ``height`` rows, from entries in ascending order of ``rows``."""
+    entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(height + 1)), entries)
+
+
+def count_terms(texts: pa.Array) -> tuple[pa.Array, Entries]:
+    """The distinct terms of ``texts``, and how often each text holds each of them."""
+    rows, words = _words(texts)
+    numbered = pc.dictionary_encode(words)
+    rows, codes = _term_codes(rows, numbered.indices)
+    distinct = pc.dictionary_encode(codes)
+    codes = distinct.dictionary.to_numpy()
+    spelling = pa.concat_arrays([pa.nulls(1, words.type), numbered.dictionary])
+    halves = spelling.take(codes >> 32), spelling.take(codes & _LOW_HALF)
+    terms = pc.binary_join_element_wise(*halves, " ", null_handling="skip")
+    return terms, _counted(rows, distinct.indices.to_numpy())
+
+
+class TermIndex(NamedTuple):
+    """A vocabulary made ready to turn texts into TF-IDF vectors."""
 
+    terms: pa.Array
+    idf: np.ndarray
     words: pa.Array
     codes: pa.Array
-    idf: np.ndarray
 
     @classmethod
     def of(cls, vocabulary: pa.Table) -> "TermIndex":
         """Index ``(term, idf)`` rows. A term's column is its row number."""
-        parts = pc.split_pattern(vocabulary["term"].combine_chunks(), " ", max_splits=1)
-        numbered = pc.dictionary_encode(parts.flatten())
+        terms = vocabulary["term"].combine_chunks()
+        halves = pc.split_pattern(terms, " ", max_splits=1)
+        numbered = pc.dictionary_encode(halves.flatten())
         numbers = np.append(numbered.indices.to_numpy().astype(np.int64) + 1, 0)
-        starts = parts.offsets.to_numpy()
+        starts = halves.offsets.to_numpy()
         second = np.where(np.diff(starts) == 2, numbers[starts[:-1] + 1], 0)
         codes = pa.array(numbers[starts[:-1]] << 32 | second)
-        return cls(numbered.dictionary, codes, vocabulary["idf"].to_numpy())
-
-    def vectors(self, word_lists: pa.Array) -> Entries:
-        """One row of unit length per list; a list without known terms has no entries."""
-        row_of = pc.list_parent_indices(word_lists).to_numpy()
-        found = pc.index_in(word_lists.flatten(), self.words).fill_null(len(self.words))
-        numbers = found.to_numpy().astype(np.int64) + 1
-        same_row = row_of[:-1] == row_of[1:]
-        codes = np.concatenate([numbers << 32, (numbers[:-1] << 32 | numbers[1:])[same_row]])
-        rows = np.concatenate([row_of, row_of[1:][same_row]])
+        return cls(terms, vocabulary["idf"].to_numpy(), numbered.dictionary, codes)
+
+    def vectors(self, texts: pa.Array) -> Entries:
+        """One row of unit length per text; a text without known terms has no entries."""
+        rows, words = _words(texts)
+        rows, codes = _term_codes(rows, pc.index_in(words, self.words).fill_null(len(self.words)))
         columns = pc.index_in(codes, self.codes).fill_null(-1).to_numpy()
-        cells, counts = np.unique((rows << 32 | columns)[columns >= 0], return_counts=True)
-        rows, columns = cells >> 32, cells & 0xFFFFFFFF
+        rows, columns, counts = _counted(rows[columns >= 0], columns[columns >= 0])
         values = counts * self.idf[columns]
         return Entries(rows, columns, values / np.sqrt(np.bincount(rows, values * values))[rows])
 
@@ -74,14 +108,35 @@ class SparseMatrix:
             cells = np.where(steps < lengths[rows, None], starts[rows, None] + steps, -1)
             self.groups.append((rows, columns[cells], values[cells]))
 
-    def times(self, dense: np.ndarray, squared: bool = False) -> np.ndarray:
+    def times(self, dense: np.ndarray) -> np.ndarray:
         """The product with ``dense``. A row's result never depends on the other rows."""
         product = np.zeros((self.height, dense.shape[1]), dense.dtype)
         for rows, columns, values in self.groups:
-            values = values * values if squared else values
             step = max(1, _ENTRIES_PER_STEP // columns.shape[1])
             for start in range(0, len(rows), step):
                 part = slice(start, start + step)
                 gathered = dense.take(columns[part], axis=0)
                 product[rows[part]] = np.einsum("re,rek->rk", values[part], gathered)
         return product
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """All the words of ``texts`` in order, each with the number of its text."""
+    # A byte table blanks the ASCII gaps, which leaves the slower pattern little to do.
+    lowered = [(text or "").lower().encode().translate(_GAPS_TO_SPACES) for text in texts.to_pylist()]
+    spaced = pc.replace_substring_regex(pa.array(lowered, pa.string()), r"[^\pL\pN_ ]", " ")
+    runs = pc.ascii_split_whitespace(spaced)
+    is_word = pc.greater(pc.utf8_length(runs.flatten()), 1)
+    return pc.list_parent_indices(runs).filter(is_word).to_numpy(), runs.flatten().filter(is_word)
+
+
+def _term_codes(rows: np.ndarray, word_indices: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    numbers = word_indices.to_numpy().astype(np.int64) + 1
+    same_text = rows[:-1] == rows[1:]
+    pairs = (numbers[:-1] << 32 | numbers[1:])[same_text]
+    return np.concatenate([rows, rows[1:][same_text]]), np.concatenate([numbers << 32, pairs])
+
+
+def _counted(rows: np.ndarray, columns: np.ndarray) -> Entries:
+    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
+    return Entries(cells >> 32, cells & _LOW_HALF, counts)

@@ -54,10 +54,10 @@ def effective_contrast(fetches: DataFrame) -> DataFrame:
         with_html(fetches)
         .withColumn("nodes", pinned(F.transform(pieces, _node)))
         .withColumn("lineages", pinned(nesting(F.col("nodes.event"))))
-        .withColumn("rules", pinned(_usable_rules(F.col("nodes"))))
-        .withColumn("own", pinned(F.zip_with("nodes", "lineages", _own_colors)))
+        .withColumn("rules", pinned(_usable_rules(F.col("nodes.element"))))
+        .withColumn("own", pinned(F.zip_with("nodes.element", "lineages", _own_colors)))
     )
-    runs = F.array_compact(F.zip_with("nodes", "lineages", _text_run))
+    runs = F.array_compact(F.zip_with("nodes.text", "lineages", _text_run))
     return with_contrast(rows_per_fetch(styled, runs))
 
 
@@ -89,53 +89,54 @@ def _nesting(pages: pa.Array) -> pa.Array:
 
 
 def _node(piece: Column) -> Column:
-    def describe(tag: Column) -> Column:
-        name, closed, given = tag["name"], tag["closed"], tag["attributes"]
+    def element(tag: Column) -> Column:
+        name, given = tag["name"], tag["attributes"]
         inline = markup.first_value(given, "style")
-        text = abbreviated(collapsed(unescaped(piece)), EXCERPT_LENGTH)
         return F.struct(
-            F.when(closed == "", name).otherwise(F.concat(F.lit("/"), closed)).alias("event"),
             css.traits(name, given).alias("traits"),
             css.color_claims(inline, F.lit(css.INLINE), F.lit(0)).alias("claims"),
             (name.isin(*UNSEEN) | markup.first_value(given, "hidden").isNotNull()).alias("unseen"),
             F.when(name == "style", markup.code_body(piece)).alias("sheet"),
-            F.when((name == "") & (closed == ""), text).alias("text"),
         )
 
-    parts = F.struct(
-        markup.tag_name(piece).alias("name"),
-        markup.end_tag_name(piece).alias("closed"),
-        F.when(piece.rlike(r"\A<[a-zA-Z]"), markup.attributes(piece)).alias("attributes"),
-    )
-    return let(parts, describe)
+    def describe(name: Column) -> Column:
+        parts = F.struct(name.alias("name"), markup.attributes(piece).alias("attributes"))
+        return F.struct(
+            name.alias("event"),
+            F.when(markup.is_start_tag(piece), let(parts, element)).alias("element"),
+            F.when(name == "", collapsed(unescaped(piece))).alias("text"),
+        )
+
+    return let(markup.tag_name(piece), describe)
 
 
-def _usable_rules(nodes: Column) -> Column:
+def _usable_rules(elements: Column) -> Column:
     """Most rules of a real style sheet name something that the page lacks; they go at once."""
     return let(
-        F.array_distinct(F.flatten(nodes["traits"])),
+        F.array_distinct(F.flatten(F.array_compact(elements["traits"]))),
         lambda on_page: F.filter(
-            css.rules(F.array_join(nodes["sheet"], "\n")),
+            css.rules(F.array_join(elements["sheet"], "\n")),
             lambda rule: css.has_all(on_page, F.flatten(rule["steps"]["needs"])),
         ),
     )
 
 
-def _own_colors(node: Column, lineage: Column) -> Column:
-    path = F.transform(lineage, lambda index: F.col("nodes")[index]["traits"])
+def _own_colors(element: Column, lineage: Column) -> Column:
+    path = F.transform(lineage, lambda index: F.col("nodes")[index]["element"]["traits"])
 
     def applies(rule: Column) -> Column:
-        subject = F.element_at(rule["steps"], -1)["needs"]
-        return css.has_all(node["traits"], subject) & css.selects(rule["steps"], path)
+        steps = rule["steps"]
+        is_subject = css.has_all(element["traits"], F.element_at(steps, -1)["needs"])
+        return is_subject & ((F.size(steps) == 1) | css.selects(steps, path))
 
     def winners(claims: Column) -> Column:
         return F.struct(css.winner(claims, True).alias("text"), css.winner(claims, False).alias("fill"))
 
-    claims = F.concat(F.flatten(F.filter("rules", applies)["claims"]), node["claims"])
-    return F.when(node["traits"][0] != "", let(claims, winners))
+    claims = F.concat(F.flatten(F.filter("rules", applies)["claims"]), element["claims"])
+    return F.when(element.isNotNull(), let(claims, winners))
 
 
-def _text_run(node: Column, lineage: Column) -> Column:
+def _text_run(text: Column, lineage: Column) -> Column:
     def nearest(side: str, default: int) -> Column:
         def override(outer: Column, index: Column) -> Column:
             own = F.col("own")[index][side]
@@ -144,11 +145,11 @@ def _text_run(node: Column, lineage: Column) -> Column:
         color = F.aggregate(lineage, F.lit(default), override, lambda c: F.when(c != css.UNKNOWN, c))
         return color.alias(side)
 
-    unseen = F.exists(lineage, lambda index: F.col("nodes")[index]["unseen"])
+    unseen = F.exists(lineage, lambda index: F.col("nodes")[index]["element"]["unseen"])
     run = F.struct(
         F.col("nodes")[F.try_element_at(lineage, F.lit(-1))]["event"].alias("element"),
-        node["text"].alias("excerpt"),
+        abbreviated(text, EXCERPT_LENGTH).alias("excerpt"),
         nearest("text", DEFAULT_TEXT),
         nearest("fill", DEFAULT_FILL),
     )
-    return F.when((node["text"] != "") & ~unseen, run)
+    return F.when((text != "") & ~unseen, run)

@@ -8,6 +8,7 @@ import logging
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -51,18 +52,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def in_memory(rows: DataFrame) -> DataFrame | None:
-    """A computed copy of ``rows`` if it proves to be small, else ``None``."""
+def collect_if_small(rows: DataFrame) -> pa.Table | None:
+    """All of ``rows`` if they prove to be few and small, else ``None``."""
     head = rows.limit(SMALL_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
-        return None
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    return head if head.num_rows <= SMALL_ROWS and head.nbytes <= SMALL_BYTES else None
 
 
 def compute_once(summary: DataFrame) -> DataFrame:
     """Keep an aggregate for several readers: in memory if it is small, else as a scratch table."""
-    small = in_memory(summary)
-    return materialize(summary, "summary") if small is None else small.coalesce(1)
+    small = collect_if_small(summary)
+    if small is None:
+        return materialize(summary, "summary")
+    return summary.sparkSession.createDataFrame(small, summary.schema).coalesce(1)
 
 
 def qualified(spark: SparkSession, location: str) -> str:

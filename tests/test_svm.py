@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from stepfree.learning import svm
+from stepfree.learning import hinge_loss, svm
 from stepfree.learning.vectors import Entries, SparseMatrix
 from stepfree.plans import training
 from tests.support import plain_model as plain
@@ -48,7 +48,7 @@ def test_saved_weights_are_within_one_percent_of_the_minimum(spark, small_data_d
 
 
 def test_labels_in_turns_and_a_deep_tree_reach_the_same_minimum(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(svm, "TREE_FAN_IN", 2)
+    monkeypatch.setattr(hinge_loss, "TREE_FAN_IN", 2)
     chance, words = random.Random(2), [f"w{number}" for number in range(12)]
     drawn = [chance.sample(words, chance.randrange(5)) for _ in range(300)]
     examples = [(" ".join(own), [word for word in own[:3] if word in words[:5]]) for own in drawn]
@@ -72,4 +72,3 @@ def test_sparse_products_equal_dense_ones():
     other = chance.random((5000, 3))
     matrix = SparseMatrix(Entries(*np.nonzero(dense), dense[dense > 0]), len(dense))
     assert matrix.times(other) == pytest.approx(dense @ other)
-    assert matrix.times(other, squared=True) == pytest.approx(dense**2 @ other)
