@@ -89,9 +89,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    defaults = TrainingOutputs.under(args.output)
-    chosen = {name: getattr(args, f"{name}_to") for name in vars(defaults)}
-    outputs = dataclasses.replace(defaults, **{name: to for name, to in chosen.items() if to})
+    places = {
+        field.name: TrainingOutputs.under(getattr(args, f"{field.name}_in") or args.output)
+        for field in dataclasses.fields(TrainingOutputs)
+    }
+    outputs = TrainingOutputs(**{name: getattr(place, name) for name, place in places.items()})
     saved_pages = None
     if args.saved_pages:
         saved_pages = files.read_files(spark, args.saved_pages).toDF("html_file_path", "content")
@@ -146,7 +148,7 @@ def _pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.file:
         return pages.pages_from_files(files.read_files(spark, args.file, include_empty=True))
     if args.data:
-        return tables.read_fetches(spark, args.data)
+        return tables.balanced_fetches(spark, args.data)
     return pages.pages_from_texts(spark, args.text)
 
 
@@ -163,11 +165,15 @@ def _parser() -> argparse.ArgumentParser:
     def command(handler: Callable, summary: str, **settings) -> argparse.ArgumentParser:
         name = handler.__name__.lstrip("_")
         sub = commands.add_parser(name, help=summary, description=summary, **settings)
-        sub.add_argument("--output", default=DEFAULT_OUTPUT, help="folder for results (%(default)s)")
+        sub.add_argument(
+            "--output", default=DEFAULT_OUTPUT, help="folder for results (%(default)s)"
+        )
         sub.set_defaults(command=handler)
         return sub
 
-    listing = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
+    listing = "\n".join(
+        f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs().items()
+    )
     run = command(
         _run,
         "run a job on a data folder",
@@ -204,8 +210,8 @@ def _add_training_arguments(train: argparse.ArgumentParser) -> None:
     train.add_argument("--seed", type=int, help="seed of the hold-out")
     train.add_argument("--by-site", action="store_true", help="hold out whole sites")
     for field in dataclasses.fields(TrainingOutputs):
-        flag = f"--{field.name.replace('_', '-')}-to"
-        train.add_argument(flag, metavar="PATH", help="instead of a place in the output folder")
+        flag = f"--{field.name.replace('_', '-')}-in"
+        train.add_argument(flag, metavar="FOLDER", help="instead of in the output folder")
 
 
 def _add_inspection_arguments(sub: argparse.ArgumentParser) -> None:
@@ -215,7 +221,9 @@ def _add_inspection_arguments(sub: argparse.ArgumentParser) -> None:
     source.add_argument("--file", help="a saved page, or a folder tree of them")
     source.add_argument("--text", nargs="+", help="markup, given as it is")
     source.add_argument("--data", help="folder with a page_fetches table")
-    sub.add_argument("--model", help="model folder, if not the one that training left in the output")
+    sub.add_argument(
+        "--model", help="model folder, if not the one that training left in the output"
+    )
     sub.add_argument("--severity-list", help="JSON lists of high-severity types")
     sub.add_argument("--severity-findings", help="findings that tell which types are severe")
     sub.add_argument("--top-k", type=int, help="types per page")

@@ -75,7 +75,9 @@ def color_claims(style: Column, specificity: Column, order: Column) -> Column:
         )
 
     given = declarations(F.coalesce(style, F.lit("")))
-    of_color = F.filter(given, lambda d: d["property"].isin("color", "background-color", "background"))
+    of_color = F.filter(
+        given, lambda d: d["property"].isin("color", "background-color", "background")
+    )
     return F.transform(of_color, claim)
 
 
@@ -83,7 +85,9 @@ def rules(sheet: Column) -> Column:
     """``(steps, claims)`` for each supported selector of a style sheet that sets a colour."""
 
     def of_statement(statement: Column, order: Column) -> Column:
-        supported = F.filter(comma_items(statement["selectors"]), lambda text: text.rlike(_SELECTOR))
+        supported = F.filter(
+            comma_items(statement["selectors"]), lambda text: text.rlike(_SELECTOR)
+        )
         return F.transform(
             supported,
             lambda selector: F.struct(
@@ -154,4 +158,6 @@ def _steps(selector: Column) -> Column:
 
 def _specificity(selector: Column) -> Column:
     weights = {"#": _ID, r"\.": _CLASS, r"(?U)(?<![^\s>])[\w-]": _TYPE}
-    return sum(F.regexp_count(selector, F.lit(sign)).cast("bigint") * w for sign, w in weights.items())
+    return sum(
+        F.regexp_count(selector, F.lit(sign)).cast("bigint") * w for sign, w in weights.items()
+    )

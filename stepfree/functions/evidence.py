@@ -4,8 +4,6 @@ They search the raw page, comments and scripts included. A match is a candidate
 confirmed violation.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,7 +27,9 @@ PATTERNS = {
     "html-has-lang": [r"<html\b[^>]*>"],
     "image-alt": [r"<img\b[^>]*>"],
     "landmark-one-main": [r"<main\b[^>]*>", r"""role\s*=\s*["']main["']"""],
-    "landmark-unique": [r"""role\s*=\s*["'](main|navigation|banner|contentinfo|complementary)["']"""],
+    "landmark-unique": [
+        r"""role\s*=\s*["'](main|navigation|banner|contentinfo|complementary)["']"""
+    ],
     "lang-mismatch": [r"""lang\s*=\s*["'][^"']+["']"""],
     "link-name": [r"<a\b[^>]*>.*?</a>"],
     "list": [r"<ul\b[^>]*>.*?</ul>", r"<ol\b[^>]*>.*?</ol>"],
@@ -74,10 +74,14 @@ def rule_for(violation_name: Column) -> Column:
 
 def candidates_by_rule(html: Column, rule: Column) -> Column:
     """Like ``candidates`` for a rule named by the data. Only that rule is evaluated."""
-    found = F.when(rule == "", F.array())
-    for name in RULES:
-        found = found.when(rule == name, candidates(html, name))
-    return found
+
+    def search(chosen: Column) -> Column:
+        found = F.when(chosen == "", F.array())
+        for name in RULES:
+            found = found.when(chosen == name, candidates(html, name))
+        return found
+
+    return let(rule, search)
 
 
 def all_tags(html: Column) -> Column:
@@ -91,7 +95,7 @@ def snippets(found: Column, count: int = SNIPPETS, length: int = SNIPPET_LENGTH)
 
 
 def repeated_ids(html: Column) -> Column:
-    """``(first, id_value, occurrences)`` for each id given more than once, in order of first use."""
+    """``(first, id_value, occurrences)`` for each repeated id, in order of first use."""
     uses = F.transform(
         matches(html, FLAGS + ID_VALUE, 1),
         lambda value, index: F.struct(value.alias("key"), index.alias("index")),
@@ -113,12 +117,14 @@ def _search(html: Column, pattern: str) -> Column:
     If an opening tag finds no closer, no later one can; if an attempt fails within a tag, so does
     any other that starts before the next '>'. A second alternative consumes that stretch.
     """
-    opener = re.match(r"<.*?(?=\[\^>\])", pattern)
-    if not opener:
+    if not pattern.startswith("<"):
         return matches(html, FLAGS + pattern)
-    hopeless = ".*+" if ".*?" in pattern else "[^>]*+"
-    guarded = f"{FLAGS}(?={opener[0]})(?:({pattern})|{hopeless})"
-    return F.array_remove(matches(html, guarded, 1), "")
+    rest = pattern.removeprefix("<")
+    opener = rest.partition("[^>]")[0]
+    hopeless = ".*" if ".*?" in rest else "[^>]*"
+    # Java looks for a first character twice as fast if it stands outside all groups and flags.
+    found = matches(html, f"<{FLAGS}(?={opener})(?:({rest})|{hopeless})", 1)
+    return F.transform(F.array_remove(found, ""), lambda text: F.concat(F.lit("<"), text))
 
 
 def _lacks_alt(image: Column) -> Column:
@@ -159,6 +165,7 @@ def _tags_sharing_ids(html: Column) -> Column:
         wanted = F.transform(ids, lambda found: entry(found["id_value"], found["first"], no_tag))
         offered = F.flatten(F.transform(all_tags(html), of_tag))
         per_id = F.flatten(F.transform(grouped_by_key(F.concat(wanted, offered)), of_group))
-        return F.when(F.size(ids) == 0, F.array()).otherwise(F.flatten(F.sort_array(per_id)["tags"]))
+        in_order = F.flatten(F.sort_array(per_id)["tags"])
+        return F.when(F.size(ids) == 0, F.array()).otherwise(in_order)
 
     return let(repeated_ids(html), of_page)

@@ -70,7 +70,9 @@ def attribute_names(tag: Column | str) -> Column:
 
 def attributes(tag: Column | str) -> Column:
     """A start tag's attributes as ``(name, value)``. Values are decoded, and empty if absent."""
-    return _per_attribute(tag, lambda name, value: F.struct(name.alias("name"), value.alias("value")))
+    return _per_attribute(
+        tag, lambda name, value: F.struct(name.alias("name"), value.alias("value"))
+    )
 
 
 def first_value(attribute_list: Column, name: str) -> Column:
@@ -96,7 +98,8 @@ def tokens(html: Column | str) -> Column:
     def of_piece(piece: Column) -> Column:
         text, tag, of_attributes, body = _token_texts(piece)
         of_tag = marked("tag", F.array(tag)), marked("attr", of_attributes), marked("text", body)
-        return F.when(is_start_tag(piece), F.concat(*of_tag)).otherwise(marked("text", F.array(text)))
+        of_text = marked("text", F.array(text))
+        return F.when(is_start_tag(piece), F.concat(*of_tag)).otherwise(of_text)
 
     found = F.flatten(F.transform(pieces(html, text=True), of_piece))
     return F.filter(found, lambda entry: entry["token"] != "")
@@ -118,15 +121,15 @@ def feature_text(html: Column | str, max_chars: int = MAX_CHARS) -> Column:
 
 def _token_texts(piece: Column) -> tuple[Column, Column, Column, Column]:
     """A piece's token if it is text. If it is a tag: its own, its attributes' and its body's."""
-    of_attributes = _per_attribute(
-        piece,
-        lambda name, value: F.when(is_accessibility_attribute(name), F.concat(name, F.lit("="), value)),
-    )
+
+    def of_attribute(name: Column, value: Column) -> Column:
+        return F.when(is_accessibility_attribute(name), F.concat(name, F.lit("="), value))
+
     body = F.array_remove(F.array(collapsed(code_body(piece))), "")
     return (
         collapsed(unescaped(piece)),
         F.concat(F.lit("tag="), tag_name(piece)),
-        of_attributes,
+        _per_attribute(piece, of_attribute),
         F.when(piece.contains("</"), body).otherwise(F.array()),
     )
 

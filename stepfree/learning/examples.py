@@ -47,11 +47,15 @@ def training_rows(
     """
     rows = (
         with_text(violations.where(findings.scan_succeeded()), text_columns)
-        .withColumns({LABEL: findings.violation_type(), "high_severity": findings.is_high_severity()})
+        .withColumns(
+            {LABEL: findings.violation_type(), "high_severity": findings.is_high_severity()}
+        )
         .where(F.col(LABEL) != "")
     )
     if html_files is not None:
-        narrow = rows.select("id", LABEL, "text", "has_text", "high_severity", "web_url", html_column)
+        narrow = rows.select(
+            "id", LABEL, "text", "has_text", "high_severity", "web_url", html_column
+        )
         rows = saved_pages.with_page(narrow, html_files, html_column).withColumns(
             {
                 "text": F.concat_ws(" ", F.when(F.col("has_text"), F.col("text")), "page"),
@@ -82,7 +86,9 @@ def funnel(
             F.count_if(succeeded & labelled).alias("labelled"),
             F.count_if(succeeded & labelled & F.col("has_text")).alias("with_text"),
         )
-        .withColumn("frequent_label", F.when(F.col("with_text") >= min_class_size, F.col("with_text")))
+        .withColumn(
+            "frequent_label", F.when(F.col("with_text") >= min_class_size, F.col("with_text"))
+        )
     )
 
     def survivors(number: int, stage: str) -> Column:

@@ -98,8 +98,9 @@ def _weights_by_join(texts: DataFrame, known: DataFrame, carried: list[str]) ->
 
     # Storing the rows makes their numbers the same for every reader and every retry.
     number = F.monotonically_increasing_id().alias("text_number")
-    stored = storage.materialize(texts.select(*carried, number, term_counts("text").alias("terms")), "terms")
-    used = salted_join(stored.select(*carried, "text_number", F.inline("terms")), known.select("term", "idf"), "term")
+    counted = texts.select(*carried, number, term_counts("text").alias("terms"))
+    cells = storage.materialize(counted, "terms").select(*carried, "text_number", F.inline("terms"))
+    used = salted_join(cells, known.select("term", "idf"), "term")
     value = F.col("count") * F.col("idf")
     length = F.sqrt(F.sum(value * value).over(Window.partitionBy("text_number")))
     return used.select(*carried, "term", (value / length).alias("weight"))

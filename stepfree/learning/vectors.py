@@ -41,7 +41,7 @@ def in_slices(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array
 
 
 def as_lists(height: int, rows: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
-    """A list of structs for each of ``height`` rows, from entries in ascending order of ``rows``."""
+    """A list of structs for each of ``height`` rows, from entries with ascending ``rows``."""
     entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(height + 1)), entries)
 
@@ -123,7 +123,9 @@ class SparseMatrix:
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """All the words of ``texts`` in order, each with the number of its text."""
     # A byte table blanks the ASCII gaps, which leaves the slower pattern little to do.
-    lowered = [(text or "").lower().encode().translate(_GAPS_TO_SPACES) for text in texts.to_pylist()]
+    lowered = [
+        (text or "").lower().encode().translate(_GAPS_TO_SPACES) for text in texts.to_pylist()
+    ]
     spaced = pc.replace_substring_regex(pa.array(lowered, pa.string()), r"[^\pL\pN_ ]", " ")
     runs = pc.ascii_split_whitespace(spaced)
     is_word = pc.greater(pc.utf8_length(runs.flatten()), 1)

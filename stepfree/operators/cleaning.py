@@ -20,7 +20,9 @@ def clean(violations: DataFrame) -> DataFrame:
     return violations.withColumns(
         {
             "domain_category": findings.domain(),
-            "violation_category": F.coalesce("violation_category", F.lit(findings.UNKNOWN_CATEGORY)),
+            "violation_category": F.coalesce(
+                "violation_category", F.lit(findings.UNKNOWN_CATEGORY)
+            ),
             "violation_score": findings.score(),
         }
     ).withColumn("high_severity", findings.is_high_score(F.col("violation_score")))

@@ -45,11 +45,21 @@ def critical_counts(clean: DataFrame) -> DataFrame:
     return _ranked_by(counts, "critical_count")
 
 
+def impact_totals(clean: DataFrame) -> DataFrame:
+    """Offending elements per impact, in each spelling that occurs."""
+    rated = _by_domain(clean.where(F.col("violation_impact").isNotNull()), "violation_impact")
+    return rated.agg(total("violation_count").alias("total_violations"))
+
+
 def impact_matrix(clean: DataFrame) -> DataFrame:
     """Offending elements per impact level. The total includes other spellings of impact."""
     impact, elements = F.col("violation_impact"), F.col("violation_count")
-    levels = [total(F.when(impact == name, elements)).alias(name) for name in findings.IMPACT_LEVELS]
-    matrix = _by_domain(clean.where(impact.isNotNull())).agg(*levels, total(elements).alias("total"))
+    levels = [
+        total(F.when(impact == name, elements)).alias(name) for name in findings.IMPACT_LEVELS
+    ]
+    matrix = _by_domain(clean.where(impact.isNotNull())).agg(
+        *levels, total(elements).alias("total")
+    )
     return matrix.withColumns(
         {f"pct_{name}": percentage(F.col(name), F.col("total")) for name in ("serious", "minor")}
     )

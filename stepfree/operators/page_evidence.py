@@ -9,8 +9,7 @@ from stepfree.functions import evidence
 from stepfree.functions.arrays import let
 from stepfree.functions.findings import marked_scraped, violation_type
 from stepfree.operators.fetches import current_pages, latest_per_page, rows_per_fetch, with_html
-
-PAGE, NAME = "web_url_id", "violation_name"
+from stepfree.operators.page_history import NAME, PAGE, named_findings
 
 # The rules that judge an element, where the others only point at related markup.
 DETECTORS = ("image-alt", "button-name", "link-name")
@@ -23,27 +22,16 @@ def rule_snippets(
     length: int = evidence.SNIPPET_LENGTH,
 ) -> DataFrame:
     """Each fetch's first ``count`` candidates per rule, and how many it has in all."""
-    found = with_html(fetches).select("fetch_id", F.inline(_results(rules, count, length)))
-    return (
-        found.select("fetch_id", "label", "candidates", F.posexplode("snippets"))
-        .select(
-            "fetch_id",
-            "label",
-            (F.col("pos") + 1).alias("position"),
-            F.col("col").alias("snippet"),
-            "candidates",
-        )
-        .distinct()
-    )
+    found = _results(fetches, rules, count, length)
+    rows = found.select("fetch_id", "label", "candidates", F.posexplode("snippets"))
+    return rows.select("fetch_id", "label", *_numbered_snippet(), "candidates").distinct()
 
 
 def audit(fetches: DataFrame) -> DataFrame:
     """A row per fetch and rule that has candidates: how many, and the first of them."""
-    results = _results(evidence.RULES, 1, evidence.SNIPPET_LENGTH)
-    found = with_html(fetches).select("fetch_id", PAGE, F.inline(results))
-    return found.select(
-        "fetch_id", PAGE, F.col("label").alias(NAME), "candidates", F.get("snippets", 0).alias("snippet")
-    ).distinct()
+    found = _results(fetches, evidence.RULES, 1, evidence.SNIPPET_LENGTH)
+    name, snippet = F.col("label").alias(NAME), F.get("snippets", 0).alias("snippet")
+    return found.select("fetch_id", PAGE, name, "candidates", snippet).distinct()
 
 
 def duplicate_ids(fetches: DataFrame) -> DataFrame:
@@ -58,12 +46,8 @@ def recorded_type_snippets(violations: DataFrame, fetches: DataFrame) -> DataFra
     A type without a rule or without candidates gets the page's first tags, as ``is_fallback``.
     A page is searched once per rule that it needs, however many types it has.
     """
-    recorded = (
-        violations.select(PAGE, violation_type().alias(NAME))
-        .where(F.col(NAME) != "")
-        .distinct()
-        .withColumn("rule", evidence.rule_for(F.col(NAME)))
-    )
+    types = named_findings(violations).distinct()
+    recorded = types.withColumn("rule", evidence.rule_for(F.col(NAME)))
     needs = recorded.groupBy(PAGE).agg(F.collect_set("rule").alias("rules"))
     html = F.col("html")
 
@@ -83,8 +67,7 @@ def recorded_type_snippets(violations: DataFrame, fetches: DataFrame) -> DataFra
     )
     searched = current_pages(fetches).join(needs, PAGE).select(PAGE, "fetch_id", F.inline(per_rule))
     rows = recorded.join(searched, [PAGE, "rule"]).select("*", F.posexplode("snippets"))
-    position, snippet = (F.col("pos") + 1).alias("position"), F.col("col").alias("snippet")
-    return rows.select(PAGE, NAME, position, snippet, "is_fallback", "fetch_id")
+    return rows.select(PAGE, NAME, *_numbered_snippet(), "is_fallback", "fetch_id")
 
 
 def agreement_with_scanner(fetches: DataFrame, violations: DataFrame) -> DataFrame:
@@ -93,7 +76,8 @@ def agreement_with_scanner(fetches: DataFrame, violations: DataFrame) -> DataFra
     judged = with_html(fetches).select(PAGE, "fetched_at", "fetch_id", fires.alias("detected"))
     on_record = F.array(*[F.bool_or(F.col(NAME) == rule) for rule in DETECTORS])
     scanned = violations.where(marked_scraped()).select(PAGE, violation_type().alias(NAME))
-    pages = latest_per_page(judged).join(scanned.groupBy(PAGE).agg(on_record.alias("recorded")), PAGE)
+    records = scanned.groupBy(PAGE).agg(on_record.alias("recorded"))
+    pages = latest_per_page(judged).join(records, PAGE)
 
     def tally(index: int, rule: str) -> Column:
         detected, recorded = F.col("detected")[index], F.col("recorded")[index]
@@ -109,15 +93,22 @@ def agreement_with_scanner(fetches: DataFrame, violations: DataFrame) -> DataFra
     return pages.agg(tallies.alias("tallies")).select(F.inline("tallies"))
 
 
-def _results(rules: Sequence[str], count: int, length: int) -> Column:
-    """``(label, candidates, snippets)`` for each of the rules that finds something in ``html``."""
-    results = F.zip_with(
-        F.lit(list(rules)),
-        F.array(*[evidence.candidates(F.col("html"), rule) for rule in rules]),
-        lambda label, found: F.struct(
-            label.alias("label"),
-            F.size(found).alias("candidates"),
-            evidence.snippets(found, count, length).alias("snippets"),
-        ),
+def _results(fetches: DataFrame, rules: Sequence[str], count: int, length: int) -> DataFrame:
+    """Each fetch with ``label``, ``candidates`` and ``snippets`` for each rule that finds any."""
+    searches = F.array(*[evidence.candidates(F.col("html"), rule) for rule in rules])
+    return (
+        with_html(fetches)
+        .withColumn("searches", searches)
+        .select("*", F.posexplode_outer("searches").alias("rule", "found"))
+        .where(F.size("found") > 0)
+        .select(
+            *fetches.columns,
+            F.get(F.lit(list(rules)), "rule").alias("label"),
+            F.size("found").alias("candidates"),
+            evidence.snippets(F.col("found"), count, length).alias("snippets"),
+        )
     )
-    return F.filter(results, lambda result: result["candidates"] > 0)
+
+
+def _numbered_snippet() -> tuple[Column, Column]:
+    return (F.col("pos") + 1).alias("position"), F.col("col").alias("snippet")

@@ -20,6 +20,11 @@ def successful_findings(violations: DataFrame) -> DataFrame:
     return violations.where(findings.scan_succeeded()).withColumn(NAME, findings.violation_type())
 
 
+def named_findings(violations: DataFrame) -> DataFrame:
+    """The page and the trimmed type of each row that names one, whatever its status."""
+    return violations.select(PAGE, findings.violation_type().alias(NAME)).where(F.col(NAME) != "")
+
+
 def barrier_profile(violations: DataFrame) -> DataFrame:
     """One row per page: scans, variety and amount of barriers, commonest type and worst impact."""
     parts = (
@@ -65,8 +70,8 @@ def changes_since_last_scan(violations: DataFrame) -> DataFrame:
 
 def recommendations(violations: DataFrame, leading: int = 10) -> DataFrame:
     """Advice for each page's ``leading`` types, in order of first need and without repeats."""
-    named = violations.select(PAGE, findings.violation_type().alias(NAME)).where(F.col(NAME) != "")
-    top = top_ranked(named.groupBy(PAGE, NAME).count(), leading, F.desc("count"), NAME, within=[PAGE])
+    counts = named_findings(violations).groupBy(PAGE, NAME).count()
+    top = top_ranked(counts, leading, F.desc("count"), NAME, within=[PAGE])
     raised = top.select(PAGE, "rank", NAME, F.posexplode(topics_raised(F.col(NAME))))
     first = raised.groupBy(PAGE, "col.topic", "col.advice").agg(
         F.min(F.struct("rank", "pos", NAME)).alias("first")

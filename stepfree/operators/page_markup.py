@@ -53,7 +53,8 @@ def inline_contrast(fetches: DataFrame) -> DataFrame:
 
     styled = F.filter(markup.pieces("html"), lambda tag: tag.rlike("(?i)style"))
     pairs = F.filter(
-        F.transform(styled, own_colors), lambda own: own["text"].isNotNull() & own["fill"].isNotNull()
+        F.transform(styled, own_colors),
+        lambda own: own["text"].isNotNull() & own["fill"].isNotNull(),
     )
     return with_contrast(rows_per_fetch(fetches, pairs))
 

@@ -19,7 +19,7 @@ def page_types(violations: DataFrame) -> DataFrame:
 
 
 def frequent_sets(types: DataFrame, min_pages: int = MIN_PAGES, one_in: int = 100) -> DataFrame:
-    """Every set of ``page_types`` that ``min_pages`` pages, and one page in ``one_in``, all have."""
+    """Every set of ``page_types`` found on at least ``min_pages`` pages and one in ``one_in``."""
     types, pages = _stored_with_page_count(types)
     needed = max(min_pages, -(-pages // one_in))
     if pages < needed:
@@ -50,23 +50,18 @@ def cooccurrence(types: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     afterwards to complete the counts, which stay exact.
     """
     types, pages = _stored_with_page_count(types)
-    common = lookup_join(types, _types_on_at_least(types, min_pages), NAME)
-    widths = common.groupBy(PAGE).agg(F.count("*").alias("width"))
-    widest = top_ranked(common.join(widths, PAGE), min_pages, F.desc("width"), PAGE, within=[NAME])
-    set_aside = F.collect_list(F.when(F.col("rank") < min_pages, F.col(PAGE))).alias("aside")
-    per_type = storage.compute_once(widest.groupBy(NAME, "pages").agg(set_aside))
-
+    per_type = storage.compute_once(_with_widest_pages(types, min_pages))
     proposing = lookup_join(types, per_type, NAME).where(~F.array_contains("aside", F.col(PAGE)))
-    pairs = _pair_counts(proposing)
-    for side in "ab":
-        pairs = pairs.join(per_type.toDF(f"name_{side}", f"pages_{side}", f"aside_{side}"), f"name_{side}")
-
-    checks = pairs.withColumn(PAGE, F.explode_outer(F.array_union("aside_a", "aside_b")))
-    on_wide_pages = types.join(per_type.select(F.explode("aside").alias(PAGE)), PAGE, "left_semi")
-    for side in "ab":
-        present = on_wide_pages.select(PAGE, F.col(NAME).alias(f"name_{side}"), F.lit(True).alias(f"has_{side}"))
-        checks = checks.join(present, [PAGE, f"name_{side}"], "left")
-
+    wide_pages = per_type.select(F.explode("aside").alias(PAGE)).distinct()
+    set_aside = types.join(wide_pages, PAGE, "left_semi").withColumn("present", F.lit(True))
+    checks = (
+        _pair_counts(proposing)
+        .join(per_type.toDF("name_a", "pages_a", "aside_a"), "name_a")
+        .join(per_type.toDF("name_b", "pages_b", "aside_b"), "name_b")
+        .withColumn(PAGE, F.explode_outer(F.array_union("aside_a", "aside_b")))
+        .join(set_aside.toDF(PAGE, "name_a", "has_a"), [PAGE, "name_a"], "left")
+        .join(set_aside.toDF(PAGE, "name_b", "has_b"), [PAGE, "name_b"], "left")
+    )
     both = F.max("shared") + F.count_if(F.col("has_a") & F.col("has_b"))
     lift = F.col("pages_both") * float(pages) / (F.col("pages_a").cast("double") * F.col("pages_b"))
     return (
@@ -77,6 +72,15 @@ def cooccurrence(types: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     )
 
 
+def _with_widest_pages(types: DataFrame, min_pages: int) -> DataFrame:
+    """Each type on enough ``pages``, with the widest of them that are set ``aside``."""
+    common = lookup_join(types, _types_on_at_least(types, min_pages), NAME)
+    widths = common.groupBy(PAGE).agg(F.count("*").alias("width"))
+    widest = top_ranked(common.join(widths, PAGE), min_pages, F.desc("width"), PAGE, within=[NAME])
+    aside = F.collect_list(F.when(F.col("rank") < min_pages, F.col(PAGE)))
+    return widest.groupBy(NAME, "pages").agg(aside.alias("aside"))
+
+
 def _stored_with_page_count(types: DataFrame) -> tuple[DataFrame, int]:
     stored = storage.materialize(types, "page-types")
     return stored, stored.agg(F.count_distinct(PAGE)).first()[0]

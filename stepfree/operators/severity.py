@@ -11,9 +11,9 @@ NAME = "violation_name"
 
 
 def recorded_types(violations: DataFrame) -> DataFrame:
-    """The type of each distinct kind of high-severity finding."""
-    kinds = violations.select(NAME, "violation_impact", "violation_score").where(is_high_severity())
-    return kinds.select(violation_type().alias(NAME)).where(F.col(NAME) != "").distinct()
+    """The distinct types of the high-severity findings."""
+    names = violations.where(is_high_severity()).select(violation_type().alias(NAME))
+    return names.where(F.col(NAME) != "").distinct()
 
 
 def listed_types(severity_lists: DataFrame) -> DataFrame:

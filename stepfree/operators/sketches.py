@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.functions import findings
+from stepfree.functions.arrays import pinned
 from stepfree.functions.markup import MAX_CHARS
 from stepfree.functions.text import collapsed
 
-# 2^15 HyperLogLog registers give a standard error of 0.6%.
-REGISTER_BITS = 15
+# 2^14 HyperLogLog registers give a standard error of 0.8%.
+REGISTER_BITS = 14
+
+# The sketches of all input splits are merged in this many groups first, not in a single task.
+MERGE_GROUPS = 512
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -53,12 +57,18 @@ def frequent_elements(violations: DataFrame, one_in: int = 1000) -> DataFrame:
     With ten counters per possible answer the sketch errs by less than a quarter of the threshold,
     so cutting its estimates at three quarters of it keeps both promises.
     """
-    element = F.array_remove(F.array_compact(F.array(collapsed("affected_html_elements"))), "")
-    sketch = F.call_function("approx_top_k", F.col("element"), F.lit(2 * one_in), F.lit(10 * one_in))
+    counters = F.lit(10 * one_in)
+    sketched = F.call_function("approx_top_k_accumulate", F.col("element"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return (
-        violations.select(F.explode(element).alias("element"))
-        .agg(F.count("*").alias("rows"), sketch.alias("heaviest"))
-        .select("rows", F.inline("heaviest"))
+        violations.select(pinned(collapsed("affected_html_elements")).alias("element"))
+        .where(F.col("element") != "")
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.count("*").alias("rows"), sketched.alias("sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
+        .select("rows", F.inline(heaviest))
         .where(F.col("count") >= 0.75 * F.col("rows") / one_in)
         .select(F.col("item").alias("element"), F.col("count").alias("approx_rows"))
     )

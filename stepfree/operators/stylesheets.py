@@ -1,4 +1,4 @@
-"""Text contrast from the colours in effect: embedded style sheets, inline styles and inheritance."""
+"""Text contrast from the colours in effect: style sheets, inline styles and inheritance."""
 
 from collections.abc import Iterator
 
@@ -130,7 +130,9 @@ def _own_colors(element: Column, lineage: Column) -> Column:
         return is_subject & ((F.size(steps) == 1) | css.selects(steps, path))
 
     def winners(claims: Column) -> Column:
-        return F.struct(css.winner(claims, True).alias("text"), css.winner(claims, False).alias("fill"))
+        return F.struct(
+            css.winner(claims, True).alias("text"), css.winner(claims, False).alias("fill")
+        )
 
     claims = F.concat(F.flatten(F.filter("rules", applies)["claims"]), element["claims"])
     return F.when(element.isNotNull(), let(claims, winners))
@@ -142,7 +144,9 @@ def _text_run(text: Column, lineage: Column) -> Column:
             own = F.col("own")[index][side]
             return F.when(own == css.FROM_PARENT, outer).otherwise(own)
 
-        color = F.aggregate(lineage, F.lit(default), override, lambda c: F.when(c != css.UNKNOWN, c))
+        color = F.aggregate(
+            lineage, F.lit(default), override, lambda c: F.when(c != css.UNKNOWN, c)
+        )
         return color.alias(side)
 
     unseen = F.exists(lineage, lambda index: F.col("nodes")[index]["element"]["unseen"])

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stepfree.learning import examples, metrics
 from stepfree.learning.model import LinearModel
 from stepfree.learning.scoring import Scorer
-from stepfree.sources.tables import read_table, spread
+from stepfree.sources.tables import balanced_violations
 
 
 def predict_violation_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest type of every finding that has any text, named or not."""
-    rows = examples.with_text(spread(read_table(spark, data_dir, "violations"))).where("has_text")
+    rows = examples.with_text(balanced_violations(spark, data_dir)).where("has_text")
     predicted = Scorer(LinearModel.load(spark, data_dir)).classify(rows.select("id", "text"))
     return predicted.drop("text").dropDuplicates(["id"])
 
@@ -26,7 +26,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predicted_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = examples.training_rows(spread(read_table(spark, data_dir, "violations")))
+    rows = examples.training_rows(balanced_violations(spark, data_dir))
     return Scorer(LinearModel.load(spark, data_dir)).classify(rows.select(examples.LABEL, "text"))
 
 

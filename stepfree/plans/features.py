@@ -7,7 +7,7 @@ from stepfree.learning import examples, holdout, tfidf
 from stepfree.learning.examples import LABEL
 from stepfree.operators import severity
 from stepfree.sources.sinks import write_document
-from stepfree.sources.tables import read_table, spread
+from stepfree.sources.tables import balanced_violations, read_table
 
 SEVERITY_LIST = "high_severity_types"
 
@@ -21,7 +21,8 @@ def prepare_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_text_with_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows with each row's whole saved page added to its text."""
     violations, files = (read_table(spark, data_dir, name) for name in ("violations", "html_files"))
-    return examples.training_rows(violations, html_files=files).select("id", LABEL, "text", "has_page")
+    rows = examples.training_rows(violations, html_files=files)
+    return rows.select("id", LABEL, "text", "has_page")
 
 
 def training_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,21 +48,21 @@ def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and word pairs of the training text, with their inverse document frequencies."""
-    return tfidf.vocabulary(_spread_rows(spark, data_dir))
+    return tfidf.vocabulary(_balanced_rows(spark, data_dir))
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's unit-length TF-IDF vector, a row per term."""
-    return tfidf.finding_weights(_spread_rows(spark, data_dir))
+    return tfidf.finding_weights(_balanced_rows(spark, data_dir))
 
 
 def class_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms that weigh most in each violation type's texts."""
-    return tfidf.keywords(_spread_rows(spark, data_dir), LABEL)
+    return tfidf.keywords(_balanced_rows(spark, data_dir), LABEL)
 
 
-def _spread_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return examples.training_rows(spread(read_table(spark, data_dir, "violations")))
+def _balanced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return examples.training_rows(balanced_violations(spark, data_dir))
 
 
 JOBS = (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stepfree import storage
 from stepfree.operators import page_evidence, page_markup, sketches, stylesheets
 from stepfree.sources.sinks import write_table
-from stepfree.sources.tables import read_fetches, read_table
+from stepfree.sources.tables import balanced_fetches, read_table
 
 
 def page_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def page_feature_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_structure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's headings, landmarks, and coverage of image texts and form labels."""
-    return page_markup.structure(read_fetches(spark, data_dir))
+    return page_markup.structure(balanced_fetches(spark, data_dir))
 
 
 def markup_usage_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +30,12 @@ def markup_usage_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inline_contrast_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contrast of every element that sets both its colours inline."""
-    return page_markup.inline_contrast(read_fetches(spark, data_dir))
+    return page_markup.inline_contrast(balanced_fetches(spark, data_dir))
 
 
 def stylesheet_contrast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contrast of every visible text, after embedded style sheets and inheritance."""
-    return stylesheets.effective_contrast(read_fetches(spark, data_dir))
+    return stylesheets.effective_contrast(balanced_fetches(spark, data_dir))
 
 
 def approx_page_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,24 +46,26 @@ def approx_page_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish how many candidates each evidence rule finds in each fetch."""
     output = storage.output_folder(spark, output_dir, "audit")
-    return write_table(page_evidence.audit(read_fetches(spark, data_dir)), f"{output}/findings")
+    return write_table(page_evidence.audit(balanced_fetches(spark, data_dir)), f"{output}/findings")
 
 
 def recorded_violation_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to two snippets of a page's latest fetch for each type recorded for the page."""
     violations = read_table(spark, data_dir, "violations")
-    return page_evidence.recorded_type_snippets(violations, read_table(spark, data_dir, "page_fetches"))
+    return page_evidence.recorded_type_snippets(
+        violations, read_table(spark, data_dir, "page_fetches")
+    )
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the image, button and link heuristics agree with the scanner, page by page."""
     violations = read_table(spark, data_dir, "violations")
-    return page_evidence.agreement_with_scanner(read_fetches(spark, data_dir), violations)
+    return page_evidence.agreement_with_scanner(balanced_fetches(spark, data_dir), violations)
 
 
 def duplicate_element_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id values that a page gives more than once."""
-    return page_evidence.duplicate_ids(read_fetches(spark, data_dir))
+    return page_evidence.duplicate_ids(balanced_fetches(spark, data_dir))
 
 
 def duplicate_id_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +120,7 @@ def keyboard_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evidence(spark: SparkSession, data_dir: str, *rules: str) -> DataFrame:
-    return page_evidence.rule_snippets(read_fetches(spark, data_dir), rules)
+    return page_evidence.rule_snippets(balanced_fetches(spark, data_dir), rules)
 
 
 JOBS = (

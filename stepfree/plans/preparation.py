@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stepfree import storage
 from stepfree.operators import cleaning, profiling, saved_pages
 from stepfree.sources import csv_files, sinks
-from stepfree.sources.tables import read_table, spread, table_path
+from stepfree.sources.balance import spread
+from stepfree.sources.tables import read_table, table_path
 
 
 def ingest_export_folder(
@@ -61,7 +62,9 @@ def uncategorized_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.without_category(read_table(spark, data_dir, "violations"))
 
 
-def clean_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_violations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the clean table as CSV, with the rows that lacked a category and its value counts."""
     clean = cleaned(spark, data_dir)
     output = storage.output_folder(spark, output_dir, "clean")

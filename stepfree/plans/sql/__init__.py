@@ -1,4 +1,4 @@
-"""What the relational jobs return, stated independently in DuckDB SQL. Tests hold the jobs to it."""
+"""What the relational jobs return, stated in DuckDB SQL. Tests hold the jobs to it."""
 
 from importlib.resources import files
 

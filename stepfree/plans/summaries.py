@@ -1,5 +1,7 @@
 """The published summary tables, the series behind their charts, and comparisons of domains."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,10 @@ CHARTS = {
 
 
 def publish_violation_summaries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, clean_table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clean_table: str | None = None,
 ) -> DataFrame:
     """Publish top types, category shares, impact shares and the domain by type matrix as CSV.
 
@@ -57,7 +62,9 @@ def chart_series(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return chart_published_summaries(spark, output, f"{output}/charts")
 
 
-def chart_published_summaries(spark: SparkSession, published_dir: str, output_dir: str) -> DataFrame:
+def chart_published_summaries(
+    spark: SparkSession, published_dir: str, output_dir: str
+) -> DataFrame:
     """From the published CSV tables alone, write a table per chart and the heat map's cells."""
     series = {
         chart: sinks.write_table(
@@ -95,6 +102,11 @@ def domain_harm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return domains.harm_summary(cleaned(spark, data_dir))
 
 
+def domain_impact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each domain's violations per impact, also in spellings that the matrix lacks."""
+    return domains.impact_totals(cleaned(spark, data_dir))
+
+
 def domain_impact_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each domain's violations spread over the impact levels."""
     return domains.impact_matrix(cleaned(spark, data_dir))
@@ -117,10 +129,8 @@ def wcag_criterion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stacked(column: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Tables of one shape as one, with each row's table named in ``column``."""
-    stacked, *others = (rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
-    for rows in others:
-        stacked = stacked.unionByName(rows)
-    return stacked
+    named = [rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
 JOBS = (
@@ -130,6 +140,7 @@ JOBS = (
     domain_violation_crosstab,
     domain_violation_totals,
     domain_harm_summary,
+    domain_impact_totals,
     domain_impact_matrix,
     domain_top_categories,
     critical_by_domain,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stepfree import storage
 from stepfree.functions.text import file_text
+from stepfree.sources.balance import bundled
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -21,13 +22,13 @@ def read_files(spark: SparkSession, location: str, *, include_empty: bool = Fals
     """One file, or all files below a folder except those whose names start with '.' or '_'."""
     reader = spark.read.format("binaryFile").schema(FILE_SCHEMA)
     scan = reader.option("recursiveFileLookup", True).load(location)
-    files = scan.select(_relative(spark, location, F.col("path")), "content")
+    files = bundled(scan).select(_relative(spark, location, F.col("path")), "content")
     if not include_empty:
         return files
     # Spark lists empty files but never scans them.
-    listed = _listed_addresses(scan)
     address = F.url_decode(F.regexp_replace("value", r"\+", "%2B"))
-    empty = listed.select(_relative(spark, location, address)).join(files, "path", "left_anti")
+    listed = _listed_addresses(scan).select(_relative(spark, location, address))
+    empty = listed.join(files, "path", "left_anti")
     return files.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
@@ -45,6 +46,7 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Have the executors write each row as a file below ``folder``. A retry writes it again."""
+    storage.make_folder(files.sparkSession, folder)
     address = re.sub(r"\As3a:", "s3:", storage.qualified(files.sparkSession, folder))
     address = address.removeprefix("file:")
 

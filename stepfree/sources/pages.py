@@ -58,7 +58,9 @@ def pages_from_urls(urls: DataFrame, schemes: Sequence[str] = ("http", "https"))
 
     cores = urls.sparkSession.sparkContext.defaultParallelism
     wanted = urls.select("url").dropna().distinct().repartition(cores, "url")
-    fetched = storage.materialize(wanted.mapInArrow(download_all, "url string, body binary"), "urls")
+    fetched = storage.materialize(
+        wanted.mapInArrow(download_all, "url string, body binary"), "urls"
+    )
     return _pages(fetched, F.col("url"), "url", F.col("url"), valid_utf8_text(F.col("body")))
 
 

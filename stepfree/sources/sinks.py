@@ -1,9 +1,11 @@
 """Publishing results. Each writer replaces the one table that it is pointed at."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stepfree import storage
+
 # RFC 4180 quoting, with white space and sub-second times kept as they are.
 CSV_FORMAT = {
     "escape": '"',
@@ -17,20 +19,30 @@ CSV_FORMAT = {
 _UNUSED_NULL_MARKER = "\x00null\x00"
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier table at ``path``. Anything else there is left alone."""
+    spark = rows.sparkSession
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        names = storage.child_names(spark, path)
+        if not all(name.startswith(("part-", "_temporary")) for name in names):
+            raise FileExistsError(f"{path} holds something other than a table written by Spark")
+    return rows.write.mode("overwrite").option("path", path)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it, so that later steps need not compute it again."""
-    rows.write.parquet(path, mode="overwrite")
+    replacing(rows, path).format("parquet").save()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     """Write a CSV table of any size, one file per partition."""
-    rows.write.options(header=header, **CSV_FORMAT).csv(path, mode="overwrite")
+    replacing(rows, path).format("csv").options(header=header, **CSV_FORMAT).save()
 
 
 def write_summary(summary: DataFrame, path: str, *order: Column | str) -> None:
     """Write an aggregate that people will open as one ordered CSV file."""
-    write_csv(summary.repartition(1).sortWithinPartitions(*order), path)
+    write_csv(_in_one_file(summary, *order), path)
 
 
 def read_csv(
@@ -48,21 +60,29 @@ def write_matrix(names: list[str], matrix: DataFrame, path: str) -> None:
     """
     key = matrix.columns[0]
     header = matrix.sparkSession.range(1, numPartitions=1).select(F.lit(0), F.lit([key, *names]))
-    body = matrix.select(F.lit(1), F.array_prepend(F.col("counts").cast("array<string>"), F.col(key)))
-    lines = header.union(body).toDF("part", "cells").repartition(1).sortWithinPartitions("part", "cells")
-    write_csv(lines.select([F.col("cells")[i] for i in range(len(names) + 1)]), path, header=False)
+    cells = F.array_prepend(F.col("counts").cast("array<string>"), F.col(key))
+    lines = header.union(matrix.select(F.lit(1), cells)).toDF("part", "cells")
+    columns = [F.col("cells")[index] for index in range(len(names) + 1)]
+    write_csv(_in_one_file(lines, "part", "cells").select(columns), path, header=False)
 
 
 def read_matrix(spark: SparkSession, path: str, max_names: int) -> tuple[list[str], DataFrame]:
     """Read back what ``write_matrix`` wrote."""
     cells = [f"cell_{index}" for index in range(max_names)]
-    as_text = ", ".join(f"{name} string" for name in ["key", *cells])
-    key, *names = [cell for cell in read_csv(spark, path, as_text, header=False).first() if cell is not None]
-    rows = read_csv(spark, path, ", ".join(["key string", *[f"{name} bigint" for name in cells]]))
-    counts = F.array(*cells[: len(names)]).cast("array<bigint>")
-    return names, rows.select(F.col("key").alias(key), counts.alias("counts"))
+
+    def schema(cell_type: str) -> str:
+        return ", ".join(["key string", *[f"{cell} {cell_type}" for cell in cells]])
+
+    header = read_csv(spark, path, schema("string"), header=False).first()
+    key, *names = [name for name in header if name is not None]
+    counts = F.array(*cells[: len(names)]).cast("array<bigint>").alias("counts")
+    return names, read_csv(spark, path, schema("bigint")).select(F.col("key").alias(key), counts)
 
 
 def write_document(document: DataFrame, path: str) -> None:
     """Write a single text value, such as a report or a JSON list, as a one-file table."""
-    document.coalesce(1).write.mode("overwrite").text(path)
+    replacing(document.coalesce(1), path).format("text").save()
+
+
+def _in_one_file(summary: DataFrame, *order: Column | str) -> DataFrame:
+    return summary.repartition(1).sortWithinPartitions(*order)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stepfree.sources.balance import balanced
+
 SCHEMAS = {
     "violations": """
         id bigint, web_url_id bigint, web_url string, domain_category string, scrape_status string,
@@ -36,18 +38,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work.
-
-    A table with at least one split per core, so any large one, is left as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def balanced_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched pages, ready to be parsed where they lie."""
+    return balanced(read_table(spark, data_dir, "page_fetches"), "fetch_id", copies_count=False)
 
 
-def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetched pages, ready to be parsed where they lie."""
-    return spread(read_table(spark, data_dir, "page_fetches"))
+def balanced_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings, ready to have their texts taken apart where they lie."""
+    return balanced(read_table(spark, data_dir, "violations"), "id", copies_count=True)
 
 
 def stream_table(

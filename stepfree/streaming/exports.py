@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stepfree.functions.numbers import total
+from stepfree.sources.balance import bundled
 from stepfree.sources.csv_files import parse_exports
 from stepfree.sources.sinks import write_table
 from stepfree.sources.tables import SCHEMAS
@@ -26,7 +27,9 @@ def totals_table(spark: SparkSession, target: str) -> KeyedTable:
 
 def start_ingest(files: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
     """Load a stream of ``(path, content)`` with ``ingest_batch``."""
-    writer = files.writeStream.foreachBatch(lambda batch, number: ingest_batch(batch, number, target))
+    writer = files.writeStream.foreachBatch(
+        lambda batch, number: ingest_batch(batch, number, target)
+    )
     return start(writer, target, interval)
 
 
@@ -39,7 +42,7 @@ def ingest_batch(files: DataFrame, number: int, target: str) -> None:
     totals = totals_table(files.sparkSession, target)
     if number < totals.next_version():
         return
-    parsed = parse_exports(files.withColumnRenamed("path", "file_name"))
+    parsed = parse_exports(bundled(files).withColumnRenamed("path", "file_name"))
     records = write_table(parsed, f"{target}/records/batch={number}")
     added = (
         records.where(F.col(NAME).isNotNull())

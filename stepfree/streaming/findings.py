@@ -3,6 +3,10 @@
 Scan results can be weeks late and all of them count, so none of these queries has a watermark.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,12 +21,15 @@ def clean_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{target}/clean_violations")
 
 
-def start_cleaning(violations: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def start_cleaning(
+    violations: DataFrame, target: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each finding to the ``clean_table`` once, however often and late it is delivered.
 
     The state holds the ids seen so far and nothing else.
     """
-    writer = clean(violations).dropDuplicates(["id"]).writeStream.format("parquet")
+    first_deliveries = violations.mapInArrow(_thinned, violations.schema).dropDuplicates(["id"])
+    writer = clean(first_deliveries).writeStream.format("parquet")
     writer = writer.option("path", f"{target}/clean_violations")
     return start_with_large_state(violations.sparkSession, writer, target, interval)
 
@@ -47,7 +54,9 @@ def top_types_table(spark: SparkSession, target: str) -> KeyedTable:
     return KeyedTable(spark, f"{target}/top_violations", schema, ("violation_name",))
 
 
-def start_top_types(violations: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def start_top_types(
+    violations: DataFrame, target: str, interval: str | None = None
+) -> StreamingQuery:
     """Replace the ``top_types_table`` after each batch.
 
     All types are counted in the state, so one that rises late arrives with its full count.
@@ -63,3 +72,9 @@ def start_top_types(violations: DataFrame, target: str, interval: str | None = N
 
     writer = value_counts(violations, "violation_name").writeStream.outputMode("complete")
     return start(writer.foreachBatch(publish), target, interval)
+
+
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop nearby copies before the shuffle, which Spark's streaming deduplication does not do."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["id"]), batch["id"]))

@@ -21,19 +21,23 @@ def merge_batch(violations: DataFrame, target: str) -> None:
     table.apply(changed.withColumn("deleted", F.col("action") == "delete"))
 
 
-def start_merging(violations: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def start_merging(
+    violations: DataFrame, target: str, interval: str | None = None
+) -> StreamingQuery:
     """Run ``merge_batch`` on each batch of a stream."""
     writer = violations.writeStream.foreachBatch(lambda batch, _: merge_batch(batch, target))
     return start(writer, target, interval)
 
 
 def changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows to 'insert', 'update' and 'delete', as ``action`` says, for the incoming findings."""
+    """The rows to 'insert', 'update' and 'delete', as ``action`` says, for ``incoming``."""
     rows = stored.withColumn("stored_id", F.col("id")).unionByName(
         incoming.select(stored.columns), allowMissingColumns=True
     )
     latest = F.max(F.struct(TIME, "id", "violation_impact", "violation_count"))
-    per_type = rows.groupBy(PAGE, NAME).agg(latest.alias("row"), F.max("stored_id").alias("stored_id"))
+    per_type = rows.groupBy(PAGE, NAME).agg(
+        latest.alias("row"), F.max("stored_id").alias("stored_id")
+    )
     scans = rows.groupBy(PAGE).agg(F.max(TIME).alias("current_scan"))
     is_stored, is_open = F.col("stored_id").isNotNull(), F.col("row")[TIME] == F.col("current_scan")
     action = (

@@ -27,7 +27,12 @@ VALUES = {
 
 FRAGMENTS = [
     *["<h1>Top</h1>", "<H3 CLASS=deep>Deep</h4>", "<h2></h2>", "<main>", "<nav role='MAIN'>"],
-    *["<img src=a.png>", "<img alt='\u00a0'>", '<img data-alt="x" alt>', "<img alt=ok title='a>b'/>"],
+    *[
+        "<img src=a.png>",
+        "<img alt='\u00a0'>",
+        '<img data-alt="x" alt>',
+        "<img alt=ok title='a>b'/>",
+    ],
     *["<a href='#top'></a>", "<a href=/x?a=1&amp;b=2> <i></i> </A>", "<a ARIA-LABEL=''></a>"],
     *["<button>&nbsp;</button>", "<button>\n</button>", "<button><a>in</a></button>", "<br/>"],
     *['<p id="a.b">', '<b ID="A.B">', "<i data-id='a.b'>", '<u id="x>y">', '<s id="" id="q">'],
@@ -42,7 +47,9 @@ FRAGMENTS = [
     "<li>" + "long \u2003 \U0001f33f " * 60 + "</li>",
     "plain\u00a0\ttext ",
 ]
-ENDINGS = ["", "", "", "<div class=\"cut", "<a href='x>y", "<script>open <b>", "<!-- open <b>", "</"]
+ENDINGS = [
+    "", "", "", "<div class=\"cut", "<a href='x>y", "<script>open <b>", "<!-- open <b>", "</"
+]
 
 
 def random_pages(count: int, seed: int = 7) -> list[str]:
@@ -97,8 +104,12 @@ def build(folder: Path, template_dir: str) -> str:
         folder,
         violations=findings + findings[:40] + [findings[1]] * 50,
         page_fetches=fetches + fetches[:20],
-        html_files=[{"html_file_path": k, "modified_at": day(1), "content": v} for k, v in files.items()],
-        csv_exports=[{"file_name": k, "modified_at": day(1), "content": v} for k, v in exports.items()],
+        html_files=[
+            {"html_file_path": k, "modified_at": day(1), "content": v} for k, v in files.items()
+        ],
+        csv_exports=[
+            {"file_name": k, "modified_at": day(1), "content": v} for k, v in exports.items()
+        ],
         user_groups=[
             *load(template_dir, "user_groups"),
             {"affected_users": "", "violations": "list,list,\u00a0règle,"},

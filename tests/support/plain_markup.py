@@ -80,7 +80,9 @@ def candidates(html: str, rule: str) -> list[str]:
         return [tag for v in values for tag in find(f"<[^>]+id{_IS}{_Q}{v}{_Q}[^>]*>", html)]
     if rule == "image-alt":
         alt = f"alt{_IS}{_Q}({_NOT_Q}*){_Q}"
-        return [tag for tag in find(r"<img\b[^>]*>", html) if not "".join(find(alt, tag)[:1]).strip()]
+        return [
+            tag for tag in find(r"<img\b[^>]*>", html) if not "".join(find(alt, tag)[:1]).strip()
+        ]
     if element := {"button-name": "button", "link-name": "a"}.get(rule):
         controls = find(rf"(<{element}\b[^>]*>(.*?)</{element}>)", html)
         blank = [whole for whole, inside in controls if not re.sub("<[^>]+>", "", inside).strip()]

@@ -8,7 +8,9 @@ from collections import Counter
 from tests.support.tables import load
 
 TEXT_COLUMNS = ("affected_html_elements", "supplementary_information", "violation_description")
-DOMAINS = {"Ecommerce": "E-commerce", "TechnologyScienceResearch": "Technology Science and Research"}
+DOMAINS = {
+    "Ecommerce": "E-commerce", "TechnologyScienceResearch": "Technology Science and Research"
+}
 
 
 def strip(text: str | None) -> str:

@@ -21,11 +21,13 @@ def export_folder(spark, tmp_path) -> str:
 
 def test_train_from_an_export_then_inspect_inline_text(export_folder, tmp_path, capsys):
     output = ["--output", f"{tmp_path}/out"]
-    cli.main(["train", export_folder, "--test-share", "0.3", "--severity-list-to", f"{tmp_path}/severe", *output])
+    options = ["--test-share", "0.3", "--severity-list-in", f"{tmp_path}/severe"]
+    cli.main(["train", export_folder, *options, *output])
     assert "1.00           6  accuracy" in capsys.readouterr().out
 
     options = ["--top-k", "1", "--format", "json", "--severity-list", f"{tmp_path}/severe"]
-    cli.main(["inspect", "--text", "<p><button></button>", *options, "--export", f"{tmp_path}/files", *output])
+    output += ["--export", f"{tmp_path}/files"]
+    cli.main(["inspect", "--text", "<p><button></button>", *options, *output])
     report = json.loads(capsys.readouterr().out)
     (best,) = report["top_predictions"]
     assert (best["violation_name"], best["high_severity"]) == ("button-name", True)

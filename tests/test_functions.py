@@ -22,13 +22,17 @@ def test_trimming_and_collapsing(spark):
 
 
 def test_escaping_happens_once(spark):
-    assert evaluate(spark, text.html_escaped, ["<a b='&lt;\">"]) == ["&lt;a b=&#x27;&amp;lt;&quot;&gt;"]
+    assert evaluate(spark, text.html_escaped, ["<a b='&lt;\">"]) == [
+        "&lt;a b=&#x27;&amp;lt;&quot;&gt;"
+    ]
 
 
 def test_only_finite_decimal_numbers_are_read(spark):
     good = {"\u00a04 ": 4.0, "-.5": -0.5, "3.": 3.0, "+1E2": 100.0}
     bad = ["4d", "4f", "0x1p2", "3,5", "NaN", "Infinity", "1e999", ".", "", "4\n5", "\u0664", None]
-    assert evaluate(spark, numbers.to_decimal, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
+    assert evaluate(spark, numbers.to_decimal, [*good, *bad]) == [
+        *good.values(), *[None] * len(bad)
+    ]
 
 
 def test_only_whole_64_bit_numbers_are_read(spark):
@@ -48,20 +52,28 @@ def test_only_full_utc_instants_are_read(spark):
 
 def test_percentages_take_halves_to_the_even_digit(spark):
     parts = list(range(1, 20_000, 2))
-    shares = evaluate(spark, lambda part: numbers.percentage(part, F.lit(20_000), 2), parts, "bigint")
+    shares = evaluate(
+        spark, lambda part: numbers.percentage(part, F.lit(20_000), 2), parts, "bigint"
+    )
     assert shares == [round(part / 2) / 100 for part in parts]
-    texts = evaluate(spark, lambda part: numbers.percentage_text(part, F.lit(16)), [1, 3, 16], "bigint")
+    texts = evaluate(
+        spark, lambda part: numbers.percentage_text(part, F.lit(16)), [1, 3, 16], "bigint"
+    )
     assert texts == ["6.2%", "18.8%", "100.0%"]
 
 
 def test_grouping_within_an_array(spark):
     arrays = [[("b", 1), ("a", 3), ("b", 0)], []]
     groups = evaluate(spark, grouped_by_key, arrays, "array<struct<key: string, n: int>>")
-    assert [[[entry["n"] for entry in group] for group in found] for found in groups] == [[[3], [0, 1]], []]
+    assert [[[entry["n"] for entry in group] for group in found] for found in groups] == [
+        [[3], [0, 1]], []
+    ]
 
 
 def test_advice_keeps_first_need_and_drops_repeats(spark):
-    names = ["heading-label", "form-label-mismatch", "duplicate-id-aria", "label", "lists", "region"]
+    names = [
+        "heading-label", "form-label-mismatch", "duplicate-id-aria", "label", "lists", "region"
+    ]
     topic_of = {topic.advice: topic.topic for topic in advice.TOPICS}
     (given,) = evaluate(spark, advice.advice_for, [names], "array<string>")
     assert [topic_of[sentence] for sentence in given] == ["labels", "headings", "ids", "landmarks"]
@@ -74,13 +86,20 @@ def test_risk_levels(spark):
 
 
 def test_cleaning_twice_changes_nothing(spark):
-    raw = [finding(violation_score=score, domain_category="Ecommerce") for score in ("1e21", "4x", ".1")]
+    raw = [
+        finding(violation_score=score, domain_category="Ecommerce")
+        for score in ("1e21", "4x", ".1")
+    ]
     once = cleaning.clean(table(spark, "violations", raw))
     assert_same_rows(cleaning.clean(once), rows(once))
 
 
 def test_critical_findings_add_harm_only_when_given_a_weight(spark):
-    raw = finding(domain_category="A", violation_impact="critical", violation_score="5", violation_count=2)
+    raw = finding(
+        domain_category="A", violation_impact="critical", violation_score="5", violation_count=2
+    )
     clean = cleaning.clean(table(spark, "violations", [raw]))
     assert domains.harm_summary(clean).first().total_harm == 0
-    assert domains.harm_summary(clean, findings.HARM_WEIGHTS | {"critical": 4}).first().total_harm == 40
+    assert domains.harm_summary(
+        clean, findings.HARM_WEIGHTS | {"critical": 4}
+    ).first().total_harm == 40

@@ -1,4 +1,3 @@
-import math
 from collections import Counter
 from fractions import Fraction
 
@@ -8,15 +7,7 @@ from pyspark.sql import functions as F
 from stepfree.learning import holdout
 from stepfree.plans import features
 from tests.support import plain_model
-from tests.support.tables import assert_same_rows, load, rows
-
-
-def assert_stratified(sides: list[tuple[str, str]], share: Fraction = Fraction(1, 5)) -> None:
-    sizes = Counter(label for label, _ in sides)
-    held_out = Counter(label for label, side in sides if side == "test")
-    assert held_out.total() == math.ceil(len(sides) * share)
-    for label, size in sizes.items():
-        assert abs(held_out[label] - Fraction(size * held_out.total(), len(sides))) < 1
+from tests.support.tables import assert_same_rows, assert_stratified, load, rows
 
 
 def test_the_split_keeps_every_row_and_each_labels_share(spark, any_dir):

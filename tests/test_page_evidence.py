@@ -13,7 +13,9 @@ from tests.support.tables import assert_same_rows, load, pages, rows
 JOBS = {
     markup.aria_evidence: ["aria-*"],
     markup.contrast_style_evidence: ["color-contrast", "color-contrast-enhanced"],
-    markup.document_setup_evidence: ["meta-viewport", "html-has-lang", "lang-mismatch", "frame-title"],
+    markup.document_setup_evidence: [
+        "meta-viewport", "html-has-lang", "lang-mismatch", "frame-title"
+    ],
     markup.duplicate_id_evidence: ["duplicate-id"],
     markup.heading_evidence: ["page-has-heading-one", "heading-order"],
     markup.image_alt_evidence: ["image-alt"],
@@ -44,7 +46,8 @@ def test_every_rule_on_shredded_markup(spark):
     scraps = [
         *"< > <> <a <A> </a> <button </button> <img <li> </li> <ul </ul> <h1> </h2> </h1>".split(),
         *"<meta <main <html <iframe name= 'viewport' href= '# alt= role= 'main' lang=".split(),
-        *"id= id='k' ID=\"K\" id='a>b' id='(' id='id=' ' \" aria-x= aria-label style= color".split(),
+        *"id= id='k' ID=\"K\" id='a>b' id='(' id='id=' ' \"".split(),
+        *"aria-x= aria-label style= color".split(),
         *["tabindex=", "'-\u0663'", " ", "\n", "\u00a0", "é", "k"],
     ]
     chance = random.Random(3)
@@ -66,7 +69,9 @@ def test_long_pages_with_unclosed_elements_do_not_stall(spark):
         "<img " * 200_000,
         "".join(f"<p id='{number % 20_000}'>" for number in range(40_000)),
     ]
-    counts = page_evidence.audit(pages(spark, texts)).select("fetch_id", "violation_name", "candidates")
+    counts = page_evidence.audit(pages(spark, texts)).select(
+        "fetch_id", "violation_name", "candidates"
+    )
     assert rows(counts) == [(2, "duplicate-id", 40_000)]
 
 

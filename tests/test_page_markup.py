@@ -29,7 +29,9 @@ def test_tokens_agree_with_the_standard_parser(spark, any_dir, fetched):
 
 
 def test_feature_text_is_the_markup_and_its_tokens(spark, any_dir, fetched):
-    expected = [(key, plain.feature_text(page), len(page) > 500_000) for key, page in fetched.items()]
+    expected = [
+        (key, plain.feature_text(page), len(page) > 500_000) for key, page in fetched.items()
+    ]
     assert_same_rows(markup.page_feature_text(spark, any_dir), expected)
 
 
@@ -42,7 +44,9 @@ def test_the_character_limit_counts_code_points_and_can_cut_a_tag(spark):
 def test_tokens_of_corner_cases(spark):
     cases = {
         "<IMG ALT='a&amp;b' DISABLED data-x=1>": ["tag=img", "alt=a&b"],
-        "<a title id = x class=' a  b 'href=>": ["tag=a", "title=", "id=x", "class= a  b ", "href="],
+        "<a title id = x class=' a  b 'href=>": [
+            "tag=a", "title=", "id=x", "class= a  b ", "href="
+        ],
         "<a href=it's title=\"'\">z": ["tag=a", "href=it's", "title='", "z"],
         "<script src=x />a<b>": ["tag=script", "a", "tag=b"],
         "<scripted>&lt;</scripted>": ["tag=scripted", "<"],
@@ -57,7 +61,9 @@ def test_tokens_of_corner_cases(spark):
 
 
 def test_character_references_decode_as_in_the_standard_library(spark):
-    codes = [*range(300), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F33F, 0x10FFFF, 0x110000]
+    codes = [
+        *range(300), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F33F, 0x10FFFF, 0x110000
+    ]
     texts = [
         *[f"a&{name}z;" for name in html5],
         *[f"&#{code};|&#x{code:x}|&#X000{code:X};&#{code}x1" for code in [*codes, 10**30]],
@@ -149,7 +155,9 @@ def test_usage_by_domain(spark, any_dir):
             occurrences.update(used)
             holders.update(set(used))
             sizes[domain(row)] += 1
-    expected = [(*use, n, holders[use], holders[use] / sizes[use[0]]) for use, n in occurrences.items()]
+    expected = [
+        (*use, n, holders[use], holders[use] / sizes[use[0]]) for use, n in occurrences.items()
+    ]
     assert_same_rows(markup.markup_usage_by_domain(spark, any_dir), expected)
 
 

@@ -56,7 +56,9 @@ def test_the_matrix_is_ordered_and_reaches_the_heat_map(spark, any_dir, tmp_path
 
 def test_group_impact_accepts_hand_kept_sheets(spark, data_dir, tmp_path):
     with open(tmp_path / "groups.csv", "w", newline="", encoding="utf-8-sig") as sheet:
-        groups = [[row["violations"], row["affected_users"]] for row in load(data_dir, "user_groups")]
+        groups = [
+            [row["violations"], row["affected_users"]] for row in load(data_dir, "user_groups")
+        ]
         csv.writer(sheet).writerows([["VIOLATIONS", " Affected users "], *groups])
     with open(tmp_path / "survey.csv", "w", newline="", encoding="utf-8") as sheet:
         figures = [row.values() for row in load(data_dir, "survey_stats")]
@@ -72,7 +74,9 @@ def test_group_impact_accepts_hand_kept_sheets(spark, data_dir, tmp_path):
 
 
 def test_a_type_counts_in_every_group_that_lists_it(spark):
-    top = spark.createDataFrame([("link-name", 5), ("region", 6)], "violation_name string, count bigint")
+    top = spark.createDataFrame(
+        [("link-name", 5), ("region", 6)], "violation_name string, count bigint"
+    )
     sheet = [
         {"affected_users": "Sight", "violations": "link-name, region"},
         {"affected_users": exclusion_operators.STRUCTURAL_GROUP, "violations": "link-name,other"},
@@ -85,7 +89,9 @@ def test_ranked_tables_are_written_in_order(spark, data_dir, tmp_path):
     assumptions = exclusion.design_assumption_counts(spark, data_dir, str(tmp_path)).orderBy("rank")
     abilities = exclusion.excluded_group_shares(spark, data_dir, str(tmp_path)).orderBy(1)
     for folder, result in {"assumption_counts": assumptions, "excluded_groups": abilities}.items():
-        assert lines(tmp_path / folder) == [result.columns, *[list(map(str, r)) for r in rows(result)]]
+        assert lines(tmp_path / folder) == [
+            result.columns, *[list(map(str, r)) for r in rows(result)]
+        ]
     ranking = features.high_severity_ranking(spark, data_dir, str(tmp_path)).orderBy("rank")
     (listed,) = (tmp_path / features.SEVERITY_LIST).glob("part-*")
     assert json.loads(listed.read_text()) == [row[0] for row in rows(ranking)]

@@ -4,29 +4,11 @@ from collections import Counter, defaultdict
 
 from stepfree.operators import patterns, sketches
 from stepfree.plans import markup, remediation
+from tests.support.plain_history import topics
 from tests.support.plain_model import label, succeeded
 from tests.support.tables import assert_same_rows, load, rows
 
 
-def topics(name: str) -> list[str]:
-    raised = {
-        "contrast": "color-contrast" in name,
-        "images": "image-alt" in name or name in ("role-img-alt", "svg-img-alt"),
-        "links": "link-name" in name,
-        "buttons": "button-name" in name,
-        "labels": "label" in name and "label-mismatch" not in name,
-        "headings": "heading" in name,
-        "landmarks": name.startswith("landmark") or name == "region",
-        "ids": "duplicate-id" in name,
-        "aria": "aria-" in name,
-        "viewport": "meta-viewport" in name,
-        "tabindex": "tabindex" in name,
-        "frames": "frame-title" in name,
-        "lists": name in ("list", "listitem"),
-    }
-    return [topic for topic, applies in raised.items() if applies]
-
-
 def test_recommendations(spark, any_dir):
     counts = defaultdict(Counter)
     for row in filter(label, load(any_dir, "violations")):
@@ -56,13 +38,16 @@ def test_frequent_sets_agree_with_exhaustive_search(spark, any_dir):
                 yield [*names, name], len(names) + 1, len(left), len(left) / len(everywhere)
                 yield from extensions([*names, name], left)
 
-    assert_same_rows(remediation.frequent_violation_sets(spark, any_dir), extensions([], everywhere))
+    assert_same_rows(
+        remediation.frequent_violation_sets(spark, any_dir), extensions([], everywhere)
+    )
 
 
 def test_very_wide_pages_do_not_pair_off_all_their_types(spark):
     # Pages -1 and -2 hold all 60,000 types, which would be 3.6 billion pairs.
     types = spark.range(60_000).selectExpr(
-        "explode(array(-1, -2, id div 2)) AS web_url_id", "format_string('t%05d', id) AS violation_name"
+        "explode(array(-1, -2, id div 2)) AS web_url_id",
+        "format_string('t%05d', id) AS violation_name",
     )
     expected = [(f"t{n:05d}", f"t{n + 1:05d}", 3, 3, 3, 30_002 / 3) for n in range(0, 60_000, 2)]
     assert_same_rows(patterns.cooccurrence(types), expected)

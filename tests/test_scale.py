@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stepfree import storage
 from stepfree.operators import joins, page_evidence, page_markup, stylesheets
 from stepfree.plans import features, inspection, remediation, sql, summaries
+from stepfree.sources.balance import balanced
 from stepfree.sources.tables import read_table
 from tests.support.tables import assert_same_rows, rows, run_sql
 
@@ -39,7 +40,9 @@ def plain_shuffles(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_returns_what_a_plain_one_does(skewed, plain_shuffles, how):
     facts, lookup = skewed[0], skewed[1].withColumn("value", F.explode(F.lit([1, 2])))
-    assert_same_rows(joins.salted_join(facts, lookup, "key", how), rows(facts.join(lookup, "key", how)))
+    assert_same_rows(
+        joins.salted_join(facts, lookup, "key", how), rows(facts.join(lookup, "key", how))
+    )
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(skewed, plain_shuffles):
@@ -49,7 +52,11 @@ def test_a_salted_join_spreads_hot_and_null_keys(skewed, plain_shuffles):
 
 @pytest.mark.parametrize(
     "job",
-    [features.class_keywords, remediation.violation_cooccurrence, summaries.publish_violation_summaries],
+    [
+        features.class_keywords,
+        remediation.violation_cooccurrence,
+        summaries.publish_violation_summaries,
+    ],
 )
 def test_results_are_the_same_when_nothing_counts_as_small(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr(storage, "SMALL_ROWS", 1)
@@ -57,10 +64,26 @@ def test_results_are_the_same_when_nothing_counts_as_small(spark, awkward_dir, m
     assert_same_rows(job(spark, awkward_dir), rows(expected))
 
 
+@pytest.mark.parametrize("copies_count", [True, False])
+def test_mass_copies_do_not_stay_in_one_task(spark, copies_count):
+    cores = spark.sparkContext.defaultParallelism
+    others = spark.range(60_000, numPartitions=cores).selectExpr("nullif(id, 5) AS id")
+    scan = others.union(spark.range(30_000, numPartitions=1).selectExpr("-1L"))
+    evened = balanced(scan, "id", copies_count=copies_count)
+    assert_same_rows(evened, rows(scan if copies_count else scan.distinct()))
+    sizes = [size for _, size in rows(evened.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) <= 60_000 / cores + 1
+
+
 def test_pages_are_reduced_before_any_shuffle(spark, data_dir, capsys):
     fetches = read_table(spark, data_dir, "page_fetches")
     inspector = inspection.listed_severity_inspector(spark, data_dir)
-    steps = inspector.records, page_evidence.audit, page_markup.structure, stylesheets.effective_contrast
+    steps = (
+        inspector.records,
+        page_evidence.audit,
+        page_markup.structure,
+        stylesheets.effective_contrast,
+    )
     for step in steps:
         nodes = plan(step(fetches), capsys).split("\n\n")[1:]
         (exchange,) = [node for node in nodes if ") Exchange" in node]

@@ -31,7 +31,9 @@ def assert_near_the_minimum(folder: str, summary, examples: list[tuple[str, list
     gram = matrix @ matrix.T
     for name, positive_rows, objective, _ in summary.collect():
         signs = np.array([1 if name in labels else -1 for _, labels in examples])
-        weights = [e["weight"] for es in model.weights.values() for e in es if e["violation_name"] == name]
+        weights = [
+            e["weight"] for es in model.weights.values() for e in es if e["violation_name"] == name
+        ]
         shortfall = np.maximum(0, 1 - signs * [score[name] for score in scores])
         saved = np.square([*weights, model.intercepts[name]]).sum() / 2 + shortfall @ shortfall
         assert positive_rows == (signs > 0).sum()
