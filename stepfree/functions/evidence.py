@@ -72,21 +72,28 @@ def rule_for(violation_name: Column) -> Column:
     return rule.otherwise("")
 
 
-def candidates_by_rule(html: Column, rule: Column) -> Column:
-    """Like ``candidates`` for a rule named by the data. Only that rule is evaluated."""
+def snippets_by_rule(
+    html: Column, rules: Column, count: int = SNIPPETS, length: int = SNIPPET_LENGTH
+) -> Column:
+    """A map from each of the distinct ``rules`` that the data names to ``(snippets, is_fallback)``.
 
-    def search(chosen: Column) -> Column:
-        found = F.when(chosen == "", F.array())
-        for name in RULES:
-            found = found.when(chosen == name, candidates(html, name))
-        return found
+    Only those rules are evaluated. One that finds nothing falls back to the page's first tags.
+    """
+    beginning = F.regexp_extract(html, rf"\A(?:(?:[^<]+|<>)*+{ANY_TAG}){{0,{count}}}+", 0)
 
-    return let(rule, search)
+    def shown(rule: Column) -> Column:
+        found = F.when(rule == "", F.array())
+        for name in RULES:
+            found = found.when(rule == name, candidates(html, name))
+        return let(found, or_first_tags)
 
+    def or_first_tags(found: Column) -> Column:
+        is_fallback = F.size(found) == 0
+        best = F.when(is_fallback, _search(beginning, ANY_TAG)).otherwise(found)
+        texts = snippets(best, count, length)
+        return F.struct(texts.alias("snippets"), is_fallback.alias("is_fallback"))
 
-def all_tags(html: Column) -> Column:
-    """Everything in angle brackets: what is shown when a rule finds nothing."""
-    return _search(html, ANY_TAG)
+    return F.map_from_arrays(rules, F.transform(rules, shown))
 
 
 def snippets(found: Column, count: int = SNIPPETS, length: int = SNIPPET_LENGTH) -> Column:
@@ -163,7 +170,8 @@ def _tags_sharing_ids(html: Column) -> Column:
     def of_page(ids: Column) -> Column:
         no_tag = F.lit(None).cast("string")
         wanted = F.transform(ids, lambda found: entry(found["id_value"], found["first"], no_tag))
-        offered = F.flatten(F.transform(all_tags(html), of_tag))
+        tags = F.filter(_search(html, ANY_TAG), lambda tag: tag.contains("="))
+        offered = F.flatten(F.transform(tags, of_tag))
         per_id = F.flatten(F.transform(grouped_by_key(F.concat(wanted, offered)), of_group))
         in_order = F.flatten(F.sort_array(per_id)["tags"])
         return F.when(F.size(ids) == 0, F.array()).otherwise(in_order)

@@ -53,10 +53,7 @@ def training_rows(
         .where(F.col(LABEL) != "")
     )
     if html_files is not None:
-        narrow = rows.select(
-            "id", LABEL, "text", "has_text", "high_severity", "web_url", html_column
-        )
-        rows = saved_pages.with_page(narrow, html_files, html_column).withColumns(
+        rows = saved_pages.with_page(rows, html_files, html_column).withColumns(
             {
                 "text": F.concat_ws(" ", F.when(F.col("has_text"), F.col("text")), "page"),
                 "has_text": F.col("has_text") | F.col("has_page"),

@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfree import storage
@@ -15,12 +17,15 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return facts.join(F.broadcast(computed), key, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", salt_by: Sequence[str] = ()
+) -> DataFrame:
     """A shuffle join (inner, left, semi or anti) that splits the hot keys of ``facts``.
 
     A key is cut into slices of about a quarter of a task's fair share, and only its own ``lookup``
     rows are copied to each. So there are fewer hot keys than four times the tasks, which bounds
-    the one broadcast. Null keys are spread like any other.
+    the one broadcast. Null keys are spread like any other. A row's slice follows from the columns
+    ``salt_by``, by default all.
     """
     spark = facts.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -28,13 +33,14 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     slices = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * 4 * tasks).cast("int")
     hot = storage.compute_once(sizes.select("hot_key", slices.alias("slices")).where("slices > 1"))
 
-    def salted(rows: DataFrame, salt) -> DataFrame:
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("hot_key")), "left")
         return marked.select(*rows.columns, salt.alias("salt"))
 
     width = F.coalesce("slices", F.lit(1))
     # The input partition tells equal rows apart, and unlike a random number is the same on a retry.
-    one_slice = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), width)
+    one_slice = F.pmod(F.hash(F.spark_partition_id(), *(salt_by or facts.columns)), width)
     every_slice = F.explode(F.sequence(F.lit(0), width - 1))
-    joined = salted(facts, one_slice).join(salted(lookup, every_slice), [key, "salt"], how)
-    return joined.drop("salt")
+    # Spark's size estimate ignores the copies, so it must not be left to choose a broadcast.
+    copied = salted(lookup, every_slice).hint("merge")
+    return salted(facts, one_slice).join(copied, [key, "salt"], how).drop("salt")

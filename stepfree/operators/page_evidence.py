@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.functions import evidence
-from stepfree.functions.arrays import let
 from stepfree.functions.findings import marked_scraped, violation_type
 from stepfree.operators.fetches import current_pages, latest_per_page, rows_per_fetch, with_html
 from stepfree.operators.page_history import NAME, PAGE, named_findings
@@ -49,25 +48,11 @@ def recorded_type_snippets(violations: DataFrame, fetches: DataFrame) -> DataFra
     types = named_findings(violations).distinct()
     recorded = types.withColumn("rule", evidence.rule_for(F.col(NAME)))
     needs = recorded.groupBy(PAGE).agg(F.collect_set("rule").alias("rules"))
-    html = F.col("html")
-
-    def shown(rule: Column, first_tags: Column) -> Column:
-        return let(
-            evidence.snippets(evidence.candidates_by_rule(html, rule)),
-            lambda own: F.struct(
-                rule.alias("rule"),
-                F.when(F.size(own) > 0, own).otherwise(first_tags).alias("snippets"),
-                (F.size(own) == 0).alias("is_fallback"),
-            ),
-        )
-
-    per_rule = let(
-        evidence.snippets(evidence.all_tags(html)),
-        lambda first_tags: F.transform("rules", lambda rule: shown(rule, first_tags)),
-    )
-    searched = current_pages(fetches).join(needs, PAGE).select(PAGE, "fetch_id", F.inline(per_rule))
-    rows = recorded.join(searched, [PAGE, "rule"]).select("*", F.posexplode("snippets"))
-    return rows.select(PAGE, NAME, *_numbered_snippet(), "is_fallback", "fetch_id")
+    per_rule = F.explode(evidence.snippets_by_rule(F.col("html"), F.col("rules")))
+    pages = current_pages(fetches).join(needs, PAGE)
+    searched = pages.select(PAGE, "fetch_id", per_rule.alias("rule", "shown"))
+    rows = recorded.join(searched, [PAGE, "rule"]).select("*", F.posexplode("shown.snippets"))
+    return rows.select(PAGE, NAME, *_numbered_snippet(), "shown.is_fallback", "fetch_id")
 
 
 def agreement_with_scanner(fetches: DataFrame, violations: DataFrame) -> DataFrame:

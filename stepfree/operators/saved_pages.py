@@ -36,7 +36,8 @@ def with_page(rows: DataFrame, html_files: DataFrame, path_column: str = PATH) -
         .where(F.col("page") != "")
         .withColumn("has_page", F.lit(True))
     )
-    joined = salted_join(rows.withColumn("path", non_blank(path_column)), pages, "path", "left")
+    wanted = rows.withColumn("path", non_blank(path_column))
+    joined = salted_join(wanted, pages, "path", "left", salt_by=["id"])
     return joined.drop("path").fillna({"has_page": False})
 
 

@@ -7,8 +7,10 @@ that was delivered a great many times, whose copies compress to nothing, into a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A row counts as mass-copied from this many copies. At most this many such rows are treated.
+# A row counts as mass-copied from this many copies. Beyond the commonest such rows, the copies are
+# simply processed where they lie.
 MASS_COPIES = 1000
+MAX_KEYS = 1000
 
 SPLITS_PER_BUNDLE = 32
 
@@ -20,14 +22,14 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def balanced(scan: DataFrame, key: str, *, copies_count: bool) -> DataFrame:
-    """Like ``spread``, and mass-copied rows, which a sketch of ``key`` finds, leave their splits.
+    """Like ``spread``, and mass-copied rows, found by counting ``key`` alone, leave their splits.
 
     They are dealt out to all cores if ``copies_count``, and else reduced to one row each.
     """
     if (shared_out := spread(scan)) is not scan:
         return shared_out
-    commonest = scan.agg(F.call_function("approx_top_k", F.col(key), F.lit(MASS_COPIES))).first()[0]
-    keys = [value for value, copies in commonest if copies >= MASS_COPIES and value is not None]
+    counts = scan.groupBy(key).count().dropna().where(F.col("count") >= MASS_COPIES)
+    keys = [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_KEYS)]
     if not keys:
         return scan
     is_mass_copy = F.col(key).isin(keys)

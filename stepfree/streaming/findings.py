@@ -14,7 +14,7 @@ from stepfree.operators import domains
 from stepfree.operators.cleaning import CLEAN_SCHEMA, clean
 from stepfree.operators.frequencies import top_shares, value_counts
 from stepfree.streaming.keyed_table import KeyedTable
-from stepfree.streaming.queries import start, start_with_large_state
+from stepfree.streaming.queries import ON_DISK, start_with_state
 
 
 def clean_table(spark: SparkSession, target: str) -> DataFrame:
@@ -31,7 +31,7 @@ def start_cleaning(
     first_deliveries = violations.mapInArrow(_thinned, violations.schema).dropDuplicates(["id"])
     writer = clean(first_deliveries).writeStream.format("parquet")
     writer = writer.option("path", f"{target}/clean_violations")
-    return start_with_large_state(violations.sparkSession, writer, target, interval)
+    return start_with_state(violations.sparkSession, writer, target, interval, ON_DISK)
 
 
 def daily_totals_table(spark: SparkSession, target: str) -> KeyedTable:
@@ -46,7 +46,8 @@ def start_daily_totals(
     """Update the ``daily_totals_table`` for the days and domains that each batch touches."""
     table = daily_totals_table(violations.sparkSession, target)
     writer = domains.daily_totals(clean(violations)).writeStream.outputMode("update")
-    return start(writer.foreachBatch(lambda touched, _: table.apply(touched)), target, interval)
+    writer = writer.foreachBatch(lambda touched, _: table.apply(touched))
+    return start_with_state(violations.sparkSession, writer, target, interval)
 
 
 def top_types_table(spark: SparkSession, target: str) -> KeyedTable:
@@ -71,7 +72,7 @@ def start_top_types(
             counts.unpersist()
 
     writer = value_counts(violations, "violation_name").writeStream.outputMode("complete")
-    return start(writer.foreachBatch(publish), target, interval)
+    return start_with_state(violations.sparkSession, writer.foreachBatch(publish), target, interval)
 
 
 def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

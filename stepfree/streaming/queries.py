@@ -3,8 +3,15 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# For state that outgrows the executors' heap. Each batch then saves only what it changed.
+ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(writer: DataStreamWriter, target: str, interval: str | None) -> StreamingQuery:
@@ -13,13 +20,31 @@ def start(writer: DataStreamWriter, target: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{target}/checkpoint").trigger(**trigger).start()
 
 
-def start_with_large_state(
-    spark: SparkSession, writer: DataStreamWriter, target: str, interval: str | None
+def start_with_state(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    target: str,
+    interval: str | None,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Like ``start``, with the state in RocksDB instead of on the executors' heap."""
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Like ``start``, with ``settings`` that hold for this query only.
+
+    Every state partition is saved in every batch and Spark never merges them, so the query gets
+    no more of them than there are cores when it first starts.
+    """
+    partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    settings = {_PARTITIONS: str(partitions)} | (settings or {})
+    before = {name: spark.conf.get(name, None) for name in settings}
+    _configure(spark, settings)
     try:
         return start(writer, target, interval)
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
