@@ -23,7 +23,7 @@ from stepfree.plans import (
     training,
 )
 from stepfree.plans.training import TrainingOptions, TrainingOutputs
-from stepfree.session import build_session
+from stepfree.session import build_session, local_session
 from stepfree.sources import csv_files, files, pages, report_folders, sinks, tables
 from stepfree.streaming import exports, findings, open_violations, page_risk
 
@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stepfree").setLevel(logging.INFO)
-    args.command(build_session(), args)
+    args.command(local_session(args.local) if args.local else build_session(), args)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -168,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument(
             "--output", default=DEFAULT_OUTPUT, help="folder for results (%(default)s)"
         )
+        sub.add_argument("--local", metavar="CORES", help="run on this machine, tuned for it")
         sub.set_defaults(command=handler)
         return sub
 

@@ -74,11 +74,11 @@ def color_claims(style: Column, specificity: Column, order: Column) -> Column:
             let(value, lambda text: _color(text, for_text)).alias("color"),
         )
 
-    given = declarations(F.coalesce(style, F.lit("")))
+    given = declarations(style)
     of_color = F.filter(
         given, lambda d: d["property"].isin("color", "background-color", "background")
     )
-    return F.transform(of_color, claim)
+    return F.coalesce(F.transform(of_color, claim), F.array())
 
 
 def rules(sheet: Column) -> Column:

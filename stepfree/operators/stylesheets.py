@@ -130,9 +130,8 @@ def _own_colors(element: Column, lineage: Column) -> Column:
         return is_subject & ((F.size(steps) == 1) | css.selects(steps, path))
 
     def winners(claims: Column) -> Column:
-        return F.struct(
-            css.winner(claims, True).alias("text"), css.winner(claims, False).alias("fill")
-        )
+        text, fill = css.winner(claims, for_text=True), css.winner(claims, for_text=False)
+        return F.when(F.size(claims) > 0, F.struct(text.alias("text"), fill.alias("fill")))
 
     claims = F.concat(F.flatten(F.filter("rules", applies)["claims"]), element["claims"])
     return F.when(element.isNotNull(), let(claims, winners))
@@ -142,7 +141,7 @@ def _text_run(text: Column, lineage: Column) -> Column:
     def nearest(side: str, default: int) -> Column:
         def override(outer: Column, index: Column) -> Column:
             own = F.col("own")[index][side]
-            return F.when(own == css.FROM_PARENT, outer).otherwise(own)
+            return F.when(own != css.FROM_PARENT, own).otherwise(outer)
 
         color = F.aggregate(
             lineage, F.lit(default), override, lambda c: F.when(c != css.UNKNOWN, c)

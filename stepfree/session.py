@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -14,6 +16,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JVM_OPTION_VARIABLES = "JAVA_TOOL_OPTIONS JDK_JAVA_OPTIONS _JAVA_OPTIONS SPARK_SUBMIT_OPTS".split()
+
 
 def build_session(
     app_name: str = "stepfree", master: str | None = None, settings: dict[str, str] | None = None
@@ -21,3 +25,16 @@ def build_session(
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_session(cores: str = "*", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, for which Spark's defaults fit badly."""
+    defaults = {
+        "spark.sql.shuffle.partitions": cores if cores.isdigit() else str(os.cpu_count()),
+        "spark.driver.memory": "4g",
+    }
+    # The throughput collector suits batch work, but the JVM refuses to be given two.
+    given = " ".join(value for name, value in os.environ.items() if name in _JVM_OPTION_VARIABLES)
+    if "GC" not in given:
+        defaults["spark.driver.extraJavaOptions"] = "-XX:+UseParallelGC"
+    return build_session(master=f"local[{cores}]", settings=defaults | (settings or {}))

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from stepfree.session import build_session
+from stepfree.session import local_session
 from tests.support import awkward
 from tests.support.tables import write_data_dir
 
@@ -13,9 +13,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "4g",
     }
-    session = build_session("stepfree-tests", "local[*]", settings)
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -26,6 +26,14 @@ def test_the_split_depends_on_the_seed_and_not_on_the_order(spark):
     assert all(150 < count < 250 for count in per_thousand.values())
 
 
+def test_the_split_ignores_the_text_and_stays_exact_without_usable_ids(spark):
+    given = spark.range(3000).withColumn("text", F.hex("id"))
+    other_text = holdout.split(given.withColumn("text", F.bin("id")))
+    assert_same_rows(other_text.drop("text"), rows(holdout.split(given).drop("text")))
+    for key in F.lit(None).cast("bigint"), F.col("id") % 2:
+        assert holdout.split(given.withColumn("id", key)).where("split = 'test'").count() == 600
+
+
 def test_a_row_with_a_third_of_all_copies_gets_its_fair_share(spark):
     given = spark.range(90_001).selectExpr("if(id % 3 = 0, 0, id) AS id")
     split = rows(holdout.split(given.withColumn("label", F.lit("a")), 0.3, by="label"))
