@@ -19,6 +19,7 @@ MAX_CHARS = 500_000
 # The attributes that bear on accessibility, besides all that start with 'aria-'.
 ACCESSIBILITY_ATTRIBUTES = "role alt title name id class href type for style".split()
 
+# The parts of a start tag, after the HTML standard.
 _TAG_NAME = r"(?>[a-zA-Z][^\t\n\f\r />]*)"
 _KEY = r"(?>[^\t\n\f\r />][^\t\n\f\r />=]*)"
 _GAP = r"[\t\n\f\r /]*"
@@ -26,13 +27,16 @@ _BARE_VALUE = r"[^\t\n\f\r >]*"
 _VALUE = rf"""(?>\s*=\s*+(?:"[^"]*"|'[^']*'|(?!["']){_BARE_VALUE})|(?!\s*=))"""
 _ATTRIBUTES = rf"(?:{_GAP}{_KEY}{_VALUE})*+"
 
+# What a page is made of.
 _TEXT_RUN = r"(?:[^<]+|<(?=[^a-zA-Z/!?]))++"
 _START_TAG = rf"<{_TAG_NAME}{_ATTRIBUTES}{_GAP}>"
 _END_TAG = r"</[a-zA-Z][^>]*>"
 _CODE_START = rf"<(?<code>(?i:script|style))(?=[\s/>]){_ATTRIBUTES}\s*>"
 _CODE_END = r"</(?i:\k<code>)\s*>"
 _CODE_BLOCK = rf"{_CODE_START}.*?(?:{_CODE_END}|\z)"
-_PASSED_OVER = r"\s++(?=<[a-zA-Z/])|<!--.*?(?:-->|\z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*>"
+_INDENTATION = r"\s++(?=<[a-zA-Z/])"
+_COMMENT = r"<!--.*?(?:-->|\z)"
+_DECLARATION = r"<!\[CDATA\[.*?(?:\]\]>|\z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*>"
 
 # Walks a complete start tag: group 1 is an attribute's name, group 2 its value without quotes.
 _NEXT_ATTRIBUTE = (
@@ -48,8 +52,9 @@ def pieces(html: Column | str, *, text: bool = False, end_tags: bool = False) ->
     between tags and an unfinished last tag give no piece.
     """
     kinds = {_TEXT_RUN: text, _END_TAG: end_tags, _CODE_BLOCK: True, _START_TAG: True}
+    kinds |= dict.fromkeys([_INDENTATION, _COMMENT, _DECLARATION], False)
     wanted = "|".join(kind for kind, keep in kinds.items() if keep)
-    unwanted = "|".join([kind for kind, keep in kinds.items() if not keep] + [_PASSED_OVER])
+    unwanted = "|".join(kind for kind, keep in kinds.items() if not keep)
     return F.array_remove(matches(html, f"(?s)(?:{unwanted})*+(?:({wanted})|.*)", 1), "")
 
 

@@ -23,7 +23,7 @@ class LinearModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
         terms, classes = (read_table(spark, folder, t) for t in ("model_terms", "model_classes"))
-        return cls(terms, classes, folder)
+        return cls(terms, classes, str(folder))
 
     def save(self, folder: str) -> "LinearModel":
         """Replace the model in ``folder`` and return it as a later run would load it."""

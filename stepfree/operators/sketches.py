@@ -21,7 +21,9 @@ def violation_reach(violations: DataFrame) -> DataFrame:
     """Per type: its exact rows, and estimates of its distinct pages and hosts."""
 
     def distinct(values: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(values, REGISTER_BITS))
+        # A union forgets the order of arrival, on which a lone sketch's estimate depends.
+        sketch = F.hll_sketch_agg(values, REGISTER_BITS)
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     named = violations.withColumn("violation_name", findings.violation_type())
     return (

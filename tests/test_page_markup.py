@@ -1,4 +1,5 @@
 import html
+import random
 import re
 from collections import Counter
 from html.entities import html5
@@ -53,6 +54,7 @@ def test_tokens_of_corner_cases(spark):
         "<script type='a>b'>x  &lt; y</SCRIPT >": ["tag=script", "type=a>b", "x &lt; y"],
         "1 < 2 <3 &amp;amp;": ["1 < 2 <3 &amp;"],
         "a<!-- -->b<": ["a", "b"],
+        "<![CDATA[ a > b ]]>c": ["c"],
         "ends in AT&T": ["ends in AT&T"],
         "<p>&nbsp;</p>": ["tag=p"],
     }
@@ -60,6 +62,26 @@ def test_tokens_of_corner_cases(spark):
     assert dict(zip(cases, found)) == cases
 
 
+def test_any_well_formed_attribute_syntax(spark):
+    chance = random.Random(9)
+
+    def attribute() -> str:
+        quote = chance.choice(['"', "'", ""])
+        letters = "ab/=&;#é" + ("<> \n\"'".replace(quote, "") if quote else "")
+        value = "v" + "".join(chance.choices(letters, k=chance.randrange(6)))
+        given = chance.choice(["=", " = ", "\n=\t"]) + quote + value + quote
+        name = chance.choice(["id", "ALT", "aria-x", "data-id", "ids", "Style"])
+        return chance.choice([" ", "\r\n"]) + name + chance.choice([given, given, ""])
+
+    def tag() -> str:
+        given = "".join(attribute() for _ in range(chance.randrange(5)))
+        return f"<{chance.choice(['a', 'H1', 'x-y'])}{given}{chance.choice(['>', ' >', '/>'])}text"
+
+    sources = [tag() + tag() for _ in range(2000)]
+    found = evaluate(spark, markup_functions.feature_text, sources)
+    assert found == [plain.feature_text(source) for source in sources]
+
+
 def test_character_references_decode_as_in_the_standard_library(spark):
     codes = [
         *range(300), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F33F, 0x10FFFF, 0x110000

@@ -2,6 +2,8 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import pytest
+
 from stepfree.operators import patterns, sketches
 from stepfree.plans import markup, remediation
 from tests.support.plain_history import topics
@@ -67,6 +69,16 @@ def test_reach_estimates_are_close(spark, any_dir):
             assert abs(guess - len(exact)) <= max(2, 0.05 * len(exact))
 
 
+def test_reach_estimates_ignore_repeats_and_order(spark):
+    def estimates(numbers) -> list[tuple]:
+        columns = "id AS web_url_id", "'x://' || id AS web_url", "'list' AS violation_name"
+        return rows(sketches.violation_reach(numbers.selectExpr(*columns)).drop("row_count"))
+
+    once = estimates(spark.range(40_000, numPartitions=1))
+    assert once == estimates(spark.range(120_000, 0, -1).selectExpr("id % 40000 AS id"))
+    assert once[0][1:] == pytest.approx((40_000, 40_000), rel=0.05)
+
+
 def test_size_quantiles_are_close(spark, any_dir):
     sizes = defaultdict(dict)
     for row in load(any_dir, "page_fetches"):
