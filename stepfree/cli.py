@@ -7,7 +7,9 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from stepfree import storage
 from stepfree.learning.model import LinearModel
 from stepfree.operators import severity
 from stepfree.operators.inspection import InspectionOptions, Inspector
@@ -98,7 +100,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.saved_pages:
         saved_pages = files.read_files(spark, args.saved_pages).toDF("html_file_path", "content")
     options = _options(TrainingOptions, args)
-    training.train_and_evaluate(_findings(spark, args.findings), outputs, options, saved_pages)
+    violations = _findings(spark, args.findings, [*options.text_columns, options.html_column])
+    training.train_and_evaluate(violations, outputs, options, saved_pages)
     print(spark.read.text(outputs.summary, wholetext=True).first()[0])
 
 
@@ -134,10 +137,15 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
-def _findings(spark: SparkSession, location: str) -> DataFrame:
+def _findings(spark: SparkSession, location: str, wanted: Sequence[str] = ()) -> DataFrame:
+    """Findings from Parquet or CSV, with any ``wanted`` text columns beyond the usual ones."""
+    usual = tables.SCHEMAS["violations"]
+    extra = sorted(set(wanted) - set(StructType.fromDDL(usual).names))
+    schema = ", ".join([usual, *[f"`{name}` string" for name in extra]])
     if location.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(tables.SCHEMAS["violations"]).parquet(location)
-    return csv_files.parse_exports(csv_files.read_csv_files(spark, location))
+        return spark.read.schema(schema).parquet(location)
+    parsed = csv_files.parse_csv(csv_files.read_csv_files(spark, location), schema)
+    return storage.materialize(parsed, "findings")
 
 
 def _pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

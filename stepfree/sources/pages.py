@@ -4,6 +4,7 @@ Each gives rows of ``(fetch_id, source_type, source_value, html)``, like the pag
 """
 
 import http.client
+import logging
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Sequence
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from stepfree import storage
 from stepfree.functions.text import file_text, valid_utf8_text
 
+log = logging.getLogger(__name__)
+
 TIMEOUT_SECONDS = 20
 REQUESTS_PER_TASK = 16
 
@@ -58,9 +61,10 @@ def pages_from_urls(urls: DataFrame, schemes: Sequence[str] = ("http", "https"))
 
     cores = urls.sparkSession.sparkContext.defaultParallelism
     wanted = urls.select("url").dropna().distinct().repartition(cores, "url")
-    fetched = storage.materialize(
-        wanted.mapInArrow(download_all, "url string, body binary"), "urls"
-    )
+    responses = wanted.mapInArrow(download_all, "url string, body binary")
+    fetched = storage.materialize(responses, "responses")
+    if failed := fetched.where(F.col("body").isNull()).count():
+        log.warning("%d addresses could not be downloaded", failed)
     return _pages(fetched, F.col("url"), "url", F.col("url"), valid_utf8_text(F.col("body")))
 
 

@@ -4,6 +4,7 @@ import json
 import pytest
 
 from stepfree import cli
+from stepfree.learning.model import LinearModel
 from stepfree.streaming import exports
 
 MARKUP = {"image-alt": "<img src='photo.png'>", "button-name": "<button class='icon'></button>"}
@@ -35,6 +36,18 @@ def test_train_from_an_export_then_inspect_inline_text(export_folder, tmp_path,
     assert json.loads((tmp_path / "files" / "1.json").read_text()) == report
 
 
+def test_train_on_other_columns_and_saved_pages(spark, tmp_path):
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "pages" / "a.html").write_text("saved")
+    header = "violation_name,scrape_status,Auditor note,copy\n"
+    (tmp_path / "scan.csv").write_text(header + "list,1,bullets,a.html\nlabel,1,caption,gone\n" * 5)
+    options = ["--text-columns", "auditor_note", "--html-column", "copy"]
+    places = ["--saved-pages", f"{tmp_path}/pages", "--output", f"{tmp_path}/out"]
+    cli.main(["train", f"{tmp_path}/scan.csv", *options, *places])
+    terms = LinearModel.load(spark, f"{tmp_path}/out/model").terms.collect()
+    assert {row.term for row in terms} == {"bullets", "saved", "bullets saved", "caption"}
+
+
 def test_ingest_then_run_a_job(spark, export_folder, tmp_path):
     cli.main(["ingest", export_folder, "--output", f"{tmp_path}/data"])
     cli.main(["run", "raw_value_counts", f"{tmp_path}/data", "--output", f"{tmp_path}/out"])

@@ -1,7 +1,9 @@
+import itertools
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stepfree.learning import hinge_loss, svm
 from stepfree.learning.vectors import Entries, SparseMatrix
@@ -61,6 +63,27 @@ def test_labels_in_turns_and_a_deep_tree_reach_the_same_minimum(spark, tmp_path,
     assert_near_the_minimum(str(tmp_path), fitted.summary, examples)
 
 
+def test_a_mass_copied_example_neither_stalls_nor_ends_the_search_early(spark, tmp_path):
+    examples = [
+        ("red blue", ["a"]), ("red green", ["b"]), ("blue green", ["a"]), ("red blue", ["b"])
+    ]
+    copies = np.array([300_000, 2, 5, 3])
+    given = spark.createDataFrame(examples, "text string, labels array<string>").coalesce(1)
+    times = F.lit(copies.tolist())[F.monotonically_increasing_id()]
+    fitted = svm.fit(given.withColumn("copy", F.explode(F.sequence(F.lit(1), times))))
+    fitted.model.save(str(tmp_path))
+    matrix = design_matrix(plain.Model(str(tmp_path)), [text for text, _ in examples])
+    signs = np.array([1, -1, 1, -1])
+
+    def objective_if_active(active: tuple) -> float:
+        scaled = 2 * matrix.T * copies * active
+        weights = np.linalg.solve(np.eye(len(scaled)) + scaled @ matrix, scaled @ signs)
+        return weights @ weights / 2 + copies @ np.maximum(0, 1 - signs * (matrix @ weights)) ** 2
+
+    least = min(map(objective_if_active, itertools.product([0, 1], repeat=4)))
+    assert all(0.9999 <= row.objective / least <= 1.01 for row in fitted.summary.collect())
+
+
 def test_texts_without_any_shared_term_still_give_intercepts(spark, tmp_path):
     examples = [("one", ["a"]), ("two", ["a"]), ("?", ["b"])]
     fitted = svm.fit(spark.createDataFrame(examples, "text string, labels array<string>"))
