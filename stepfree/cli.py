@@ -98,7 +98,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     outputs = TrainingOutputs(**{name: getattr(place, name) for name, place in places.items()})
     saved_pages = None
     if args.saved_pages:
-        saved_pages = files.read_files(spark, args.saved_pages).toDF("html_file_path", "content")
+        saved_pages = files.read_files(spark, args.saved_pages)
+        saved_pages = saved_pages.withColumnRenamed("path", "html_file_path")
     options = _options(TrainingOptions, args)
     violations = _findings(spark, args.findings, [*options.text_columns, options.html_column])
     training.train_and_evaluate(violations, outputs, options, saved_pages)
@@ -144,7 +145,7 @@ def _findings(spark: SparkSession, location: str, wanted: Sequence[str] = ()) ->
     schema = ", ".join([usual, *[f"`{name}` string" for name in extra]])
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schema).parquet(location)
-    parsed = csv_files.parse_csv(csv_files.read_csv_files(spark, location), schema)
+    parsed = csv_files.parse_csv(csv_files.read_csv_files(spark, location), schema, share_out=True)
     return storage.materialize(parsed, "findings")
 
 

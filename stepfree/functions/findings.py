@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stepfree.functions.numbers import to_decimal
-from stepfree.functions.text import keyword, trimmed
+from stepfree.functions.text import is_one_of, trimmed
 
 # Spellings of scrape_status that mean the scan worked.
 SUCCESS_STATUSES = ("scraped", "success", "successful", "true", "1", "yes")
@@ -32,7 +32,7 @@ HIGH_SCORE = 4
 
 def scan_succeeded() -> Column:
     """The status says in any of its spellings that the scan worked."""
-    return keyword("scrape_status").isin(*SUCCESS_STATUSES)
+    return is_one_of(F.col("scrape_status"), SUCCESS_STATUSES)
 
 
 def marked_scraped() -> Column:
@@ -70,7 +70,7 @@ def is_high_score(number: Column) -> Column:
 
 def is_high_severity() -> Column:
     """Severity by impact or score, as training and inspection use it. Never null."""
-    by_impact = F.coalesce(keyword("violation_impact").isin(*HIGH_IMPACTS), F.lit(False))
+    by_impact = F.coalesce(is_one_of(F.col("violation_impact"), HIGH_IMPACTS), F.lit(False))
     return by_impact | is_high_score(score())
 
 

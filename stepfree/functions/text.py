@@ -1,5 +1,7 @@
 """Unicode-aware text handling."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def keyword(text: Column | str) -> Column:
     return F.lower(trimmed(text))
 
 
+def is_one_of(text: Column, keywords: Sequence[str]) -> Column:
+    """Whether the ``keyword`` of a text is among these ASCII words, in a single cheap match."""
+    return text.rlike(rf"\A(?U:\s)*(?i:{'|'.join(keywords)})(?U:\s)*\z")
+
+
 def collapsed(text: Column | str) -> Column:
     """Trimmed, with one space for each run of white space."""
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))

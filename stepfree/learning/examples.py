@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepfree.columns import NAME
 from stepfree.functions import findings
 from stepfree.functions.numbers import total
 from stepfree.functions.text import non_blank
 from stepfree.operators import saved_pages
 from stepfree.operators.joins import lookup_join
 
-LABEL = "violation_name"
-
 TEXT_COLUMNS = ("affected_html_elements", "supplementary_information", "violation_description")
 
 # A rarer label cannot be split into a train and a test part.
@@ -48,9 +47,9 @@ def training_rows(
     rows = (
         with_text(violations.where(findings.scan_succeeded()), text_columns)
         .withColumns(
-            {LABEL: findings.violation_type(), "high_severity": findings.is_high_severity()}
+            {NAME: findings.violation_type(), "high_severity": findings.is_high_severity()}
         )
-        .where(F.col(LABEL) != "")
+        .where(F.col(NAME) != "")
     )
     if html_files is not None:
         rows = saved_pages.with_page(rows, html_files, html_column).withColumns(
@@ -62,8 +61,8 @@ def training_rows(
     rows = rows.where("has_text")
     if min_class_size <= 1:
         return rows
-    frequent = rows.groupBy(LABEL).count().where(F.col("count") >= min_class_size).select(LABEL)
-    return lookup_join(rows, frequent, LABEL, "left_semi")
+    frequent = rows.groupBy(NAME).count().where(F.col("count") >= min_class_size).select(NAME)
+    return lookup_join(rows, frequent, NAME, "left_semi")
 
 
 def funnel(
@@ -72,11 +71,11 @@ def funnel(
     min_class_size: int = MIN_CLASS_SIZE,
 ) -> DataFrame:
     """The rows and labels that are left after each filter of ``training_rows``, in one pass."""
-    succeeded, labelled = F.col("succeeded"), F.col(LABEL) != ""
+    succeeded, labelled = F.col("succeeded"), F.col(NAME) != ""
     per_label = (
         with_text(violations, text_columns)
-        .withColumns({LABEL: findings.violation_type(), "succeeded": findings.scan_succeeded()})
-        .groupBy(LABEL)
+        .withColumns({NAME: findings.violation_type(), "succeeded": findings.scan_succeeded()})
+        .groupBy(NAME)
         .agg(
             F.count("*").alias("raw"),
             F.count_if(succeeded).alias("status_ok"),

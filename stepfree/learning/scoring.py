@@ -9,14 +9,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepfree.columns import NAME
 from stepfree.functions.arrays import pinned
 from stepfree.learning import tfidf
 from stepfree.learning.model import LinearModel
 from stepfree.learning.vectors import SparseMatrix, TermIndex, as_lists, in_slices
 from stepfree.operators.joins import salted_join
 
-NAME = "violation_name"
-
 # A model that takes more room than this as a dense matrix is joined instead of broadcast.
 MAX_BROADCAST_BYTES = 256 * 2**20
 

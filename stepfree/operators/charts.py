@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepfree.columns import DOMAIN
 from stepfree.functions.findings import HARM_WEIGHTS, impact_rank
 from stepfree.functions.numbers import percentage_text
 from stepfree.operators import domains
@@ -32,7 +33,7 @@ def domain_bars(clean: DataFrame) -> DataFrame:
     Totals, high-severity rows and harm run from the longest bar down. The stacked chart has the
     impacts that carry a harm weight as its series, and the domains in alphabetical order.
     """
-    label = F.col(domains.DOMAIN).alias("label")
+    label = F.col(DOMAIN).alias("label")
     plain = (
         domains.violation_totals(clean)
         .unpivot(label, ["total_violations", "high_severity_rows"], "series", "value")

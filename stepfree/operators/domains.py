@@ -5,13 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from stepfree.columns import DOMAIN
 from stepfree.functions import findings
 from stepfree.functions.numbers import percentage, total
 from stepfree.functions.text import comma_items
 from stepfree.operators.frequencies import commonest, ranked, top_ranked, value_counts
 
-DOMAIN = "domain_category"
-
 # How many of the commonest types the heat map has.
 MATRIX_TYPES = 15
 

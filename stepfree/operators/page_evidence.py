@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepfree.columns import NAME, PAGE
 from stepfree.functions import evidence
 from stepfree.functions.findings import marked_scraped, violation_type
 from stepfree.operators.fetches import current_pages, latest_per_page, rows_per_fetch, with_html
-from stepfree.operators.page_history import NAME, PAGE, named_findings
+from stepfree.operators.page_history import named_findings
 
 # The rules that judge an element, where the others only point at related markup.
 DETECTORS = ("image-alt", "button-name", "link-name")

@@ -6,14 +6,13 @@ A much-scanned page is reduced by partial aggregation before any shuffle by page
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepfree.columns import NAME, PAGE, TIME
 from stepfree.functions import findings
 from stepfree.functions.advice import topics_raised
 from stepfree.functions.numbers import total
 from stepfree.functions.text import keyword
 from stepfree.operators.frequencies import top_ranked
 
-PAGE, NAME, TIME = "web_url_id", "violation_name", "scraped_at"
-
 
 def successful_findings(violations: DataFrame) -> DataFrame:
     """The rows of scans that worked, with names trimmed; empty where the row names no type."""

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepfree import storage
+from stepfree.columns import DOMAIN
 from stepfree.functions import colors, markup
 from stepfree.functions.arrays import let
 from stepfree.functions.text import trimmed
@@ -85,22 +87,22 @@ def usage_by_domain(fetches: DataFrame) -> DataFrame:
         of_attributes = F.transform(names, lambda name: use("attr", name))
         return F.array_append(of_attributes, use("tag", markup.tag_name(tag)))
 
-    domain = "domain_category"
     # One extra entry per page counts the pages, those without tags included, in the same pass.
     entries = F.array_append(
         F.flatten(F.transform(markup.pieces("html"), uses)), use("page", F.lit(""))
     )
     counts = (
         in_known_domains(current_pages(fetches))
-        .select(domain, "web_url_id", F.inline(entries))
-        .groupBy(domain, "kind", "name", "web_url_id")
+        .select(DOMAIN, "web_url_id", F.inline(entries))
+        .groupBy(DOMAIN, "kind", "name", "web_url_id")
         .count()
-        .groupBy(domain, "kind", "name")
+        .groupBy(DOMAIN, "kind", "name")
         .agg(F.sum("count").alias("occurrences"), F.count("*").alias("pages"))
+        .transform(storage.compute_once)
     )
-    all_pages = counts.groupBy(domain).agg(F.max("pages").alias("all_pages"))
+    all_pages = counts.groupBy(DOMAIN).agg(F.max("pages").alias("all_pages"))
     return (
-        counts.join(all_pages, domain)
+        counts.join(all_pages, DOMAIN)
         .where(F.col("kind") != "page")
         .select(*counts.columns, (F.col("pages") / F.col("all_pages")).alias("page_share"))
     )

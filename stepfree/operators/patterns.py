@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepfree import storage
+from stepfree.columns import NAME, PAGE
 from stepfree.operators.frequencies import top_ranked
 from stepfree.operators.joins import lookup_join
-from stepfree.operators.page_history import NAME, PAGE, successful_findings
+from stepfree.operators.page_history import successful_findings
 
 # A pattern needs at least this many pages.
 MIN_PAGES = 3

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stepfree.columns import NAME
 from stepfree.functions.findings import is_high_severity, violation_type
 from stepfree.functions.text import trimmed
 from stepfree.operators.frequencies import ranked, value_counts
 
-NAME = "violation_name"
-
 
 def recorded_types(violations: DataFrame) -> DataFrame:
     """The distinct types of the high-severity findings."""

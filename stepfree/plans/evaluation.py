@@ -27,7 +27,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predicted_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = examples.training_rows(balanced_violations(spark, data_dir))
-    return Scorer(LinearModel.load(spark, data_dir)).classify(rows.select(examples.LABEL, "text"))
+    return Scorer(LinearModel.load(spark, data_dir)).classify(rows.select(examples.NAME, "text"))
 
 
 JOBS = (

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stepfree import storage
+from stepfree.columns import NAME
 from stepfree.learning import examples, holdout, tfidf
-from stepfree.learning.examples import LABEL
 from stepfree.operators import severity
 from stepfree.sources.sinks import write_document
 from stepfree.sources.tables import balanced_violations, read_table
@@ -15,14 +15,14 @@ SEVERITY_LIST = "high_severity_types"
 def prepare_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings fit to learn from, with their label and text."""
     rows = examples.training_rows(read_table(spark, data_dir, "violations"))
-    return rows.select("id", LABEL, "text")
+    return rows.select("id", NAME, "text")
 
 
 def training_text_with_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows with each row's whole saved page added to its text."""
     violations, files = (read_table(spark, data_dir, name) for name in ("violations", "html_files"))
     rows = examples.training_rows(violations, html_files=files)
-    return rows.select("id", LABEL, "text", "has_page")
+    return rows.select("id", NAME, "text", "has_page")
 
 
 def training_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def high_severity_ranking(
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a fifth of the training rows, keeping each label's share."""
-    return holdout.split(prepare_training_rows(spark, data_dir).drop("text"), by=LABEL)
+    return holdout.split(prepare_training_rows(spark, data_dir).drop("text"), by=NAME)
 
 
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms that weigh most in each violation type's texts."""
-    return tfidf.keywords(_balanced_rows(spark, data_dir), LABEL)
+    return tfidf.keywords(_balanced_rows(spark, data_dir), NAME)
 
 
 def _balanced_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,9 @@ def ingest_export_folder(
 def ingest_exports(
     files: DataFrame, output_dir: str | None = None, encoding: str = csv_files.EXPORT_ENCODING
 ) -> DataFrame:
-    """Turn ``(file_name, content)`` exports into the violations table of a data folder."""
+    """Turn ``(file_name, content, length)`` exports into the violations table of a data folder."""
     output = storage.output_folder(files.sparkSession, output_dir, "ingest")
-    records = csv_files.parse_exports(files, encoding)
+    records = csv_files.parse_uneven_exports(files, encoding)
     return sinks.write_table(records, table_path(output, "violations"))
 
 

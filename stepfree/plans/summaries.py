@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree import storage
+from stepfree.columns import DOMAIN
 from stepfree.operators import charts, domains
 from stepfree.operators.frequencies import shares, top_shares, value_counts
 from stepfree.plans.preparation import cleaned
@@ -40,7 +41,7 @@ def publish_violation_summaries(
     output = storage.output_folder(spark, output_dir, "summaries")
     columns = [column for column, _ in SUMMARIES.values()]
     clean = cleaned(spark, data_dir, clean_table)
-    counts = storage.compute_once(clean.groupBy(domains.DOMAIN, *columns).count())
+    counts = storage.compute_once(clean.groupBy(DOMAIN, *columns).count())
     for name, (column, summarize) in SUMMARIES.items():
         summary = summarize(value_counts(counts, column, weight="count"), column)
         sinks.write_summary(summary, f"{output}/{name}", "rank")
@@ -86,7 +87,7 @@ def domain_violation_crosstab(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the matrix of domains by the commonest types as CSV, and return its cells."""
-    counts = cleaned(spark, data_dir).groupBy(domains.DOMAIN, "violation_name").count()
+    counts = cleaned(spark, data_dir).groupBy(DOMAIN, "violation_name").count()
     matrix = domains.type_matrix(storage.compute_once(counts))
     sinks.write_matrix(*matrix, f"{storage.output_folder(spark, output_dir, 'matrix')}/{MATRIX}")
     return domains.matrix_cells(*matrix)

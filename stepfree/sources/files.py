@@ -1,4 +1,4 @@
-"""Folder trees of whole files, as rows of ``(path, content)`` with paths relative to the tree."""
+"""Folder trees of whole files, as ``(path, content, length)`` with paths relative to the tree."""
 
 import posixpath
 import re
@@ -22,14 +22,14 @@ def read_files(spark: SparkSession, location: str, *, include_empty: bool = Fals
     """One file, or all files below a folder except those whose names start with '.' or '_'."""
     reader = spark.read.format("binaryFile").schema(FILE_SCHEMA)
     scan = reader.option("recursiveFileLookup", True).load(location)
-    files = bundled(scan).select(_relative(spark, location, F.col("path")), "content")
+    files = bundled(scan).select(_relative(spark, location, F.col("path")), "content", "length")
     if not include_empty:
         return files
     # Spark lists empty files but never scans them.
     address = F.url_decode(F.regexp_replace("value", r"\+", "%2B"))
     listed = _listed_addresses(scan).select(_relative(spark, location, address))
     empty = listed.join(files, "path", "left_anti")
-    return files.unionByName(empty.withColumn("content", F.lit(b"")))
+    return files.unionByName(empty.withColumns({"content": F.lit(b""), "length": F.lit(0)}))
 
 
 def read_text_files(spark: SparkSession, location: str) -> DataFrame:
@@ -41,7 +41,7 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000
     """The files that land below ``folder``, each delivered once."""
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     scan = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder)
-    return scan.select(_relative(spark, folder, F.col("path")), "content")
+    return scan.select(_relative(spark, folder, F.col("path")), "content", "length")
 
 
 def write_files(files: DataFrame, folder: str) -> None:

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stepfree.columns import NAME
 from stepfree.functions.numbers import total
 from stepfree.sources.balance import bundled
-from stepfree.sources.csv_files import parse_exports
+from stepfree.sources.csv_files import parse_uneven_exports
 from stepfree.sources.sinks import write_table
 from stepfree.sources.tables import SCHEMAS
 from stepfree.streaming.keyed_table import KeyedTable
 from stepfree.streaming.queries import start
 
-NAME = "violation_name"
-
 
 def records_table(spark: SparkSession, target: str) -> DataFrame:
     schema = f"file_name string, {SCHEMAS['violations']}, batch bigint"
@@ -26,7 +25,7 @@ def totals_table(spark: SparkSession, target: str) -> KeyedTable:
 
 
 def start_ingest(files: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
-    """Load a stream of ``(path, content)`` with ``ingest_batch``."""
+    """Load the exports of ``stream_files`` with ``ingest_batch``."""
     writer = files.writeStream.foreachBatch(
         lambda batch, number: ingest_batch(batch, number, target)
     )
@@ -42,7 +41,7 @@ def ingest_batch(files: DataFrame, number: int, target: str) -> None:
     totals = totals_table(files.sparkSession, target)
     if number < totals.next_version():
         return
-    parsed = parse_exports(bundled(files).withColumnRenamed("path", "file_name"))
+    parsed = parse_uneven_exports(bundled(files).withColumnRenamed("path", "file_name"))
     records = write_table(parsed, f"{target}/records/batch={number}")
     added = (
         records.where(F.col(NAME).isNotNull())

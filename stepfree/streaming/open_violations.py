@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stepfree.operators.page_history import NAME, PAGE, TIME, successful_findings
+from stepfree.columns import NAME, PAGE, TIME
+from stepfree.operators.page_history import successful_findings
 from stepfree.streaming.keyed_table import KeyedTable
 from stepfree.streaming.queries import start
 

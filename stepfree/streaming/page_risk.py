@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stepfree.columns import PAGE
 from stepfree.operators.fetches import current_pages
 from stepfree.operators.inspection import Inspector
 from stepfree.streaming.keyed_table import KeyedTable
 from stepfree.streaming.queries import start
 
-PAGE = "web_url_id"
-
 
 def risk_table(spark: SparkSession, target: str) -> KeyedTable:
     schema = f"""{PAGE} bigint, fetch_id bigint, fetched_at timestamp, labels array<string>,
@@ -31,7 +30,5 @@ def upsert_risk(table: KeyedTable, inspector: Inspector, fetches: DataFrame) ->
     """Score and store only the fetches that are newer than their page's stored one."""
     age = F.struct("fetched_at", "fetch_id")
     stored = table.read(matching=fetches.select(PAGE).distinct()).select(PAGE, age.alias("stored"))
-    newer = current_pages(fetches).join(stored, PAGE, "left").where(
-        F.col("stored").isNull() | (age > F.col("stored"))
-    )
-    table.apply(inspector.assess(newer))
+    is_newer = F.col("stored").isNull() | (age > F.col("stored"))
+    table.apply(inspector.assess(current_pages(fetches).join(stored, PAGE, "left").where(is_newer)))

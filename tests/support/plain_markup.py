@@ -6,28 +6,31 @@ from html.parser import HTMLParser
 
 KEPT = {"role", "alt", "title", "name", "id", "class", "href", "type", "for", "style"}
 
-_Q, _NOT_Q, _IS = "[\"']", "[^\"']", r"\s*=\s*"
-_LANDMARKS = "main|navigation|banner|contentinfo|complementary"
-_COLOR_STYLE = f"style{_IS}{_Q}{_NOT_Q}*color{_NOT_Q}*{_Q}"
+# The evidence patterns, stated a second time so that a slip in the library's table shows.
 SEARCHES = {
-    "aria-*": [f"aria-[a-zA-Z-]+{_IS}{_Q}{_NOT_Q}*{_Q}"],
-    "color-contrast": [_COLOR_STYLE],
-    "color-contrast-enhanced": [_COLOR_STYLE],
+    "aria-*": [r"""aria-[a-zA-Z-]+\s*=\s*["'][^"']*["']"""],
+    "color-contrast": [r"""style\s*=\s*["'][^"']*(color|background-color)[^"']*["']"""],
+    "color-contrast-enhanced": [r"""style\s*=\s*["'][^"']*(color|background-color)[^"']*["']"""],
     "frame-title": [r"<iframe\b[^>]*>"],
     "heading-order": [r"<h[1-6]\b[^>]*>.*?</h[1-6]>"],
     "html-has-lang": [r"<html\b[^>]*>"],
-    "landmark-one-main": [r"<main\b[^>]*>", f"role{_IS}{_Q}main{_Q}"],
-    "landmark-unique": [f"role{_IS}{_Q}(?:{_LANDMARKS}){_Q}"],
-    "lang-mismatch": [f"lang{_IS}{_Q}{_NOT_Q}+{_Q}"],
+    "landmark-one-main": [r"<main\b[^>]*>", r"""role\s*=\s*["']main["']"""],
+    "landmark-unique": [
+        r"""role\s*=\s*["'](main|navigation|banner|contentinfo|complementary)["']"""
+    ],
+    "lang-mismatch": [r"""lang\s*=\s*["'][^"']+["']"""],
     "list": [r"<ul\b[^>]*>.*?</ul>", r"<ol\b[^>]*>.*?</ol>"],
     "listitem": [r"<li\b[^>]*>.*?</li>"],
-    "meta-viewport": [rf"<meta\b[^>]*name{_IS}{_Q}viewport{_Q}[^>]*>"],
+    "meta-viewport": [r"""<meta\b[^>]*name\s*=\s*["']viewport["'][^>]*>"""],
     "nested-interactive": [r"<button\b[^>]*>.*?<a\b", r"<a\b[^>]*>.*?<button\b"],
     "page-has-heading-one": [r"<h1\b[^>]*>.*?</h1>"],
-    "region": [f"role{_IS}{_Q}(?:region|{_LANDMARKS}){_Q}"],
-    "skip-link": [rf"<a\b[^>]*href{_IS}{_Q}#"],
-    "tabindex": [rf"tabindex{_IS}{_Q}-?\d+{_Q}"],
+    "region": [r"""role\s*=\s*["'](region|main|navigation|banner|contentinfo|complementary)["']"""],
+    "skip-link": [r"""<a\b[^>]*href\s*=\s*["']#"""],
+    "tabindex": [r"""tabindex\s*=\s*["']-?\d+["']"""],
 }
+ALT_VALUE = r"""alt\s*=\s*["']([^"']*)["']"""
+ID_VALUE = r"""id\s*=\s*["']([^"']+)["']"""
+TAG_WITH_ID = r"""<[^>]+id\s*=\s*["']%s["'][^>]*>"""
 
 
 def events(html: str) -> list[tuple]:
@@ -70,24 +73,22 @@ def find(pattern: str, text: str) -> list[str]:
 
 
 def repeated_ids(html: str) -> list[tuple[str, int]]:
-    counts = Counter(find(f"id{_IS}{_Q}({_NOT_Q}+){_Q}", html))
-    return [(value, count) for value, count in counts.items() if count > 1]
+    return [(value, count) for value, count in Counter(find(ID_VALUE, html)).items() if count > 1]
 
 
 def candidates(html: str, rule: str) -> list[str]:
     if rule == "duplicate-id":
         values = [re.escape(value) for value, _ in repeated_ids(html)]
-        return [tag for v in values for tag in find(f"<[^>]+id{_IS}{_Q}{v}{_Q}[^>]*>", html)]
+        return [tag for value in values for tag in find(TAG_WITH_ID % value, html)]
     if rule == "image-alt":
-        alt = f"alt{_IS}{_Q}({_NOT_Q}*){_Q}"
-        return [
-            tag for tag in find(r"<img\b[^>]*>", html) if not "".join(find(alt, tag)[:1]).strip()
-        ]
+        images = find(r"<img\b[^>]*>", html)
+        return [tag for tag in images if not "".join(find(ALT_VALUE, tag)[:1]).strip()]
     if element := {"button-name": "button", "link-name": "a"}.get(rule):
         controls = find(rf"(<{element}\b[^>]*>(.*?)</{element}>)", html)
         blank = [whole for whole, inside in controls if not re.sub("<[^>]+>", "", inside).strip()]
         return [whole for whole in blank if "aria-label" not in whole.lower()]
-    return [match for pattern in SEARCHES.get(rule, []) for match in find(pattern, html)]
+    searches = [re.finditer(f"(?is){pattern}", html) for pattern in SEARCHES.get(rule, [])]
+    return [match[0] for search in searches for match in search]
 
 
 def snippet(candidate: str, length: int = 240) -> str:

@@ -21,6 +21,12 @@ def test_trimming_and_collapsing(spark):
     assert evaluate(spark, text.collapsed, padded) == [" ".join(value.split()) for value in padded]
 
 
+def test_keywords_match_as_if_trimmed_and_lower_cased(spark):
+    given = ["\u2003YES\n", "1", "11", "yes 1", "ye\u017f", "y es", ""]
+    found = evaluate(spark, lambda value: text.is_one_of(value, ["yes", "1"]), given)
+    assert found == [value.strip().lower() in ("yes", "1") for value in given]
+
+
 def test_escaping_happens_once(spark):
     assert evaluate(spark, text.html_escaped, ["<a b='&lt;\">"]) == [
         "&lt;a b=&#x27;&amp;lt;&quot;&gt;"

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from stepfree.functions.text import valid_utf8_text
 from stepfree.plans import preparation
@@ -45,6 +46,16 @@ def test_a_folder_of_exports_becomes_a_data_folder_and_a_rerun_replaces_it(
     )
 
 
+def test_a_large_export_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_EXPORT", 100)
+    (tmp_path / "large.csv").write_text("id\n" + "".join(f"{number}\n" for number in range(800)))
+    (tmp_path / "small.csv").write_text("web_url,id\nx,800\n")
+    parsed = csv_files.parse_uneven_exports(csv_files.read_csv_files(spark, str(tmp_path)))
+    found = dict(rows(parsed.select("id", F.spark_partition_id())))
+    assert sorted(found) == list(range(801)) and parsed.count() == 801
+    assert len(set(found.values())) > spark.sparkContext.defaultParallelism
+
+
 def test_a_huge_field_and_broken_quoting_do_not_fail_the_load(spark):
     # Made-up exports: one with a very long quoted field, one with a quote left open.
     exports = [
@@ -80,10 +91,9 @@ def test_a_folder_tree_round_trips_with_empty_files_and_odd_names(spark, tmp_pat
     tree = {"a.html": b"<p>", "deep/er/b +%20é.gz": b"\xff", "deep/empty +%41é": b"", "k=v/c": b"c"}
     folder = f"{tmp_path}/saved pages"
     files.write_files(spark.createDataFrame(tree.items(), "path string, content binary"), folder)
-    assert dict(rows(files.read_files(spark, folder, include_empty=True))) == tree
-    assert rows(files.read_files(spark, f"{folder}/a.html", include_empty=True)) == [
-        ("a.html", b"<p>")
-    ]
+    expected = [(path, content, len(content)) for path, content in tree.items()]
+    assert_same_rows(files.read_files(spark, folder, include_empty=True), expected)
+    assert_same_rows(files.read_files(spark, f"{folder}/a.html", include_empty=True), expected[:1])
 
 
 def test_files_cannot_be_written_outside_their_folder(spark, tmp_path):
