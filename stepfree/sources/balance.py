@@ -13,6 +13,7 @@ MASS_COPIES = 1000
 MAX_KEYS = 1000
 
 SPLITS_PER_BUNDLE = 32
+BUNDLES_PER_CORE = 3
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -39,6 +40,9 @@ def balanced(scan: DataFrame, key: str, *, copies_count: bool) -> DataFrame:
 
 
 def bundled(files: DataFrame) -> DataFrame:
-    """Fewer tasks for a scan of whole files: Spark gives a task 32 at most, however small."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(max(cores, files.rdd.getNumPartitions() // SPLITS_PER_BUNDLE))
+    """Fewer tasks for a scan of whole files: Spark gives a task 32 at most, however small.
+
+    The largest files come first, so a few tasks per core are kept to even out the work.
+    """
+    least = BUNDLES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(least, files.rdd.getNumPartitions() // SPLITS_PER_BUNDLE))
