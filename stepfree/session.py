@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +40,14 @@ def local_session(cores: str = "*", settings: dict[str, str] | None = None) -> S
     if "GC" not in given:
         defaults["spark.driver.extraJavaOptions"] = "-XX:+UseParallelGC"
     return build_session(master=f"local[{cores}]", settings=defaults | (settings or {}))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

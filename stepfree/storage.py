@@ -11,6 +11,8 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from stepfree.session import setting
+
 log = logging.getLogger(__name__)
 
 # A result within both bounds may be held in memory and broadcast.
@@ -43,10 +45,14 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a new scratch table that lasts until the application ends."""
+    """Compute ``rows`` once into a new scratch table that lasts until the application ends.
+
+    Nothing reads the shuffles behind a written table again, so Spark is told to free them at once.
+    """
     spark = rows.sparkSession
     folder = fresh_folder(spark, f"scratch/{purpose}")
-    rows.write.parquet(folder)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(folder, compression="zstd")
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
