@@ -62,6 +62,20 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def buffers_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of some strings, and the bytes of them all."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
+def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The bytes of ``data``, cut at ``offsets`` without being copied."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indexes from each start on, as many as its size, one range after the other."""
     offsets = offsets_of(sizes)

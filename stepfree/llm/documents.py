@@ -36,6 +36,12 @@ def other_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     return [rows["`" + name.replace("`", "``") + "`"] for name in kept]
 
 
+def keyed_rows(docs: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """Each document's ``key``, and its columns inside ``row``, where no name can clash."""
+    row = F.struct(*other_columns(docs, without))
+    return docs.select(document_key().alias("key"), row.alias("row"))
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """``rows`` and the fields of ``record``, computed once. They replace columns of their names."""
     names = rows.select(record).schema[0].dataType.names

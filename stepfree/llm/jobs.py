@@ -7,12 +7,25 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfree.llm import language, quality, secret_scan, tokenizing
+from stepfree.llm import (
+    language,
+    line_dedup,
+    near_duplicates,
+    packing,
+    pii,
+    pii_patterns,
+    quality,
+    secret_scan,
+    similar_vectors,
+    tokenizing,
+)
 from stepfree.llm.documents import is_held_out
 from stepfree.llm.vocabulary import tokenizer_file
 from stepfree.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PACKING = packing.PackingOptions(end_id=1, window=2048)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -36,6 +49,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the runs of lines that copy earlier ones, and which lines those were."""
+    cut = line_dedup.delete_repeated_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    sizes = F.transform("deleted_runs", lambda run: run["last_line"] - run["first_line"] + 1)
+    deleted = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    return cut.withColumn("n_deleted_lines", deleted)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of close neighbours, its group, and whether it is the one to keep."""
+    return similar_vectors.similar_vector_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, by kind and then by position."""
+    docs = read_corpus_table(spark, data_dir)
+    kinds = pii_patterns.PATTERN_KINDS
+
+    def ranked(span: Column) -> Column:
+        rank = F.array_position(F.array_append(F.lit(list(kinds)), span["kind"]), span["kind"])
+        return F.struct(rank, span.alias("span"))
+
+    in_order = F.sort_array(F.transform("pii", ranked))["span"]
+    by_pattern = F.filter("pii", lambda span: span["by_pattern"])
+    return _span_report(pii.find_pii(docs, pii.fit_pii_tagger(docs)), in_order, by_pattern, kinds)
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets. The report itself holds none of them."""
     found = secret_scan.find_secrets(read_corpus_table(spark, data_dir))
@@ -55,6 +100,16 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    path = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    pieces = packing.pack(read_corpus_table(spark, data_dir), path, PACKING)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
 def _span_report(
     docs: DataFrame, spans: Column, by_pattern: Column, kinds: tuple[str, ...]
 ) -> DataFrame:

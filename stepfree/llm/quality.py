@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.llm.batches import Shared, text_record
@@ -34,10 +34,24 @@ def score_quality(docs: DataFrame, model: SubwordModel, min_score: float = MIN_S
     Every row is scored where it lies, repeated or not. Null and blank texts get the score of the
     model's bias, and a model that saw no example scores 0.5. Columns of these names are replaced.
     """
+    return with_fields(docs, _verdict(docs, model, min_score))
+
+
+def keep_good(docs: DataFrame, model: SubwordModel, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows, unchanged, that ``score_quality`` predicts to be good.
+
+    A model that saw no example has no grounds to reject any.
+    """
+    if not model.trained_rows.any():
+        return docs
+    return docs.where(_verdict(docs, model, min_score)["predicted"] == 1)
+
+
+def _verdict(docs: DataFrame, model: SubwordModel, min_score: float) -> Column:
     shared = Shared(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         good = softmax(shared.value.read(texts)[0])[:, 1]
         return [good, (good >= min_score).astype(np.int32)]
 
-    return with_fields(docs, text_record(score, "score double, predicted int"))
+    return text_record(score, "score double, predicted int")

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stepfree.llm.batches import offsets_of
+from stepfree.llm.batches import binary_array, buffers_of, offsets_of
 from stepfree.llm.bpe import MergeTransducer, TextAssembler
 
 # An encoder remembers this many chunks of at most this many bytes.
@@ -40,7 +40,9 @@ class Encoder:
 
     def __init__(self, path: str):
         self._description = Path(path).read_text(encoding="utf-8")
-        self._added = {t["content"]: t["id"] for t in json.loads(self._description)["added_tokens"]}
+        description = json.loads(self._description)
+        self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
+        self.last_id = max([*description["model"]["vocab"].values(), *self._added.values()])
         self._starts_word = np.ones(256, bool)
         self._starts_word[[*_BLANK_LEADS, *(token.encode()[0] for token in self._added)]] = False
         self._cache: dict[bytes, bytes] = {}
@@ -48,15 +50,9 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         packed, sequence, first_chunks = self._encode_chunks(texts)
-        offsets, data = _buffers(pa.array(packed, pa.large_binary()).take(sequence))
+        offsets, data = buffers_of(pa.array(packed, pa.large_binary()).take(sequence))
         return pa.ListArray.from_arrays((offsets[first_chunks] // 4).astype(np.int32), data.view(np.int32))
 
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of ids of each text."""
-        packed, sequence, first_chunks = self._encode_chunks(texts)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return np.diff(offsets_of(sizes.take(sequence))[first_chunks])
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._description)
@@ -69,15 +65,14 @@ class Encoder:
 
     def _encode_chunks(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The packed ids of each distinct chunk, all chunks in order, and each text's first."""
-        offsets, data = _buffers(texts)
+        offsets, data = buffers_of(texts)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[blanks] = self._starts_word.take(data.take(blanks + 1))
         is_cut[offsets - 1] = False  # no word follows a blank that ends its text
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        chunks = binary_array(cuts, data).dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         known = map(self._cache.get, distinct)
         packed = [self._learn(chunk) if ids is None else ids for chunk, ids in zip(distinct, known)]
@@ -148,7 +143,7 @@ class Decoder:
         """The text of each list; a null list is empty."""
         unknown = len(self._spellings) - 1
         ids = id_lists.flatten().fill_null(unknown).to_numpy()
-        offsets, data = _buffers(self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        offsets, data = buffers_of(self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         bounds = offsets[offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())]
         texts = ["".join(self._stream(data[start:stop])) for start, stop in zip(bounds, bounds[1:])]
         return pa.array(texts, pa.string())
@@ -165,11 +160,3 @@ def _byte_letters() -> dict[str, int]:
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = sorted(set(range(256)) - set(printable))
     return {chr(byte): byte for byte in printable} | {chr(256 + n): b for n, b in enumerate(others)}
-
-
-def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Where each string begins, and the bytes of them all."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
-    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
