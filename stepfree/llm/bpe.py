@@ -10,6 +10,13 @@ import heapq
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
+import numpy as np
+import pandas as pd
+
+from stepfree.llm.batches import offsets_of, ranges
+
+_NO_MERGE = 2**32 - 1
+
 
 class MergeTransducer:
     """Turns the base symbols of a word into tokens.
@@ -20,6 +27,7 @@ class MergeTransducer:
     def __init__(self, merges: Sequence[tuple[int, int, int]]):
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         self._merged = [merged for *_, merged in merges]
+        self._pairs_by_rank = pd.Index([left << 32 | right for left, right, _ in merges], "int64")
         self._widths: dict[int, int] = {}
         for left, right, merged in merges:
             width = self._widths.setdefault(left, 1) + self._widths.setdefault(right, 1)
@@ -44,6 +52,23 @@ class MergeTransducer:
             buffer = [*buffer[done:], *islice(symbols, done)]
         yield from self._merge(buffer)
 
+    def tokens_of_words(
+        self, symbols: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``tokens`` for each of many words, and the offsets of the words among them.
+
+        A word that ends within the lookahead gives up nothing before its end, so the buffers of
+        all such words are flushed in step.
+        """
+        tokens, sizes = symbols.astype(np.int64), np.diff(offsets)
+        is_short = sizes <= self.lookahead
+        for word in np.flatnonzero(~is_short):
+            own = tokens[offsets[word] : offsets[word + 1]]
+            emitted = np.fromiter(self.tokens(map(int, own)), np.int64)
+            own[: len(emitted)], own[len(emitted) :] = emitted, -1
+        self._merge_in_step(tokens, offsets[:-1][is_short], sizes[is_short])
+        return tokens[tokens >= 0], offsets_of(tokens >= 0)[offsets]
+
     def _sufficient_lookahead(self, merges: Sequence[tuple[int, int, int]]) -> int:
         """How many symbols before the end of the input can still be tokenized differently.
 
@@ -76,6 +101,24 @@ class MergeTransducer:
                     heapq.heappush(due, (rank, left))
         return [token for token in tokens if token is not None]
 
+    def _merge_in_step(self, tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """``_merge`` on many stretches of ``tokens`` at once. A merged-away token becomes -1."""
+        merged = np.array(self._merged, np.int64)
+        places, words = ranges(starts, sizes), np.repeat(starts, sizes)
+        while len(places):
+            own = tokens[places]
+            ranks = self._pairs_by_rank.get_indexer(own << 32 | np.roll(own, -1)).astype(np.uint32)
+            firsts = np.flatnonzero(np.diff(words, prepend=-1) > 0)
+            ranks[firsts - 1] = _NO_MERGE
+            best = np.minimum.reduceat(ranks, firsts).repeat(np.diff(firsts, append=len(ranks)))
+            goes_on = best != _NO_MERGE
+            due = goes_on & (ranks == best)
+            due = np.flatnonzero(due & ~np.roll(due, 1))
+            tokens[places[due]], tokens[places[due + 1]] = merged[ranks[due]], -1
+            goes_on[due + 1] = False
+            remaining = np.flatnonzero(goes_on)
+            places, words = places[remaining], words[remaining]
+
 
 class TextAssembler:
     """Turns the bytes of tokens into text as they arrive.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stepfree.llm.batches import Shared, slices, text_record
 from stepfree.llm.documents import with_fields
-from stepfree.llm.vocabulary import Decoder, StreamingEncoder
+from stepfree.llm.vocabulary import Decoder, Encoder
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -21,7 +21,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A special token spelled out in a text becomes its id. Every row is encoded, repeated or not. A
     column of that name is replaced.
     """
-    encoder = Shared(docs.sparkSession, StreamingEncoder(tokenizer_path))
+    encoder = Shared(docs.sparkSession, Encoder(tokenizer_path))
     record = text_record(lambda texts: [encoder.value.encode(texts)], "ids array<int>")
     return with_fields(docs, record)
 
@@ -41,7 +41,7 @@ def decode(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> Data
 
 def round_trip(docs: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
     """``encode`` and then ``decode`` in one pass, to see what the tokenizer makes of each text."""
-    encoder = Shared(docs.sparkSession, StreamingEncoder(tokenizer_path))
+    encoder = Shared(docs.sparkSession, Encoder(tokenizer_path))
     decoder = Shared(docs.sparkSession, Decoder(tokenizer_path, readable))
 
     def there_and_back(texts: pa.Array) -> list[pa.Array]:

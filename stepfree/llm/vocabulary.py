@@ -1,12 +1,11 @@
-"""Encoders and a decoder for batches of texts, set up from a byte-level BPE tokenizer file."""
+"""An encoder and a decoder for batches of texts, set up from a byte-level BPE tokenizer file."""
 
 import json
 import os
 import re
-from array import array
+import string
 from collections.abc import Iterable, Iterator
-from functools import cached_property
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +21,7 @@ CACHE_CHUNKS = 600_000
 CACHE_CHUNK_BYTES = 48
 
 _FEED_BYTES = 2**16
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The first bytes of all Unicode white space in UTF-8, and the ASCII control characters.
 _BLANK_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -34,86 +34,102 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the ``tokenizers`` library gives, without added special tokens.
 
-    Texts are cut before the last blank of a gap between words, where no token of a word-splitting
-    tokenizer reaches across. Each distinct chunk is then encoded once.
+    The library only normalizes text and splits words; a ``MergeTransducer`` makes the tokens.
+    Texts are first cut into chunks, about a word each, at places that no token of a tokenizer
+    that splits at blanks and punctuation reaches across. Each distinct chunk is encoded once.
     """
 
     def __init__(self, path: str):
-        self._description = Path(path).read_text(encoding="utf-8")
-        description = json.loads(self._description)
+        description = json.loads(Path(path).read_text(encoding="utf-8"))
+        model = description["model"]
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self.transducer = MergeTransducer([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+        self._to_bytes = str.maketrans(_byte_letters())
+        letters = sorted(_byte_letters(), key=_byte_letters().get)
+        self._inner = np.array([ids[letter] for letter in letters])
+        self._final = np.array([ids[letter + word_end] for letter in letters])
+
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
-        self.last_id = max([*description["model"]["vocab"].values(), *self._added.values()])
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[[*_BLANK_LEADS, *(token.encode()[0] for token in self._added)]] = False
+        added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._around_added = re.compile(f"({added or '(?!)'})")
+        self.last_id = max([*ids.values(), *self._added.values()])
+
+        library = Tokenizer.from_file(path)
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        (probe,) = self._words(" Ab")
+        self._lowers, self._keeps_blank = probe.islower(), probe.startswith(b" ")
+
+        self._starts_word = ~_byte_set([*_BLANK_LEADS, *(t.encode()[0] for t in self._added)])
+        self._is_mark = _byte_set(string.punctuation.encode()) & ~_byte_set("".join(self._added).encode())
+        self._is_letter = _byte_set(string.ascii_letters.encode())
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        packed, sequence, first_chunks = self._encode_chunks(texts)
-        offsets, data = buffers_of(pa.array(packed, pa.large_binary()).take(sequence))
-        return pa.ListArray.from_arrays((offsets[first_chunks] // 4).astype(np.int32), data.view(np.int32))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._description)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _ids(self, chunk: str) -> Iterable[int]:
-        return self._tokenizer.encode(chunk, add_special_tokens=False).ids
-
-    def _encode_chunks(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The packed ids of each distinct chunk, all chunks in order, and each text's first."""
         offsets, data = buffers_of(texts)
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        cuts = self._cuts(offsets, data)
+        chunks = binary_array(cuts, data).dictionary_encode()
+        packed = self._recall(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        starts, ids = buffers_of(packed.take(chunks.indices))
+        starts = starts[np.searchsorted(cuts, offsets)] // 4
+        return pa.ListArray.from_arrays(starts.astype(np.int32), ids.view(np.int32))
+
+    def _cuts(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Around texts, before the blank that leads a word, and between a letter and a mark."""
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks] = self._starts_word.take(data.take(blanks + 1))
+        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        is_cut[blanks] = self._starts_word[data[blanks + 1]]
         is_cut[offsets - 1] = False  # no word follows a blank that ends its text
+        marks = np.flatnonzero(self._is_mark[data])
+        is_cut[marks] = self._is_letter[data[marks - 1]]
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = binary_array(cuts, data).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = map(self._cache.get, distinct)
-        packed = [self._learn(chunk) if ids is None else ids for chunk, ids in zip(distinct, known)]
-        return packed, chunks.indices.to_numpy(), np.searchsorted(cuts, offsets)
+        return np.flatnonzero(is_cut)
 
-    def _learn(self, chunk: bytes) -> bytes:
-        packed = array("i", self._ids(chunk.decode())).tobytes()
+    def _recall(self, chunks: list[bytes]) -> pa.Array:
+        """The ids of each chunk, as packed 32-bit numbers."""
         if len(self._cache) >= CACHE_CHUNKS:
-            # Common chunks are met early, so the older half is the one worth keeping.
-            self._cache = dict(islice(self._cache.items(), CACHE_CHUNKS // 2))
-        if len(chunk) <= CACHE_CHUNK_BYTES:
-            self._cache[chunk] = packed
-        return packed
-
-
-class StreamingEncoder(Encoder):
-    """Merges with a ``MergeTransducer``. The library only normalizes the text and splits words."""
-
-    def __init__(self, path: str):
-        super().__init__(path)
-        model = json.loads(self._description)["model"]
-        vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self.transducer = MergeTransducer(
-            [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        )
-        self._inner = {letter: vocabulary[letter] for letter in _byte_letters()}
-        self._final = {letter: vocabulary[letter + word_end] for letter in _byte_letters()}
-        added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
-        self._around_added = re.compile(f"({added or '(?!)'})")
-
-    def _ids(self, chunk: str) -> Iterator[int]:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+            # Common chunks are met early, so the older ones are those worth keeping.
+            while len(self._cache) > CACHE_CHUNKS * 3 // 4:
+                self._cache.popitem()
+        packed = pa.array(list(map(self._cache.get, chunks)), pa.large_binary())
+        new = pa.array(chunks, pa.large_binary()).filter(packed.is_null())
+        learned = self._encode_chunks(new.cast(pa.large_string()))
+        is_small = pc.less_equal(pc.binary_length(new), CACHE_CHUNK_BYTES)
+        self._cache.update(zip(*(a.filter(is_small).to_numpy(zero_copy_only=False) for a in (new, learned))))
+        return pc.replace_with_mask(packed, packed.is_null(), learned)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Most chunks are one plain word, which needs no call into the library."""
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = chunks.filter(is_plain)
+        plain = pc.utf8_lower(plain) if self._lowers else plain
+        plain = plain if self._keeps_blank else pc.ascii_ltrim(plain, " ")
+        split = [self._words(chunk) for chunk in chunks.filter(~is_plain).to_numpy(zero_copy_only=False)]
+        others = list(chain.from_iterable(split))
+        added = {len(plain) + n: word for n, word in enumerate(others) if isinstance(word, int)}
+        others = pa.array([b"?" if isinstance(word, int) else word for word in others], pa.large_binary())
+
+        offsets, data = buffers_of(pa.concat_arrays([plain.cast(pa.large_binary()), others]))
+        symbols, lasts = self._inner[data], offsets[1:] - 1
+        symbols[lasts] = self._final[data[lasts]]
+        symbols[lasts[list(added)]] = list(added.values())
+        ids, offsets = self.transducer.tokens_of_words(symbols, offsets)
+        first_words = offsets_of(np.array([1] * len(plain) + [len(words) for words in split], int))
+        packed = binary_array(4 * offsets[first_words], ids.astype(np.int32))
+        return packed.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _words(self, chunk: str) -> list[bytes | int]:
+        """The bytes of each word, or the id if it is a special token."""
+        words = []
         for part in self._around_added.split(chunk):
             if part in self._added:
-                yield self._added[part]
+                words.append(self._added[part])
                 continue
-            normal = normalizer.normalize_str(part) if normalizer is not None else part
-            for word, _ in splitter.pre_tokenize_str(normal):
-                symbols = chain(map(self._inner.get, word[:-1]), [self._final[word[-1]]])
-                yield from self.transducer.tokens(symbols)
+            normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
+            spelled = self._splitter.pre_tokenize_str(normal)
+            words += [word.translate(self._to_bytes).encode("latin-1") for word, _ in spelled]
+        return words
 
 
 class Decoder:
@@ -160,3 +176,7 @@ def _byte_letters() -> dict[str, int]:
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = sorted(set(range(256)) - set(printable))
     return {chr(byte): byte for byte in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+
+
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
