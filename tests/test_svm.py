@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -84,6 +85,55 @@ def test_a_mass_copied_example_neither_stalls_nor_ends_the_search_early(spark, t
     assert all(0.9999 <= row.objective / least <= 1.01 for row in fitted.summary.collect())
 
 
+def exact_minimum(gram: np.ndarray, signs: np.ndarray, copies: int) -> float:
+    """The dual's maximum, by solving for the rows inside the margin until they stay the same."""
+    hessian = gram * np.outer(signs, signs) + np.eye(len(signs)) / (2 * copies)
+    inside = np.ones(len(signs), bool)
+    for _ in range(200):
+        dual = np.zeros(len(signs))
+        dual[inside] = np.linalg.solve(hessian[np.ix_(inside, inside)], np.ones(inside.sum()))
+        wrong = np.where(inside, dual < 0, hessian @ dual < 1 - 1e-9)
+        if not wrong.any():
+            return dual.sum() / 2
+        inside ^= wrong
+    raise AssertionError("no exact solution")
+
+
+@pytest.mark.parametrize("copies", [1, 10_000, 100_000, 1_000_000])
+def test_any_number_of_rows_ends_within_one_percent_in_few_passes(
+    spark, small_data_dir, tmp_path, copies
+):
+    kept = plain.training_rows(load(small_data_dir, "violations"))
+    texts, labels = [plain.text(row) for row in kept], [plain.label(row) for row in kept]
+    common = {name for name, _ in Counter(labels).most_common(6)}
+    examples = [(text, list({label} & common), copies) for text, label in zip(texts, labels)]
+    schema = "text string, labels array<string>, copies long"
+    fitted = svm.fit(spark.createDataFrame(examples, schema))
+    fitted.model.save(str(tmp_path))
+    model = plain.Model(str(tmp_path))
+    matrix = design_matrix(model, texts)
+    for name, _, objective, passes in fitted.summary.collect():
+        signs = np.where(np.array(labels) == name, 1, -1)
+        listed = (model.weights[term] for term in model.idf)
+        own = [
+            sum(e["weight"] for e in entries if e["violation_name"] == name) for entries in listed
+        ]
+        weights = np.array([*own, model.intercepts[name]])
+        shortfall = np.maximum(0, 1 - signs * (matrix @ weights))
+        assert objective == pytest.approx(weights @ weights / 2 + copies * shortfall @ shortfall)
+        assert 1 - 1e-6 <= objective / exact_minimum(matrix @ matrix.T, signs, copies) <= 1.01
+        assert passes < 200
+
+
+def test_an_unproven_fit_fails(spark):
+    examples = [("red blue", ["a"]), ("red green", ["b"]), ("blue green", ["a"])]
+    given = spark.createDataFrame(examples, "text string, labels array<string>")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        svm.fit(given, svm.SolverOptions(max_iterations=1))
+    with pytest.raises(ValueError, match="over 1 labels"):
+        svm.fit(given, svm.SolverOptions(max_labels=1))
+
+
 def test_texts_without_any_shared_term_still_give_intercepts(spark, tmp_path):
     examples = [("one", ["a"]), ("two", ["a"]), ("?", ["b"])]
     fitted = svm.fit(spark.createDataFrame(examples, "text string, labels array<string>"))
