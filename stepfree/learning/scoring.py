@@ -84,12 +84,12 @@ def _rank_by_join(rows: DataFrame, text: Column, model: LinearModel, top_k: int)
     keyed = rows.withColumn(key, F.sha2(text, 256))
     texts = keyed.select(key, text.alias("text")).dropDuplicates([key])
     values = tfidf.weights(texts, model.terms).withColumnRenamed("weight", "value")
-    # Decimals add up alike in any order, so classes that tie stay tied.
-    product = (F.col("value") * F.col("weight")).cast("decimal(28, 16)")
+    # Added in sorted order, the sums do not depend on the shuffle, so classes that tie stay tied.
+    products = F.sort_array(F.collect_list(F.col("value") * F.col("weight")))
     sums = (
         salted_join(values, model.terms.select("term", F.inline("weights")), "term")
         .groupBy(key, NAME)
-        .agg(F.sum(product).cast("double").alias("sum"))
+        .agg(F.aggregate(products, F.lit(0.0), lambda total, each: total + each).alias("sum"))
         .groupBy(key)
         .agg(_by_class("sum").alias("sums"))
     )

@@ -19,8 +19,10 @@ _BYTES_PER_SLICE = 4 * 2**20
 # Entries multiplied in one step, so that the gathered rows stay in the processor's cache.
 _ENTRIES_PER_STEP = 4096
 
-_ASCII_GAPS = bytes(code for code in range(128) if not (chr(code).isalnum() or chr(code) == "_"))
-_GAPS_TO_SPACES = bytes.maketrans(_ASCII_GAPS, b" " * len(_ASCII_GAPS))
+_GAPS_TO_SPACES = np.array(
+    [code if code > 127 or chr(code).isalnum() or chr(code) == "_" else 32 for code in range(256)],
+    np.uint8,
+)
 _LOW_HALF = 2**32 - 1
 
 
@@ -122,16 +124,26 @@ class SparseMatrix:
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """All the words of ``texts`` in order, each with the number of its text."""
+    lowered = _lowered(texts.fill_null(""))
     # A byte table blanks the ASCII gaps, which leaves the slower pattern little to do.
-    lowered = [
-        (text or "").lower().encode().translate(_GAPS_TO_SPACES) for text in texts.to_pylist()
-    ]
-    spaced = pc.replace_substring_regex(pa.array(lowered, pa.string()), r"[^\pL\pN_ ]", " ")
+    _, offsets, data = lowered.buffers()
+    blanked = pa.py_buffer(_GAPS_TO_SPACES[np.frombuffer(data, np.uint8)])
+    spaced = pa.Array.from_buffers(lowered.type, len(lowered), [None, offsets, blanked])
+    spaced = pc.replace_substring_regex(spaced, r"[^\pL\pN_ ]", " ")
     runs = pc.ascii_split_whitespace(spaced)
     is_word = pc.greater(pc.utf8_length(runs.flatten()), 1)
     return pc.list_parent_indices(runs).filter(is_word).to_numpy(), runs.flatten().filter(is_word)
 
 
+def _lowered(texts: pa.Array) -> pa.Array:
+    """Arrow maps one letter to one letter, which is right for all but these two."""
+    is_special = pc.match_substring_regex(texts, "[İΣ]")
+    if not is_special.true_count:
+        return pc.utf8_lower(texts)
+    special = pa.array([text.lower() for text in texts.filter(is_special).to_pylist()], texts.type)
+    return pc.replace_with_mask(pc.utf8_lower(texts), is_special, special)
+
+
 def _term_codes(rows: np.ndarray, word_indices: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     numbers = word_indices.to_numpy().astype(np.int64) + 1
     same_text = rows[:-1] == rows[1:]
