@@ -1,163 +1,243 @@
-"""The part of CSS that decides an element's colours: plain selectors and the cascade.
+"""The part of CSS that decides how text looks on a screen at rest: selectors and the cascade.
 
-An element is described by its traits: its tag name, '#id' and each '.class'. Supported selectors
-are made of these and '*', joined by the descendant and child combinators. Other selectors depend
-on state or siblings, and at-rules on the device, so they are passed over.
+An element is described by its traits: its tag name, '#id', each '.class', each '[name]' and
+'[name=value]' of its attributes, ':root' and ':link'. Selectors made of these and '*', joined by
+the descendant and child combinators, are decided exactly. A rule that needs more than that, such
+as an element's siblings or the window's width, claims an unknown colour wherever it might apply.
+Rules for print, for states like ':hover' and for generated content are passed over.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stepfree.functions.arrays import let, matches
-from stepfree.functions.colors import declarations, numeric_color
+from stepfree.functions.colors import declarations
+from stepfree.functions.css_colors import UNKNOWN, fill_color, has_image, text_color
 from stepfree.functions.markup import first_value
-from stepfree.functions.text import comma_items
-
-# Stand-ins for a colour: whatever the parent shows, and a value that cannot be worked out.
-FROM_PARENT = -1
-UNKNOWN = -2
-
-# The basic colour keywords of CSS.
-NAMED_COLORS = {
-    "black": 0x000000,
-    "silver": 0xC0C0C0,
-    "gray": 0x808080,
-    "white": 0xFFFFFF,
-    "maroon": 0x800000,
-    "red": 0xFF0000,
-    "purple": 0x800080,
-    "fuchsia": 0xFF00FF,
-    "green": 0x008000,
-    "lime": 0x00FF00,
-    "olive": 0x808000,
-    "yellow": 0xFFFF00,
-    "navy": 0x000080,
-    "blue": 0x0000FF,
-    "teal": 0x008080,
-    "aqua": 0x00FFFF,
-}
-_TEXT_KEYWORDS = dict.fromkeys(["inherit", "unset", "currentcolor"], FROM_PARENT) | {"initial": 0}
-_FILL_KEYWORDS = dict.fromkeys(["inherit", "unset", "initial", "transparent", "none"], FROM_PARENT)
+
+# What the cascade settles for each element: two colours, and two facts that are 1 or 0.
+ASPECTS = ("text", "fill", "has_image", "undisplayed")
 
 # Specificity as one number: any id outweighs all classes, and a style attribute all selectors.
 _TYPE, _CLASS, _ID, INLINE = (1000**power for power in range(4))
+BROWSER = -1
 
-_COMMENT = r"(?s)/\*.*?(?:\*/|\z)"
-_STATEMENT = (
-    r"\G\s*+(?:@[^{;]*+(?:;|\{(?:[^{}]++|\{(?:[^{}]++|\{[^{}]*+\})*+\})*+\})"
-    r"|([^{}]*+)\{((?:[^{}]++|\{[^{}]*+\})*+)(?:\}|\z))"
-)
-_COMPOUND = r"(?:\*|[.#]?[\w-]++)(?:[.#][\w-]++)*+"
-_SELECTOR = rf"(?U)\A{_COMPOUND}(?:(?:\s*+>\s*+|\s++){_COMPOUND})*+\z"
+# Whether a block of a style sheet applies.
+_NEVER, _PERHAPS, _SURELY = range(3)
+
+_COMMENT = r"(?s)/\*.*?(?:\*/|\z)|<!--|-->"
+_STATEMENT = r"""(?:[^{};"'(]++|"[^"\n]*+"?|'[^'\n]*+'?|\([^(){}]*+\)?)*+[{};]?"""
+_PROPERTY = r"(?i)\A\s*+(?:color|background(?:-color|-image)?|display)\s*+:"
 _IMPORTANT = r"\s*!\s*important\z"
 
+_ARGUMENTS = r"\((?:[^()]++|\([^()]*+\))*+\)?"
+_BRACKETS = r"\[[^\]]*+\]?"
+_SELECTOR = rf"(?:[^,(\[]++|{_ARGUMENTS}|{_BRACKETS})++"
+_STEP = rf"(?:[>+~]\s*+)?(?:[^\s>+~(\[]++|{_ARGUMENTS}|{_BRACKETS})++"
+_TEST = rf"(?U){_BRACKETS}|::?[\w-]++(?:{_ARGUMENTS})?|[.#]?(?:[\w-]|\\.)++"
+_PLAIN_ATTRIBUTE = r"""\[\s*+[\w-]++\s*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|[\w-]++)\s*+)?\]"""
+_DECIDABLE = rf"\A(?:[^:\[]|(?i::root|:link)\z|{_PLAIN_ATTRIBUTE})"
+_NOT_AT_REST = (
+    r"(?i)\A::?(?:hover|focus|active|visited|target|before|after|placeholder|selection|marker|-)"
+)
+
 
 def traits(name: Column, attribute_list: Column) -> Column:
     """What selectors can ask of an element."""
     classes = matches(F.coalesce(first_value(attribute_list, "class"), F.lit("")), r"\S+")
-    own = F.array_compact(F.array(name, F.concat(F.lit("#"), first_value(attribute_list, "id"))))
-    return F.concat(own, F.transform(classes, lambda each: F.concat(F.lit("."), each)))
+    own = F.array(
+        name,
+        F.concat(F.lit("#"), first_value(attribute_list, "id")),
+        F.when(name == "html", ":root"),
+        F.when(is_link(name, attribute_list), ":link"),
+    )
+    return F.concat(
+        F.array_compact(own),
+        F.transform(classes, lambda each: F.concat(F.lit("."), each)),
+        F.transform(attribute_list, lambda a: F.concat(F.lit("["), a["name"], F.lit("]"))),
+        F.transform(
+            attribute_list,
+            lambda a: F.concat(F.lit("["), a["name"], F.lit("="), a["value"], F.lit("]")),
+        ),
+    )
+
+
+def is_link(name: Column, attribute_list: Column) -> Column:
+    return (name == "a") & F.array_contains(attribute_list["name"], "href")
 
 
-def color_claims(style: Column, specificity: Column, order: Column) -> Column:
-    """The colour declarations of a style as structs of which the greatest wins the cascade."""
+def claims(style: Column, specificity: Column, order: Column, is_sure: Column) -> Column:
+    """Per aspect, the strongest claim that the declarations of ``style`` make, or null.
+
+    A claim is a struct that ends in its ``value``; the greatest one wins the cascade. One that may
+    not apply makes a colour unknown, and never hides text or an image.
+    """
 
-    def claim(declaration: Column, index: Column) -> Column:
-        for_text = declaration["property"] == "color"
+    def of_declaration(declaration: Column, index: Column) -> Column:
+        name = declaration["property"]
         value = F.regexp_replace(declaration["value"], _IMPORTANT, "")
-        return F.struct(
+        image = F.when(has_image(value), 1).when(is_sure, 0)
+        values = F.array(
+            F.when(name == "color", F.when(is_sure, text_color(value)).otherwise(UNKNOWN)),
+            F.when(
+                name.isin("background", "background-color"),
+                F.when(is_sure, fill_color(value)).otherwise(UNKNOWN),
+            ),
+            F.when(name.isin("background", "background-image"), image),
+            F.when(name == "display", (is_sure & (value == "none")).cast("int")),
+        )
+        strength = (
             declaration["value"].rlike(_IMPORTANT).alias("important"),
             specificity.cast("bigint").alias("specificity"),
             order.alias("order"),
             index.alias("index"),
-            for_text.alias("for_text"),
-            let(value, lambda text: _color(text, for_text)).alias("color"),
+        )
+        return F.transform(
+            values, lambda v: F.when(v.isNotNull(), F.struct(*strength, v.alias("value")))
         )
 
-    given = declarations(style)
-    of_color = F.filter(
-        given, lambda d: d["property"].isin("color", "background-color", "background")
-    )
-    return F.coalesce(F.transform(of_color, claim), F.array())
+    each = F.transform(declarations(style), of_declaration)
+    return let(each, lambda all_claims: F.aggregate(all_claims, F.get(all_claims, 0), stronger))
 
 
-def rules(sheet: Column) -> Column:
-    """``(steps, claims)`` for each supported selector of a style sheet that sets a colour."""
+def stronger(left: Column, right: Column) -> Column:
+    """The winners between two sets of ``claims``, either of which may be null."""
+    return F.coalesce(F.zip_with(left, right, lambda a, b: F.greatest(a, b)), left, right)
 
-    def of_statement(statement: Column, order: Column) -> Column:
-        supported = F.filter(
-            comma_items(statement["selectors"]), lambda text: text.rlike(_SELECTOR)
-        )
-        return F.transform(
-            supported,
-            lambda selector: F.struct(
-                _steps(selector).alias("steps"),
-                color_claims(statement["style"], _specificity(selector), order).alias("claims"),
-            ),
-        )
 
-    def statements(text: Column) -> Column:
-        return F.zip_with(
-            matches(text, _STATEMENT, 1),
-            matches(text, _STATEMENT, 2),
-            lambda selectors, style: F.struct(selectors.alias("selectors"), style.alias("style")),
-        )
+def rules(sheets: Column, on_page: Column) -> Column:
+    """``(steps, claims)`` per selector and declaration of the ``(media, text)`` style sheets.
 
-    found = F.transform(let(F.regexp_replace(sheet, _COMMENT, " "), statements), of_statement)
-    return F.filter(F.flatten(found), lambda rule: F.size(rule["claims"]) > 0)
+    Most rules of a real sheet need a trait that is not ``on_page``; they are left out at once.
+    """
+
+    def of_declaration(given: Column, order: Column) -> Column:
+        def rule(selector: Column) -> Column:
+            is_sure = (given["applies"] == _SURELY) & selector["is_exact"]
+            made = claims(given["style"], selector["specificity"], order, is_sure)
+            is_possible = selector["at_rest"] & has_all(
+                on_page, F.flatten(selector["steps"]["needs"])
+            )
+            return F.when(
+                is_possible, F.struct(selector["steps"].alias("steps"), made.alias("claims"))
+            )
+
+        return F.transform(F.transform(matches(given["selectors"], _SELECTOR), _selector), rule)
+
+    declared = F.flatten(F.transform(sheets, _declarations_in_force))
+    return F.array_compact(F.flatten(F.transform(declared, of_declaration)))
 
 
 def has_all(offered: Column, needed: Column) -> Column:
     return F.forall(needed, lambda trait: F.array_contains(offered, trait))
 
 
-def selects(steps: Column, path: Column) -> Column:
-    """Whether a selector matches the last element of ``path``, the traits from the root down.
+def _declarations_in_force(sheet: Column) -> Column:
+    """``(selectors, applies, style)`` per declaration of interest, by a stack of open blocks."""
+    block = "selectors: string, applies: int"
 
-    It tracks the depths at which the selector so far can end, so it never backtracks.
-    """
-
-    def advance(reached: Column, step: Column) -> Column:
-        def fits(element: Column, depth: Column) -> Column:
-            below = F.when(step["child"], F.array_contains(reached, depth - 1)).otherwise(
-                F.get(reached, 0) < depth
+    def state(blocks: Column, found: Column) -> Column:
+        kind = (
+            f"struct<blocks: array<struct<{block}>>, found: array<struct<{block}, style: string>>>"
+        )
+        return F.struct(blocks, found).cast(kind)
+
+    def read(before: Column, statement: Column) -> Column:
+        blocks, found, inner = before["blocks"], before["found"], before["blocks"][0]
+        text = F.btrim(statement, F.lit("{}; \t\r\n\f"))
+        counts = text.rlike(_PROPERTY) & (inner["selectors"] != "") & (inner["applies"] != _NEVER)
+        closes = statement.endswith("}") & (F.size(blocks) > 1)
+        opened = state(F.array_prepend(blocks, _block(text, inner)), found)
+        return F.when(statement.endswith("{"), opened).otherwise(
+            state(
+                F.when(closes, F.slice(blocks, 2, F.size(blocks))).otherwise(blocks),
+                F.when(
+                    counts, F.array_append(found, inner.withField("style", text))
+                ).otherwise(found),
             )
-            return F.when(below & has_all(element, step["needs"]), depth)
+        )
+
+    statements = matches(F.regexp_replace(sheet["text"], _COMMENT, " "), _STATEMENT)
+    outermost = F.array(F.struct(F.lit(""), _on_screen(sheet["media"])))
+    return F.aggregate(statements, state(outermost, F.array()), read)["found"]
 
-        return F.filter(F.transform(path, fits), lambda depth: depth.isNotNull())
 
-    above_root = F.array(F.lit(-1)).cast("array<int>")
-    return F.array_contains(F.aggregate(steps, above_root, advance), F.size(path) - 1)
+def _block(prelude: Column, outer: Column) -> Column:
+    applies = (
+        F.when(prelude.ilike("@media%"), _on_screen(F.substr(prelude, F.lit(7))))
+        .when(prelude.rlike(r"(?i)\A@(?:supports|layer|container|scope)"), _PERHAPS)
+        .when(prelude.startswith("@"), _NEVER)
+        .when(outer["selectors"] != "", _PERHAPS)
+        .otherwise(_SURELY)
+    )
+    selectors = F.when(prelude.startswith("@"), outer["selectors"]).otherwise(prelude)
+    return F.struct(
+        selectors.alias("selectors"), F.least(applies, outer["applies"]).alias("applies")
+    )
 
 
-def winner(claims: Column, for_text: bool) -> Column:
-    """The text or fill colour that wins among ``claims``."""
-    rivals = F.filter(claims, lambda claim: claim["for_text"] == for_text)
-    return F.coalesce(F.array_max(rivals)["color"], F.lit(FROM_PARENT))
+def _on_screen(media: Column) -> Column:
+    def of_query(query: Column) -> Column:
+        return (
+            F.when(
+                query.rlike(r"(?i)\A\s*+(?:(?:only\s++)?(?:screen|all)|not\s++print)?\s*+\z"),
+                _SURELY,
+            )
+            .when(query.rlike(r"(?i)\A\s*+(?:only\s++)?(?:print|speech)\b"), _NEVER)
+            .otherwise(_PERHAPS)
+        )
 
+    return F.array_max(F.transform(F.split(F.coalesce(media, F.lit("")), ","), of_query))
 
-def _color(value: Column, for_text: Column) -> Column:
-    def among(keywords: dict[str, int]) -> Column:
-        entries = ",".join(f"{name}:{color}" for name, color in (keywords | NAMED_COLORS).items())
-        return F.str_to_map(F.lit(entries))[value].cast("int")
 
-    by_name = F.when(for_text, among(_TEXT_KEYWORDS)).otherwise(among(_FILL_KEYWORDS))
-    return F.coalesce(numeric_color(value), by_name, F.lit(UNKNOWN))
+def _selector(text: Column) -> Column:
+    """A selector's ``steps``, widened by leaving out what cannot be decided, and facts about it."""
 
+    def split(compound: Column) -> Column:
+        sign = F.regexp_extract(compound, r"\A[>+~]?", 0)
+        return F.struct(sign.alias("sign"), matches(compound, _TEST).alias("tests"))
 
-def _steps(selector: Column) -> Column:
-    def step(text: Column) -> Column:
+    def step(compound: Column) -> Column:
         needs = F.transform(
-            matches(text, r"(?U)[.#]?[\w-]+"),
-            lambda trait: F.when(trait.rlike("^[.#]"), trait).otherwise(F.lower(trait)),
+            F.filter(compound["tests"], lambda test: test.rlike(_DECIDABLE)), _trait
+        )
+        return F.struct((compound["sign"] == ">").alias("child"), needs.alias("needs"))
+
+    def weight(total: Column, test: Column) -> Column:
+        # Arguments, as of ':not', count as an id at most for each '#' in them and a class each
+        # else.
+        ids, others = (
+            F.regexp_count(test, F.lit(sign)).cast("bigint") for sign in ("#", r"[\w-]+")
+        )
+        simple = (
+            F.when(test.startswith("#"), _ID).when(test.rlike(r"\A[.:\[]"), _CLASS).otherwise(_TYPE)
+        )
+        return total + F.when(test.endswith(")"), ids * _ID + others * _CLASS).otherwise(simple)
+
+    def describe(compounds: Column) -> Column:
+        tests = F.flatten(compounds["tests"])
+        ancestry = F.filter(
+            compounds,
+            lambda _, at: ~F.get(compounds, at + 1)["sign"].isin("+", "~").eqNullSafe(True),
+        )
+        is_exact = F.forall(tests, lambda test: test.rlike(_DECIDABLE))
+        return F.struct(
+            F.transform(ancestry, step).alias("steps"),
+            F.aggregate(tests, F.lit(0).cast("bigint"), weight).alias("specificity"),
+            (is_exact & (F.size(ancestry) == F.size(compounds))).alias("is_exact"),
+            (
+                (F.size(compounds) > 0) & ~F.exists(tests, lambda t: t.rlike(_NOT_AT_REST))
+            ).alias("at_rest"),
         )
-        return F.struct(text.startswith(">").alias("child"), needs.alias("needs"))
 
-    return F.transform(matches(selector, rf"(?U)(?:>\s*)?{_COMPOUND}"), step)
+    return let(F.transform(matches(text, _STEP), split), describe)
 
 
-def _specificity(selector: Column) -> Column:
-    weights = {"#": _ID, r"\.": _CLASS, r"(?U)(?<![^\s>])[\w-]": _TYPE}
-    return sum(
-        F.regexp_count(selector, F.lit(sign)).cast("bigint") * w for sign, w in weights.items()
+def _trait(test: Column) -> Column:
+    name = F.lower(F.regexp_extract(test, r"[\w-]++", 0))
+    value = F.regexp_replace(test, r"""(?s)\A[^=]*+(?:(=)\s*+["']?(.*?)["']?\s*+\])?\z""", "$1$2")
+    return (
+        F.when(test.startswith("["), F.concat(F.lit("["), name, value, F.lit("]")))
+        .when(test.rlike(r"\A[.#]"), F.regexp_replace(test, r"\\(.)", "$1"))
+        .otherwise(F.lower(test))
     )

@@ -1,6 +1,6 @@
 """Text contrast from the colours in effect: style sheets, inline styles and inheritance."""
 
-from collections.abc import Iterator
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stepfree.functions import css, markup
 from stepfree.functions.arrays import let, pinned
+from stepfree.functions.css_colors import FROM_PARENT, UNKNOWN
 from stepfree.functions.entities import unescaped
 from stepfree.functions.text import abbreviated, collapsed
 from stepfree.operators.fetches import rows_per_fetch, with_html
@@ -15,20 +16,24 @@ from stepfree.operators.page_markup import with_contrast
 
 # What a browser shows when a page sets no colours.
 DEFAULT_TEXT, DEFAULT_FILL = 0x000000, 0xFFFFFF
+DEFAULT_LINK_STYLE = "color: #0000ee"
 
 EXCERPT_LENGTH = 80
 
 # Elements whose text is not drawn on the page.
 UNSEEN = ("title", "template", "noscript", "iframe")
 
-# Elements that have no content, and the open elements that a start tag closes (HTML standard).
-VOID = set("area base br col embed hr img input link meta source track wbr".split())
+# Elements with no markup inside, those that stay open to the end of the page, and the open elements
+# that a start tag closes (HTML standard).
+VOID = set("area base br col embed hr img input link meta script source style track wbr".split())
+NEVER_CLOSED = ("/html", "/body")
 BLOCKS = (
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr main nav ol p pre section table ul"
 ).split()
 CLOSES = dict.fromkeys(BLOCKS, ("p",)) | {
-    "body": ("head",),
+    "html": ("body", "html"),
+    "body": ("head", "body"),
     "li": ("p", "li"),
     "dd": ("p", "dd", "dt"),
     "dt": ("p", "dd", "dt"),
@@ -38,65 +43,77 @@ CLOSES = dict.fromkeys(BLOCKS, ("p",)) | {
     "option": ("option",),
 }
 
-# Browsers nest no deeper than this; further elements become siblings.
-MAX_DEPTH = 512
+# Node 0 stands for the canvas: it is no element, and it is its own parent.
+_FRAME = "</canvas><html><body>"
 
 
 def effective_contrast(fetches: DataFrame) -> DataFrame:
     """A row per fetch and visible text run, with the colours it is drawn in and their contrast.
 
     Colours, ratio and verdicts are null where a colour cannot be worked out from the page alone,
-    as with images, variables and translucent colours. Pages are not shuffled.
+    as with images, variables, translucent colours and rules that may or may not apply. Nesting
+    may be of any depth. Pages are not shuffled.
     """
-    pieces = markup.pieces(F.concat(F.lit("<html><body>"), "html"), text=True, end_tags=True)
-    nesting = F.arrow_udf(_nesting, "array<array<int>>")
+    pieces = markup.pieces(F.concat(F.lit(_FRAME), "html"), text=True, end_tags=True)
+    nesting = F.arrow_udf(_nesting, "struct<parents: array<int>, depth: int>")
+    elements = F.col("nodes.element")
+    on_page = F.array_distinct(F.flatten(F.array_compact(elements["traits"])))
+    rules = let(on_page, lambda traits: css.rules(F.array_compact(elements["sheet"]), traits))
     styled = (
         with_html(fetches)
         .withColumn("nodes", pinned(F.transform(pieces, _node)))
-        .withColumn("lineages", pinned(nesting(F.col("nodes.event"))))
-        .withColumn("rules", pinned(_usable_rules(F.col("nodes.element"))))
-        .withColumn("own", pinned(F.zip_with("nodes.element", "lineages", _own_colors)))
+        .withColumn("tree", pinned(nesting(F.col("nodes.event"))))
+        .withColumn(
+            "own", pinned(F.transform(F.aggregate(rules, elements["claims"], _cascade), _look))
+        )
     )
-    runs = F.array_compact(F.zip_with("nodes.text", "lineages", _text_run))
-    return with_contrast(rows_per_fetch(styled, runs))
-
+    for part in ("text", "fill", "unseen"):
+        styled = styled.withColumn(f"{part}_from", pinned(_nearest(F.col("own")[part])))
+    return with_contrast(rows_per_fetch(styled, F.array_compact(F.transform("nodes", _text_run))))
 
-def lineages(events: list[str]) -> Iterator[list[int]]:
-    """For each event ('div', '/div' or '' for text), the open elements around it, outermost first.
 
-    Elements are named by the index of their start tag, and a start tag ends its own lineage.
-    """
-    stack: list[int] = []
+def parents_and_depth(events: list[str]) -> tuple[list[int], int]:
+    """For each event ('div', '/div' or '' for text), the index of the start tag it lies in."""
+    parents, stack, depth, opened = [], [0], 1, Counter()
     for index, event in enumerate(events):
-        if event.startswith("/"):
-            depths = (d for d in reversed(range(len(stack))) if events[stack[d]] == event[1:])
-            del stack[next(depths, len(stack)) :]
-            yield []
-        elif event:
-            while stack and events[stack[-1]] in CLOSES.get(event, ()):
-                stack.pop()
-            del stack[MAX_DEPTH - 1 :]
-            yield [*stack, index]
-            if event not in VOID:
-                stack.append(index)
-        else:
-            yield list(stack)
+        if event.startswith("/") and event not in NEVER_CLOSED:
+            before = opened[event[1:]]
+            while 0 < opened[event[1:]] == before:
+                opened[events[stack.pop()]] -= 1
+        while events[stack[-1]] in CLOSES.get(event, ()):
+            opened[events[stack.pop()]] -= 1
+        parents.append(stack[-1])
+        if event and not event.startswith("/") and event not in VOID:
+            stack.append(index)
+            opened[event] += 1
+            depth = max(depth, len(stack))
+    return parents, depth
 
 
 def _nesting(pages: pa.Array) -> pa.Array:
-    nested = [list(lineages(events)) for events in pages.to_pylist()]
-    return pa.array(nested, pa.list_(pa.list_(pa.int32())))
+    kind = pa.struct({"parents": pa.list_(pa.int32()), "depth": pa.int32()})
+    return pa.array([parents_and_depth(events.as_py()) for events in pages], kind)
 
 
 def _node(piece: Column) -> Column:
     def element(tag: Column) -> Column:
         name, given = tag["name"], tag["attributes"]
-        inline = markup.first_value(given, "style")
+        is_unseen = name.isin(*UNSEEN) | F.array_contains(given["name"], "hidden")
+        built_in = F.when(is_unseen, "display: none").when(
+            css.is_link(name, given), DEFAULT_LINK_STYLE
+        )
+        claims = F.zip_with(
+            F.array(built_in, markup.first_value(given, "style")),
+            F.lit([css.BROWSER, css.INLINE]),
+            lambda style, specificity: css.claims(style, specificity, F.lit(0), F.lit(True)),
+        )
+        sheet = (
+            markup.first_value(given, "media").alias("media"), markup.code_body(piece).alias("text")
+        )
         return F.struct(
             css.traits(name, given).alias("traits"),
-            css.color_claims(inline, F.lit(css.INLINE), F.lit(0)).alias("claims"),
-            (name.isin(*UNSEEN) | markup.first_value(given, "hidden").isNotNull()).alias("unseen"),
-            F.when(name == "style", markup.code_body(piece)).alias("sheet"),
+            let(claims, lambda both: css.stronger(both[0], both[1])).alias("claims"),
+            F.when(name == "style", F.struct(*sheet)).alias("sheet"),
         )
 
     def describe(name: Column) -> Column:
@@ -110,49 +127,64 @@ def _node(piece: Column) -> Column:
     return let(markup.tag_name(piece), describe)
 
 
-def _usable_rules(elements: Column) -> Column:
-    """Most rules of a real style sheet name something that the page lacks; they go at once."""
-    return let(
-        F.array_distinct(F.flatten(F.array_compact(elements["traits"]))),
-        lambda on_page: F.filter(
-            css.rules(F.array_join(elements["sheet"], "\n")),
-            lambda rule: css.has_all(on_page, F.flatten(rule["steps"]["needs"])),
-        ),
-    )
-
-
-def _own_colors(element: Column, lineage: Column) -> Column:
-    path = F.transform(lineage, lambda index: F.col("nodes")[index]["element"]["traits"])
+def _nearest(values: Column) -> Column:
+    """Per node, the index of the closest one around it or itself that has a value; else 0.
 
-    def applies(rule: Column) -> Column:
-        steps = rule["steps"]
-        is_subject = css.has_all(element["traits"], F.element_at(steps, -1)["needs"])
-        return is_subject & ((F.size(steps) == 1) | css.selects(steps, path))
-
-    def winners(claims: Column) -> Column:
-        text, fill = css.winner(claims, for_text=True), css.winner(claims, for_text=False)
-        return F.when(F.size(claims) > 0, F.struct(text.alias("text"), fill.alias("fill")))
+    Pointers are doubled, so this costs the nodes times the logarithm of the depth.
+    """
+    parents = F.col("tree.parents")
+    links = F.transform(values, lambda value, at: F.when(value.isNull(), parents[at]).otherwise(at))
+    doublings = F.sequence(F.lit(0), F.log2("tree.depth").cast("int"))
+    return F.aggregate(doublings, links, lambda held, _: F.transform(held, lambda to: held[to]))
+
+
+def _cascade(claims: Column, rule: Column) -> Column:
+    """Each node's claims after one more rule. A selector is matched for all nodes step by step."""
+
+    def advance(reached: Column, step: Column) -> Column:
+        def below(is_holder: Column) -> Column:
+            return F.zip_with(
+                "nodes",
+                "tree.parents",
+                lambda node, parent: F.when(
+                    (reached.isNull() | is_holder[parent])
+                    & node["element"].isNotNull()
+                    & css.has_all(node["element"]["traits"], step["needs"]),
+                    True,
+                ),
+            )
+
+        within = F.transform(_nearest(reached), lambda holder: holder > 0)
+        return let(F.when(step["child"], reached).otherwise(within), below)
+
+    matched = F.aggregate(rule["steps"], F.lit(None).cast("array<boolean>"), advance)
+    return F.zip_with(
+        claims,
+        matched,
+        lambda own, hit: F.when(hit, css.stronger(own, rule["claims"])).otherwise(own),
+    )
 
-    claims = F.concat(F.flatten(F.filter("rules", applies)["claims"]), element["claims"])
-    return F.when(element.isNotNull(), let(claims, winners))
 
+def _look(claims: Column) -> Column:
+    """What an element sets itself; null where it goes by its parent."""
+    won = {aspect: claims[index]["value"] for index, aspect in enumerate(css.ASPECTS)}
+    fill = F.when(won["has_image"] == 1, UNKNOWN).when(won["fill"] != FROM_PARENT, won["fill"])
+    return F.struct(
+        F.when(won["text"] != FROM_PARENT, won["text"]).alias("text"),
+        fill.alias("fill"),
+        F.when(won["undisplayed"] == 1, True).alias("unseen"),
+    )
 
-def _text_run(text: Column, lineage: Column) -> Column:
-    def nearest(side: str, default: int) -> Column:
-        def override(outer: Column, index: Column) -> Column:
-            own = F.col("own")[index][side]
-            return F.when(own != css.FROM_PARENT, own).otherwise(outer)
 
-        color = F.aggregate(
-            lineage, F.lit(default), override, lambda c: F.when(c != css.UNKNOWN, c)
-        )
-        return color.alias(side)
+def _text_run(node: Column, index: Column) -> Column:
+    def color(part: str, default: int) -> Column:
+        shown = F.coalesce(F.col("own")[F.col(f"{part}_from")[index]][part], F.lit(default))
+        return F.when(shown != UNKNOWN, shown).alias(part)
 
-    unseen = F.exists(lineage, lambda index: F.col("nodes")[index]["element"]["unseen"])
     run = F.struct(
-        F.col("nodes")[F.try_element_at(lineage, F.lit(-1))]["event"].alias("element"),
-        abbreviated(text, EXCERPT_LENGTH).alias("excerpt"),
-        nearest("text", DEFAULT_TEXT),
-        nearest("fill", DEFAULT_FILL),
+        F.col("nodes")[F.col("tree.parents")[index]]["event"].alias("element"),
+        abbreviated(node["text"], EXCERPT_LENGTH).alias("excerpt"),
+        color("text", DEFAULT_TEXT),
+        color("fill", DEFAULT_FILL),
     )
-    return F.when((text != "") & ~unseen, run)
+    return F.when((node["text"] != "") & (F.col("unseen_from")[index] == 0), run)
