@@ -45,12 +45,17 @@ ANY_TAG = r"<[^>]+>"
 ALT_VALUE = r"""alt\s*=\s*["']([^"']*)["']"""
 ID_VALUE = r"""id\s*=\s*["']([^"']+)["']"""
 TAG_WITH_ID = r"""<[^>]+id\s*=\s*["']%s["'][^>]*>"""
+_BEFORE_VALUE = r"""\s*=\s*["']"""
 
 # Rules that stand for every type whose name starts with the prefix.
 FAMILIES = {"aria-": "aria-*", "duplicate-id": "duplicate-id"}
 
 RULES = tuple(sorted([*PATTERNS, "duplicate-id"]))
 
+# Rules that look for the same thing as another, so that one search serves both.
+SAME_SEARCH = {"color-contrast-enhanced": "color-contrast"}
+_OWN_SEARCH = tuple(rule for rule in RULES if rule not in SAME_SEARCH)
+
 
 def candidates(html: Column, rule: str) -> Column:
     """All the stretches of ``html`` that ``rule`` points at."""
@@ -66,7 +71,9 @@ def candidates(html: Column, rule: str) -> Column:
 
 def rule_for(violation_name: Column) -> Column:
     """The rule that covers a violation type; empty if none does."""
-    rule = F.when(violation_name.isin(*RULES), violation_name)
+    rule = F.when(violation_name.isin(*_OWN_SEARCH), violation_name)
+    for name, other in SAME_SEARCH.items():
+        rule = rule.when(violation_name == name, other)
     for prefix, family in FAMILIES.items():
         rule = rule.when(violation_name.startswith(prefix), family)
     return rule.otherwise("")
@@ -83,7 +90,7 @@ def snippets_by_rule(
 
     def shown(rule: Column) -> Column:
         found = F.when(rule == "", F.array())
-        for name in RULES:
+        for name in _OWN_SEARCH:
             found = found.when(rule == name, candidates(html, name))
         return let(found, or_first_tags)
 
@@ -125,7 +132,7 @@ def _search(html: Column, pattern: str) -> Column:
     any other that starts before the next '>'. A second alternative consumes that stretch.
     """
     if not pattern.startswith("<"):
-        return matches(html, FLAGS + pattern)
+        return _search_attribute(html, pattern)
     rest = pattern.removeprefix("<")
     opener = rest.partition("[^>]")[0]
     hopeless = ".*" if ".*?" in rest else "[^>]*"
@@ -134,6 +141,15 @@ def _search(html: Column, pattern: str) -> Column:
     return F.transform(F.array_remove(found, ""), lambda text: F.concat(F.lit("<"), text))
 
 
+def _search_attribute(html: Column, pattern: str) -> Column:
+    """Likewise: a value is searched only if closed, and a name that fails is skipped whole."""
+    name, _, value = pattern.partition(_BEFORE_VALUE)
+    closed = f"""{name}{_BEFORE_VALUE}(?=[^"']*+["']){value}"""
+    if not name.endswith("+"):
+        return matches(html, FLAGS + closed)
+    return F.array_remove(matches(html, f"{FLAGS}({closed})|{name}", 1), "")
+
+
 def _lacks_alt(image: Column) -> Column:
     return trimmed(F.regexp_extract(image, FLAGS + ALT_VALUE, 1)) == ""
 

@@ -1,5 +1,6 @@
 """Running the evidence rules over a table of pages."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -81,7 +82,10 @@ def agreement_with_scanner(fetches: DataFrame, violations: DataFrame) -> DataFra
 
 def _results(fetches: DataFrame, rules: Sequence[str], count: int, length: int) -> DataFrame:
     """Each fetch with ``label``, ``candidates`` and ``snippets`` for each rule that finds any."""
-    searches = F.array(*[evidence.candidates(F.col("html"), rule) for rule in rules])
+    served = defaultdict(list)
+    for rule in rules:
+        served[evidence.SAME_SEARCH.get(rule, rule)].append(rule)
+    searches = F.array(*[evidence.candidates(F.col("html"), rule) for rule in served])
     return (
         with_html(fetches)
         .withColumn("searches", searches)
@@ -89,7 +93,7 @@ def _results(fetches: DataFrame, rules: Sequence[str], count: int, length: int)
         .where(F.size("found") > 0)
         .select(
             *fetches.columns,
-            F.get(F.lit(list(rules)), "rule").alias("label"),
+            F.explode(F.get(F.lit(list(served.values())), "rule")).alias("label"),
             F.size("found").alias("candidates"),
             evidence.snippets(F.col("found"), count, length).alias("snippets"),
         )

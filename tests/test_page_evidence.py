@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -68,11 +69,16 @@ def test_long_pages_with_unclosed_elements_do_not_stall(spark):
         "<a href=x>link<li>item<h2>" * 40_000,
         "<img " * 200_000,
         "".join(f"<p id='{number % 20_000}'>" for number in range(40_000)),
+        '<p style="' + "color:red;" * 50_000,
+        "aria-" * 200_000,
     ]
-    counts = page_evidence.audit(pages(spark, texts)).select(
-        "fetch_id", "violation_name", "candidates"
+    started = time.monotonic()
+    found = rows(
+        page_evidence.audit(pages(spark, texts)).select("fetch_id", "violation_name", "candidates")
     )
-    assert rows(counts) == [(2, "duplicate-id", 40_000)]
+    assert found == [(2, "duplicate-id", 40_000)]
+    # A quadratic search takes minutes on any one of these.
+    assert time.monotonic() - started < 45
 
 
 def test_duplicate_ids(spark, any_dir):
