@@ -1,10 +1,14 @@
 """Which violation types count as high severity."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from stepfree.columns import NAME
 from stepfree.functions.findings import is_high_severity, violation_type
+from stepfree.functions.json_text import indented_json
 from stepfree.functions.text import trimmed
 from stepfree.operators.frequencies import ranked, value_counts
 
@@ -17,18 +21,9 @@ def recorded_types(violations: DataFrame) -> DataFrame:
 
 def listed_types(severity_lists: DataFrame) -> DataFrame:
     """The strings in each ``content`` that is a JSON array. Any other content adds nothing."""
-    # Spark stops reading after the first JSON value. Nested, trailing rubbish is an error too.
-    nested = F.try_parse_json(F.format_string('{"list": %s, "whole": true}', "content"))
-    items = F.when(
-        F.try_variant_get(nested, "$.whole", "boolean"),
-        F.try_variant_get(nested, "$.list", "array<variant>"),
-    )
-    return (
-        severity_lists.select(F.explode(items).alias("item"))
-        .where(F.schema_of_variant("item") == "STRING")
-        .select(trimmed(F.col("item").cast("string")).alias(NAME))
-        .where(F.col(NAME) != "")
-    )
+    strings = F.udf(_strings_of_array, "array<string>", useArrow=True)
+    items = severity_lists.select(F.explode_outer(strings("content")).alias("item"))
+    return items.select(trimmed("item").alias(NAME)).where(F.col(NAME) != "")
 
 
 def types_with_origin(violations: DataFrame, severity_lists: DataFrame) -> DataFrame:
@@ -51,4 +46,18 @@ def ranking(rows: DataFrame) -> DataFrame:
 def json_list(ranks: DataFrame) -> DataFrame:
     """One ``content`` value: the names of a ``ranking`` in the form that ``listed_types`` reads."""
     in_order = F.sort_array(F.collect_list(F.struct("rank", NAME)))[NAME]
-    return ranks.agg(F.to_json(in_order).alias("content"))
+    return ranks.agg(indented_json(in_order, ArrayType(StringType())).alias("content"))
+
+
+def _strings_of_array(content: str | None) -> list[str]:
+    """Spark's JSON readers either overlook trailing text or refuse repeated keys."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        value = json.loads(content or "", parse_constant=refuse, parse_int=float)
+    except (ValueError, RecursionError):
+        return []
+    items = value if isinstance(value, list) else []
+    return [item.encode(errors="replace").decode() for item in items if isinstance(item, str)]

@@ -1,4 +1,4 @@
-"""Quick overviews of a very large crawl: one pass, and only fixed-size sketches are shuffled."""
+"""Quick overviews of a very large crawl, for which only sketches of a fixed size are shuffled."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,20 +57,26 @@ def frequent_elements(violations: DataFrame, one_in: int = 1000) -> DataFrame:
     """All markup that is on one row in ``one_in``, and none that is on under half as many.
 
     With ten counters per possible answer the sketch errs by less than a quarter of the threshold,
-    so cutting its estimates at three quarters of it keeps both promises.
+    so cutting its estimates at three quarters of it keeps both promises. It holds 64-bit digests;
+    a second pass looks up and counts the markup of the at most ``2 * one_in`` that remain.
     """
     counters = F.lit(10 * one_in)
-    sketched = F.call_function("approx_top_k_accumulate", F.col("element"), counters)
+    sketched = F.call_function("approx_top_k_accumulate", F.col("digest"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    return (
+    elements = (
         violations.select(pinned(collapsed("affected_html_elements")).alias("element"))
         .where(F.col("element") != "")
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .withColumn("digest", F.xxhash64("element"))
+    )
+    winners = (
+        elements.groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(F.count("*").alias("rows"), sketched.alias("sketch"))
         .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
         .select("rows", F.inline(heaviest))
         .where(F.col("count") >= 0.75 * F.col("rows") / one_in)
-        .select(F.col("item").alias("element"), F.col("count").alias("approx_rows"))
+        .select(F.col("item").alias("digest"))
     )
+    frequent = elements.join(F.broadcast(winners), "digest", "left_semi")
+    return frequent.groupBy("element").agg(F.count("*").alias("approx_rows"))

@@ -4,11 +4,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from stepfree.operators import patterns, sketches
+from stepfree.operators import patterns, severity, sketches
 from stepfree.plans import markup, remediation
 from tests.support.plain_history import topics
 from tests.support.plain_model import label, succeeded
-from tests.support.tables import assert_same_rows, load, rows
+from tests.support.tables import assert_same_rows, load, rows, table
 
 
 def test_recommendations(spark, any_dir):
@@ -113,3 +113,26 @@ def test_frequent_elements_when_the_sketch_overflows(spark):
     elements = spark.range(600_000).selectExpr(f"string({graded}) AS affected_html_elements")
     exact = Counter(row[0] for row in rows(elements))
     assert_heavy_hitters(dict(rows(sketches.frequent_elements(elements))), exact)
+
+
+def test_only_the_strings_of_one_whole_json_array_are_listed(spark):
+    contents = [
+        '["a"], "x": 1',
+        '["b", {"k":1,"k":2}, ["c"], 4]',
+        '["d"]]',
+        '["e", NaN]',
+        "['f']",
+        ' [" g"] ',
+    ]
+    lists = table(spark, "severity_lists", [{"content": content} for content in contents])
+    assert_same_rows(severity.listed_types(lists), [("b",), ("g",)])
+
+
+def test_many_long_elements_are_sketched_as_digests(spark, capsys):
+    element = "repeat(CASE WHEN id % 500 = 0 THEN 'shared' ELSE CAST(id AS string) END, 400)"
+    found = sketches.frequent_elements(
+        spark.range(60_000).selectExpr(f"{element} AS affected_html_elements")
+    )
+    found.explain()
+    assert "approx_top_k_accumulate(digest" in capsys.readouterr().out
+    assert_same_rows(found, [("shared" * 400, 120)])
