@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from stepfree import storage
 from stepfree.learning.model import LinearModel
-from stepfree.operators import severity
+from stepfree.operators import saved_pages, severity
 from stepfree.operators.inspection import InspectionOptions, Inspector
 from stepfree.plans import (
     evaluation,
@@ -21,6 +21,8 @@ from stepfree.plans import (
     markup,
     preparation,
     remediation,
+    sites,
+    study,
     summaries,
     training,
 )
@@ -68,6 +70,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         training,
         evaluation,
         inspection,
+        sites,
     )
     return {job.__name__: job for module in modules for job in module.JOBS}
 
@@ -96,16 +99,25 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         for field in dataclasses.fields(TrainingOutputs)
     }
     outputs = TrainingOutputs(**{name: getattr(place, name) for name, place in places.items()})
-    saved_pages = None
-    if args.saved_pages:
-        saved_pages = files.read_files(spark, args.saved_pages)
-        saved_pages = saved_pages.withColumnRenamed("path", "html_file_path")
     options = _options(TrainingOptions, args)
     violations = _findings(spark, args.findings, [*options.text_columns, options.html_column])
-    training.train_and_evaluate(violations, outputs, options, saved_pages)
+    html_files = None
+    if args.saved_pages:
+        html_files = saved_pages.referenced_files(violations, args.saved_pages, options.html_column)
+    training.train_and_evaluate(violations, outputs, options, html_files)
     print(spark.read.text(outputs.summary, wholetext=True).first()[0])
 
 
+def _study(spark: SparkSession, args: argparse.Namespace) -> None:
+    study.publish_study(spark, args.exports, args.data, args.output, args.encoding)
+    print(spark.read.text(f"{args.output}/{study.STATEMENTS}", wholetext=True).first()[0])
+
+
+def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
+    violations = _findings(spark, args.findings)
+    preparation.locate_findings(violations, args.saved_pages, args.output).show(SHOWN)
+
+
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     severe = spark.createDataFrame([], "violation_name string")
     if args.severity_list:
@@ -118,7 +130,13 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     reports = inspection.publish_reports(inspector, _pages(spark, args), args.output, args.format)
     if args.export:
         report_folders.export_reports(reports, args.export, args.format)
-    if args.format != "html":
+    path = args.report_out
+    if not path and args.format == "html" and reports.limit(2).count() == 1:
+        path = f"{args.output}/{report_folders.REPORT_NAME}.html"
+    if path:
+        report_folders.export_report(reports, path, args.format)
+        print(f"Wrote {path}")
+    elif args.format != "html":
         print(*[row.report for row in reports.select("report").take(SHOWN)], sep="\n\n")
 
 
@@ -155,7 +173,7 @@ def _pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.url_list:
         return pages.pages_from_urls(spark.read.text(args.url_list).toDF("url"))
     if args.file:
-        return pages.pages_from_files(files.read_files(spark, args.file, include_empty=True))
+        return pages.pages_from_files(files.read_files(spark, args.file))
     if args.data:
         return tables.balanced_fetches(spark, args.data)
     return pages.pages_from_texts(spark, args.text)
@@ -196,8 +214,15 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(f"--{name.replace('_', '-')}", help=meaning)
 
     ingest = command(_ingest, "load scanner CSV exports into a violations table")
-    ingest.add_argument("exports", help="a CSV file, or a folder of them")
-    ingest.add_argument("--encoding", default=csv_files.EXPORT_ENCODING, help="(%(default)s)")
+    whole = command(_study, "turn scanner CSV exports into the study's result files")
+    for sub in ingest, whole:
+        sub.add_argument("exports", help="a CSV file, or a folder of them")
+        sub.add_argument("--encoding", default=csv_files.EXPORT_ENCODING, help="(%(default)s)")
+    whole.add_argument("data", help="folder with the tables of groups, population and assumptions")
+
+    locate = command(_locate, "find the line of each finding's markup in its saved page")
+    locate.add_argument("findings", help="a .parquet table, a CSV export or a folder of exports")
+    locate.add_argument("--saved-pages", default=".", help="where relative paths of pages start")
 
     _add_training_arguments(command(_train, "train and evaluate the violation-type classifier"))
     _add_inspection_arguments(command(_inspect, "write a report on each page"))
@@ -213,7 +238,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_training_arguments(train: argparse.ArgumentParser) -> None:
     train.add_argument("findings", help="a .parquet table, a CSV export or a folder of exports")
     train.add_argument("--text-columns", nargs="+", help="columns that make up a row's text")
-    train.add_argument("--saved-pages", help="add each row's page, found below this folder")
+    train.add_argument("--saved-pages", help="add each row's page; relative paths start here")
     train.add_argument("--html-column", help="column with the path of a row's saved page")
     train.add_argument("--min-class-size", type=int, help="leave out labels with fewer rows")
     train.add_argument("--test-share", type=float, help="share of the rows to hold out")
@@ -242,3 +267,4 @@ def _add_inspection_arguments(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--snippet-length", type=int, help="characters per snippet")
     sub.add_argument("--format", choices=report_folders.EXTENSIONS, default="text")
     sub.add_argument("--export", metavar="FOLDER", help="also write each report as a file")
+    sub.add_argument("--report-out", metavar="FILE", help="write a single page's report here")

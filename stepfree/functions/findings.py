@@ -53,9 +53,9 @@ def violation_type() -> Column:
     return F.coalesce(trimmed("violation_name"), F.lit(""))
 
 
-def host() -> Column:
-    """The lower-cased host of ``web_url``; empty or null if it has none."""
-    return F.lower(F.regexp_extract("web_url", r"://([^/:?#]*)", 1))
+def host(address: str = "web_url") -> Column:
+    """The lower-cased host of an address; empty or null if it has none."""
+    return F.lower(F.regexp_extract(address, r"://([^/:?#]*)", 1))
 
 
 def score() -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepfree import storage
 from stepfree.columns import NAME
 from stepfree.functions import findings
 from stepfree.functions.numbers import total
@@ -58,6 +59,9 @@ def training_rows(
                 "has_text": F.col("has_text") | F.col("has_page"),
             }
         )
+        # The join is costly and is read twice, for the labels and for the rows.
+        rows = storage.materialize(rows.drop("page").where("has_text"), "rows-with-pages")
+        saved_pages.report_found(rows, "has_page")
     rows = rows.where("has_text")
     if min_class_size <= 1:
         return rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stepfree import storage
 from stepfree.learning.vectors import TermIndex, as_lists, count_terms, in_slices
 from stepfree.operators.frequencies import top_ranked
-from stepfree.operators.joins import lookup_join, salted_join
+from stepfree.operators.joins import lookup_join, salted_join, without_copies
 
 # A term must be in this many rows, and only this many of the commonest are kept.
 MIN_ROWS = 2
@@ -58,9 +58,12 @@ def weights(texts: DataFrame, known: DataFrame) -> DataFrame:
     return texts.select(*carried, F.inline(term_weights("text")))
 
 
-def finding_weights(rows: DataFrame) -> DataFrame:
-    """``(id, term, weight)`` for each distinct training row. Copies do count in the vocabulary."""
-    return weights(rows.select("id", "text").distinct(), vocabulary(rows))
+def finding_weights(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, term, weight)`` for each distinct training row. Copies do count in the vocabulary.
+
+    ``ids`` is the table that the rows come from; only its ``id`` is read, to find the copies.
+    """
+    return weights(without_copies(rows.select("id", "text"), "id", ids), vocabulary(rows))
 
 
 def keywords(rows: DataFrame, label: str, n: int = 10) -> DataFrame:

@@ -17,6 +17,22 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return facts.join(F.broadcast(computed), key, how)
 
 
+def without_copies(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The distinct wide ``rows``. ``keys`` is a table with all their keys, cheap to read.
+
+    If the keys that repeat prove to be few, only their rows are shuffled.
+    """
+    repeats = keys.groupBy(key).count().where("count > 1").select(F.col(key).alias("repeated"))
+    small = storage.collect_if_small(repeats)
+    if small is None:
+        return rows.distinct()
+    repeated = F.broadcast(rows.sparkSession.createDataFrame(small, repeats.schema))
+    same = F.col(key).eqNullSafe(F.col("repeated"))
+    return rows.join(repeated, same, "left_anti").union(
+        rows.join(repeated, same, "left_semi").distinct()
+    )
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", salt_by: Sequence[str] = ()
 ) -> DataFrame:

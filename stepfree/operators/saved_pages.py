@@ -1,12 +1,19 @@
 """The folder of saved pages, and how findings refer to it."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepfree import storage
+from stepfree.functions.arrays import matches, pinned
 from stepfree.functions.numbers import total
 from stepfree.functions.text import file_text, non_blank, unix_newlines, valid_utf8_text
 from stepfree.operators.cleaning import in_known_domains
 from stepfree.operators.joins import salted_join
+from stepfree.sources.files import read_files_at
+
+log = logging.getLogger(__name__)
 
 PATH = "html_file_path"
 
@@ -41,6 +48,47 @@ def with_page(rows: DataFrame, html_files: DataFrame, path_column: str = PATH) -
     return joined.drop("path").fillna({"has_page": False})
 
 
+def referenced_files(findings: DataFrame, folder: str, path_column: str = PATH) -> DataFrame:
+    """The files that the findings name, by an absolute path or one from ``folder``, as a table."""
+    paths = findings.select(non_blank(path_column).alias("path"))
+    return read_files_at(paths, folder).withColumnRenamed("path", PATH)
+
+
+def locations(findings: DataFrame, html_files: DataFrame) -> DataFrame:
+    """Per distinct finding: its start tags, how many stand in its page, and from which line."""
+    tags = F.array_distinct(
+        start_tags(unix_newlines(F.coalesce("affected_html_elements", F.lit(""))))
+    )
+    wanted = findings.select("id", non_blank(PATH).alias(PATH), tags.alias("tags")).distinct()
+    pages = html_files.select(PATH, file_text(F.col("content")).alias("page"))
+    joined = salted_join(
+        storage.materialize(wanted, "sought-tags"), pages, PATH, "left", salt_by=["id"]
+    )
+    places = F.filter(
+        F.transform("tags", lambda tag: F.instr("page", tag)), lambda place: place > 0
+    )
+    before = F.left("page", F.array_min("places") - 1)
+    return joined.withColumn("places", pinned(places)).select(
+        "id",
+        F.col("page").isNotNull().alias("has_file"),
+        F.size("tags").alias("tags"),
+        F.size("places").alias("tags_found"),
+        (F.regexp_count(before, F.lit("\n")) + 1).alias("first_line"),
+    )
+
+
+def start_tags(text: Column) -> Column:
+    """A tag that is never closed takes the rest of the text, so that is searched only once."""
+    return F.filter(matches(text, "<[A-Za-z][^>]*+>?"), lambda tag: tag.endswith(">"))
+
+
+def report_found(rows: DataFrame, flag: str) -> None:
+    """Say how many rows found their page; loudly if none did, which points to a wrong folder."""
+    found, count = rows.agg(F.count_if(flag), F.count("*")).first()
+    level = logging.WARNING if count and not found else logging.INFO
+    log.log(level, "%d of %d findings found their saved page", found, count)
+
+
 def coverage(violations: DataFrame, html_files: DataFrame) -> DataFrame:
     """Per domain: the rows and the distinct paths whose saved page is there or missing."""
     uses = in_known_domains(violations).groupBy("domain_category", non_blank(PATH).alias(PATH))

@@ -6,10 +6,10 @@ from stepfree import storage
 from stepfree.columns import NAME
 from stepfree.learning import examples, holdout, tfidf
 from stepfree.operators import severity
-from stepfree.sources.sinks import write_document
+from stepfree.sources import named_files
 from stepfree.sources.tables import balanced_violations, read_table
 
-SEVERITY_LIST = "high_severity_types"
+SEVERITY_LIST = "high_violations.json"
 
 
 def prepare_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def high_severity_ranking(
     rows = examples.training_rows(read_table(spark, data_dir, "violations"))
     ranking = storage.compute_once(severity.ranking(rows))
     output = storage.output_folder(spark, output_dir, "severity")
-    write_document(severity.json_list(ranking), f"{output}/{SEVERITY_LIST}")
+    named_files.write_text(severity.json_list(ranking), f"{output}/{SEVERITY_LIST}")
     return ranking
 
 
@@ -53,7 +53,8 @@ def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's unit-length TF-IDF vector, a row per term."""
-    return tfidf.finding_weights(_balanced_rows(spark, data_dir))
+    violations = read_table(spark, data_dir, "violations")
+    return tfidf.finding_weights(_balanced_rows(spark, data_dir), violations)
 
 
 def class_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

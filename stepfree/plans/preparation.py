@@ -93,6 +93,20 @@ def html_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_pages.coverage(violations, read_table(spark, data_dir, "html_files"))
 
 
+def locate_findings(
+    findings: DataFrame, pages_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish whether and on which line each finding's markup stands in its saved page.
+
+    A page is read at the path that its row gives; a relative one starts at ``pages_dir``.
+    """
+    located = saved_pages.locations(findings, saved_pages.referenced_files(findings, pages_dir))
+    output = storage.output_folder(findings.sparkSession, output_dir, "locations")
+    located = sinks.write_table(located, f"{output}/finding_locations")
+    saved_pages.report_found(located, "has_file")
+    return located
+
+
 JOBS = (
     csv_export_health,
     profile_raw_violations,

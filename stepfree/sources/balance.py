@@ -4,18 +4,25 @@ Spark cuts its input by compressed size. That leaves cores idle on a small table
 that was delivered a great many times, whose copies compress to nothing, into a single task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A row counts as mass-copied from this many copies. Beyond the commonest such rows, the copies are
-# simply processed where they lie.
+# A row counts as mass-copied from this many copies in one split. Beyond the commonest such rows,
+# the copies are simply processed where they lie.
 MASS_COPIES = 1000
 MAX_KEYS = 1000
+SKETCH_COUNTERS = 1000
 
+BYTES_PER_TASK = 64 * 2**20
 SPLITS_PER_BUNDLE = 32
 BUNDLES_PER_CORE = 3
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """The tasks to share so many bytes: as many as they fill, and one per core at least."""
+    return max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_TASK))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share. A table with a split per core, so any large one, stays as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -23,20 +30,19 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def balanced(scan: DataFrame, key: str, *, copies_count: bool) -> DataFrame:
-    """Like ``spread``, and mass-copied rows, found by counting ``key`` alone, leave their splits.
+    """Like ``spread``, and mass-copied rows, found by a sketch of ``key``, leave their splits.
 
     They are dealt out to all cores if ``copies_count``, and else reduced to one row each.
     """
     if (shared_out := spread(scan)) is not scan:
         return shared_out
-    counts = scan.groupBy(key).count().dropna().where(F.col("count") >= MASS_COPIES)
-    keys = [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_KEYS)]
+    keys = _mass_copied(scan, key)
     if not keys:
         return scan
     is_mass_copy = F.col(key).isin(keys)
     copies, others = scan.where(is_mass_copy), scan.where(~is_mass_copy | F.col(key).isNull())
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return others.union(copies.repartition(cores) if copies_count else copies.distinct())
+    splits = scan.rdd.getNumPartitions()
+    return others.union(copies.repartition(splits) if copies_count else copies.distinct())
 
 
 def bundled(files: DataFrame) -> DataFrame:
@@ -46,3 +52,15 @@ def bundled(files: DataFrame) -> DataFrame:
     """
     least = BUNDLES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
     return files.coalesce(max(least, files.rdd.getNumPartitions() // SPLITS_PER_BUNDLE))
+
+
+def _mass_copied(scan: DataFrame, key: str) -> list:
+    """Each split is sketched alone, so no key is shuffled. An error costs only balance."""
+    sketched = F.call_function("approx_top_k", F.col(key), F.lit(100), F.lit(SKETCH_COUNTERS))
+    heavy = scan.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), sketched.alias("top")
+    )
+    surely = F.col("count") - 2 * F.col("rows") / SKETCH_COUNTERS
+    found = heavy.select("rows", F.inline("top")).dropna().where(surely >= MASS_COPIES)
+    counts = found.groupBy("item").agg(F.sum("count").alias("count"))
+    return [row.item for row in counts.orderBy(F.desc("count")).take(MAX_KEYS)]

@@ -1,8 +1,14 @@
-"""Folder trees of whole files, as ``(path, content, length)`` with paths relative to the tree."""
+"""Whole files as ``(path, content, length)`` rows, listed, read and written by the executors.
+
+Spark's own file source lists everything in the application, and passes over empty files and names
+that start with '.' or '_', which saved sites are full of. So files are reached through PyArrow's
+file systems: local paths, HDFS, S3, GCS and Azure.
+"""
 
 import posixpath
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.fs
@@ -10,26 +16,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree import storage
+from stepfree.functions.arrays import pinned
 from stepfree.functions.text import file_text
-from stepfree.sources.balance import bundled
+from stepfree.sources.balance import tasks_for
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Opening a file takes about as long as reading this many bytes.
+OPEN_BYTES = 64 * 2**10
+
+_BATCH_BYTES = 16 * 2**20
 _SCHEME_AND_AUTHORITY = r"\A[^/]*(//[^/]*)?"
+_CHECKSUM_FILE = re.compile(r"\..*\.crc")
+_ENTRY = pa.schema({"path": pa.string(), "length": pa.int64()})
+
+
+def read_files(spark: SparkSession, location: str) -> DataFrame:
+    """One file, or every file below a folder with its path from there.
+
+    Only the checksums that Hadoop keeps beside local files, '.NAME.crc', are left out.
+    """
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(location)
+    address = _address(spark, location)
+    if storage.is_folder(spark, location):
+        listed, size = _listing(spark, address)
+    else:
+        (address, name), size = posixpath.split(address), storage.size(spark, location)
+        listed = spark.createDataFrame(pa.table([[name], [size]], schema=_ENTRY))
+    content = _contents(address, F.col("path")).alias("content")
+    return listed.repartition(tasks_for(spark, size), "path").select("path", content, "length")
 
 
-def read_files(spark: SparkSession, location: str, *, include_empty: bool = False) -> DataFrame:
-    """One file, or all files below a folder except those whose names start with '.' or '_'."""
-    reader = spark.read.format("binaryFile").schema(FILE_SCHEMA)
-    scan = reader.option("recursiveFileLookup", True).load(location)
-    files = bundled(scan).select(_relative(spark, location, F.col("path")), "content", "length")
-    if not include_empty:
-        return files
-    # Spark lists empty files but never scans them.
-    address = F.url_decode(F.regexp_replace("value", r"\+", "%2B"))
-    listed = _listed_addresses(scan).select(_relative(spark, location, address))
-    empty = listed.join(files, "path", "left_anti")
-    return files.unionByName(empty.withColumns({"content": F.lit(b""), "length": F.lit(0)}))
+def read_files_at(paths: DataFrame, folder: str) -> DataFrame:
+    """The files that the column ``path`` names, each once. Those that cannot be read give no row.
+
+    A relative path starts at ``folder``, an absolute one at the root of that folder's file system.
+    """
+    spark = paths.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = paths.select("path").dropna().distinct().repartition(tasks, "path")
+    read = wanted.withColumn(
+        "content", pinned(_contents(_address(spark, folder), F.col("path"), True))
+    )
+    return read.dropna().withColumn("length", F.octet_length("content").cast("bigint"))
 
 
 def read_text_files(spark: SparkSession, location: str) -> DataFrame:
@@ -38,43 +68,100 @@ def read_text_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that land below ``folder``, each delivered once."""
+    """The files that land below ``folder``, each delivered once.
+
+    In a landing folder, a name that starts with '.' or '_' marks a file still being written.
+    """
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     scan = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder)
-    return scan.select(_relative(spark, folder, F.col("path")), "content", "length")
+    root = re.sub(_SCHEME_AND_AUTHORITY, "", storage.qualified(spark, folder))
+    below = F.substr(F.regexp_replace("path", _SCHEME_AND_AUTHORITY, ""), F.lit(len(root) + 2))
+    return scan.select(below.alias("path"), "content", "length")
+
 
+def write_files(parts: DataFrame, folder: str, *order: Column | str) -> None:
+    """Write the ``content`` of each row to its ``path`` below ``folder``, over any older file.
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Have the executors write each row as a file below ``folder``. A retry writes it again."""
-    storage.make_folder(files.sparkSession, folder)
-    address = re.sub(r"\As3a:", "s3:", storage.qualified(files.sparkSession, folder))
-    address = address.removeprefix("file:")
+    With an ``order``, a file is made of all the rows of its path, which are streamed into it one
+    by one. A retry writes a file again from its start.
+    """
+    storage.make_folder(parts.sparkSession, folder)
+    address = _address(parts.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(address)
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                target = posixpath.normpath(f"{root}/{path}")
-                if not target.startswith(f"{root}/"):
-                    raise ValueError(f"{path!r} is not a path inside {address}")
-                file_system.create_dir(posixpath.dirname(target))
-                with file_system.open_output_stream(target, compression=None) as stream:
-                    stream.write(content.as_buffer())
+        rows = (
+            row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"])
+        )
+        for path, own in groupby(rows, key=lambda row: row[0]):
+            target = posixpath.normpath(f"{root}/{path}")
+            if not target.startswith(f"{root}/"):
+                raise ValueError(f"{path!r} is not a path inside {address}")
+            file_system.create_dir(posixpath.dirname(target))
+            with file_system.open_output_stream(target, compression=None) as stream:
+                stream.writelines(content.as_buffer() for _, content in own)
         return iter(())
 
-    written = files.select("path", F.col("content").cast("binary")).mapInArrow(write, "path string")
-    written.write.format("noop").mode("append").save()
+    if order:
+        parts = parts.repartition("path").sortWithinPartitions("path", *order)
+    parts.select("path", F.col("content").cast("binary")).mapInArrow(write, "path string").collect()
 
 
-def _relative(spark: SparkSession, location: str, address: Column) -> Column:
-    root = re.sub(_SCHEME_AND_AUTHORITY, "", storage.qualified(spark, location))
-    below = F.substr(F.regexp_replace(address, _SCHEME_AND_AUTHORITY, ""), F.lit(len(root) + 2))
-    return F.when(below == "", posixpath.basename(root)).otherwise(below).alias("path")
+def _listing(spark: SparkSession, address: str) -> tuple[DataFrame, int]:
+    """The files of a tree, found a level of folders at a time, and the work of reading them."""
 
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = pyarrow.fs.FileSystem.from_uri(address)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            found = [
+                {"path": posixpath.join(folder, entry.base_name), "length": entry.size}
+                for entry in file_system.get_file_info(pyarrow.fs.FileSelector(f"{root}/{folder}"))
+                if entry.type == pyarrow.fs.FileType.Directory
+                or (entry.is_file and not _CHECKSUM_FILE.fullmatch(entry.base_name))
+            ]
+            yield pa.RecordBatch.from_pylist(found, _ENTRY)
+
+    is_folder = F.col("length").isNull()
+    folders, files, size = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), None, 0
+    while True:
+        level = storage.materialize(
+            folders.mapInArrow(entries, "path string, length long"), "listing"
+        )
+        files = level.where(~is_folder) if files is None else files.union(level.where(~is_folder))
+        deeper, work = level.agg(F.count_if(is_folder), F.sum(F.col("length") + OPEN_BYTES)).first()
+        size += work or 0
+        if not deeper:
+            return files, size
+        folders = level.where(is_folder).repartition(min(deeper, tasks_for(spark, deeper * 2**20)))
+
+
+def _contents(address: str, path: Column, null_if_unreadable: bool = False) -> Column:
+    @F.arrow_udf("binary")
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        file_system, root = pyarrow.fs.FileSystem.from_uri(address)
 
-def _listed_addresses(scan: DataFrame) -> DataFrame:
-    """The listing that Spark made to plan ``scan``, without copying it into Python."""
-    spark = scan.sparkSession
-    addresses = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(addresses, encoder).toDF(), spark)
+        def read(name: str) -> bytes | None:
+            try:
+                with file_system.open_input_file(posixpath.join(root, name)) as file:
+                    return file.read()
+            except (OSError, ValueError):
+                if null_if_unreadable:
+                    return None
+                raise
+
+        for names in batches:
+            held, size = [], 0
+            for content in map(read, names.to_pylist()):
+                if size > _BATCH_BYTES:
+                    yield pa.array(held, pa.binary())
+                    held, size = [], 0
+                held.append(content)
+                size += len(content or b"")
+            yield pa.array(held, pa.binary())
+
+    return contents(path)
+
+
+def _address(spark: SparkSession, location: str) -> str:
+    """``location`` as PyArrow spells it."""
+    return re.sub(r"\As3a:", "s3:", storage.qualified(spark, location)).removeprefix("file:")

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from stepfree import storage
 from stepfree.functions.text import file_text, valid_utf8_text
+from stepfree.sources.balance import tasks_for
 
 log = logging.getLogger(__name__)
 
 TIMEOUT_SECONDS = 20
 REQUESTS_PER_TASK = 16
+TYPICAL_PAGE_BYTES = 64 * 2**10
 
 
 def pages_from_files(files: DataFrame) -> DataFrame:
@@ -59,8 +61,8 @@ def pages_from_urls(urls: DataFrame, schemes: Sequence[str] = ("http", "https"))
                     bodies = list(pool.map(download, asked["url"].to_pylist()))
                     yield asked.append_column("body", pa.array(bodies, pa.binary()))
 
-    cores = urls.sparkSession.sparkContext.defaultParallelism
-    wanted = urls.select("url").dropna().distinct().repartition(cores, "url")
+    tasks = tasks_for(urls.sparkSession, urls.count() * TYPICAL_PAGE_BYTES)
+    wanted = urls.select("url").dropna().distinct().repartition(tasks, "url")
     responses = wanted.mapInArrow(download_all, "url string, body binary")
     fetched = storage.materialize(responses, "responses")
     if failed := fetched.where(F.col("body").isNull()).count():

@@ -79,10 +79,5 @@ def read_matrix(spark: SparkSession, path: str, max_names: int) -> tuple[list[st
     return names, read_csv(spark, path, schema("bigint")).select(F.col("key").alias(key), counts)
 
 
-def write_document(document: DataFrame, path: str) -> None:
-    """Write a single text value, such as a report or a JSON list, as a one-file table."""
-    replacing(document.coalesce(1), path).format("text").save()
-
-
 def _in_one_file(summary: DataFrame, *order: Column | str) -> DataFrame:
     return summary.repartition(1).sortWithinPartitions(*order)

@@ -32,14 +32,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/stepfree/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder in the shared one. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/stepfree/scratch/{purpose}-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """Where ``job`` publishes: ``output_dir``, or by default a new folder in the shared one."""
-    folder = output_dir or fresh_folder(spark, job)
+    """Where ``job`` publishes: ``output_dir``, or by default its own folder in the shared one."""
+    folder = output_dir or f"{shared_folder(spark)}/stepfree/output/{job}"
     log.info("%s writes to %s", job, folder)
     return folder
 
@@ -50,11 +54,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Nothing reads the shuffles behind a written table again, so Spark is told to free them at once.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, f"scratch/{purpose}")
+    folder = scratch_folder(spark, purpose)
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(folder, compression="zstd")
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+        rows.write.parquet(folder, mode="append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -83,6 +85,23 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.isDirectory(path)
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)

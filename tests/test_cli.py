@@ -35,17 +35,35 @@ def test_train_from_an_export_then_inspect_inline_text(export_folder, tmp_path,
     assert best["snippets"] == ["<button></button>"]
     assert json.loads((tmp_path / "files" / "1.json").read_text()) == report
 
-
-def test_train_on_other_columns_and_saved_pages(spark, tmp_path):
+    (tmp_path / "_index.html").write_text("<img src='logo.png'>")
+    page = ["inspect", "--file", f"{tmp_path}/_index.html", *output]
+    cli.main([*page, "--format", "html"])
+    assert "&lt;img src=" in (tmp_path / "out" / "violation_report.html").read_text()
+    assert len(list(tmp_path.glob("files/index.html_*.html"))) == 1
+    for top_k in "2", "1":
+        cli.main(
+            [*page, "--format", "json", "--top-k", top_k, "--report-out", f"{tmp_path}/one.json"]
+        )
+    written = (tmp_path / "one.json").read_text()
+    assert written.startswith('{\n  "source": {\n    "type": "file",\n')
+    assert len(json.loads(written)["top_predictions"]) == 1
+    assert json.loads((tmp_path / "severe" / "high_violations.json").read_text()) == ["button-name"]
+
+
+def test_train_on_other_columns_and_saved_pages(spark, tmp_path, caplog):
     (tmp_path / "pages").mkdir()
     (tmp_path / "pages" / "a.html").write_text("saved")
     header = "violation_name,scrape_status,Auditor note,copy\n"
-    (tmp_path / "scan.csv").write_text(header + "list,1,bullets,a.html\nlabel,1,caption,gone\n" * 5)
+    records = (
+        f"list,1,bullets,a.html\nlist,1,bullets,{tmp_path}/pages/a.html\nlabel,1,caption,gone\n"
+    )
+    (tmp_path / "scan.csv").write_text(header + records * 3)
     options = ["--text-columns", "auditor_note", "--html-column", "copy"]
     places = ["--saved-pages", f"{tmp_path}/pages", "--output", f"{tmp_path}/out"]
     cli.main(["train", f"{tmp_path}/scan.csv", *options, *places])
     terms = LinearModel.load(spark, f"{tmp_path}/out/model").terms.collect()
     assert {row.term for row in terms} == {"bullets", "saved", "bullets saved", "caption"}
+    assert "6 of 9 findings found their saved page" in caplog.text
 
 
 def test_ingest_then_run_a_job(spark, export_folder, tmp_path):

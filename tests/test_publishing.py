@@ -93,5 +93,5 @@ def test_ranked_tables_are_written_in_order(spark, data_dir, tmp_path):
             result.columns, *[list(map(str, r)) for r in rows(result)]
         ]
     ranking = features.high_severity_ranking(spark, data_dir, str(tmp_path)).orderBy("rank")
-    (listed,) = (tmp_path / features.SEVERITY_LIST).glob("part-*")
+    listed = tmp_path / features.SEVERITY_LIST
     assert json.loads(listed.read_text()) == [row[0] for row in rows(ranking)]

@@ -92,8 +92,8 @@ def test_a_folder_tree_round_trips_with_empty_files_and_odd_names(spark, tmp_pat
     folder = f"{tmp_path}/saved pages"
     files.write_files(spark.createDataFrame(tree.items(), "path string, content binary"), folder)
     expected = [(path, content, len(content)) for path, content in tree.items()]
-    assert_same_rows(files.read_files(spark, folder, include_empty=True), expected)
-    assert_same_rows(files.read_files(spark, f"{folder}/a.html", include_empty=True), expected[:1])
+    assert_same_rows(files.read_files(spark, folder), expected)
+    assert_same_rows(files.read_files(spark, f"{folder}/a.html"), expected[:1])
 
 
 def test_files_cannot_be_written_outside_their_folder(spark, tmp_path):
