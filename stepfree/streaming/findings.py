@@ -7,14 +7,17 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stepfree.columns import NAME
+from stepfree.functions.numbers import percentage
 from stepfree.operators import domains
 from stepfree.operators.cleaning import CLEAN_SCHEMA, clean
-from stepfree.operators.frequencies import top_shares, value_counts
+from stepfree.operators.frequencies import TOP_TYPES, commonest, top_ranked
 from stepfree.streaming.keyed_table import KeyedTable
-from stepfree.streaming.queries import ON_DISK, start_with_state
+from stepfree.streaming.queries import start, start_with_state_on_disk
 
 
 def clean_table(spark: SparkSession, target: str) -> DataFrame:
@@ -31,7 +34,7 @@ def start_cleaning(
     first_deliveries = violations.mapInArrow(_thinned, violations.schema).dropDuplicates(["id"])
     writer = clean(first_deliveries).writeStream.format("parquet")
     writer = writer.option("path", f"{target}/clean_violations")
-    return start_with_state(violations.sparkSession, writer, target, interval, ON_DISK)
+    return start_with_state_on_disk(violations.sparkSession, writer, target, interval)
 
 
 def daily_totals_table(spark: SparkSession, target: str) -> KeyedTable:
@@ -47,7 +50,7 @@ def start_daily_totals(
     table = daily_totals_table(violations.sparkSession, target)
     writer = domains.daily_totals(clean(violations)).writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda touched, _: table.apply(touched))
-    return start_with_state(violations.sparkSession, writer, target, interval)
+    return start(writer, target, interval)
 
 
 def top_types_table(spark: SparkSession, target: str) -> KeyedTable:
@@ -60,19 +63,30 @@ def start_top_types(
 ) -> StreamingQuery:
     """Replace the ``top_types_table`` after each batch.
 
-    All types are counted in the state, so one that rises late arrives with its full count.
+    All types are counted in the state, so one that rises late arrives with its full count. Counts
+    only grow, so the new top is among the old one and the types of the batch; no others are read.
     """
     table = top_types_table(violations.sparkSession, target)
 
-    def publish(counts: DataFrame, _: int) -> None:
-        counts.persist()
-        try:
-            table.replace(top_shares(counts, "violation_name"))
-        finally:
-            counts.unpersist()
-
-    writer = value_counts(violations, "violation_name").writeStream.outputMode("complete")
-    return start_with_state(violations.sparkSession, writer.foreachBatch(publish), target, interval)
+    def publish(touched: DataFrame, _: int) -> None:
+        known = commonest(touched, NAME, TOP_TYPES + 1).toArrow()
+        rivals = touched.sparkSession.createDataFrame(known, touched.schema)
+        counts = (
+            rivals.union(table.read().select(NAME, "count"))
+            .groupBy(NAME)
+            .agg(F.max("count").alias("count"))
+        )
+        share = percentage(F.col("count"), F.max("count").over(Window.partitionBy()), 2)
+        types = counts.withColumn("percentage", share).where(F.col(NAME).isNotNull())
+        if known.num_rows:
+            table.replace(top_ranked(types, TOP_TYPES, F.desc("count"), NAME))
+
+    # Each row counts a second time under the null name, which so holds the total.
+    names = violations.where(F.col(NAME).isNotNull()).select(
+        F.explode(F.array(NAME, F.lit(None))).alias(NAME)
+    )
+    writer = names.groupBy(NAME).count().writeStream.outputMode("update")
+    return start(writer.foreachBatch(publish), target, interval)
 
 
 def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

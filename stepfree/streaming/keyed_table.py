@@ -1,83 +1,120 @@
 """Upserts and deletes on plain Parquet folders."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stepfree import storage
 
+# For tables with a row per page. The number is part of the layout of a table once written.
+PAGE_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, changed by one writer in numbered versions.
 
-    A version is a folder with just the changed rows, so a write costs what the batch costs. It
-    counts only once Spark has marked it complete, so a stop in mid-write leaves the table as it
-    was. Every ``snapshot_every`` versions the whole table is written, which keeps reads short;
-    the folders before the newest snapshot are never read again and may be expired.
+    A folder 'LAST-FIRST' holds the rows changed by those versions, in ``buckets`` by the first key
+    and sorted by it. It counts only once Spark has marked it complete, so a stop in mid-write
+    leaves the table as it was. From ``max_folders`` on, a write takes in the newest folders, but
+    none larger than all the newer ones together: the bulk is rewritten only as it doubles.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: tuple[str, ...]
-    snapshot_every: int = 16
+    buckets: int = 1
+    max_folders: int = 8
+    _written: set[str] = field(default_factory=set, init=False)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that share its key columns' values."""
-        log = self._log(self._live())
+        """The current rows; with ``matching``, only those whose first key occurs there.
+
+        Only the buckets of those keys are read, and in them only row groups within their range.
+        """
+        log, key = self._log(self._live()), self.keys[0]
         if matching is not None:
-            log = log.join(matching, matching.columns, "left_semi")
-        return self._resolved(log)
+            buckets, low, high = matching.agg(
+                F.collect_set(self._bucket()), F.min(key), F.max(key)
+            ).first()
+            log = log.where(F.col("bucket").isin(buckets) & F.col(key).between(low, high))
+            log = log.join(matching, key, "left_semi")
+        return self._newest(log).where(~F.col("deleted")).select(self._columns())
 
     def next_version(self) -> int:
         live = self._live()
-        return _number(live[0]) + 1 if live else 0
+        return _versions(live[0])[0] + 1 if live else 0
 
     def apply(self, changes: DataFrame) -> None:
         """Insert or update a row per key, or delete it where the column ``deleted`` is true."""
-        live = self._live()
-        if len(live) < self.snapshot_every:
-            self._write(changes, "changes")
-        else:
-            log = self._log(live).unionByName(self._entries(changes, _number(live[0]) + 1))
-            self.replace(self._resolved(log))
+        live, taken = self._live(), 0
+        if len(live) >= self.max_folders:
+            sizes, taken = [storage.size(self.spark, f"{self.folder}/{name}") for name in live], 2
+            while taken < len(live) and sizes[taken] <= sum(sizes[:taken]):
+                taken += 1
+        self._write(changes, taken_in=live[:taken])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "snapshot")
+        self._write(rows, is_whole=True)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        version = self.next_version()
-        path = f"{self.folder}/{version:010d}-{kind}"
-        self._entries(rows, version).write.parquet(path, mode="overwrite")
+    def replaced_folders(self) -> list[str]:
+        """The folders that are no longer read. Those left by earlier runs are for the operator."""
+        return sorted(set(storage.child_names(self.spark, self.folder)) - set(self._live()))
 
-    def _entries(self, rows: DataFrame, version: int) -> DataFrame:
+    def _write(self, rows: DataFrame, taken_in: Sequence[str] = (), is_whole: bool = False) -> None:
+        # What an earlier write replaced goes only now, which gives its readers time to finish.
+        for name in self._written.intersection(self.replaced_folders()):
+            storage.remove(self.spark, f"{self.folder}/{name}")
+            self._written.remove(name)
+        version = self.next_version()
+        first = 0 if is_whole else min((_versions(name)[1] for name in taken_in), default=version)
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        marks = deleted.alias("deleted"), F.lit(version).cast("bigint").alias("version")
-        return rows.select(*StructType.fromDDL(self.schema).names, *marks)
+        marks = {
+            "deleted": deleted, "version": F.lit(version).cast("bigint"), "bucket": self._bucket()
+        }
+        entries = rows.withColumns(marks).select(*self._columns(), *marks)
+        if taken_in:
+            entries = self._newest(self._log(taken_in).unionByName(entries))
+        if first == 0:
+            entries = entries.where(~F.col("deleted"))
+        name = f"{version:010d}-{first:010d}"
+        laid_out = entries.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        laid_out.write.partitionBy("bucket").parquet(f"{self.folder}/{name}", mode="overwrite")
+        self._written.add(name)
 
     def _live(self) -> list[str]:
-        """The complete versions, newest first, back to the last snapshot."""
+        """The complete folders that no newer one has taken in, newest first."""
         live = []
         for name in sorted(storage.child_names(self.spark, self.folder), reverse=True):
-            if storage.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+            is_needed = not live or _versions(name)[0] < _versions(live[-1])[1]
+            if is_needed and storage.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
                 live.append(name)
-                if name.endswith("snapshot"):
-                    break
         return live
 
-    def _log(self, versions: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version bigint")
-        return reader.parquet(*[f"{self.folder}/{name}" for name in versions])
+    def _log(self, names: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(
+            f"{self.schema}, deleted boolean, version bigint, bucket int"
+        )
+        parts = [reader.parquet(f"{self.folder}/{name}") for name in names]
+        return reduce(DataFrame.union, parts) if parts else reader.parquet()
 
-    def _resolved(self, log: DataFrame) -> DataFrame:
+    def _newest(self, log: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        newest = log.withColumn("version", age).where(F.col("version") == 1)
-        return newest.where(~F.col("deleted")).select(StructType.fromDDL(self.schema).names)
+        return log.withColumn("age", age).where("age = 1").drop("age")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), self.buckets).cast("int")
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
 
-def _number(name: str) -> int:
-    return int(name.partition("-")[0])
+def _versions(name: str) -> list[int]:
+    """The last and the first version in a folder."""
+    return [int(number) for number in name.split("-")]

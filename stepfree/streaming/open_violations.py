@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stepfree.columns import NAME, PAGE, TIME
 from stepfree.operators.page_history import successful_findings
-from stepfree.streaming.keyed_table import KeyedTable
+from stepfree.streaming.keyed_table import PAGE_BUCKETS, KeyedTable
 from stepfree.streaming.queries import start
 
 
@@ -54,4 +54,4 @@ def _scan_table(spark: SparkSession, target: str) -> KeyedTable:
     """It also holds the nameless row of a faultless scan, so a late older scan is known as such."""
     schema = f"""{PAGE} bigint, {NAME} string, id bigint, {TIME} timestamp,
         violation_impact string, violation_count bigint"""
-    return KeyedTable(spark, f"{target}/open_violations", schema, (PAGE, NAME))
+    return KeyedTable(spark, f"{target}/open_violations", schema, (PAGE, NAME), PAGE_BUCKETS)

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stepfree.columns import PAGE
-from stepfree.operators.fetches import current_pages
+from stepfree.operators.fetches import latest_per_page
 from stepfree.operators.inspection import Inspector
-from stepfree.streaming.keyed_table import KeyedTable
+from stepfree.streaming.keyed_table import PAGE_BUCKETS, KeyedTable
 from stepfree.streaming.queries import start
 
 
 def risk_table(spark: SparkSession, target: str) -> KeyedTable:
     schema = f"""{PAGE} bigint, fetch_id bigint, fetched_at timestamp, labels array<string>,
         high_severity_count int, risk_level string"""
-    return KeyedTable(spark, f"{target}/page_risk", schema, (PAGE,))
+    return KeyedTable(spark, f"{target}/page_risk", schema, (PAGE,), PAGE_BUCKETS)
 
 
 def start_page_risk(
@@ -27,8 +27,9 @@ def start_page_risk(
 
 
 def upsert_risk(table: KeyedTable, inspector: Inspector, fetches: DataFrame) -> None:
-    """Score and store only the fetches that are newer than their page's stored one."""
+    """Score the fetches where they lie, and store those newer than their page's stored one."""
     age = F.struct("fetched_at", "fetch_id")
     stored = table.read(matching=fetches.select(PAGE).distinct()).select(PAGE, age.alias("stored"))
     is_newer = F.col("stored").isNull() | (age > F.col("stored"))
-    table.apply(inspector.assess(current_pages(fetches).join(stored, PAGE, "left").where(is_newer)))
+    latest = latest_per_page(inspector.assess(fetches))
+    table.apply(latest.join(stored, PAGE, "left").where(is_newer))

@@ -1,9 +1,11 @@
 """Starting a streaming query."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+from stepfree.session import setting
 
 # For state that outgrows the executors' heap. Each batch then saves only what it changed.
 ON_DISK = {
@@ -20,31 +22,11 @@ def start(writer: DataStreamWriter, target: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{target}/checkpoint").trigger(**trigger).start()
 
 
-def start_with_state(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    target: str,
-    interval: str | None,
-    settings: dict[str, str] | None = None,
+def start_with_state_on_disk(
+    spark: SparkSession, writer: DataStreamWriter, target: str, interval: str | None
 ) -> StreamingQuery:
-    """Like ``start``, with ``settings`` that hold for this query only.
-
-    Every state partition is saved in every batch and Spark never merges them, so the query gets
-    no more of them than there are cores when it first starts.
-    """
-    partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-    settings = {_PARTITIONS: str(partitions)} | (settings or {})
-    before = {name: spark.conf.get(name, None) for name in settings}
-    _configure(spark, settings)
-    try:
+    """Like ``start``, with ``ON_DISK`` holding for this query only."""
+    with ExitStack() as settings:
+        for name, value in ON_DISK.items():
+            settings.enter_context(setting(spark, name, value))
         return start(writer, target, interval)
-    finally:
-        _configure(spark, before)
-
-
-def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
-    for name, value in settings.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
