@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepfree.columns import DOMAIN
-from stepfree.functions.findings import HARM_WEIGHTS, impact_rank
-from stepfree.functions.numbers import percentage_text
-from stepfree.operators import domains
+from stepfree.functions.findings import HARM_WEIGHTS, harm, impact_rank
+from stepfree.functions.numbers import percentage_text, total
 from stepfree.operators.frequencies import ranked
 
 
@@ -33,19 +32,25 @@ def domain_bars(clean: DataFrame) -> DataFrame:
     Totals, high-severity rows and harm run from the longest bar down. The stacked chart has the
     impacts that carry a harm weight as its series, and the domains in alphabetical order.
     """
-    label = F.col(DOMAIN).alias("label")
-    plain = (
-        domains.violation_totals(clean)
-        .unpivot(label, ["total_violations", "high_severity_rows"], "series", "value")
-        .unionByName(domains.harm_summary(clean).unpivot(label, "total_harm", "series", "value"))
-        .withColumns({"chart": F.col("series"), "length": F.col("value")})
+    impact, elements = F.col("violation_impact"), F.col("violation_count")
+    is_rated = F.count(impact) > 0
+    measures = {
+        "total_violations": total(elements),
+        "high_severity_rows": F.count_if("high_severity"),
+        "total_harm": total(harm(HARM_WEIGHTS)),
+    }
+    for level in HARM_WEIGHTS:
+        measures[level] = F.when(is_rated, total(F.when(impact == level, elements)))
+    is_stacked = F.col("series").isin(*HARM_WEIGHTS)
+    values = (
+        clean.groupBy(F.col(DOMAIN).alias("label"))
+        .agg(*[value.cast("double").alias(name) for name, value in measures.items()])
+        .unpivot("label", list(measures), "series", "value")
+        .dropna()
+        .withColumn("chart", F.when(is_stacked, "impact_stack").otherwise(F.col("series")))
     )
-    stacked = (
-        domains.impact_matrix(clean)
-        .unpivot(label, list(HARM_WEIGHTS), "series", "value")
-        .withColumns({"chart": F.lit("impact_stack"), "length": F.lit(0.0)})
-    )
-    bars = ranked(plain.unionByName(stacked), F.desc("length"), "label", within=["chart", "series"])
+    length = F.when(~is_stacked, F.col("value"))
+    bars = ranked(values, length.desc(), "label", within=["chart", "series"])
     return bars.select("chart", "series", F.col("rank").alias("position"), "label", "value")
 
 

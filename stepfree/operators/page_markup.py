@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from stepfree import storage
 from stepfree.columns import DOMAIN
 from stepfree.functions import colors, markup
-from stepfree.functions.arrays import let
+from stepfree.functions.arrays import grouped_by_key, let, pinned
 from stepfree.functions.text import trimmed
 from stepfree.operators.cleaning import in_known_domains
-from stepfree.operators.fetches import current_pages, once_per_fetch, rows_per_fetch, with_html
+from stepfree.operators.fetches import latest_per_page, once_per_fetch, rows_per_fetch, with_html
+from stepfree.operators.joins import without_copies
 
 LANDMARK_TAGS = ("main", "nav", "header", "footer", "aside")
 LANDMARK_ROLES = ("region", "main", "navigation", "banner", "contentinfo", "complementary")
@@ -91,11 +92,13 @@ def usage_by_domain(fetches: DataFrame) -> DataFrame:
     entries = F.array_append(
         F.flatten(F.transform(markup.pieces("html"), uses)), use("page", F.lit(""))
     )
+    tallies = F.transform(
+        grouped_by_key(F.transform(entries, lambda entry: F.struct(entry.alias("key")))),
+        lambda equal: equal[0]["key"].withField("count", F.size(equal)),
+    )
     counts = (
-        in_known_domains(current_pages(fetches))
-        .select(DOMAIN, "web_url_id", F.inline(entries))
-        .groupBy(DOMAIN, "kind", "name", "web_url_id")
-        .count()
+        in_known_domains(latest_per_page(with_html(fetches).withColumn("tallies", pinned(tallies))))
+        .select(DOMAIN, F.inline("tallies"))
         .groupBy(DOMAIN, "kind", "name")
         .agg(F.sum("count").alias("occurrences"), F.count("*").alias("pages"))
         .transform(storage.compute_once)
@@ -110,7 +113,7 @@ def usage_by_domain(fetches: DataFrame) -> DataFrame:
 
 def _distinct_pages(fetches: DataFrame) -> DataFrame:
     """For results that are larger than the page, it is cheaper to drop copies first."""
-    return once_per_fetch(with_html(fetches).select("fetch_id", "html"))
+    return without_copies(with_html(fetches).select("fetch_id", "html"), "fetch_id", fetches)
 
 
 def _tag_traits(tag: Column) -> Column:

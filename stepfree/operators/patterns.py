@@ -9,10 +9,14 @@ from stepfree.columns import NAME, PAGE
 from stepfree.operators.frequencies import top_ranked
 from stepfree.operators.joins import lookup_join
 from stepfree.operators.page_history import successful_findings
+from stepfree.sources.balance import tasks_for
 
 # A pattern needs at least this many pages.
 MIN_PAGES = 3
 
+# Roughly what one page adds to the trees that frequent sets are mined from.
+BASKET_BYTES = 1024
+
 
 def page_types(violations: DataFrame) -> DataFrame:
     """The distinct ``(web_url_id, violation_name)`` of all scans that worked."""
@@ -32,7 +36,7 @@ def frequent_sets(types: DataFrame, min_pages: int = MIN_PAGES, one_in: int = 10
         baskets = marked.groupBy(PAGE).agg(F.collect_list(frequent_name).alias("items"))
         # FPGrowth rounds support times pages up; half a page less keeps it clear of float error.
         miner = FPGrowth(minSupport=(needed - 0.5) / pages)
-        miner.setNumPartitions(types.sparkSession.sparkContext.defaultParallelism)
+        miner.setNumPartitions(tasks_for(types.sparkSession, pages * BASKET_BYTES))
         sets = miner.fit(baskets).freqItemsets
     return sets.select(
         F.sort_array("items").alias("violation_names"),

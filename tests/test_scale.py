@@ -1,5 +1,6 @@
 """Properties of the plans that matter on large, skewed data."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from stepfree import storage
 from stepfree.operators import joins, page_evidence, page_markup, stylesheets
-from stepfree.plans import features, inspection, remediation, sql, summaries
+from stepfree.plans import features, inspection, markup, remediation, sql, summaries
+from stepfree.session import setting
 from stepfree.sources.balance import balanced
-from stepfree.sources.tables import read_table
+from stepfree.sources.tables import SCHEMAS, read_table
 from tests.support.tables import assert_same_rows, rows, run_sql
 
 
@@ -54,6 +56,7 @@ def test_a_salted_join_spreads_hot_and_null_keys(skewed, plain_shuffles):
     "job",
     [
         features.class_keywords,
+        features.tfidf_features,
         remediation.violation_cooccurrence,
         summaries.publish_violation_summaries,
     ],
@@ -90,6 +93,49 @@ def test_pages_are_reduced_before_any_shuffle(spark, data_dir, capsys):
         assert "html#" not in exchange
 
 
+@pytest.fixture(scope="module")
+def many_files_dir(spark, data_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("many-files")
+    files = 2 * spark.sparkContext.defaultParallelism
+    for name in SCHEMAS:
+        table = read_table(spark, data_dir, name)
+        table.repartition(files).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def many_splits_dir(spark, many_files_dir):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        yield many_files_dir
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        inspection.domain_risk_distribution,
+        inspection.prediction_hit_rate,
+        inspection.page_top_predictions,
+        markup.contrast_style_evidence,
+        markup.stylesheet_contrast_audit,
+    ],
+)
+def test_jobs_shuffle_no_page_of_a_table_of_many_splits(spark, many_splits_dir, capsys, job):
+    nodes = plan(job(spark, many_splits_dir), capsys).split("\n\n")[1:]
+    assert not [node for node in nodes if ") Exchange" in node and "html#" in node]
+
+
+@pytest.mark.parametrize("job", [markup.page_tokens, features.tfidf_features])
+def test_only_repeated_rows_are_shuffled_to_drop_copies(spark, many_splits_dir, capsys, job):
+    tree = plan(job(spark, many_splits_dir), capsys).split("\n\n")[0]
+    assert re.findall(r"LeftAnti|\bExchange", tree) == ["LeftAnti", "Exchange"]
+
+
+def test_all_domain_charts_come_from_one_scan(spark, many_splits_dir, capsys):
+    assert plan(
+        summaries.domain_chart_series(spark, many_splits_dir), capsys
+    ).count("ReadSchema") == 1
+
+
 def test_scans_read_only_what_is_needed(spark, data_dir, capsys):
     text = plan(summaries.critical_by_domain(spark, data_dir), capsys)
     assert "ReadSchema: struct<domain_category:string,violation_impact:string>" in text
