@@ -3,10 +3,12 @@
 Prefix doubling (Manber and Myers, 1993) ranks the suffixes by their first 1, 2, 4, ... symbols: the
 rank of a prefix follows from the ranks of its two halves. Each round sorts only the distinct pairs
 of ranks, so a prefix that a great many suffixes share is one row there, and Spark's skew join
-splits it on the way back. The rounds end with the first that tells no more suffixes apart.
+splits it on the way back. A sequence leaves the rounds once they have covered its length, and
+they end with the first that tells no more suffixes apart.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,6 @@ from stepfree.storage import materialize
 _END = -1
 # Row numbers are a partition's number followed by this many bits that count its rows.
 _ROW_BITS = 33
-SECTION_SLOTS = 2**16
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,8 @@ class SuffixArray:
     """``suffixes`` are the input rows, each with its ``slot`` in sorted order, counted from 0.
 
     Equal suffixes share a slot. ``common`` gives each ``slot`` its ``lcp``: the number of symbols
-    at its start that it has in common with the slot before.
+    at its start that it has in common with the slot before. Its ``section`` is a range of slots
+    that one task has sorted.
     """
 
     suffixes: DataFrame
@@ -33,27 +35,12 @@ class SuffixArray:
 
     @classmethod
     def of(cls, symbols: DataFrame) -> "SuffixArray":
-        """Sort the suffixes of the rows (``sequence``, ``position``, ``symbol``: a long from 0).
-
-        ``symbols`` is read several times, so it should be a stored table.
-        """
-        in_sequence = Window.partitionBy("sequence").orderBy("position")
-        ranked = symbols.withColumnRenamed("symbol", "rank")
-        distinct = ranked.select("rank").distinct().count()
-        rounds: list[DataFrame] = []
-        while True:
-            tail = F.lead("rank", 2 ** len(rounds), _END).over(in_sequence)
-            halves = ranked.withColumn("tail", tail).withColumnRenamed("rank", "head")
-            halves = materialize(halves, "halves")
-            in_order = halves.select("head", "tail").distinct().orderBy("head", "tail")
-            ranks = materialize(in_order.withColumn("rank", F.monotonically_increasing_id()), "ranks")
-            ranked = halves.join(ranks, ["head", "tail"]).drop("head", "tail")
-            rounds.append(ranks)
-            before, distinct = distinct, ranks.count()
-            if distinct == before:
-                break
-        slots = materialize(_without_gaps(ranks), "slots")
-        return cls(ranked.join(slots, "rank").drop("rank"), _common_prefixes(slots, rounds))
+        """Sort the suffixes of the rows (``sequence``, ``position``, ``symbol``: a long from 0)."""
+        suffixes, rounds = _rank_prefixes(symbols)
+        ordered = _ranked(suffixes.select("ranks"))
+        slots = materialize(_without_gaps(ordered), "slots")
+        placed = suffixes.join(slots, "ranks").select("sequence", "position", "slot")
+        return cls(placed, _common_prefixes(slots, rounds))
 
     def intervals(self, prefixes: DataFrame) -> DataFrame:
         """Add ``interval`` to rows of (``slot``, ``depth``): the first slot that begins the same.
@@ -61,12 +48,8 @@ class SuffixArray:
         That is the left end of the longest-common-prefix interval of that depth. The rows must hold
         all slots of their intervals. An interval of any width is scanned in sections.
         """
-        rows = prefixes.join(self.common, "slot").withColumns(
-            {
-                "section": F.floor(F.col("slot") / SECTION_SLOTS),
-                "opening": F.when(F.col("lcp") < F.col("depth"), F.col("slot")),
-            }
-        )
+        opening = F.when(F.col("lcp") < F.col("depth"), F.col("slot"))
+        rows = prefixes.join(self.common, "slot").withColumn("opening", opening)
         rows = materialize(rows, "prefixes")
         sections = rows.groupBy("depth", "section").agg(F.max("opening").alias("last"))
         earlier = Window.partitionBy("depth").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
@@ -76,32 +59,85 @@ class SuffixArray:
         return rows.join(carried, ["depth", "section"]).select(*prefixes.columns, interval.alias("interval"))
 
 
-def _without_gaps(ranks: DataFrame) -> DataFrame:
-    """Number the ranks 0, 1, 2, ... The table of offsets has one row per partition."""
-    parted = ranks.select("rank", F.shiftright("rank", _ROW_BITS).alias("part"))
-    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-    offsets = parted.groupBy("part").count().withColumn("before", before)
+def _rank_prefixes(symbols: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Each suffix with the ``ranks`` of its first 1, 2, 4, ... symbols, which sort as it does.
+
+    Also, per round, the table that gives each ``rank`` its two halves, ``head`` and ``tail``.
+    """
+    whole = Window.partitionBy("sequence")
+    in_order = whole.orderBy("position")
+    ranked = symbols.select(
+        "sequence",
+        "position",
+        F.col("symbol").alias("head"),
+        F.array("symbol").alias("ranks"),
+        F.count("*").over(whole).alias("length"),
+        (F.row_number().over(in_order) - 1).alias("skipped"),
+    )
+    finished, rounds = [], []
+    while True:
+        half = 2 ** len(rounds)
+        tail = F.lead("head", half, _END).over(in_order)
+        halves = materialize(ranked.withColumn("tail", tail), "halves")
+        finished.append(halves.where(F.col("length") <= half))
+        longer = halves.where(F.col("length") > half)
+        rounds.append(_ranked(longer.select("head", "tail")))
+        reaches_tail = F.col("length") - F.col("skipped") > half
+        ranks = F.when(reaches_tail, F.array_append("ranks", F.col("rank")))
+        ranked = longer.join(rounds[-1], ["head", "tail"]).withColumns(
+            {"ranks": ranks.otherwise(F.col("ranks")), "head": F.col("rank")}
+        )
+        ranked = ranked.drop("rank")
+        if rounds[-1].groupBy("head").count().where("count > 1").isEmpty():
+            parts = [part.select("sequence", "position", "ranks") for part in (*finished, ranked)]
+            return materialize(reduce(DataFrame.union, parts), "suffixes"), rounds
+
+
+def _ranked(values: DataFrame) -> DataFrame:
+    """The distinct rows, each with a ``rank`` that rises with them but has gaps."""
+    in_order = values.distinct().orderBy(*values.columns)
+    return materialize(in_order.withColumn("rank", F.monotonically_increasing_id()), "ranks")
+
+
+def _without_gaps(ranked: DataFrame) -> DataFrame:
+    """Turn ``rank`` into a ``slot`` 0, 1, 2, ... The table of offsets has a row per partition."""
+    parted = ranked.withColumn("section", F.shiftright("rank", _ROW_BITS))
+    before = F.sum("count").over(Window.orderBy("section")) - F.col("count")
+    offsets = parted.groupBy("section").count().select("section", before.alias("before"))
     slot = F.col("before") + F.col("rank") % 2**_ROW_BITS
-    return parted.join(F.broadcast(offsets), "part").select("rank", slot.alias("slot"))
+    numbered = parted.join(F.broadcast(offsets), "section").withColumn("slot", slot)
+    return numbered.drop("rank", "before")
 
 
 def _common_prefixes(slots: DataFrame, rounds: list[DataFrame]) -> DataFrame:
-    """Bisect each pair of neighbours back through the rounds to the symbol where they part.
+    """Bisect each pair of neighbours, from the round that told them apart, to where they part.
 
     If two different prefixes have the same first half, it is counted and the search goes on in
     their second halves; otherwise it goes on in the first.
     """
 
     def half_of(side: str) -> Column:
-        return F.when(same_head, F.col(f"{side}_tail")).otherwise(F.col(f"{side}_head")).alias(side)
+        return F.when(same_head, F.col(f"{side}_tail")).otherwise(F.col(f"{side}_head"))
 
     same_head = F.col("a_head") == F.col("b_head")
-    previous = slots.select((F.col("slot") + 1).alias("slot"), F.col("rank").alias("a"))
-    pairs = slots.withColumnRenamed("rank", "b").join(previous, "slot", "left")
-    pairs = pairs.withColumn("lcp", F.lit(0))
-    for level, ranks in reversed(list(enumerate(rounds))):
+    previous = slots.select((F.col("slot") + 1).alias("slot"), F.col("ranks").alias("previous"))
+    agreeing = F.filter("ranks", lambda rank, level: rank == F.get("previous", level))
+    neighbours = slots.join(previous, "slot", "left").withColumn("level", F.size(agreeing))
+    neighbours = neighbours.withColumns({"a": F.get("previous", "level"), "b": F.get("ranks", "level")})
+    neighbours = materialize(neighbours.drop("ranks", "previous"), "neighbours")
+
+    # No search is needed if they part within two symbols, or if the earlier suffix just ends.
+    is_plain = (F.col("level") <= 1) | F.col("a").isNull()
+    covered = F.floor(F.pow(2.0, F.col("level") - 1)).cast("int")
+    columns = "slot", "section", "lcp"
+    sought = neighbours.where(~is_plain).withColumn("lcp", F.lit(0))
+    pairs = sought.limit(0)
+    for level, halves in reversed(list(enumerate(rounds, start=1))):
+        pairs = pairs.union(sought.where(F.col("level") == level))
         for side in "ab":
-            pairs = pairs.join(ranks.toDF(f"{side}_head", f"{side}_tail", side), side, "left")
-        lcp = F.col("lcp") + F.when(same_head, 2**level).otherwise(0)
-        pairs = pairs.select("slot", lcp.alias("lcp"), half_of("a"), half_of("b"))
-    return pairs.select("slot", "lcp")
+            pairs = pairs.join(halves.toDF(f"{side}_head", f"{side}_tail", side), side, "left")
+        lcp = F.col("lcp") + F.when(same_head, 2 ** (level - 1)).otherwise(0)
+        pairs = pairs.withColumns({"lcp": lcp, "a": half_of("a"), "b": half_of("b")})
+        pairs = pairs.select(sought.columns)
+    plain = neighbours.where(is_plain).withColumn("lcp", covered)
+    return pairs.select(*columns).union(plain.select(*columns))

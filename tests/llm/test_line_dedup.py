@@ -41,12 +41,11 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(spark, many_part
     slots = {(row.sequence, row.position): row.slot for row in index.suffixes.collect()}
     assert slots == {(n, at): ordered.index(tuple(sequences[n][at:])) for n, at, _ in rows}
     common = [len(os.path.commonprefix(pair)) for pair in zip([(), *ordered], ordered)]
-    assert dict(index.common.collect()) == dict(enumerate(common))
+    assert dict(index.common.select("slot", "lcp").collect()) == dict(enumerate(common))
 
 
 @pytest.mark.parametrize("min_chars", [1, 9])
-def test_deletions_equal_brute_force(spark, min_chars, monkeypatch):
-    monkeypatch.setattr(suffix_array, "SECTION_SLOTS", 4)
+def test_deletions_equal_brute_force(spark, min_chars, many_partitions):
     rng = random.Random(min_chars)
     lines = ["a", "b", " b\r", "cc", "dddd", "", "é😀", "a long enough line"]
     texts = [
