@@ -7,6 +7,8 @@ never loses an intermediate result.
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,9 @@ log = logging.getLogger(__name__)
 SMALL_ROWS = 100_000
 SMALL_BYTES = 16 * 2**20
 
+# The scratch folders made so far within ``materialize_steps``.
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -38,6 +43,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _step_folders.get([]).append(folder)
     return folder
 
 
@@ -60,6 +66,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_steps(steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``materialize`` what ``steps`` returns, then remove the scratch tables that it made."""
+    folders: list[str] = []
+    outer = _step_folders.set(folders)
+    try:
+        rows = steps()
+    finally:
+        _step_folders.reset(outer)
+    result = materialize(rows, purpose)
+    for folder in folders:
+        remove(rows.sparkSession, folder)
+    return result
+
+
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
     """All of ``rows`` if they prove to be few and small, else ``None``."""
     head = rows.limit(SMALL_ROWS + 1).toArrow()
