@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stepfree.functions.arrays import let, pinned
 from stepfree.llm.documents import document_key, keyed_rows
 from stepfree.llm.suffix_array import SuffixArray
-from stepfree.storage import materialize
+from stepfree.storage import materialize, materialize_steps
 
 # About four words. Less than that, such as "Yes." or a closing brace, repeats by chance.
 MIN_RUN_CHARS = 20
@@ -28,10 +28,13 @@ def delete_repeated_lines(
     so they are cut alike and do not count as copies of each other. Other columns are kept, but one
     that is named like the report is replaced.
     """
-    listed = F.sort_array(F.collect_list(F.struct("first_line", "last_line")))
-    runs = repeated_runs(docs, min_chars).groupBy("key").agg(listed.alias("runs"))
-    reports = [report] if report else []
-    joined = keyed_rows(docs, without=reports).join(materialize(runs, "runs"), "key", "left")
+
+    def runs_by_document() -> DataFrame:
+        listed = F.sort_array(F.collect_list(F.struct("first_line", "last_line")))
+        return repeated_runs(docs, min_chars).groupBy("key").agg(listed.alias("runs"))
+
+    runs, reports = materialize_steps(runs_by_document, "runs"), [report] if report else []
+    joined = keyed_rows(docs, without=reports).join(runs, "key", "left")
     text = F.col("row.text")
     kept = F.when(F.isnull("runs"), text).otherwise(_without(text, F.col("runs")))
     cut = joined.withColumn("kept", pinned(kept))

@@ -22,7 +22,7 @@ from stepfree.llm.batches import Words, offsets_of, scrambled, slices, text_reco
 from stepfree.llm.components import connected_components, local_roots, to_roots
 from stepfree.llm.documents import document_key, keyed_rows, whole_text, with_fields
 from stepfree.llm.packed_bits import SignatureShape
-from stepfree.storage import materialize
+from stepfree.storage import materialize, materialize_steps
 
 # One side of a tile holds about this many shingles, where each set counts as some hundred at least.
 TILE_SHINGLES = 200_000
@@ -70,7 +70,7 @@ def near_duplicate_groups(docs: DataFrame, options: MinHashOptions = MinHashOpti
     share an id are each judged by their own text. A null id never names a group that has another
     id; a group of null ids alone has a null ``component_id``. Other columns are ignored.
     """
-    return _grouped(docs, options).select(
+    return materialize_steps(lambda: _grouped(docs, options), "groups").select(
         F.col("key.doc_id").alias("doc_id"),
         "n_shingles",
         F.col("first.doc_id").alias("component_id"),
@@ -80,7 +80,8 @@ def near_duplicate_groups(docs: DataFrame, options: MinHashOptions = MinHashOpti
 
 def drop_near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptions()) -> DataFrame:
     """Exactly one row, with all its columns, of each group: the one with the least id."""
-    keepers = _grouped(docs, options).where("key = first").select("key").distinct()
+    groups = materialize_steps(lambda: _grouped(docs, options), "groups")
+    keepers = groups.where("key = first").select("key").distinct()
     return keyed_rows(docs).dropDuplicates(["key"]).join(keepers, "key").select("row.*")
 
 
@@ -177,12 +178,13 @@ def _leader_tiles(members: DataFrame, sketches: DataFrame, options: MinHashOptio
     )
     choices = materialize(choices, "choices")
     leaders = materialize(choices.groupBy("leader").agg(_slices(F.sum("weight")).alias("n")), "leaders")
-    followers = choices.join(leaders, "leader")
-    return (
-        _seats(followers, F.xxhash64("leader", _own_slice("n")), "node", "node", probes=False)
-    ).union(
-        _seats(leaders.withColumn("slice", _every_slice("n")), F.xxhash64("leader", "slice"), "leader", "leader", probes=True)
+    followers = choices.join(leaders, "leader").select(
+        F.xxhash64("leader", _own_slice("n")).alias("tile"), "node", F.lit(False).alias("probes")
     )
+    in_every_slice = leaders.withColumn("slice", _every_slice(F.col("n"))).select(
+        F.xxhash64("leader", "slice"), "leader", F.lit(True)
+    )
+    return followers.union(in_every_slice).withColumn("root", F.col("node"))
 
 
 def _contested_tiles(
@@ -205,23 +207,22 @@ def _contested_tiles(
         )
     )
     everyone = rooted.join(materialize(contested.where("rows > 0"), "contested"), "bucket")
-    across = everyone.withColumn("probes", F.explode(F.lit([False, True]))).where("NOT probes OR root != largest")
+    # Those who probe form the rows of the bucket's grid of tiles, and all form its columns.
     probes = F.col("probes")
-    across = across.withColumn("slice", _every_slice(F.when(probes, F.col("columns")).otherwise(F.col("rows"))))
+    sides = everyone.withColumn("probes", F.explode(F.lit([False, True])))
+    opposite = F.when(probes, F.col("columns")).otherwise(F.col("rows"))
+    across = sides.where("NOT probes OR root != largest").withColumn("slice", _every_slice(opposite))
     tile = F.when(probes, F.xxhash64("bucket", _own_slice("rows"), "slice")).otherwise(
         F.xxhash64("bucket", "slice", _own_slice("columns"))
     )
-    seats = materialize(across.select(tile.alias("tile"), "node", "root", "probes"), "seats").join(sketches, "node")
+    seats = materialize(across.select(tile.alias("tile"), "node", "root", "probes"), "seats")
+    seats = seats.join(sketches, "node")
     has_rival = F.expr(
         "own.tile = other.tile AND own.probes = (NOT other.probes) AND own.root != other.root"
     ) & options.may_link(F.col("own.sketch"), F.col("other.sketch"))
     return seats.alias("own").join(seats.alias("other"), has_rival, "left_semi").drop("sketch")
 
 
-def _seats(rows: DataFrame, tile: Column, node: str, root: str, *, probes: bool) -> DataFrame:
-    return rows.select(tile, node, root, F.lit(probes)).toDF("tile", "node", "root", "probes")
-
-
 def _slices(weight: Column) -> Column:
     return F.ceil(weight / TILE_SHINGLES).cast("int")
 
@@ -230,8 +231,7 @@ def _own_slice(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
 
 
-def _every_slice(count: Column | str) -> Column:
-    count = F.col(count) if isinstance(count, str) else count
+def _every_slice(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
