@@ -5,13 +5,15 @@ but the last return the columns that they were given, with ``n_chars`` following
 text. A table without rows gives one without rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.llm import jobs, line_dedup, near_duplicates, packing, pii, quality
 from stepfree.llm.documents import is_held_out
 from stepfree.llm.vocabulary import tokenizer_file
-from stepfree.storage import materialize
+from stepfree.storage import materialize_steps
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all sequences, with their ids. Each sequence has the corpus's mix of sources."""
+    """The pieces, with their ids, of sequences that each have the corpus's mix of sources."""
     pieces = packing.pack(docs, tokenizer_file(jobs.BYTE_TOKENIZER), jobs.PACKING)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -55,7 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = jobs.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_steps(partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
