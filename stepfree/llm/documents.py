@@ -29,6 +29,16 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def lowest_draws(rows: DataFrame, draw: Column, count: int) -> DataFrame:
+    """A sample of at most ``count`` rows: those with the lowest 64-bit hash ``draw``.
+
+    Hopeless draws are dropped first, or every partition would send in its own ``count`` rows.
+    """
+    share = (2 * count + 100) / max(rows.count(), 1)
+    hopeful = rows.where(draw < int((share - 0.5) * 2**64)) if share < 1 else rows
+    return hopeful.distinct().orderBy(draw).limit(count)
+
+
 def other_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     """The columns of ``rows`` that new columns called ``names`` do not replace."""
     replaced = {name.lower() for name in names}

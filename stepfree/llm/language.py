@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stepfree.llm.batches import Shared, text_record
 from stepfree.llm.documents import with_fields
-from stepfree.llm.subwords import SubwordModel, SubwordOptions, draw_examples, softmax
+from stepfree.llm.subwords import SubwordModel, SubwordOptions, learn_from_sample, softmax
 
 UNDETERMINED = "und"
 OPTIONS = SubwordOptions(dimensions=16, gram_sizes=(1, 2, 3, 4), word_pairs=False, steps=12_000)
@@ -54,21 +54,26 @@ def fit_language_model(
     which accepted answers still have the given ``precision``, and the share of known n-grams that
     only ``false_alarms`` of these languages' texts fall below, which catches unlearned languages.
     """
+
+    def learn(texts: pa.Array, labels: list[str]) -> tuple:
+        languages, targets = np.unique(np.array(labels, object), return_inverse=True)
+        spare = np.zeros(len(targets), bool)
+        for target in range(len(languages)):
+            own = np.flatnonzero(targets == target)
+            spare[own[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
+        classes = max(len(languages), 1)
+        classifier = SubwordModel.fit(texts.filter(~spare), targets[~spare], classes, options)
+        if not spare.any():
+            return list(languages), classifier.arrays()
+        logits, familiarity = classifier.read(texts.filter(spare))
+        temperature = _best_temperature(logits, targets[spare])
+        min_score = _lowest_safe_score(softmax(logits / temperature), targets[spare], precision)
+        min_familiarity = float(np.quantile(familiarity, false_alarms, method="lower"))
+        return list(languages), classifier.arrays(), temperature, min_score, min_familiarity
+
     labelled = docs.where(F.col("text").rlike(_LETTER)).select("text", F.col("lang").alias("label"))
-    texts, labels = draw_examples(labelled, options)
-    languages, targets = np.unique(np.array(labels, object), return_inverse=True)
-    spare = np.zeros(len(targets), bool)
-    for target in range(len(languages)):
-        spare[np.flatnonzero(targets == target)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
-    classes = max(len(languages), 1)
-    classifier = SubwordModel.fit(texts.filter(~spare), targets[~spare], classes, options)
-    if not spare.any():
-        return LanguageModel(list(languages), classifier)
-    logits, familiarity = classifier.read(texts.filter(spare))
-    temperature = _best_temperature(logits, targets[spare])
-    min_score = _lowest_safe_score(softmax(logits / temperature), targets[spare], precision)
-    min_familiarity = float(np.quantile(familiarity, false_alarms, method="lower"))
-    return LanguageModel(list(languages), classifier, temperature, min_score, min_familiarity)
+    languages, arrays, *calibration = learn_from_sample(labelled, options, learn)
+    return LanguageModel(languages, SubwordModel(options, *arrays), *calibration)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.llm.batches import Shared, text_record
-from stepfree.llm.documents import with_fields
-from stepfree.llm.subwords import SubwordModel, SubwordOptions, draw_examples, softmax
+from stepfree.llm.documents import lowest_draws, with_fields
+from stepfree.llm.subwords import SubwordModel, SubwordOptions, learn_from_sample, softmax
 
 MIN_SCORE = 0.7
 
@@ -22,10 +22,13 @@ def fit_quality_model(
     """
     usable = labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
     usable = usable.select("doc_id", F.col("quality").cast("int").alias("label")).distinct()
-    drawn = usable.orderBy(F.xxhash64("doc_id"), "label").limit(options.max_examples)
+    drawn = lowest_draws(usable, F.xxhash64("doc_id", "label"), options.max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    texts, targets = draw_examples(labelled, options)
-    return SubwordModel.fit(texts, np.array(targets, int), 2, options)
+
+    def learn(texts: pa.Array, targets: list[int]) -> tuple:
+        return SubwordModel.fit(texts, np.array(targets, int), 2, options).arrays()
+
+    return SubwordModel(options, *learn_from_sample(labelled, options, learn))
 
 
 def score_quality(docs: DataFrame, model: SubwordModel, min_score: float = MIN_SCORE) -> DataFrame:

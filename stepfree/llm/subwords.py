@@ -5,7 +5,8 @@ of its rows, and a linear softmax gives its class. Table and softmax are learned
 stochastic gradient descent on a bounded sample. The model's size does not depend on the corpus.
 """
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.llm.batches import Words, offsets_of, ranges, scrambled, slices, stretch_sums
-from stepfree.llm.documents import whole_text
+from stepfree.llm.documents import lowest_draws, whole_text
+from stepfree.storage import materialize
 
 # Two rows of the table are not hashed to: one for "no feature here", and one that all pairs of the
 # same word share, so that stuttering is recognised on words never seen to stutter.
@@ -149,6 +151,10 @@ class SubwordModel:
             trained_rows[rows] = True
         return cls(options, embeddings, output, bias, trained_rows)
 
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        """What was learned, in the order of the fields."""
+        return self.embeddings, self.output, self.bias, self.trained_rows
+
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the logit of each class, and the share of its features met in training.
 
@@ -165,7 +171,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def draw_examples(labelled: DataFrame, options: SubwordOptions) -> tuple[pa.Array, list]:
+def draw_examples(labelled: DataFrame, options: SubwordOptions) -> DataFrame:
     """A bounded sample of the distinct (``text``, ``label``) rows, whatever their order or layout.
 
     Rows are taken in the order of a hash while they fit the bounds. Texts are never shortened.
@@ -174,13 +180,32 @@ def draw_examples(labelled: DataFrame, options: SubwordOptions) -> tuple[pa.Arra
     rows = rows.withColumn("draw", F.xxhash64("text", "label", F.lit(options.seed)))
     sizes = rows.select("draw", F.octet_length("text").alias("size")).distinct()
     chosen, room = [], options.max_example_bytes
-    for draw, size in sizes.orderBy("draw").take(options.max_examples):
+    drawn = lowest_draws(materialize(sizes, "sizes"), F.col("draw"), options.max_examples)
+    for draw, size in drawn.collect():
         if size <= room:
             chosen.append(draw)
             room -= size
     draws = rows.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    sample = rows.join(F.broadcast(draws), "draw", "left_semi").distinct().toArrow().sort_by("draw")
-    return sample["text"].combine_chunks(), sample["label"].to_pylist()
+    return rows.join(F.broadcast(draws), "draw", "left_semi").distinct()
+
+
+def learn_from_sample[T](
+    labelled: DataFrame, options: SubwordOptions, learn: Callable[[pa.Array, list], T]
+) -> T:
+    """Run ``learn`` on the texts and labels of ``draw_examples``; it must return plain data.
+
+    It runs in a task, so that the application needs no room for the sample or its features.
+    """
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            sample = pa.concat_batches(received).sort_by("draw")
+            learned = learn(sample["text"], sample["label"].to_pylist())
+            yield pa.record_batch({"learned": [pickle.dumps(learned)]})
+
+    sample = draw_examples(labelled, options).repartition(1)
+    results = sample.mapInArrow(in_task, "learned binary").collect()
+    return pickle.loads(results[0].learned) if results else learn(pa.array([], pa.string()), [])
 
 
 def _parts(texts: pa.Array) -> Iterator[pa.Array]:

@@ -34,8 +34,8 @@ def test_the_sample_is_bounded_whole_and_independent_of_layout(spark):
         subwords.draw_examples(documents(spark, rows, parts).withColumn("label", F.lit(1)), options)
         for parts in (1, 5)
     ]
-    texts = drawn[0][0].to_pylist()
-    assert texts == drawn[1][0].to_pylist() and len(set(texts)) == len(texts)
+    texts, again = (sorted(row.text for row in sample.collect()) for sample in drawn)
+    assert texts == again and len(set(texts)) == len(texts)
     assert 8000 < sum(map(len, texts)) <= 9000 and set(texts) <= {text for _, text in rows}
 
 
