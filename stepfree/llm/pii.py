@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.llm.batches import Shared, text_record
-from stepfree.llm.documents import with_fields
+from stepfree.llm.documents import lowest_draws, with_fields
 from stepfree.llm.pii_examples import Example, planted_examples
 from stepfree.llm.pii_features import Passage
 from stepfree.llm.pii_patterns import pattern_spans
@@ -67,8 +67,10 @@ class PiiTagger:
 def fit_pii_tagger(docs: DataFrame, examples: int = 3000) -> PiiTagger:
     """Train on invented values set among the words of at most ``examples`` of the documents."""
     phrase = F.regexp_extract("text", r"(?:[\p{L}.,]{1,30}+ ){12}", 0).alias("phrase")
-    phrases = docs.select(phrase).where("phrase != ''").orderBy(F.xxhash64("phrase")).take(examples)
-    return PiiTagger(planted_examples(sorted({row.phrase.strip() for row in phrases}), examples))
+    rows = docs.select(F.xxhash64("text").alias("draw"), phrase)
+    drawn = lowest_draws(rows, F.col("draw"), examples).collect()
+    phrases = {row.phrase.strip() for row in drawn if row.phrase}
+    return PiiTagger(planted_examples(sorted(phrases), examples))
 
 
 def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
