@@ -132,7 +132,7 @@ class TextAssembler:
         self._unfinished = b""
 
     def feed(self, token_bytes: bytes) -> str:
-        """The characters that these tokens complete; U+FFFD for bytes that cannot be part of one."""
+        """The characters that these tokens complete; U+FFFD for bytes that fit into none."""
         data = self._unfinished + token_bytes[self._skip :]
         if token_bytes:
             self._skip = 0

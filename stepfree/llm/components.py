@@ -52,9 +52,11 @@ def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _flattened(forest: DataFrame) -> DataFrame:
     """Point each node at its tree's root. A step leaves a quarter of the depth."""
-    while not forest.join(forest.select(F.col("node").alias("root")), "root", "left_semi").isEmpty():
+    while True:
+        with_parent = forest.select(F.col("node").alias("root"))
+        if forest.join(with_parent, "root", "left_semi").isEmpty():
+            return forest
         jumped = forest
         for _ in range(3):
             jumped = to_roots(jumped, "root", forest)
         forest = materialize(jumped, "parents")
-    return forest

@@ -82,10 +82,11 @@ def _densified(minima: Column, bins: int) -> Column:
     def fill(filled: Column) -> Column:
         def value(own: Column, number: Column) -> Column:
             def turn(least: Column) -> Column:
-                return F.struct(F.xxhash64(number, F.shiftright(least, _ORDER_BITS)), least.alias("v"))
+                place = F.xxhash64(number, F.shiftright(least, _ORDER_BITS))
+                return F.struct(place, least.alias("least"))
 
             draws = (F.pmod(F.hash(number, F.lit(n)), bins) for n in range(_DIRECT_PROBES))
-            first_of_rest = F.array_min(F.transform(filled, turn))["v"]
+            first_of_rest = F.array_min(F.transform(filled, turn))["least"]
             return F.coalesce(own, *(F.get(minima, draw) for draw in draws), first_of_rest)
 
         return F.transform(minima, value)

@@ -51,7 +51,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the runs of lines that copy earlier ones, and which lines those were."""
-    cut = line_dedup.delete_repeated_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    cut = line_dedup.delete_repeated_lines(docs)
     sizes = F.transform("deleted_runs", lambda run: run["last_line"] - run["first_line"] + 1)
     deleted = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
     return cut.withColumn("n_deleted_lines", deleted)
@@ -88,7 +89,9 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, F.col("secrets"), by_pattern, secret_scan.PATTERN_KINDS)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text they decode to."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
@@ -100,7 +103,9 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     path = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     pieces = packing.pack(read_corpus_table(spark, data_dir), path, PACKING)

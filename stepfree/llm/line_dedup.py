@@ -68,7 +68,9 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     def numbered(line: Column, number: Column) -> Column:
         return F.struct(number.alias("number"), F.btrim(line, F.lit(_BLANKS)).alias("content"))
 
-    filled = F.filter(F.transform(F.split("text", "\n"), numbered), lambda line: line["content"] != "")
+    filled = F.filter(
+        F.transform(F.split("text", "\n"), numbered), lambda line: line["content"] != ""
+    )
     lines = docs.select(document_key().alias("key"), "text").select(
         "key", F.posexplode(filled).alias("position", "line")
     )
@@ -95,12 +97,16 @@ def _with_shortest_runs(lines: DataFrame, min_chars: int) -> DataFrame:
     stretch = F.col("position") - F.row_number().over(in_document)
     lines = lines.withColumns({"stretch": stretch, "total": F.sum("chars").over(in_document)})
     ahead = Window.partitionBy("key", "stretch").orderBy("position").rowsBetween(0, min_chars)
-    lines = lines.withColumn("ahead", F.collect_list(F.struct("number", "chars", "total")).over(ahead))
+    lines = lines.withColumn(
+        "ahead", F.collect_list(F.struct("number", "chars", "total")).over(ahead)
+    )
 
     def run_to(last: Column, index: Column) -> Column:
         after_first = last["total"] - F.col("total")
-        fits = (F.col("chars") + after_first >= min_chars) & (after_first - last["chars"] < min_chars)
-        return F.when(fits, F.struct((index + 1).alias("depth"), last["number"].alias("last_line")))
+        is_enough = F.col("chars") + after_first >= min_chars
+        is_shortest = after_first - last["chars"] < min_chars
+        run = F.struct((index + 1).alias("depth"), last["number"].alias("last_line"))
+        return F.when(is_enough & is_shortest, run)
 
     return lines.select(
         F.struct("key", "stretch").alias("sequence"),

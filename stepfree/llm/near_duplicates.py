@@ -160,7 +160,8 @@ def _link(sets: DataFrame, keyed: DataFrame, options: MinHashOptions) -> DataFra
     texts = materialize(keyed.dropDuplicates(["key"]).join(involved, "key").drop("key"), "texts")
     sketches = sets.select("node", "sketch")
 
-    roots = connected_components(_confirm(_leader_tiles(members, sketches, options), texts, options))
+    tiles = _leader_tiles(members, sketches, options)
+    roots = connected_components(_confirm(tiles, texts, options))
     tiles = _contested_tiles(members, sketches, roots, options)
     return connected_components(_confirm(tiles, texts, options), roots)
 
@@ -177,7 +178,9 @@ def _leader_tiles(members: DataFrame, sketches: DataFrame, options: MinHashOptio
         .agg(F.max_by("leader", estimate).alias("leader"))
     )
     choices = materialize(choices, "choices")
-    leaders = materialize(choices.groupBy("leader").agg(_slices(F.sum("weight")).alias("n")), "leaders")
+    leaders = materialize(
+        choices.groupBy("leader").agg(_slices(F.sum("weight")).alias("n")), "leaders"
+    )
     followers = choices.join(leaders, "leader").select(
         F.xxhash64("leader", _own_slice("n")).alias("tile"), "node", F.lit(False).alias("probes")
     )
@@ -194,7 +197,9 @@ def _contested_tiles(
 
     A seat is given up if the signatures rule out all that sit opposite it.
     """
-    rooted = to_roots(members.select("bucket", "node", "weight", F.col("node").alias("root")), "root", roots)
+    rooted = to_roots(
+        members.select("bucket", "node", "weight", F.col("node").alias("root")), "root", roots
+    )
     largest = F.max(F.struct("weight", "root"))
     contested = (
         rooted.groupBy("bucket", "root")
@@ -211,7 +216,8 @@ def _contested_tiles(
     probes = F.col("probes")
     sides = everyone.withColumn("probes", F.explode(F.lit([False, True])))
     opposite = F.when(probes, F.col("columns")).otherwise(F.col("rows"))
-    across = sides.where("NOT probes OR root != largest").withColumn("slice", _every_slice(opposite))
+    sides = sides.where("NOT probes OR root != largest")
+    across = sides.withColumn("slice", _every_slice(opposite))
     tile = F.when(probes, F.xxhash64("bucket", _own_slice("rows"), "slice")).otherwise(
         F.xxhash64("bucket", "slice", _own_slice("columns"))
     )

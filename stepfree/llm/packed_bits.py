@@ -46,8 +46,7 @@ class SignatureShape:
 
     def _nonzero(self, word: Column) -> Column:
         """How many fields of ``word`` have a bit set."""
-        if self.bits == 1:
-            return F.bit_count(word)
         shifts = (F.shiftrightunsigned(word, shift) for shift in range(1, self.bits))
+        folded = reduce(lambda a, b: a.bitwiseOR(b), shifts, word)
         lowest_bits = sum(1 << position for position in range(0, 64, self.bits))
-        return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifts, word).bitwiseAND(lowest_bits))
+        return F.bit_count(folded if self.bits == 1 else folded.bitwiseAND(lowest_bits))

@@ -79,11 +79,17 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
         F.sort_array(F.collect_list(F.struct("offset", F.hex("ids").alias("ids")))).alias("pieces"),
     )
     padded = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window).cast("int")
-    ids = F.rpad(F.unhex(F.array_join("pieces.ids", "")), 4 * padded, F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select("sequence_id", "n_tokens", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    ids = F.rpad(
+        F.unhex(F.array_join("pieces.ids", "")), 4 * padded, F.lit(pad_id.to_bytes(4, "little"))
+    )
+    return sequences.select(
+        "sequence_id", "n_tokens", ids.alias("ids"), F.col("pieces.offset").alias("offsets")
+    )
 
 
-def _tokenize(docs: DataFrame, encoder: Encoder, id_type: np.dtype, options: PackingOptions) -> DataFrame:
+def _tokenize(
+    docs: DataFrame, encoder: Encoder, id_type: np.dtype, options: PackingOptions
+) -> DataFrame:
     shared = Shared(docs.sparkSession, encoder)
 
     def encode(texts: pa.Array) -> list:
@@ -159,16 +165,20 @@ def _grants(spark: SparkSession, mixture: Mixture) -> DataFrame:
     def of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (of_run(first) for batch in batches for first in batch["id"].to_pylist())
 
-    tasks = min(mixture.windows // run_windows + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(
+        mixture.windows // run_windows + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
     schema = "queue long, begin long, end long, sequence_id long, offset long"
     return spark.range(0, mixture.windows, run_windows, tasks).mapInArrow(of_runs, schema)
 
 
 def _plan_pieces(docs: DataFrame, grants: DataFrame) -> DataFrame:
-    """Per document, its overlaps with the grants. They meet in the cell where the overlap begins."""
+    """Per document, its overlaps with the grants. Each counts in the cell where it begins."""
 
     def cells(begin: str, end: str) -> Column:
-        return F.expr(f"explode(sequence({begin} DIV {_CELL_TOKENS}, ({end} - 1) DIV {_CELL_TOKENS}))")
+        return F.expr(
+            f"explode(sequence({begin} DIV {_CELL_TOKENS}, ({end} - 1) DIV {_CELL_TOKENS}))"
+        )
 
     # Spark takes the grants for as few rows as the runs they come from, and would broadcast them.
     granted = grants.withColumn("cell", cells("begin", "end")).hint("merge")

@@ -27,7 +27,9 @@ ANCHOR = r"[0-9@]+|[\[(]at[\])]|(?:Mr|Mrs|Ms|Dr)\. "
 REACH = 64
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
+)
 
 type Span = tuple[str, int, int, bool]
 
@@ -50,8 +52,9 @@ class PiiTagger:
     def entities(self, text: str) -> Iterator[tuple[str, int, int]]:
         for start, end in _anchored_stretches(text):
             passage = Passage(text[start:end])
+            starts, ends = (start + passage.starts).tolist(), (start + passage.ends).tolist()
             for first, stop, label in self.crf.decode(len(passage), passage.blocks()):
-                yield self.kinds[label], start + int(passage.starts[first]), start + int(passage.ends[stop - 1])
+                yield self.kinds[label], starts[first], ends[stop - 1]
 
     def spans_of_all(self, texts: pa.Array) -> list[list[Span]]:
         anchored = pc.match_substring_regex(texts, ANCHOR).to_pylist()
@@ -60,7 +63,9 @@ class PiiTagger:
     def _lattice(self, text: str, spans: list[tuple[str, int, int]]) -> tuple:
         passage = Passage(text)
         starts, ends = passage.starts.tolist(), passage.ends.tolist()
-        entities = [(starts.index(a), ends.index(b) + 1, self.kinds.index(kind)) for kind, a, b in spans]
+        entities = [
+            (starts.index(a), ends.index(b) + 1, self.kinds.index(kind)) for kind, a, b in spans
+        ]
         return passage.segments(0, len(passage)), entities
 
 

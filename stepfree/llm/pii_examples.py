@@ -38,7 +38,9 @@ TEMPLATES = {
         "Tel. |0%## #######",
     ],
     "ssn": ["%##-##-####", "SSN: |%##-##-####"],
-    "iban": ["??## #### #### #### #### ##", "??## ???? #### #### #### ##", "??####################"],
+    "iban": [
+        "??## #### #### #### #### ##", "??## ???? #### #### #### ##", "??####################"
+    ],
     "birth_date": ["born |19##-0%-1#", "DOB: |0%/2#/19##", "date of birth: |1#.0%.19##"],
     "address": [
         f"{number} {{Word}} {street}"
@@ -51,16 +53,24 @@ TEMPLATES = {
         for name in ("{Word}", "{Word} {Word}")
     ],
 }
-LOOK_ALIKES = [
-    *("%", "%#", "%##", "19##", "20##", "%####", "%#######", "%,###,###", "$%#.##", "%#.# kg"),
-    *("version %", "Version %.#", "v%.#.##", "?? ??-?? %.#", "(19##)", "[%#]", "pp. %##-%##"),
-    *("20##-0%-1#", "0%/2#/20##", "1#.0%.19##", "19##-20##", "1#:3#", "1#:3#:0#", "%# %# %## %"),
-    *("%# {Word} {Word}", "{Word}. {Word} {Word}", "@{word}", "ISBN 978-#-###-#####-#"),
-    *("9##.{byte}.4##.{byte}", "{word}=~~~~~~~~~~~~~~~~", '"~~~~~~~~~~~~~~~~~~~~~~~~"', "????#??#?#????##????"),
-]
+LOOK_ALIKES = {
+    "amounts": ["%", "%#", "%##", "%####", "%#######", "%,###,###", "$%#.##", "%#.# kg"],
+    "versions": ["version %", "Version %.#", "v%.#.##", "?? ??-?? %.#", "9##.{byte}.4##.{byte}"],
+    "citations": ["(19##)", "[%#]", "pp. %##-%##", "ISBN 978-#-###-#####-#"],
+    "dates": ["19##", "20##", "20##-0%-1#", "0%/2#/20##", "1#.0%.19##", "19##-20##"],
+    "times": ["1#:3#", "1#:3#:0#"],
+    "phrases": ["%# %# %## %", "%# {Word} {Word}", "{Word}. {Word} {Word}", "@{word}"],
+    "codes": ["{word}=~~~~~~~~~~~~~~~~", '"~~~~~~~~~~~~~~~~~~~~~~~~"', "????#??#?#????##????"],
+}
 
+_NO_ENTITY = [template for templates in LOOK_ALIKES.values() for template in templates]
 _PLACEHOLDER = re.compile(r"\{\w+\}|[#%?~]")
-_CHOICES = {"#": string.digits, "%": string.digits[1:], "?": string.ascii_uppercase, "~": string.hexdigits[:16]}
+_CHOICES = {
+    "#": string.digits,
+    "%": string.digits[1:],
+    "?": string.ascii_uppercase,
+    "~": string.hexdigits[:16],
+}
 
 type Example = tuple[str, list[tuple[str, int, int]]]
 
@@ -68,7 +78,10 @@ type Example = tuple[str, list[tuple[str, int, int]]]
 def planted_examples(phrases: Sequence[str], count: int, seed: int = 1) -> list[Example]:
     """Passages and their (kind, start, end) entities. ``phrases`` supply the words around them."""
     rng = random.Random(seed)
-    return [_example(rng, phrases or ["{Word} {word} {word}, {word}. {Word} {word}"]) for _ in range(count)]
+    return [
+        _example(rng, phrases or ["{Word} {word} {word}, {word}. {Word} {word}"])
+        for _ in range(count)
+    ]
 
 
 def _example(rng: random.Random, phrases: Sequence[str]) -> Example:
@@ -80,7 +93,7 @@ def _example(rng: random.Random, phrases: Sequence[str]) -> Example:
     text, spans = filler(5), []
     for _ in range(rng.randint(1, 3)):
         kind = rng.choice([*TEMPLATES, "email", "card", "phone", *[None] * 8])
-        context, _, value = _fill(rng, rng.choice(TEMPLATES.get(kind, LOOK_ALIKES))).rpartition("|")
+        context, _, value = _fill(rng, rng.choice(TEMPLATES.get(kind, _NO_ENTITY))).rpartition("|")
         if kind == "card":
             error = rng.choice([0, 0, rng.randint(1, 9)])
             check = error - luhn_sum(re.sub("[ -]", "", value[:-1]) + "0")

@@ -51,7 +51,9 @@ class Passage:
         a, b = a[short], b[short]
         can_end = np.array([token.isalnum() for token in tokens])
         can_start = can_end | [token in ("+", "(") for token in tokens]
-        return Segments(a + origin, b + origin, can_start[a] & can_end[b - 1], _features(tokens, gaps, a, b))
+        return Segments(
+            a + origin, b + origin, can_start[a] & can_end[b - 1], _features(tokens, gaps, a, b)
+        )
 
     def _token(self, number: int) -> tuple[str, int]:
         """A token, and what precedes it: nothing (0), blanks (1) or a line break (2)."""
@@ -62,7 +64,9 @@ class Passage:
         return self._text[start : self.ends[number]], bool(gap) + ("\n" in gap)
 
 
-def _features(tokens: tuple[str, ...], gaps: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _features(
+    tokens: tuple[str, ...], gaps: np.ndarray, a: np.ndarray, b: np.ndarray
+) -> np.ndarray:
     """A row of feature numbers for each span of tokens from ``a`` up to ``b``."""
     facts = np.array([_facts(token) for token in tokens], np.uint64).T
     word, fine, coarse, skeleton = facts[:4]
@@ -109,7 +113,8 @@ def _features(tokens: tuple[str, ...], gaps: np.ndarray, a: np.ndarray, b: np.nd
     ]
     hashes = np.empty((len(a), len(families)), np.uint64)
     for number, parts in enumerate(families):
-        hashes[:, number] = number + sum(part.astype(np.uint64) * p for part, p in zip(parts, powers))
+        terms = (part.astype(np.uint64) * power for part, power in zip(parts, powers))
+        hashes[:, number] = number + sum(terms)
     return (scrambled(hashes) >> (64 - FEATURE_BITS)).astype(np.int32)
 
 

@@ -19,7 +19,8 @@ _DOUBLED = str.maketrans("0123456789", "0246813579")
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) by kind and start: the leftmost matches that pass their kind's check."""
     spans = [("email", *span) for span in _emails(text)]
-    for kind, pattern, passes in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    rules = ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
+    for kind, pattern, passes in rules:
         spans += [(kind, *match.span()) for match in pattern.finditer(text) if passes(match[0])]
     return spans
 

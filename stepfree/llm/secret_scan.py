@@ -74,7 +74,9 @@ def find_secrets(
         return lambda run: ~run.rlike(allowed) & (peak_entropy(run, chars) >= chars.min_bits)
 
     rules = [
-        *zip(PATTERN_KINDS, (ASSIGNMENT, ACCESS_KEY, LONG_HEX), (has_value, F.isnotnull, F.isnotnull)),
+        ("assign", ASSIGNMENT, has_value),
+        ("access", ACCESS_KEY, F.isnotnull),
+        ("hex", LONG_HEX, F.isnotnull),
         *((c.kind, f"[{re.escape(c.alphabet)}]{{{c.window},}}", is_random(c)) for c in classes),
     ]
 
@@ -110,9 +112,11 @@ def peak_entropy(run: Column, chars: CharacterClass) -> Column:
 
         def step(before: Column, change: Column) -> Column:
             enters, leaves, old = change["enters"], change["leaves"], before["counts"]
-            counts = F.transform(
-                old, lambda n, symbol: n + (symbol == enters).cast("int") - (symbol == leaves).cast("int")
-            )
+
+            def recount(count: Column, symbol: Column) -> Column:
+                return count + (symbol == enters).cast("int") - (symbol == leaves).cast("int")
+
+            counts = F.transform(old, recount)
             lost = F.coalesce(F.get(growth, F.get(old, leaves) - 1), F.lit(0.0))
             gained = F.get(growth, F.get(old, enters) - (enters == leaves).cast("int"))
             total = before["total"] - lost + gained
@@ -134,7 +138,9 @@ def _spans(
         return F.struct(F.length(match).alias("length"), accept(match).alias("accepted"))
 
     def span(match: Column, end: Column) -> Column:
-        return F.when(match["accepted"], F.struct(end - match["length"], F.lit(rank), end, F.lit(kind)))
+        return F.when(
+            match["accepted"], F.struct(end - match["length"], F.lit(rank), end, F.lit(kind))
+        )
 
     def place(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
@@ -150,6 +156,8 @@ def _running_sums(values: Column) -> Column:
 
     def widen(sums: Column, level: Column) -> Column:
         stride = F.pow(2.0, level).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0))
+        )
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, widen)

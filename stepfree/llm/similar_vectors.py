@@ -1,8 +1,8 @@
 """Grouping embeddings that point in nearly the same direction, by counting collisions.
 
-Each vector is projected on many random lines. Two collide on a line if one falls in a window centred
-on the other (Huang et al., 2015). Pairs that collide often enough for the wanted recall have their
-cosine computed exactly.
+Each vector is projected on many random lines. Two collide on a line if one falls in a window
+centred on the other (Huang et al., 2015). Pairs that collide often enough for the wanted recall
+have their cosine computed exactly.
 
 A window holds a fixed share of all vectors, so counting over a whole table would be quadratic. The
 table is therefore cut into cells by random hyperplanes, as many times over as the recall requires,
@@ -28,7 +28,7 @@ _VERIFY_PAIRS = 4096
 
 @dataclass(frozen=True)
 class CollisionOptions:
-    """A pair exactly at ``min_cosine`` is found with probability ``recall``, closer ones more surely.
+    """A pair at ``min_cosine`` is found with probability ``recall``, closer ones more surely.
 
     ``window`` is half a window's width, in units of the distance between such a pair.
     """
@@ -52,7 +52,9 @@ class CollisionOptions:
     def min_collisions(self) -> int:
         """The highest count that uses up half of the allowed misses at most."""
         chance, lines = math.erf(self.window / math.sqrt(2)), self.projections
-        exactly = [math.comb(lines, n) * chance**n * (1 - chance) ** (lines - n) for n in range(lines)]
+        exactly = [
+            math.comb(lines, n) * chance**n * (1 - chance) ** (lines - n) for n in range(lines)
+        ]
         return int(np.searchsorted(np.cumsum(exactly), (1 - self.recall) / 2, "right"))
 
     def cuts(self, vectors: int) -> tuple[int, int]:
@@ -103,7 +105,7 @@ def similar_vector_groups(
 
 
 def _search(vectors: DataFrame, options: CollisionOptions) -> DataFrame:
-    """Per tile and vector with links there: the rows that it links with, and a vector it reaches."""
+    """Per tile and linked vector: how many rows it links with there, and a vector it reaches."""
     cuts, planes = options.cuts(vectors.count())
 
     @F.arrow_udf("array<long>")
@@ -122,11 +124,18 @@ def _search(vectors: DataFrame, options: CollisionOptions) -> DataFrame:
     seats = seats.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
-    tile = "cell", "cut", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column")
+    tile = (
+        "cell",
+        "cut",
+        F.least("block", "other").alias("row"),
+        F.greatest("block", "other").alias("column"),
+    )
     tiles = (
         seats.join(vectors.join(placed, "node"), "node")
         .groupBy(*tile)
-        .agg(F.collect_list(F.struct("node", "block", "copies", "cells", "embedding")).alias("seats"))
+        .agg(
+            F.collect_list(F.struct("node", "block", "copies", "cells", "embedding")).alias("seats")
+        )
     )
     return tiles.drop("cell").mapInArrow(search, "node long, links long, root long")
 
@@ -137,9 +146,12 @@ def _cells(embeddings: pa.Array, cuts: int, planes: int, seed: int) -> pa.Array:
     cells = np.empty((len(lengths), cuts), np.uint64)
     for length in np.unique(lengths):
         random = np.random.default_rng([seed, length, 0])
-        heights = _unit(embeddings.filter(lengths == length)) @ random.normal(size=(length, cuts * planes))
-        sides = (heights > 0).reshape(len(heights), cuts, planes) @ (1 << np.arange(planes, dtype=np.uint64))
-        cells[lengths == length] = scrambled(sides + random.integers(2**64, size=cuts, dtype=np.uint64))
+        normals = random.normal(size=(length, cuts * planes))
+        salts = random.integers(2**64, size=cuts, dtype=np.uint64)
+        unit = _unit(embeddings.filter(lengths == length))
+        sides = (unit @ normals > 0).reshape(len(unit), cuts, planes)
+        codes = sides @ (1 << np.arange(planes, dtype=np.uint64))
+        cells[lengths == length] = scrambled(codes + salts)
     return pa.array(list(cells.view(np.int64)), pa.list_(pa.int64()))
 
 
@@ -150,8 +162,8 @@ def _search_tile(
     *numbers, cells, embeddings = seats.flatten()
     nodes, blocks, copies = (values.to_numpy() for values in numbers)
     unit, cells = _unit(embeddings), cells.flatten().to_numpy().reshape(len(nodes), -1)
-    length = unit.shape[1]
-    lines = np.random.default_rng([options.seed, length, 1]).normal(size=(options.projections, length))
+    random = np.random.default_rng([options.seed, unit.shape[1], 1])
+    lines = random.normal(size=(options.projections, unit.shape[1]))
     queries, points = np.flatnonzero(blocks == row), np.flatnonzero(blocks == column)
     counts = collision_counts(lines @ unit[queries].T, lines @ unit[points].T, options.half_width)
     passing = counts >= options.min_collisions

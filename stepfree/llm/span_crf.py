@@ -115,7 +115,9 @@ class SemiMarkovCrf:
         """Like ``marginals``, for the one segmentation that has exactly these entities."""
         seen = np.zeros((len(segments.starts), len(self.transitions)))
         moves = np.zeros_like(self.transitions)
-        row_of = {span: n for n, span in enumerate(zip(segments.starts.tolist(), segments.ends.tolist()))}
+        row_of = {
+            span: n for n, span in enumerate(zip(segments.starts.tolist(), segments.ends.tolist()))
+        }
         entity_at = {start: (end, label) for start, end, label in entities}
         start, previous = 0, OUTSIDE
         while start < segments.ends[-1]:

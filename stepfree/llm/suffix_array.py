@@ -52,11 +52,17 @@ class SuffixArray:
         rows = prefixes.join(self.common, "slot").withColumn("opening", opening)
         rows = materialize(rows, "prefixes")
         sections = rows.groupBy("depth", "section").agg(F.max("opening").alias("last"))
-        earlier = Window.partitionBy("depth").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = (
+            Window.partitionBy("depth")
+            .orderBy("section")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
         carried = sections.select("depth", "section", F.max("last").over(earlier).alias("carried"))
         so_far = Window.partitionBy("depth", "section").orderBy("slot")
         interval = F.coalesce(F.max("opening").over(so_far), "carried")
-        return rows.join(carried, ["depth", "section"]).select(*prefixes.columns, interval.alias("interval"))
+        return rows.join(carried, ["depth", "section"]).select(
+            *prefixes.columns, interval.alias("interval")
+        )
 
 
 def _rank_prefixes(symbols: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -123,7 +129,9 @@ def _common_prefixes(slots: DataFrame, rounds: list[DataFrame]) -> DataFrame:
     previous = slots.select((F.col("slot") + 1).alias("slot"), F.col("ranks").alias("previous"))
     agreeing = F.filter("ranks", lambda rank, level: rank == F.get("previous", level))
     neighbours = slots.join(previous, "slot", "left").withColumn("level", F.size(agreeing))
-    neighbours = neighbours.withColumns({"a": F.get("previous", "level"), "b": F.get("ranks", "level")})
+    neighbours = neighbours.withColumns(
+        {"a": F.get("previous", "level"), "b": F.get("ranks", "level")}
+    )
     neighbours = materialize(neighbours.drop("ranks", "previous"), "neighbours")
 
     # No search is needed if they part within two symbols, or if the earlier suffix just ends.

@@ -61,7 +61,7 @@ class Encoder:
         self._lowers, self._keeps_blank = probe.islower(), probe.startswith(b" ")
 
         self._starts_word = ~_byte_set([*_BLANK_LEADS, *(t.encode()[0] for t in self._added)])
-        self._is_mark = _byte_set(string.punctuation.encode()) & ~_byte_set("".join(self._added).encode())
+        self._is_mark = _byte_set(map(ord, set(string.punctuation).difference(*self._added)))
         self._is_letter = _byte_set(string.ascii_letters.encode())
         self._cache: dict[bytes, bytes] = {}
 
@@ -70,7 +70,7 @@ class Encoder:
         offsets, data = buffers_of(texts)
         cuts = self._cuts(offsets, data)
         chunks = binary_array(cuts, data).dictionary_encode()
-        packed = self._recall(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        packed = self._recall(_listed(chunks.dictionary))
         starts, ids = buffers_of(packed.take(chunks.indices))
         starts = starts[np.searchsorted(cuts, offsets)] // 4
         return pa.ListArray.from_arrays(starts.astype(np.int32), ids.view(np.int32))
@@ -96,7 +96,7 @@ class Encoder:
         new = pa.array(chunks, pa.large_binary()).filter(packed.is_null())
         learned = self._encode_chunks(new.cast(pa.large_string()))
         is_small = pc.less_equal(pc.binary_length(new), CACHE_CHUNK_BYTES)
-        self._cache.update(zip(*(a.filter(is_small).to_numpy(zero_copy_only=False) for a in (new, learned))))
+        self._cache.update(zip(_listed(new.filter(is_small)), _listed(learned.filter(is_small))))
         return pc.replace_with_mask(packed, packed.is_null(), learned)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
@@ -105,10 +105,12 @@ class Encoder:
         plain = chunks.filter(is_plain)
         plain = pc.utf8_lower(plain) if self._lowers else plain
         plain = plain if self._keeps_blank else pc.ascii_ltrim(plain, " ")
-        split = [self._words(chunk) for chunk in chunks.filter(~is_plain).to_numpy(zero_copy_only=False)]
+        split = [self._words(chunk) for chunk in _listed(chunks.filter(~is_plain))]
         others = list(chain.from_iterable(split))
         added = {len(plain) + n: word for n, word in enumerate(others) if isinstance(word, int)}
-        others = pa.array([b"?" if isinstance(word, int) else word for word in others], pa.large_binary())
+        others = pa.array(
+            [b"?" if isinstance(word, int) else word for word in others], pa.large_binary()
+        )
 
         offsets, data = buffers_of(pa.concat_arrays([plain.cast(pa.large_binary()), others]))
         symbols, lasts = self._inner[data], offsets[1:] - 1
@@ -142,7 +144,9 @@ class Decoder:
     def __init__(self, path: str, readable: bool = False):
         description = json.loads(Path(path).read_text(encoding="utf-8"))
         model = description["model"]
-        ids = model["vocab"] | {token["content"]: token["id"] for token in description["added_tokens"]}
+        ids = model["vocab"] | {
+            token["content"]: token["id"] for token in description["added_tokens"]
+        }
         as_bytes = readable or description["decoder"] is not None
         self._separator = b"" if as_bytes else b" "
         word_end, byte_of = model.get("end_of_word_suffix") or "", _byte_letters()
@@ -159,7 +163,8 @@ class Decoder:
         """The text of each list; a null list is empty."""
         unknown = len(self._spellings) - 1
         ids = id_lists.flatten().fill_null(unknown).to_numpy()
-        offsets, data = buffers_of(self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        offsets, data = buffers_of(self._spellings.take(ids))
         bounds = offsets[offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())]
         texts = ["".join(self._stream(data[start:stop])) for start, stop in zip(bounds, bounds[1:])]
         return pa.array(texts, pa.string())
@@ -180,3 +185,8 @@ def _byte_letters() -> dict[str, int]:
 
 def _byte_set(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
+
+
+def _listed(strings: pa.Array) -> list:
+    """Like ``to_pylist``, which takes several times as long."""
+    return strings.to_numpy(zero_copy_only=False).tolist()

@@ -19,7 +19,9 @@ def documents(spark, rows, partitions: int = 3):
 
 def prose(seed: int, words: int, syllables: str = "an er in on th st re ly ou ble") -> str:
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(syllables.split(), k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(syllables.split(), k=rng.randint(1, 4))) for _ in range(words)
+    )
 
 
 ODD_ROWS = [

@@ -21,7 +21,9 @@ def test_scoring_a_batch_equals_averaging_each_texts_embeddings():
     texts = pa.array(["a a b", "", "Zwölf 😀  x", " ", prose(1, 500), "b"])
     model = subwords.SubwordModel.fit(texts, np.array([0, 1, 2, 0, 1, 2]), 3, QUICK)
     alone = [next(subwords._Features(texts[n : n + 1], QUICK).bags()) for n in range(len(texts))]
-    expected = [shares @ model.embeddings[rows] @ model.output + model.bias for rows, shares in alone]
+    expected = [
+        shares @ model.embeddings[rows] @ model.output + model.bias for rows, shares in alone
+    ]
     assert model.read(texts)[0] == pytest.approx(np.array(expected), abs=1e-3)
     # " b " has two pairs of characters, one triple, and is a word.
     assert alone[-1][1] == pytest.approx([0.25] * 4)
@@ -42,19 +44,27 @@ def test_the_sample_is_bounded_whole_and_independent_of_layout(spark):
 def test_quality_on_held_out_documents(spark, data_dir):
     scores = jobs.quality_scores(spark, data_dir)
     assert "Exchange" not in plan_of(scores)
-    rows = scores.join(jobs.read_corpus_table(spark, data_dir, "labels"), "doc_id", "left").collect()
+    rows = scores.join(
+        jobs.read_corpus_table(spark, data_dir, "labels"), "doc_id", "left"
+    ).collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in rows)
     assert all(r.predicted == (r.score >= 0.7) for r in rows)
     for label in (0, 1):
-        assert np.mean([r.predicted == label for r in rows if r.held_out and r.quality == label]) > 0.9
+        assert np.mean(
+            [r.predicted == label for r in rows if r.held_out and r.quality == label]
+        ) > 0.9
 
 
 def test_quality_of_odd_rows(spark):
     good = [(n, prose(n, 80)) for n in range(40)]
     junk = [(n, "!! ".join(prose(n, 80).upper().split())) for n in range(40, 80)]
     marks = [(n, int(n < 40)) for n in range(0, 80, 2)] + [(0, 1), (None, 1), (1, None), (777, 0)]
-    docs = documents(spark, good + junk + ODD_ROWS).withColumns({"Score": F.lit("x"), "a.b": F.lit(1)})
-    scored = quality.score_quality(docs, quality.fit_quality_model(docs, labels_of(spark, marks), QUICK))
+    docs = documents(spark, good + junk + ODD_ROWS).withColumns(
+        {"Score": F.lit("x"), "a.b": F.lit(1)}
+    )
+    scored = quality.score_quality(
+        docs, quality.fit_quality_model(docs, labels_of(spark, marks), QUICK)
+    )
     assert scored.columns[-3:] == ["a.b", "score", "predicted"] and "Score" not in scored.columns
     rows = scored.collect()
     assert len(rows) == 80 + len(ODD_ROWS) and all(0 <= r.score <= 1 for r in rows)
@@ -97,4 +107,6 @@ def test_language_of_odd_rows_and_of_an_unlearned_script(spark):
 def test_language_without_documents(spark):
     model = language.fit_language_model(documents(spark, []))
     assert language.identify_language(documents(spark, []), model).count() == 0
-    assert language.identify_language(documents(spark, [(1, "word")]), model).first().lang_pred == "und"
+    assert language.identify_language(
+        documents(spark, [(1, "word")]), model
+    ).first().lang_pred == "und"

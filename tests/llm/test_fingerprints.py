@@ -15,7 +15,9 @@ def test_likeness_estimates_jaccard_without_bias(spark, shape, length):
     for seed in range(80):
         words, shared = prose(seed, length).split(), length * (60 + seed // 2) // 100
         pairs.append((words, words[:shared] + prose(-seed - 1000, length - shared).split()))
-    rows = spark.createDataFrame([(" ".join(a), " ".join(b)) for a, b in pairs], "a string, b string")
+    rows = spark.createDataFrame(
+        [(" ".join(a), " ".join(b)) for a, b in pairs], "a string, b string"
+    )
     for name in "ab":
         rows = fingerprints.with_fingerprint(rows, name, name, shape)
     estimates = [row[0] for row in rows.select(shape.similarity(F.col("a"), F.col("b"))).collect()]
@@ -27,17 +29,25 @@ def test_empty_bins_copy_filled_ones_the_same_way_in_every_text(spark):
     def bins(filled):
         return [(number << 40) + 7 if number in filled else None for number in range(64)]
 
-    rows = spark.createDataFrame([(bins({3}),), (bins({3, 9}),), (bins({3, 9, 50}),)], "b array<long>")
-    one, two, three = (row[0] for row in rows.select(fingerprints._densified(F.col("b"), 64)).collect())
+    rows = spark.createDataFrame(
+        [(bins({3}),), (bins({3, 9}),), (bins({3, 9, 50}),)], "b array<long>"
+    )
+    one, two, three = (
+        row[0] for row in rows.select(fingerprints._densified(F.col("b"), 64)).collect()
+    )
     assert {value >> 40 for value in one} == {3} and {value >> 40 for value in two} == {3, 9}
     assert all(wider in (narrower, (50 << 40) + 7) for narrower, wider in zip(two, three))
 
 
 def test_odd_rows(spark):
     long_text = ODD_ROWS[5][1]
-    rows = [*ODD_ROWS, (1, long_text[: len(long_text) // 2]), (2, "a  b\tc"), (3, "a b c"), (4, "c b a")]
+    rows = [
+        *ODD_ROWS, (1, long_text[: len(long_text) // 2]), (2, "a  b\tc"), (3, "a b c"), (4, "c b a")
+    ]
     docs = documents(spark, rows).withColumn("Fingerprint", F.lit("old"))
-    printed = fingerprints.with_fingerprint(docs).select("doc_id", fingerprints.as_hex("fingerprint"))
+    printed = fingerprints.with_fingerprint(docs).select(
+        "doc_id", fingerprints.as_hex("fingerprint")
+    )
     found = printed.collect()
     by_id = dict(found)
     assert len(found) == len(rows) and {len(digits) for _, digits in found} == {256}

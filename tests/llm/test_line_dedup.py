@@ -26,7 +26,9 @@ def brute_force(texts: list[str], min_chars: int) -> list[str]:
             if sum(len(content) for _, content in filled[start : start + known]) >= min_chars:
                 copied.update(range(start, start + known))
         gone = {filled[n][0] for n in copied}
-        gone.update(m for n in copied if n + 1 in copied for m in range(filled[n][0], filled[n + 1][0]))
+        gone.update(
+            m for n in copied if n + 1 in copied for m in range(filled[n][0], filled[n + 1][0])
+        )
         results.append("\n".join(line for number, line in enumerate(lines) if number not in gone))
     return results
 
@@ -35,8 +37,12 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(spark, many_part
     rng = random.Random(1)
     sequences = [rng.choices(range(3), k=rng.randint(1, 20)) for _ in range(30)]
     sequences += [[1] * 21, [1] * 18 + [2], sequences[0]]
-    rows = [(n, at, symbol) for n, symbols in enumerate(sequences) for at, symbol in enumerate(symbols)]
-    index = suffix_array.SuffixArray.of(spark.createDataFrame(rows, "sequence int, position int, symbol long"))
+    rows = [
+        (n, at, symbol) for n, symbols in enumerate(sequences) for at, symbol in enumerate(symbols)
+    ]
+    index = suffix_array.SuffixArray.of(
+        spark.createDataFrame(rows, "sequence int, position int, symbol long")
+    )
     ordered = sorted({tuple(sequences[n][at:]) for n, at, _ in rows})
     slots = {(row.sequence, row.position): row.slot for row in index.suffixes.collect()}
     assert slots == {(n, at): ordered.index(tuple(sequences[n][at:])) for n, at, _ in rows}
@@ -63,9 +69,13 @@ def test_odd_rows(spark):
         (None, f"three\n{FOOTER}"): "three",
     }
     rows = [*changes, *changes, *ODD_ROWS]
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["key", "row", "runs", "deleted_runs"], F.lit(7)))
+    docs = documents(spark, rows).withColumns(
+        dict.fromkeys(["key", "row", "runs", "deleted_runs"], F.lit(7))
+    )
     found = line_dedup.delete_repeated_lines(docs).collect()
-    assert Counter((r.doc_id, r.text) for r in found) == Counter((r[0], changes.get(r, r[1])) for r in rows)
+    assert Counter((r.doc_id, r.text) for r in found) == Counter(
+        (r[0], changes.get(r, r[1])) for r in rows
+    )
     assert {(r.key, r.row, r.runs) for r in found} == {(7, 7, 7)}
     assert {r.doc_id: r.deleted_runs for r in found if r.doc_id in (1, 2)} == {1: [], 2: [(2, 4)]}
     assert line_dedup.delete_repeated_lines(documents(spark, [])).count() == 0
@@ -78,10 +88,14 @@ def test_a_copy_of_very_many_lines(spark):
 
 
 def test_a_corpus(spark, data_dir):
-    texts = [row.text for row in jobs.read_corpus_table(spark, data_dir).orderBy("doc_id").collect()]
+    texts = [
+        row.text for row in jobs.read_corpus_table(spark, data_dir).orderBy("doc_id").collect()
+    ]
     result = jobs.deduplicated_lines(spark, data_dir)
     assert not runs_python(result)
     rows = result.orderBy("doc_id").collect()
     assert [row.text for row in rows] == brute_force(texts, line_dedup.MIN_RUN_CHARS)
     left = [len(row.text.split("\n")) if row.text else 0 for row in rows]
-    assert [row.n_deleted_lines + n for row, n in zip(rows, left)] == [len(t.split("\n")) for t in texts]
+    assert [row.n_deleted_lines + n for row, n in zip(rows, left)] == [
+        len(t.split("\n")) for t in texts
+    ]

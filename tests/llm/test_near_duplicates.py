@@ -15,7 +15,10 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def brute_force(rows) -> set[tuple]:
-    sets = {n: shingles(re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER))) for n, t, *_ in rows}
+    sets = {
+        n: shingles(re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)))
+        for n, t, *_ in rows
+    }
     links = [
         (a, b)
         for (a, left), (b, right) in itertools.combinations(sets.items(), 2)
@@ -36,7 +39,9 @@ def test_components_of_long_chains_and_stars(spark):
     links = [*zip(order[:600], order[1:600]), *((order[600], n) for n in order[601:850]), (5, 5)]
     expected = components(range(900), links)
     assert local_roots(900, *np.array(links).T).tolist() == list(expected.values())
-    first, rest = (spark.createDataFrame(some, "a long, b long") for some in (links[::2], links[1::2]))
+    first, rest = (
+        spark.createDataFrame(some, "a long, b long") for some in (links[::2], links[1::2])
+    )
     roots = connected_components(rest, connected_components(first))
     assert dict(roots.collect()) == {node: root for node, root in expected.items() if node != root}
 
@@ -55,9 +60,13 @@ def test_groups_around_the_limit_equal_brute_force_in_many_tiles(spark, monkeypa
 
 def test_odd_rows(spark):
     exact = [(1, "a b c d e f g h"), (2, "A\tb c\nd  e f g"), (3, "b c d e f g h i j")]
-    short = [(4, "Two words"), (5, " two WORDS "), (6, "É"), (7, "é"), (8, "two\xa0words"), (None, "É")]
+    short = [
+        (4, "Two words"), (5, " two WORDS "), (6, "É"), (7, "é"), (8, "two\xa0words"), (None, "É")
+    ]
     rows = [*exact, *short, (9, ODD_ROWS[5][1] + " more"), *ODD_ROWS]
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["key", "row", "kept", "digest"], F.lit(7)))
+    docs = documents(spark, rows).withColumns(
+        dict.fromkeys(["key", "row", "kept", "digest"], F.lit(7))
+    )
     found = near_duplicates.near_duplicate_groups(docs).collect()
     joined = {(2, 1), (5, 4), (None, 6), (9006, 9)}
     assert Counter(r.doc_id for r in found) == Counter(row[0] for row in rows)

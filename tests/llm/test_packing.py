@@ -60,7 +60,9 @@ def test_weights_hold_until_a_source_runs_dry_however_the_input_lies(spark, path
     monkeypatch.setattr(packing, "RUN_WINDOWS", 5)
     rows = [(n, prose(n, 40), "en", "books" if n % 3 == 0 else "web") for n in range(90)]
     options = packing.PackingOptions(end_id=1, window=100, weights={"books": 3})
-    pieces, again = (packing.pack(documents(spark, rows, n), path, options).collect() for n in (1, 5))
+    pieces, again = (
+        packing.pack(documents(spark, rows, n), path, options).collect() for n in (1, 5)
+    )
     assert sorted(pieces) == sorted(again)
     assert_sequences_are_full(pieces, 100)
     books = Counter()
@@ -82,7 +84,9 @@ def test_odd_rows_and_more_sources_than_queues(spark, path):
         for at, token in enumerate(np.frombuffer(p.ids, "<u4").tolist(), p.start)
     )
     encoded = zip(rows, expected_ids(path, [row[1] for row in rows]))
-    assert found == Counter((r[0], r[3], len(ids), *token) for r, ids in encoded for token in enumerate(ids))
+    assert found == Counter(
+        (r[0], r[3], len(ids), *token) for r, ids in encoded for token in enumerate(ids)
+    )
     sequences = packing.assemble_sequences(packed, pad_id=9).orderBy("sequence_id").collect()
     stream = b"".join(p.ids for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)))
     padding = (9).to_bytes(4, "little") * (2048 - sequences[-1].n_tokens)
@@ -103,7 +107,9 @@ def test_every_sequence_of_a_corpus_has_its_mixture(spark, path, small_data_dir)
     done, mixes = Counter(), defaultdict(Counter)
     for p in sorted(pieces):
         assert (p.start, p.doc_tokens) == (done[p.doc_id], len(ids[p.doc_id]))
-        assert p.ids_crc32 == zlib.crc32(np.array(ids[p.doc_id][p.start : p.start + p.length], "<u4"))
+        assert p.ids_crc32 == zlib.crc32(
+            np.array(ids[p.doc_id][p.start : p.start + p.length], "<u4")
+        )
         done[p.doc_id] += p.length
         mixes[p.source][p.sequence_id] += p.length
     assert done == {doc_id: len(tokens) for doc_id, tokens in ids.items()}

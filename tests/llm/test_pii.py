@@ -20,13 +20,17 @@ def digits(text):
 
 
 def passes_luhn(numbers):
-    return sum(sum(divmod(n * (1 + at % 2), 10)) for at, n in enumerate(reversed(numbers))) % 10 == 0
+    return sum(
+        sum(divmod(n * (1 + at % 2), 10)) for at, n in enumerate(reversed(numbers))
+    ) % 10 == 0
 
 
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: max(map(int, m.split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (
+        r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and passes_luhn(digits(m))
+    ),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
 }
 
@@ -46,7 +50,9 @@ def tagger(spark):
 
 
 def test_patterns_equal_plain_regular_expressions():
-    parts = ["a", "b.c", "@", "@", ".", "_", "+", "-", " ", "(", "1", "0025", "256", "1.2.", "😀", "٣"]
+    parts = [
+        "a", "b.c", "@", "@", ".", "_", "+", "-", " ", "(", "1", "0025", "256", "1.2.", "😀", "٣"
+    ]
     parts += ["4111 1111", "11111111", "+49"]
     rng = random.Random(1)
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(20_000)]
@@ -67,13 +73,18 @@ def test_dynamic_programming_equals_trying_every_segmentation():
             yield 0.0, []
         for row, label in np.argwhere((segments.starts == start)[:, None] & (scores > -1e6)):
             for score, rest in paths(segments.ends[row], label):
-                yield score + scores[row, label] + crf.transitions[previous, label], [(row, label), *rest]
+                yield (
+                    score + scores[row, label] + crf.transitions[previous, label],
+                    [(row, label), *rest],
+                )
 
     every, expected = list(paths(0, 0)), np.zeros_like(scores)
     for score, path in every:
         expected[*zip(*path)] += np.exp(score)
     assert crf.marginals(segments)[0] == pytest.approx(expected / sum(np.exp(s) for s, _ in every))
-    best = [(segments.starts[row], segments.ends[row], label) for row, label in max(every)[1] if label]
+    best = [
+        (segments.starts[row], segments.ends[row], label) for row, label in max(every)[1] if label
+    ]
     assert crf.decode(5, [segments]) == best
 
 
@@ -93,9 +104,13 @@ def test_redaction_covers_what_patterns_miss_and_spares_ordinary_numbers(spark,
             "Ask Dr. [NAME], born [BIRTH_DATE], of [ADDRESS]."
         ),
     }
-    plain = ["Version 2.0 came out on 2021-03-12 at 10:30 for $12.50.", "Order 4111111111111112 of 1999"]
+    plain = [
+        "Version 2.0 came out on 2021-03-12 at 10:30 for $12.50.", "Order 4111111111111112 of 1999"
+    ]
     rows = [*enumerate([*changes, *plain]), *ODD_ROWS]
-    redacted = pii.redact_pii(documents(spark, rows).withColumn("was", F.col("text")), tagger).collect()
+    redacted = pii.redact_pii(
+        documents(spark, rows).withColumn("was", F.col("text")), tagger
+    ).collect()
     assert len(redacted) == len(rows)
     assert [row.text for row in redacted] == [changes.get(row.was, row.was) for row in redacted]
 
@@ -118,6 +133,8 @@ def test_the_report_on_a_corpus(spark, data_dir):
         spans = plain_spans(row.text)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in RULES] == [sum(s[0] == k for s in spans) for k in RULES]
+        assert [row[f"n_{kind}"] for kind in RULES] == [
+            sum(s[0] == k for s in spans) for k in RULES
+        ]
         assert listed == [span for span in row.spans.split(",") if span in listed]
     assert sum(bool(row.spans) and not plain_spans(row.text) for row in rows) <= 0.003 * len(rows)

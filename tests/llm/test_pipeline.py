@@ -15,7 +15,9 @@ FOOTER = prose(777, 12)
 
 def write_tables(spark, folder, docs, labels) -> str:
     docs.write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(folder / "labels.parquet"))
+    spark.createDataFrame(
+        labels, "doc_id long, quality int"
+    ).write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
@@ -52,4 +54,6 @@ def test_each_stages_decisions_reach_the_packed_tokens(spark, tmp_path):
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []), [])).count() == 0
+    assert corpus_pipeline.run(
+        spark, write_tables(spark, tmp_path, documents(spark, []), [])
+    ).count() == 0

@@ -14,7 +14,8 @@ from tests.llm.support import ODD_ROWS, documents, plan_of, runs_python
 
 RULES = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ai)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         lambda match: len(match[2]) >= 6,
     ),
     "access": ("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
@@ -54,16 +55,22 @@ def test_incremental_entropy_equals_recounting_each_window(spark, chars):
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
     rng = random.Random(2)
-    sizes = [(rng.randint(1, len(chars.alphabet)), rng.randint(chars.window, 90)) for _ in range(60)]
+    sizes = [
+        (rng.randint(1, len(chars.alphabet)), rng.randint(chars.window, 90)) for _ in range(60)
+    ]
     runs = ["".join(rng.choices(chars.alphabet[:letters], k=length)) for letters, length in sizes]
     peak = secret_scan.peak_entropy(F.col("text"), chars)
     for run, bits in documents(spark, enumerate(runs)).select("text", peak).collect():
         starts = range(len(run) - chars.window + 1)
-        assert bits == pytest.approx(max(entropy(run[at : at + chars.window]) for at in starts), abs=1e-9)
+        assert bits == pytest.approx(
+            max(entropy(run[at : at + chars.window]) for at in starts), abs=1e-9
+        )
 
 
 def test_entropy_finds_unannounced_secrets_even_inside_padding(spark):
-    texts = [f"😀 {RANDOM_TOKEN}.", "0" * 200 + RANDOM_TOKEN + "0" * 200, "key 9F3A7C1E5B0D8264AF71C3"]
+    texts = [
+        f"😀 {RANDOM_TOKEN}.", "0" * 200 + RANDOM_TOKEN + "0" * 200, "key 9F3A7C1E5B0D8264AF71C3"
+    ]
     assert scan(spark, texts) == [
         [("entropy_base64", 2, 34)],
         [("hex", 0, 200), ("entropy_base64", 0, 432), ("hex", 232, 432)],
@@ -72,7 +79,11 @@ def test_entropy_finds_unannounced_secrets_even_inside_padding(spark):
 
 
 def test_the_allow_list_suppresses_lookalikes_but_no_pattern_match(spark):
-    texts = ["the/quick-brown_fox/jumps/over/lazy/dogs", f"sha512-{RANDOM_TOKEN}", f"EXAMPLE{RANDOM_TOKEN}"]
+    texts = [
+        "the/quick-brown_fox/jumps/over/lazy/dogs",
+        f"sha512-{RANDOM_TOKEN}",
+        f"EXAMPLE{RANDOM_TOKEN}",
+    ]
     texts.append("jumpQuicklyOverFrozenBadgesWith")
     assert all(scan(spark, texts, allow_list=[]))
     assert scan(spark, [*texts, "token=example"]) == [[], [], [], [], [("assign", 0, 13)]]
@@ -93,6 +104,8 @@ def test_the_report_on_a_corpus(spark, data_dir):
         spans = pattern_spans(row.text)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in RULES] == [sum(s[0] == k for s in spans) for k in RULES]
+        assert [row[f"n_{kind}"] for kind in RULES] == [
+            sum(s[0] == k for s in spans) for k in RULES
+        ]
         assert set(listed) <= set(row.spans.split(",")) and bool(row.spans) == bool(spans)
     assert any(row.spans for row in rows)

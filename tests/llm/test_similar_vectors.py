@@ -30,14 +30,18 @@ def test_the_least_count_is_the_highest_that_keeps_the_recall():
     options = CollisionOptions(recall=0.9)
     offsets = np.random.default_rng(2).normal(0, math.sqrt(0.1), (50_000, options.projections))
     counts = (np.abs(offsets) <= options.half_width).sum(axis=1)
-    assert (counts >= options.min_collisions).mean() >= 0.95 > (counts > options.min_collisions).mean()
+    assert (
+        counts >= options.min_collisions
+    ).mean() >= 0.95 > (counts > options.min_collisions).mean()
 
 
 def test_groups_equal_brute_force_in_many_cells_and_tiles(spark):
     """A third of the vectors crowd one cell, and many others lie close to the limit."""
     rng = np.random.default_rng(3)
     centres = np.concatenate([np.repeat(rng.normal(size=(100, 32)), 6, axis=0), np.ones((300, 32))])
-    vectors = rng.permutation(centres + rng.normal(size=(900, 32)) * rng.uniform(0.1, 0.3, (900, 1)))
+    vectors = rng.permutation(
+        centres + rng.normal(size=(900, 32)) * rng.uniform(0.1, 0.3, (900, 1))
+    )
     vectors = np.concatenate([vectors, vectors[:40], 3 * vectors[:10]])
     options = CollisionOptions(cell_vectors=60, recall=1 - 1e-7)
     found = similar_vector_groups(embeddings(spark, list(enumerate(vectors.tolist()))), options)
