@@ -28,9 +28,8 @@ def without_copies(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
         return rows.distinct()
     repeated = F.broadcast(rows.sparkSession.createDataFrame(small, repeats.schema))
     same = F.col(key).eqNullSafe(F.col("repeated"))
-    return rows.join(repeated, same, "left_anti").union(
-        rows.join(repeated, same, "left_semi").distinct()
-    )
+    single, copied = (rows.join(repeated, same, how) for how in ("left_anti", "left_semi"))
+    return single.union(copied.distinct())
 
 
 def salted_join(
