@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepfree.llm.batches import Words, offsets_of, scrambled, slices, text_record
@@ -153,9 +153,9 @@ def _link(sets: DataFrame, keyed: DataFrame, options: MinHashOptions) -> DataFra
     """The components of the distinct sets."""
     weight = F.greatest("sketch.n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
     seats = sets.select("node", weight, F.explode("buckets").alias("bucket"))
-    buckets = seats.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    shared = materialize(buckets.where("size > 1").drop("size"), "buckets")
-    members = materialize(seats.join(shared, "bucket"), "members")
+    shared = materialize(seats.groupBy("bucket").count().where("count > 1"), "buckets")
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    members = materialize(seats.join(shared, "bucket").select(*seats.columns, company), "members")
     involved = sets.select("node", "key").join(members, "node", "left_semi")
     texts = materialize(keyed.dropDuplicates(["key"]).join(involved, "key").drop("key"), "texts")
     sketches = sets.select("node", "sketch")
@@ -167,9 +167,15 @@ def _link(sets: DataFrame, keyed: DataFrame, options: MinHashOptions) -> DataFra
 
 
 def _leader_tiles(members: DataFrame, sketches: DataFrame, options: MinHashOptions) -> DataFrame:
-    """Seat each set opposite the likeliest leader of its buckets. A large following is sliced."""
+    """Seat each set opposite the likeliest leader of its buckets. A large following is sliced.
+
+    A bucket's leader is the member with the most ``company`` in all its buckets. Among edited
+    copies that is the original, which they may all match even where they do not match each other.
+    """
+    central = F.max(F.struct("company", "node"))["node"].alias("leader")
+    led = members.join(materialize(members.groupBy("bucket").agg(central), "led"), "bucket")
     theirs = sketches.select(F.col("node").alias("leader"), F.col("sketch").alias("other"))
-    offers = members.where("node != leader").select("node", "weight", "leader").distinct()
+    offers = led.where("node != leader").select("node", "weight", "leader").distinct()
     offers = offers.join(theirs, "leader").join(sketches, "node")
     estimate = options.shape.similarity(F.col("sketch.signature"), F.col("other.signature"))
     choices = (

@@ -58,6 +58,20 @@ def test_groups_around_the_limit_equal_brute_force_in_many_tiles(spark, monkeypa
     assert len(found) == len(rows) and set(map(tuple, found)) == brute_force(rows)
 
 
+def test_copies_that_match_only_their_original_take_linear_work(spark, monkeypatch):
+    confirm, seats = near_duplicates._confirm, []
+
+    def counted(tiles, *others):
+        seats.append(tiles.count())
+        return confirm(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counted)
+    rng, original = random.Random(3), prose(1, 200)
+    texts = [*(edited(original, 5, rng) for _ in range(1000)), original]
+    groups = near_duplicates.near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert groups.where("component_id = 0").count() == 1001 and sum(seats) < 3 * 1001
+
+
 def test_odd_rows(spark):
     exact = [(1, "a b c d e f g h"), (2, "A\tb c\nd  e f g"), (3, "b c d e f g h i j")]
     short = [
