@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over texts inside tasks, a few megabytes at a time."""
 
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -8,29 +9,45 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stepfree.llm.documents import whole_text
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 class Shared[T]:
-    """An object of bounded size that each Python worker unpacks once and keeps between tasks."""
+    """An object of bounded size that each Python worker makes once and keeps between tasks."""
 
-    def __init__(self, spark: SparkSession, value: T):
-        self._box = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+    def __init__(self, spark: SparkSession, make: Callable[[], T]):
+        self._box = spark.sparkContext.broadcast({"make": _packed(make)})
 
     @property
     def value(self) -> T:
         box = self._box.value
         if "value" not in box:
-            box["value"] = cloudpickle.loads(box["packed"])
+            box["value"] = _unpacked(box["make"])()
         return box["value"]
 
 
+def learn_in_task[T](sample: DataFrame, learn: Callable[[pa.Table], T]) -> T:
+    """Run ``learn``, which must return plain data, on a sample of bounded size.
+
+    It runs in a task, so that the application needs no room for the sample or its features.
+    """
+    nothing = to_arrow_schema(sample.schema).empty_table()
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            yield pa.record_batch({"learned": [_packed(learn(pa.Table.from_batches(received)))]})
+
+    results = sample.repartition(1).mapInArrow(in_task, "learned binary").collect()
+    return _unpacked(results[0].learned) if results else learn(nothing)
+
+
 def text_record(
     compute: Callable[[pa.Array], Sequence], schema: str, text: Column | str = "text"
 ) -> Column:
@@ -124,3 +141,11 @@ class Words:
         """A 64-bit hash of each distinct word."""
         spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
+def _packed(value: object) -> bytes:
+    return zlib.compress(cloudpickle.dumps(value), 1)
+
+
+def _unpacked(packed: bytes):
+    return cloudpickle.loads(zlib.decompress(packed))

@@ -83,7 +83,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if nothing was learned, is ``und`` with score 0. Every row is handled where it lies, repeated or
     not. Columns of these names are replaced.
     """
-    shared = Shared(docs.sparkSession, model)
+    shared = Shared(docs.sparkSession, lambda: model)
     schema = "lang_pred string, score double, rejected boolean"
     return with_fields(docs, text_record(lambda texts: shared.value.identify(texts), schema))
 

@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stepfree.llm.batches import Shared, binary_array, buffers_of, offsets_of, slices, text_record
+from stepfree.llm.batches import binary_array, buffers_of, offsets_of, slices, text_record
 from stepfree.llm.documents import document_key, with_fields
 from stepfree.llm.mixture import Mixture
-from stepfree.llm.vocabulary import Encoder
+from stepfree.llm.vocabulary import shared_encoder
 from stepfree.storage import materialize
 
 RUN_WINDOWS = 1024
@@ -53,9 +53,7 @@ def pack(docs: DataFrame, tokenizer_path: str, options: PackingOptions) -> DataF
     A null text is empty, a null ``source`` is a source of its own, and a null ``doc_id`` is carried
     along. A repeated row is packed as often as it occurs. Other columns are ignored.
     """
-    encoder = Encoder(tokenizer_path)
-    id_type = np.dtype("<u2" if max(encoder.last_id, options.end_id) < 2**16 else "<u4")
-    tokenized = materialize(_tokenize(docs, encoder, id_type, options), "tokens")
+    tokenized = materialize(_tokenize(docs, tokenizer_path, options), "tokens")
     sources, mixture = _queues(tokenized, options)
     queued = _queue_positions(tokenized, sources)
     plan = materialize(_plan_pieces(queued, _grants(docs.sparkSession, mixture)), "pieces")
@@ -63,7 +61,7 @@ def pack(docs: DataFrame, tokenizer_path: str, options: PackingOptions) -> DataF
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(4 * batch["doc_tokens"].to_numpy()):
-                yield _cut(batch[part], id_type)
+                yield _cut(batch[part])
 
     planned = tokenized.join(plan, "row").select("doc_id", "source", "doc_tokens", "pieces", "ids")
     return planned.mapInArrow(cut, _PIECES)
@@ -87,13 +85,13 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     )
 
 
-def _tokenize(
-    docs: DataFrame, encoder: Encoder, id_type: np.dtype, options: PackingOptions
-) -> DataFrame:
-    shared = Shared(docs.sparkSession, encoder)
+def _tokenize(docs: DataFrame, tokenizer_path: str, options: PackingOptions) -> DataFrame:
+    """Each row's ``ids``, stored in two bytes each if the vocabulary allows it."""
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def encode(texts: pa.Array) -> list:
-        lists = shared.value.encode(texts)
+        id_type = np.dtype("<u2" if max(encoder.value.last_id, options.end_id) < 2**16 else "<u4")
+        lists = encoder.value.encode(texts)
         offsets = lists.offsets.to_numpy()
         ids = np.insert(lists.values.to_numpy().astype(id_type), offsets[1:], options.end_id)
         sizes = np.diff(offsets).astype(np.int64) + 1
@@ -195,10 +193,12 @@ def _plan_pieces(docs: DataFrame, grants: DataFrame) -> DataFrame:
     return by_document.agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
 
 
-def _cut(docs: pa.RecordBatch, id_type: np.dtype) -> pa.RecordBatch:
+def _cut(docs: pa.RecordBatch) -> pa.RecordBatch:
     """The pieces tile the documents' ids in order, so cutting only sets new offsets on them."""
     pieces = pa.RecordBatch.from_struct_array(docs["pieces"].flatten())
-    ids = buffers_of(docs["ids"])[1].view(id_type).astype("<u4")
+    _, stored = buffers_of(docs["ids"])
+    id_bytes = len(stored) // pc.sum(docs["doc_tokens"]).as_py()
+    ids = stored.view(f"<u{id_bytes}").astype("<u4")
     cut_ids = binary_array(4 * offsets_of(pieces["length"].to_numpy()), ids).cast(pa.binary())
     owner = np.repeat(np.arange(len(docs)), pc.list_value_length(docs["pieces"]).to_numpy())
     owners = docs.select(["doc_id", "source", "doc_tokens"]).take(owner)

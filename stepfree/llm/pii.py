@@ -8,6 +8,7 @@ and kinds that only their context gives away.
 import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepfree.llm.batches import Shared, text_record
+from stepfree.llm.batches import Shared, learn_in_task, text_record
 from stepfree.llm.documents import lowest_draws, with_fields
 from stepfree.llm.pii_examples import Example, planted_examples
 from stepfree.llm.pii_features import Passage
@@ -34,12 +35,19 @@ _SPAN = pa.struct(
 type Span = tuple[str, int, int, bool]
 
 
+@dataclass(frozen=True)
 class PiiTagger:
-    """Learns from passages whose entities begin and end with tokens and are not over-long."""
+    """A CRF, and the kind that each of its labels stands for."""
 
-    def __init__(self, examples: Sequence[Example]):
-        self.kinds = [None, *sorted({span[0] for _, spans in examples for span in spans})]
-        self.crf = SemiMarkovCrf(len(self.kinds)).fit([self._lattice(*pair) for pair in examples])
+    kinds: list[str | None]
+    crf: SemiMarkovCrf
+
+    @classmethod
+    def fit(cls, examples: Sequence[Example]) -> "PiiTagger":
+        """Learn from passages whose entities begin and end with tokens and are not over-long."""
+        kinds = [None, *sorted({span[0] for _, spans in examples for span in spans})]
+        lattices = [_lattice(text, spans, kinds) for text, spans in examples]
+        return cls(kinds, SemiMarkovCrf.untrained(len(kinds)).fit(lattices))
 
     def spans(self, text: str) -> list[Span]:
         """What patterns find, then those of the CRF's entities that no pattern's span covers."""
@@ -60,22 +68,19 @@ class PiiTagger:
         anchored = pc.match_substring_regex(texts, ANCHOR).to_pylist()
         return [self.spans(text.as_py()) if found else [] for text, found in zip(texts, anchored)]
 
-    def _lattice(self, text: str, spans: list[tuple[str, int, int]]) -> tuple:
-        passage = Passage(text)
-        starts, ends = passage.starts.tolist(), passage.ends.tolist()
-        entities = [
-            (starts.index(a), ends.index(b) + 1, self.kinds.index(kind)) for kind, a, b in spans
-        ]
-        return passage.segments(0, len(passage)), entities
-
 
 def fit_pii_tagger(docs: DataFrame, examples: int = 3000) -> PiiTagger:
     """Train on invented values set among the words of at most ``examples`` of the documents."""
-    phrase = F.regexp_extract("text", r"(?:[\p{L}.,]{1,30}+ ){12}", 0).alias("phrase")
-    rows = docs.select(F.xxhash64("text").alias("draw"), phrase)
-    drawn = lowest_draws(rows, F.col("draw"), examples).collect()
-    phrases = {row.phrase.strip() for row in drawn if row.phrase}
-    return PiiTagger(planted_examples(sorted(phrases), examples))
+
+    def learn(sample: pa.Table) -> tuple:
+        phrases = {phrase.strip() for phrase in sample["phrase"].to_pylist() if phrase}
+        tagger = PiiTagger.fit(planted_examples(sorted(phrases), examples))
+        return tagger.kinds, tagger.crf.weights, tagger.crf.transitions
+
+    twelve_words = F.regexp_extract("text", r"(?:[\p{L}.,]{1,30}+ ){12}", 0)
+    rows = docs.select(F.xxhash64("text").alias("draw"), twelve_words.alias("phrase"))
+    kinds, *learned = learn_in_task(lowest_draws(rows, F.col("draw"), examples), learn)
+    return PiiTagger(kinds, SemiMarkovCrf(*learned))
 
 
 def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
@@ -84,7 +89,7 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     Positions count code points from 0 and the end is exclusive. Null and empty texts have no spans.
     Every row is handled alone, repeated or not. A column of that name is replaced.
     """
-    shared = Shared(docs.sparkSession, tagger)
+    shared = Shared(docs.sparkSession, lambda: tagger)
 
     def find(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(shared.value.spans_of_all(texts), pa.list_(_SPAN))]
@@ -98,7 +103,7 @@ def redact_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     Spans that overlap become one placeholder, named after the first. A null text stays null, and
     all other columns stay as they are.
     """
-    shared = Shared(docs.sparkSession, tagger)
+    shared = Shared(docs.sparkSession, lambda: tagger)
 
     def redact(texts: pa.Array) -> list[pa.Array]:
         found = zip(texts, shared.value.spans_of_all(texts))
@@ -109,6 +114,14 @@ def redact_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     return docs.withColumn("text", F.when(F.isnotnull("text"), redacted))
 
 
+def _lattice(text: str, spans: list[tuple[str, int, int]], kinds: list[str | None]) -> tuple:
+    """A passage's candidate segments, and its entities in tokens and labels."""
+    passage = Passage(text)
+    starts, ends = passage.starts.tolist(), passage.ends.tolist()
+    entities = [(starts.index(a), ends.index(b) + 1, kinds.index(kind)) for kind, a, b in spans]
+    return passage.segments(0, len(passage)), entities
+
+
 def _anchored_stretches(text: str) -> Iterator[tuple[int, int]]:
     """The parts of ``text`` within reach of an anchor."""
     start = end = None

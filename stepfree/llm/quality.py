@@ -51,7 +51,7 @@ def keep_good(docs: DataFrame, model: SubwordModel, min_score: float = MIN_SCORE
 
 
 def _verdict(docs: DataFrame, model: SubwordModel, min_score: float) -> Column:
-    shared = Shared(docs.sparkSession, model)
+    shared = Shared(docs.sparkSession, lambda: model)
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         good = softmax(shared.value.read(texts)[0])[:, 1]

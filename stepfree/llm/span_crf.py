@@ -32,10 +32,16 @@ class Segments:
         return enumerate(map(slice, bounds, bounds[1:]), int(self.ends[0]))
 
 
+@dataclass
 class SemiMarkovCrf:
-    def __init__(self, labels: int):
-        self.weights = np.zeros((2**FEATURE_BITS, labels), np.float32)
-        self.transitions = np.zeros((labels, labels))
+    """A weight per feature and label, and one per pair of consecutive labels."""
+
+    weights: np.ndarray
+    transitions: np.ndarray
+
+    @classmethod
+    def untrained(cls, labels: int) -> "SemiMarkovCrf":
+        return cls(np.zeros((2**FEATURE_BITS, labels), np.float32), np.zeros((labels, labels)))
 
     def fit(
         self,

@@ -5,7 +5,6 @@ of its rows, and a linear softmax gives its class. Table and softmax are learned
 stochastic gradient descent on a bounded sample. The model's size does not depend on the corpus.
 """
 
-import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -15,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepfree.llm.batches import Words, offsets_of, ranges, scrambled, slices, stretch_sums
+from stepfree.llm.batches import (
+    Words,
+    learn_in_task,
+    offsets_of,
+    ranges,
+    scrambled,
+    slices,
+    stretch_sums,
+)
 from stepfree.llm.documents import lowest_draws, whole_text
 from stepfree.storage import materialize
 
@@ -192,20 +199,13 @@ def draw_examples(labelled: DataFrame, options: SubwordOptions) -> DataFrame:
 def learn_from_sample[T](
     labelled: DataFrame, options: SubwordOptions, learn: Callable[[pa.Array, list], T]
 ) -> T:
-    """Run ``learn`` on the texts and labels of ``draw_examples``; it must return plain data.
+    """``learn_in_task`` on the texts and labels of ``draw_examples``, in the order of the draw."""
 
-    It runs in a task, so that the application needs no room for the sample or its features.
-    """
-
-    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            sample = pa.concat_batches(received).sort_by("draw")
-            learned = learn(sample["text"], sample["label"].to_pylist())
-            yield pa.record_batch({"learned": [pickle.dumps(learned)]})
+    def in_order(sample: pa.Table) -> T:
+        sample = sample.sort_by("draw")
+        return learn(sample["text"].combine_chunks(), sample["label"].to_pylist())
 
-    sample = draw_examples(labelled, options).repartition(1)
-    results = sample.mapInArrow(in_task, "learned binary").collect()
-    return pickle.loads(results[0].learned) if results else learn(pa.array([], pa.string()), [])
+    return learn_in_task(draw_examples(labelled, options), in_order)
 
 
 def _parts(texts: pa.Array) -> Iterator[pa.Array]:

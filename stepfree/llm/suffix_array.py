@@ -19,6 +19,8 @@ from stepfree.storage import materialize
 _END = -1
 # Row numbers are a partition's number followed by this many bits that count its rows.
 _ROW_BITS = 33
+# Spark plans a query anew after each of its shuffles, so a long chain of joins is cut up.
+_LEVELS_PER_PLAN = 2
 
 
 @dataclass(frozen=True)
@@ -147,5 +149,7 @@ def _common_prefixes(slots: DataFrame, rounds: list[DataFrame]) -> DataFrame:
         lcp = F.col("lcp") + F.when(same_head, 2 ** (level - 1)).otherwise(0)
         pairs = pairs.withColumns({"lcp": lcp, "a": half_of("a"), "b": half_of("b")})
         pairs = pairs.select(sought.columns)
+        if level % _LEVELS_PER_PLAN == 1:
+            pairs = materialize(pairs, "neighbours")
     plain = neighbours.where(is_plain).withColumn("lcp", covered)
     return pairs.select(*columns).union(plain.select(*columns))

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepfree.llm.batches import Shared, slices, text_record
+from stepfree.llm.batches import slices, text_record
 from stepfree.llm.documents import with_fields
-from stepfree.llm.vocabulary import Decoder, Encoder
+from stepfree.llm.vocabulary import shared_decoder, shared_encoder
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -21,14 +21,14 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A special token spelled out in a text becomes its id. Every row is encoded, repeated or not. A
     column of that name is replaced.
     """
-    encoder = Shared(docs.sparkSession, Encoder(tokenizer_path))
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
     record = text_record(lambda texts: [encoder.value.encode(texts)], "ids array<int>")
     return with_fields(docs, record)
 
 
 def decode(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
     """Add or replace ``decoded``: the text of ``ids`` as ``Decoder`` gives it, empty for null."""
-    decoder = Shared(rows.sparkSession, Decoder(tokenizer_path, readable))
+    decoder = shared_decoder(rows.sparkSession, tokenizer_path, readable)
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -41,8 +41,8 @@ def decode(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> Data
 
 def round_trip(docs: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
     """``encode`` and then ``decode`` in one pass, to see what the tokenizer makes of each text."""
-    encoder = Shared(docs.sparkSession, Encoder(tokenizer_path))
-    decoder = Shared(docs.sparkSession, Decoder(tokenizer_path, readable))
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    decoder = shared_decoder(docs.sparkSession, tokenizer_path, readable)
 
     def there_and_back(texts: pa.Array) -> list[pa.Array]:
         ids = encoder.value.encode(texts)

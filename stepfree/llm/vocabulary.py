@@ -5,19 +5,21 @@ import os
 import re
 import string
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from stepfree.llm.batches import binary_array, buffers_of, offsets_of
+from stepfree.llm.batches import Shared, binary_array, buffers_of, offsets_of
 from stepfree.llm.bpe import MergeTransducer, TextAssembler
 
 # An encoder remembers this many chunks of at most this many bytes.
-CACHE_CHUNKS = 600_000
+CACHE_CHUNKS = 250_000
 CACHE_CHUNK_BYTES = 48
 
 _FEED_BYTES = 2**16
@@ -39,8 +41,8 @@ class Encoder:
     that splits at blanks and punctuation reaches across. Each distinct chunk is encoded once.
     """
 
-    def __init__(self, path: str):
-        description = json.loads(Path(path).read_text(encoding="utf-8"))
+    def __init__(self, file_content: bytes):
+        description = json.loads(file_content)
         model = description["model"]
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
@@ -55,7 +57,7 @@ class Encoder:
         self._around_added = re.compile(f"({added or '(?!)'})")
         self.last_id = max([*ids.values(), *self._added.values()])
 
-        library = Tokenizer.from_file(path)
+        library = Tokenizer.from_buffer(file_content)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         (probe,) = self._words(" Ab")
         self._lowers, self._keeps_blank = probe.islower(), probe.startswith(b" ")
@@ -141,8 +143,8 @@ class Decoder:
     ``tokenizers`` library. ``readable`` restores the bytes even then, with a blank after each word.
     """
 
-    def __init__(self, path: str, readable: bool = False):
-        description = json.loads(Path(path).read_text(encoding="utf-8"))
+    def __init__(self, file_content: bytes, readable: bool = False):
+        description = json.loads(file_content)
         model = description["model"]
         ids = model["vocab"] | {
             token["content"]: token["id"] for token in description["added_tokens"]
@@ -176,6 +178,15 @@ class Decoder:
         yield assembler.finish()
 
 
+def shared_encoder(spark: SparkSession, path: str) -> Shared[Encoder]:
+    """The file is read here, and each worker builds its own encoder from it."""
+    return Shared(spark, partial(Encoder, Path(path).read_bytes()))
+
+
+def shared_decoder(spark: SparkSession, path: str, readable: bool) -> Shared[Decoder]:
+    return Shared(spark, partial(Decoder, Path(path).read_bytes(), readable))
+
+
 def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte: itself if it is printable, else one from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -64,7 +64,7 @@ def test_patterns_equal_plain_regular_expressions():
 
 def test_dynamic_programming_equals_trying_every_segmentation():
     segments = pii_features.Passage("a 12 . b 7").segments(0, 5)
-    rng, crf = np.random.default_rng(2), SemiMarkovCrf(labels=3)
+    rng, crf = np.random.default_rng(2), SemiMarkovCrf.untrained(labels=3)
     crf.weights, crf.transitions = rng.normal(0, 0.3, crf.weights.shape), rng.normal(size=(3, 3))
     scores = crf.scores(segments)
 
