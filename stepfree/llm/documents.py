@@ -17,11 +17,9 @@ def document_key() -> Column:
     Documents go by id, null last, and then by a hash of the text. Rows with the same id and text
     are one document.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("anonymous"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # Typed as it reads back from a table, or joining the two would cast it and shuffle again.
+    return key.cast("struct<anonymous: boolean, doc_id: long, text_hash: long>")
 
 
 def is_held_out() -> Column:
@@ -52,6 +50,14 @@ def keyed_rows(docs: DataFrame, without: Sequence[str] = ()) -> DataFrame:
     return docs.select(document_key().alias("key"), row.alias("row"))
 
 
+def per_document(decisions: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that it is never broadcast to meet the texts.
+
+    Spark would go by its compressed size, which can be a twentieth of what it takes in memory.
+    """
+    return decisions.hint("merge")
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """``rows`` and the fields of ``record``, computed once. They replace columns of their names."""
     names = rows.select(record).schema[0].dataType.names

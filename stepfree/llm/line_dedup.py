@@ -5,61 +5,76 @@ lie in one longest-common-prefix interval, of which the earliest stays. A line t
 every run, so only repeated lines enter the suffix array. Texts are shuffled once, to be cut.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepfree.functions.arrays import let, pinned
-from stepfree.llm.documents import document_key, keyed_rows
+from stepfree.llm.documents import document_key, keyed_rows, per_document
 from stepfree.llm.suffix_array import SuffixArray
 from stepfree.storage import materialize, materialize_steps
 
 # About four words. Less than that, such as "Yes." or a closing brace, repeats by chance.
 MIN_RUN_CHARS = 20
 
+_PLACE = ["sequence", "position"]
 _BLANKS = " \t\r\x0b\x0c"
 
 
 def delete_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, report: str | None = "deleted_runs"
+    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, report: bool = True
 ) -> DataFrame:
-    """``docs`` with the ``repeated_runs`` cut out of ``text``, and listed in the column ``report``.
+    """``docs`` with the copied lines cut out of ``text``.
 
-    Every row stays, even if no text does. A null text stays null. Repeated rows are one document,
-    so they are cut alike and do not count as copies of each other. Other columns are kept, but one
-    that is named like the report is replaced.
-    """
+    A line is copied if it lies in a run of ``min_chars`` characters or more that also begins at an
+    earlier place: further up, or in a document with a smaller id (null ids come last). Lines are
+    compared without the ASCII white space around them, and blank ones are skipped over.
 
-    def runs_by_document() -> DataFrame:
-        listed = F.sort_array(F.collect_list(F.struct("first_line", "last_line")))
-        return repeated_runs(docs, min_chars).groupBy("key").agg(listed.alias("runs"))
+    ``report`` adds or replaces two columns: ``deleted_runs``, the maximal (first_line, last_line)
+    counted from 0, and ``longest_repeat``, the most lines in a row that also stand elsewhere.
+    Without it the same lines go, but suffixes need sorting only as deep as that decision looks.
 
-    runs, reports = materialize_steps(runs_by_document, "runs"), [report] if report else []
-    joined = keyed_rows(docs, without=reports).join(runs, "key", "left")
+    Every row stays with its other columns, even if no text does. A null text stays null. Repeated
+    rows are one document, so they are cut alike and do not count as copies of each other.
+    """
+    if min_chars < 1:
+        raise ValueError("A run has one character at least.")
+    found = materialize_steps(lambda: _repeats(docs, min_chars, report), "runs")
+    reported = {
+        "deleted_runs": F.coalesce("runs", F.array()),
+        "longest_repeat": F.zeroifnull("longest_repeat"),
+    }
+    names = list(reported) if report else []
+    joined = keyed_rows(docs, without=names).join(per_document(found), "key", "left")
     text = F.col("row.text")
     kept = F.when(F.isnull("runs"), text).otherwise(_without(text, F.col("runs")))
     cut = joined.withColumn("kept", pinned(kept))
     cut = cut.withColumn("row", F.col("row").withField("text", F.col("kept")))
-    return cut.select("row.*", *(F.coalesce("runs", F.array()).alias(name) for name in reports))
+    return cut.select("row.*", *(reported[name].alias(name) for name in names))
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """The maximal stretches of copied lines: document ``key``, ``first_line`` and ``last_line``.
-
-    A line is copied if it lies in a run of ``min_chars`` characters or more that also begins at an
-    earlier place: further up, or in a document with a smaller id (null ids come last). Lines count
-    from 0 and are compared without the ASCII white space around them. Blank lines are skipped over.
-    """
-    if min_chars < 1:
-        raise ValueError("A run has one character at least.")
+def _repeats(docs: DataFrame, min_chars: int, measure: bool) -> DataFrame:
+    """Per document ``key``: the ``runs`` to delete, and if asked its ``longest_repeat``."""
     symbols = materialize(_with_shortest_runs(_repeated_lines(docs), min_chars), "symbols")
-    place = ["sequence", "position"]
-    index = SuffixArray.of(symbols.select(*place, "symbol"))
-    runs = symbols.select(*place, "first_line", F.inline("runs"))
+    runs = symbols.select(*_PLACE, "first_line", F.inline("runs"))
+    depth = math.inf if measure else runs.agg(F.max("depth")).first()[0] or 1
+    index = SuffixArray.of(symbols, depth)
+    listed = F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias("runs")
+    deleted = _merged(_later_copies(runs, index)).groupBy("key").agg(listed)
+    if not measure:
+        return deleted
+    by_document = index.longest_repeats().groupBy(F.col("sequence.key").alias("key"))
+    return by_document.agg(F.max("repeat").alias("longest_repeat")).join(deleted, "key", "left")
+
+
+def _later_copies(runs: DataFrame, index: SuffixArray) -> DataFrame:
+    """The runs that are not the earliest of their longest-common-prefix interval."""
     earliest = F.min("place").alias("place")
-    of_slot = runs.join(index.suffixes, place).withColumn("place", F.struct(*place))
+    of_slot = runs.join(index.suffixes, _PLACE).withColumn("place", F.struct(*_PLACE))
     of_slot = of_slot.groupBy("slot", "depth").agg(earliest)
     originals = index.intervals(of_slot).groupBy("interval", "depth").agg(earliest)
-    return _merged(runs.join(originals.select("place.*", "depth"), [*place, "depth"], "left_anti"))
+    return runs.join(originals.select("place.*", "depth"), [*_PLACE, "depth"], "left_anti")
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stepfree.llm.batches import Words, offsets_of, scrambled, slices, text_record
 from stepfree.llm.components import connected_components, local_roots, to_roots
-from stepfree.llm.documents import document_key, keyed_rows, whole_text, with_fields
+from stepfree.llm.documents import document_key, keyed_rows, per_document, whole_text, with_fields
 from stepfree.llm.packed_bits import SignatureShape
 from stepfree.storage import materialize, materialize_steps
 
@@ -82,7 +82,9 @@ def drop_near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptio
     """Exactly one row, with all its columns, of each group: the one with the least id."""
     groups = materialize_steps(lambda: _grouped(docs, options), "groups")
     keepers = groups.where("key = first").select("key").distinct()
-    return keyed_rows(docs).dropDuplicates(["key"]).join(keepers, "key").select("row.*")
+    return (
+        keyed_rows(docs).dropDuplicates(["key"]).join(per_document(keepers), "key").select("row.*")
+    )
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -156,7 +158,7 @@ def _link(sets: DataFrame, keyed: DataFrame, options: MinHashOptions) -> DataFra
     shared = materialize(seats.groupBy("bucket").count().where("count > 1"), "buckets")
     company = F.sum("count").over(Window.partitionBy("node")).alias("company")
     members = materialize(seats.join(shared, "bucket").select(*seats.columns, company), "members")
-    involved = sets.select("node", "key").join(members, "node", "left_semi")
+    involved = per_document(sets.select("node", "key").join(members, "node", "left_semi"))
     texts = materialize(keyed.dropDuplicates(["key"]).join(involved, "key").drop("key"), "texts")
     sketches = sets.select("node", "sketch")
 
@@ -264,7 +266,7 @@ def _confirm(seats: DataFrame, texts: DataFrame, options: MinHashOptions) -> Dat
                 ]
                 yield pa.record_batch(list(np.concatenate(found, axis=1)), ["a", "b"])
 
-    tiles = seats.join(texts, "node").groupBy("tile")
+    tiles = per_document(seats).join(texts, "node").groupBy("tile")
     return tiles.agg(
         F.collect_list(F.struct("root", "probes", "text")).alias("seats"),
         F.sum(F.octet_length("text")).alias("bytes"),

@@ -7,6 +7,7 @@ splits it on the way back. A sequence leaves the rounds once they have covered i
 they end with the first that tells no more suffixes apart.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,7 +26,7 @@ _LEVELS_PER_PLAN = 2
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """``suffixes`` are the input rows, each with its ``slot`` in sorted order, counted from 0.
+    """``suffixes`` are the input rows, each with its ``length`` and its ``slot`` in sorted order.
 
     Equal suffixes share a slot. ``common`` gives each ``slot`` its ``lcp``: the number of symbols
     at its start that it has in common with the slot before. Its ``section`` is a range of slots
@@ -36,14 +37,25 @@ class SuffixArray:
     common: DataFrame
 
     @classmethod
-    def of(cls, symbols: DataFrame) -> "SuffixArray":
-        """Sort the suffixes of the rows (``sequence``, ``position``, ``symbol``: a long from 0)."""
-        suffixes, rounds = _rank_prefixes(symbols)
-        ordered = _ranked(suffixes.select("ranks"))
-        slots = materialize(_without_gaps(ordered), "slots")
-        placed = suffixes.join(slots, "ranks").select("sequence", "position", "slot")
+    def of(cls, symbols: DataFrame, depth: float = math.inf) -> "SuffixArray":
+        """Sort the suffixes of the rows (``sequence``, ``position``, ``symbol``: a long from 0).
+
+        A caller that asks for no deeper interval may have them sorted to ``depth`` symbols only.
+        """
+        suffixes, rounds = _rank_prefixes(symbols, depth)
+        slots = materialize(_without_gaps(_ranked(suffixes.select("ranks"))), "slots")
+        placed = suffixes.join(slots, "ranks").select("sequence", "position", "length", "slot")
         return cls(placed, _common_prefixes(slots, rounds))
 
+    def longest_repeats(self) -> DataFrame:
+        """The ``suffixes`` with ``repeat``: the depth of the deepest interval that each lies in."""
+        both_slots = F.explode(F.array("slot", F.col("slot") - 1)).alias("slot")
+        shared = self.suffixes.groupBy("slot", "length").count().where("count > 1").drop("count")
+        depths = self.common.select(both_slots, "lcp").union(shared)
+        return self.suffixes.join(
+            materialize(depths.groupBy("slot").agg(F.max("lcp").alias("repeat")), "repeats"), "slot"
+        )
+
     def intervals(self, prefixes: DataFrame) -> DataFrame:
         """Add ``interval`` to rows of (``slot``, ``depth``): the first slot that begins the same.
 
@@ -67,7 +79,7 @@ class SuffixArray:
         )
 
 
-def _rank_prefixes(symbols: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _rank_prefixes(symbols: DataFrame, depth: float) -> tuple[DataFrame, list[DataFrame]]:
     """Each suffix with the ``ranks`` of its first 1, 2, 4, ... symbols, which sort as it does.
 
     Also, per round, the table that gives each ``rank`` its two halves, ``head`` and ``tail``.
@@ -79,25 +91,25 @@ def _rank_prefixes(symbols: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         "position",
         F.col("symbol").alias("head"),
         F.array("symbol").alias("ranks"),
-        F.count("*").over(whole).alias("length"),
-        (F.row_number().over(in_order) - 1).alias("skipped"),
+        F.count("*").over(whole).alias("longest"),
+        (F.count("*").over(whole) - F.row_number().over(in_order) + 1).alias("length"),
     )
     finished, rounds = [], []
     while True:
         half = 2 ** len(rounds)
         tail = F.lead("head", half, _END).over(in_order)
         halves = materialize(ranked.withColumn("tail", tail), "halves")
-        finished.append(halves.where(F.col("length") <= half))
-        longer = halves.where(F.col("length") > half)
+        finished.append(halves.where(F.col("longest") <= half))
+        longer = halves.where(F.col("longest") > half)
         rounds.append(_ranked(longer.select("head", "tail")))
-        reaches_tail = F.col("length") - F.col("skipped") > half
-        ranks = F.when(reaches_tail, F.array_append("ranks", F.col("rank")))
+        ranks = F.when(F.col("length") > half, F.array_append("ranks", F.col("rank")))
         ranked = longer.join(rounds[-1], ["head", "tail"]).withColumns(
             {"ranks": ranks.otherwise(F.col("ranks")), "head": F.col("rank")}
         )
         ranked = ranked.drop("rank")
-        if rounds[-1].groupBy("head").count().where("count > 1").isEmpty():
-            parts = [part.select("sequence", "position", "ranks") for part in (*finished, ranked)]
+        if 2 * half >= depth or rounds[-1].groupBy("head").count().where("count > 1").isEmpty():
+            columns = "sequence", "position", "length", "ranks"
+            parts = [part.select(*columns) for part in (*finished, ranked)]
             return materialize(reduce(DataFrame.union, parts), "suffixes"), rounds
 
 

@@ -50,14 +50,14 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(spark, many_part
     assert dict(index.common.select("slot", "lcp").collect()) == dict(enumerate(common))
 
 
-@pytest.mark.parametrize("min_chars", [1, 9])
-def test_deletions_equal_brute_force(spark, min_chars, many_partitions):
+@pytest.mark.parametrize("min_chars, report", [(1, False), (3, False), (9, True)])
+def test_deletions_equal_brute_force(spark, min_chars, report, many_partitions):
     rng = random.Random(min_chars)
     lines = ["a", "b", " b\r", "cc", "dddd", "", "é😀", "a long enough line"]
     texts = [
         "\n".join(rng.choices([*lines, f"once {n}"], k=rng.randint(0, 14))) for n in range(150)
     ]
-    cut = line_dedup.delete_repeated_lines(documents(spark, enumerate(texts)), min_chars)
+    cut = line_dedup.delete_repeated_lines(documents(spark, enumerate(texts)), min_chars, report)
     assert [row.text for row in cut.orderBy("doc_id").collect()] == brute_force(texts, min_chars)
 
 
@@ -78,13 +78,16 @@ def test_odd_rows(spark):
     )
     assert {(r.key, r.row, r.runs) for r in found} == {(7, 7, 7)}
     assert {r.doc_id: r.deleted_runs for r in found if r.doc_id in (1, 2)} == {1: [], 2: [(2, 4)]}
+    longest = {r.doc_id: r.longest_repeat for r in found if r.longest_repeat}
+    assert longest == {1: 2, 2: 2, 3: 1, None: 1}
     assert line_dedup.delete_repeated_lines(documents(spark, [])).count() == 0
 
 
 def test_a_copy_of_very_many_lines(spark):
     text = "\n".join(f"line number {n} of a long made-up log" for n in range(30_000))
     cut = line_dedup.delete_repeated_lines(documents(spark, [(1, text), (2, f"new\n{text}")]))
-    assert [row.text for row in cut.orderBy("doc_id").collect()] == [text, "new"]
+    found = cut.orderBy("doc_id").select("text", "longest_repeat").collect()
+    assert found == [(text, 30_000), ("new", 30_000)]
 
 
 def test_a_corpus(spark, data_dir):

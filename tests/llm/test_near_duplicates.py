@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stepfree.llm import jobs, near_duplicates
 from stepfree.llm.components import connected_components, local_roots
-from tests.llm.support import ODD_ROWS, components, documents, prose, shingles
+from tests.llm.support import ODD_ROWS, components, documents, plan_of, prose, shingles
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -93,6 +93,12 @@ def test_odd_rows(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
+def test_dropping_copies_shuffles_the_rows_once(spark, small_data_dir):
+    kept = near_duplicates.drop_near_duplicates(jobs.read_corpus_table(spark, small_data_dir))
+    # The other exchange is that of the keys to keep.
+    assert plan_of(kept).count("Exchange") == 2
+
+
 def test_no_documents(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, [])).count() == 0
 
