@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut later copies of runs of lines, and drop the documents of which no text is left."""
-    cut = line_dedup.delete_repeated_lines(docs, report=None)
+    cut = line_dedup.delete_repeated_lines(docs, report=False)
     return _recounted(_with_text(cut))
 
 
