@@ -12,6 +12,7 @@ and collisions are counted within cells. A crowded cell is worked through in til
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from stepfree.llm.batches import scrambled
 from stepfree.llm.components import connected_components, local_roots, to_roots
 from stepfree.storage import materialize
 
+# Each cut shuffles all vectors, so this bounds how many copies of them lie on disk at once.
+CUTS_PER_PASS = 3
+
 _VERIFY_PAIRS = 4096
 
 
@@ -88,7 +92,7 @@ def similar_vector_groups(
         F.min("vec_id").alias("least_id"),
     )
     vectors = materialize(vectors.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    found = materialize(_search(vectors, options), "neighbours")
+    found = _search(vectors, options)
 
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     rooted = to_roots(vectors.withColumn("root", F.col("node")), "root", roots)
@@ -130,14 +134,15 @@ def _search(vectors: DataFrame, options: CollisionOptions) -> DataFrame:
         F.least("block", "other").alias("row"),
         F.greatest("block", "other").alias("column"),
     )
-    tiles = (
-        seats.join(vectors.join(placed, "node"), "node")
-        .groupBy(*tile)
-        .agg(
-            F.collect_list(F.struct("node", "block", "copies", "cells", "embedding")).alias("seats")
-        )
-    )
-    return tiles.drop("cell").mapInArrow(search, "node long, links long, root long")
+    seated = seats.join(vectors.join(placed, "node"), "node")
+    members = F.collect_list(F.struct("node", "block", "copies", "cells", "embedding"))
+    passes = []
+    for first in range(0, cuts, CUTS_PER_PASS):
+        in_pass = seated.where(F.col("cut").between(first, first + CUTS_PER_PASS - 1))
+        tiles = in_pass.groupBy(*tile).agg(members.alias("seats")).drop("cell")
+        found = tiles.mapInArrow(search, "node long, links long, root long")
+        passes.append(materialize(found, "neighbours"))
+    return reduce(DataFrame.union, passes)
 
 
 def _cells(embeddings: pa.Array, cuts: int, planes: int, seed: int) -> pa.Array:
