@@ -21,6 +21,14 @@ log = logging.getLogger(__name__)
 SMALL_ROWS = 100_000
 SMALL_BYTES = 16 * 2**20
 
+# Parquet pages carry checksums. On a mounted folder Hadoop would add a checksum file to each file,
+# and without its native library it starts a process for every file that it makes.
+_SCRATCH_OPTIONS = {
+    "compression": "zstd",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # The scratch folders made so far within ``materialize_steps``.
 _step_folders: ContextVar[list[str]] = ContextVar("step_folders")
 
@@ -62,8 +70,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(folder, mode="append", compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+        rows.write.options(**_SCRATCH_OPTIONS).parquet(folder, mode="append")
+    reader = spark.read.option("parquet.page.verify-checksum.enabled", True)
+    return reader.schema(rows.schema).parquet(folder)
 
 
 def materialize_steps(steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
