@@ -10,10 +10,9 @@ from stepfree import storage
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``facts`` to a table that is usually small: broadcast if it proves so, else salted."""
-    small = storage.collect_if_small(lookup)
-    if small is None:
-        return salted_join(facts, lookup, key, how)
-    computed = lookup.sparkSession.createDataFrame(small, lookup.schema)
+    computed, is_small = storage.small_or_stored(lookup)
+    if not is_small:
+        return salted_join(facts, computed, key, how)
     return facts.join(F.broadcast(computed), key, how)
 
 

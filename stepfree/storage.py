@@ -95,12 +95,27 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
     return head if head.num_rows <= SMALL_ROWS and head.nbytes <= SMALL_BYTES else None
 
 
+def small_or_stored(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute ``rows`` once: into memory if they prove small (true), else into a scratch table.
+
+    They are cached meanwhile, so finding them too large does not mean computing them again.
+    """
+    spark = rows.sparkSession
+    with setting(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
+    try:
+        small = collect_if_small(rows)
+        if small is None:
+            return materialize(rows, "summary"), False
+        return spark.createDataFrame(small, rows.schema), True
+    finally:
+        rows.unpersist()
+
+
 def compute_once(summary: DataFrame) -> DataFrame:
-    """Keep an aggregate for several readers: in memory if it is small, else as a scratch table."""
-    small = collect_if_small(summary)
-    if small is None:
-        return materialize(summary, "summary")
-    return summary.sparkSession.createDataFrame(small, summary.schema).coalesce(1)
+    """Keep an aggregate for several readers, in one partition if it is small."""
+    kept, is_small = small_or_stored(summary)
+    return kept.coalesce(1) if is_small else kept
 
 
 def qualified(spark: SparkSession, location: str) -> str:
