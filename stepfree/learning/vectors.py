@@ -112,12 +112,12 @@ class SparseMatrix:
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         """The product with ``dense``. A row's result never depends on the other rows."""
-        product = np.zeros((self.height, dense.shape[1]), dense.dtype)
+        product = np.zeros((self.height, dense.shape[1]))
         for rows, columns, values in self.groups:
             step = max(1, _ENTRIES_PER_STEP // columns.shape[1])
             for start in range(0, len(rows), step):
                 part = slice(start, start + step)
-                gathered = dense.take(columns[part], axis=0)
+                gathered = dense.take(columns[part], axis=0).astype(np.float64, copy=False)
                 product[rows[part]] = np.einsum("re,rek->rk", values[part], gathered)
         return product
 
