@@ -19,10 +19,11 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 def without_copies(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """The distinct wide ``rows``. ``keys`` is a table with all their keys, cheap to read.
 
-    If the keys that repeat prove to be few, only their rows are shuffled.
+    If the keys that repeat prove to be few, only their rows are shuffled. For a table of one file,
+    finding that out costs more than it saves.
     """
     repeats = keys.groupBy(key).count().where("count > 1").select(F.col(key).alias("repeated"))
-    small = storage.collect_if_small(repeats)
+    small = storage.collect_if_small(repeats) if len(keys.inputFiles()) > 1 else None
     if small is None:
         return rows.distinct()
     repeated = F.broadcast(rows.sparkSession.createDataFrame(small, repeats.schema))

@@ -125,9 +125,12 @@ def test_jobs_shuffle_no_page_of_a_table_of_many_splits(spark, many_splits_dir,
 
 
 @pytest.mark.parametrize("job", [markup.page_tokens, features.tfidf_features])
-def test_only_repeated_rows_are_shuffled_to_drop_copies(spark, many_splits_dir, capsys, job):
+def test_only_repeated_rows_are_shuffled_to_drop_copies(
+    spark, data_dir, many_splits_dir, capsys, job
+):
     tree = plan(job(spark, many_splits_dir), capsys).split("\n\n")[0]
     assert re.findall(r"LeftAnti|\bExchange", tree) == ["LeftAnti", "Exchange"]
+    assert_same_rows(job(spark, many_splits_dir), rows(job(spark, data_dir)))
 
 
 def test_all_domain_charts_come_from_one_scan(spark, many_splits_dir, capsys):
