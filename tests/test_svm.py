@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +126,44 @@ def test_any_number_of_rows_ends_within_one_percent_in_few_passes(
         assert passes < 200
 
 
+def phrased_examples(count: int) -> list[tuple[str, list[str]]]:
+    """Made-up texts of overlapping phrases. The label mostly follows the first of them."""
+    chance, words = random.Random(3), [f"w{number}" for number in range(40)]
+    phrases = [" ".join(chance.sample(words, chance.randrange(2, 7))) for _ in range(30)]
+    often = [1 / (rank + 1) for rank in range(30)]
+    drawn = [chance.choices(range(30), often, k=5) for _ in range(count)]
+    return [
+        (" ".join(phrases[p] for p in own), ["abc"[own[chance.random() < 0.2] % 3]])
+        for own in drawn
+    ]
+
+
+def test_many_distinct_texts_with_shared_phrases_take_few_passes(spark):
+    given = spark.createDataFrame(phrased_examples(60_000), "text string, labels array<string>")
+    assert max(row.iterations for row in svm.fit(given).summary.collect()) < 45
+
+
+@pytest.mark.parametrize("few_labels", [0, 100])
+def test_loss_and_gradient_summed_over_many_tasks_equal_dense_ones(spark, monkeypatch, few_labels):
+    monkeypatch.setattr(hinge_loss, "TREE_FAN_IN", 2)
+    monkeypatch.setattr(hinge_loss, "MIN_TASK_ENTRIES", 1)
+    monkeypatch.setattr(hinge_loss, "_FEW_LABELS_INSIDE", few_labels)
+    counts = np.array([[0, 0], [1, 0], [1, 0], [0, 2], [300, 1], [3, 70_000], [2, 2]])
+    labels = [["a"], ["b"], ["b"], [], ["a", "c"], ["c"], ["a"]]
+    examples = [("red " * r + "blue " * b, own) for (r, b), own in zip(counts.tolist(), labels)]
+    given = spark.createDataFrame(examples, "text string, labels array<string>")
+    terms = pa.table({"term": ["red", "blue"], "idf": [1.5, 2.5], "row_count": [5, 4]})
+    weights = np.array([[2.0, -1.5, 0.1], [-1.2, 2.5, -0.2]])
+    with hinge_loss.SquaredHingeLoss(given, terms, ["a", "b", "c"]) as loss:
+        losses, gradients = loss.at({0: weights[0], 2: weights[1]}, np.ones(1))
+    values = counts * [1.5, 2.5]
+    matrix = np.c_[values / np.linalg.norm(values, axis=1, keepdims=True).clip(1), np.ones(7)]
+    signs = np.array([[1 if name in own else -1 for own in labels] for name in "ac"])
+    shortfalls = np.maximum(0, 1 - signs * (weights @ matrix.T))
+    assert losses[:, 0] == pytest.approx((shortfalls**2).sum(axis=1), rel=1e-12)
+    assert gradients == pytest.approx(-2 * (signs * shortfalls) @ matrix, rel=1e-12)
+
+
 def test_an_unproven_fit_fails(spark):
     examples = [("red blue", ["a"]), ("red green", ["b"]), ("blue green", ["a"])]
     given = spark.createDataFrame(examples, "text string, labels array<string>")
