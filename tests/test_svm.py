@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from stepfree.learning import hinge_loss, svm
@@ -164,6 +165,26 @@ def test_loss_and_gradient_summed_over_many_tasks_equal_dense_ones(spark, monkey
     assert gradients == pytest.approx(-2 * (signs * shortfalls) @ matrix, rel=1e-12)
 
 
+def test_a_page_that_many_texts_end_in_is_kept_once_and_counts_for_each(spark):
+    chance, words = np.random.default_rng(4), np.array([f"w{number}" for number in range(600)])
+    pages = [[], chance.integers(600, size=900), chance.integers(600, size=700)]
+    drawn = [[*chance.integers(600, size=row % 5), *pages[row % 3]] for row in range(300)]
+    examples = [(" ".join(words[own]), ["ab"[row % 2]]) for row, own in enumerate(drawn)]
+    given = spark.createDataFrame(examples, "text string, labels array<string>")
+    counts = np.array([np.bincount(np.array(own, int), minlength=600) for own in drawn])
+    terms = pa.table({"term": words, "idf": np.ones(600), "row_count": (counts > 0).sum(axis=0)})
+    weights = chance.normal(size=601)
+    with hinge_loss.SquaredHingeLoss(given, terms, ["a", "b"]) as loss:
+        losses, gradients = loss.at({0: weights}, np.ones(1))
+        cached_bytes = len(cloudpickle.dumps(loss._blocks.collect()))
+    matrix = np.c_[counts / np.linalg.norm(counts, axis=1, keepdims=True).clip(1), np.ones(300)]
+    signs = np.resize([1, -1], 300)
+    shortfalls = np.maximum(0, 1 - signs * (matrix @ weights))
+    assert losses[0, 0] == pytest.approx(shortfalls @ shortfalls, rel=1e-12)
+    assert gradients[0] == pytest.approx(-2 * (signs * shortfalls) @ matrix, rel=1e-9)
+    assert cached_bytes < np.count_nonzero(counts)
+
+
 def test_an_unproven_fit_fails(spark):
     examples = [("red blue", ["a"]), ("red green", ["b"]), ("blue green", ["a"])]
     given = spark.createDataFrame(examples, "text string, labels array<string>")
