@@ -3,14 +3,18 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stepfree import storage
+from stepfree.functions.reports import RECORD_SCHEMA
+from stepfree.learning.vectors import in_slices
 from stepfree.operators import joins, page_evidence, page_markup, stylesheets
 from stepfree.plans import features, inspection, markup, remediation, sql, summaries
 from stepfree.session import setting
 from stepfree.sources.balance import balanced
+from stepfree.sources.report_folders import write_reports
 from stepfree.sources.tables import SCHEMAS, read_table
 from tests.support.tables import assert_same_rows, rows, run_sql
 
@@ -93,6 +97,25 @@ def test_pages_are_reduced_before_any_shuffle(spark, data_dir, capsys):
         assert "html#" not in exchange
 
 
+def test_a_run_of_long_pages_does_not_land_in_one_slice():
+    texts = pa.array(["x" * 2**20] * 12 + [None, "", "short"] * 2000 + ["y" * 5 * 2**20])
+    slices = list(in_slices([texts]))
+    assert pa.concat_arrays(slices) == texts
+    for part in slices:
+        assert len(part) == 1 or len("".join(part.drop_null().to_pylist())) <= 4 * 2**20
+
+
+def test_pages_reach_python_in_small_batches_while_reports_are_written(spark, tmp_path):
+    @F.arrow_udf("long")
+    def batch_bytes(pages: pa.Array) -> pa.Array:
+        return pa.repeat(pages.nbytes, len(pages))
+
+    pages = spark.range(3000, numPartitions=1).selectExpr("rpad(string(id), 10000, 'x') AS html")
+    record = F.lit(None).cast(f"struct<{RECORD_SCHEMA}>").alias("record")
+    written = write_reports(pages.select(record, batch_bytes("html").alias("size")), str(tmp_path))
+    assert written.agg(F.max("size")).first()[0] < 5 * 2**20
+
+
 @pytest.fixture(scope="module")
 def many_files_dir(spark, data_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("many-files")
