@@ -185,6 +185,63 @@ def test_a_page_that_many_texts_end_in_is_kept_once_and_counts_for_each(spark):
     assert cached_bytes < np.count_nonzero(counts)
 
 
+def test_near_rows_give_the_whole_loss_and_gradient(spark, monkeypatch):
+    monkeypatch.setattr(hinge_loss, "MIN_TASK_ENTRIES", 20_000)
+    chance, words = np.random.default_rng(5), np.array([f"w{number}" for number in range(600)])
+    pages = [[], chance.integers(600, size=900), chance.integers(600, size=700)]
+    drawn = [[*chance.integers(600, size=row % 5), *pages[row % 3]] for row in range(300)]
+    examples = [(" ".join(words[own]), ["ab"[row % 2]]) for row, own in enumerate(drawn)]
+    given = spark.createDataFrame(examples, "text string, labels array<string>")
+    counts = np.array([np.bincount(np.array(own, int), minlength=600) for own in drawn])
+    idf, weights = 1 + chance.random(600), 2 * chance.normal(size=601)
+    terms = pa.table({"term": words, "idf": idf, "row_count": (counts > 0).sum(axis=0)})
+    with hinge_loss.SquaredHingeLoss(given, terms, ["a", "b"]) as loss:
+        surveyed, _ = loss.survey({1: weights})
+        found = loss.on_near_rows({1: weights}, {1: 1.01}, 20, lambda *own: own[-1].at(weights))
+    values = counts * idf
+    matrix = np.c_[values / np.linalg.norm(values, axis=1, keepdims=True).clip(1), np.ones(300)]
+    signs = np.resize([-1, 1], 300)
+    shortfalls = np.maximum(0, 1 - signs * (matrix @ weights))
+    near_loss, gradient = found[1]
+    assert [*surveyed, *near_loss] == pytest.approx([shortfalls @ shortfalls] * 2, rel=1e-12)
+    assert gradient == pytest.approx(-2 * (signs * shortfalls) @ matrix, rel=1e-9)
+
+
+def newton_minimum(matrix: np.ndarray, signs: np.ndarray) -> float:
+    """The objective's minimum, by solving for the rows inside the margin until they stay."""
+    inside = np.ones(len(signs), bool)
+    for _ in range(100):
+        rows = matrix[inside]
+        weights = np.linalg.solve(np.eye(len(rows.T)) / 2 + rows.T @ rows, signs[inside] @ rows)
+        shortfalls = np.maximum(0, 1 - signs * (matrix @ weights))
+        if (inside == (shortfalls > 0)).all():
+            return weights @ weights / 2 + shortfalls @ shortfalls
+        inside = shortfalls > 0
+    raise AssertionError("no exact solution")
+
+
+@pytest.mark.parametrize("room, most_passes", [(1_000_000, 20), (3000, 100)])
+def test_many_labels_reach_the_minimum_in_few_passes_if_their_near_rows_have_room(
+    spark, tmp_path, monkeypatch, room, most_passes
+):
+    monkeypatch.setattr(svm, "MIN_NARROWED_ENTRIES", 0)
+    monkeypatch.setattr(svm, "MAX_NEAR_ENTRIES", room)
+    chance = random.Random(6)
+    # Made-up texts, in which two words mostly tell the label.
+    examples = []
+    for row in range(6000):
+        told = row % 16 if chance.random() < 0.95 else (row + 1) % 16
+        words = [f"k{told}", f"k{told}x{chance.randrange(3)}", *chance.sample("abcdef", 3)]
+        examples.append((" ".join(2 * word for word in words), [f"type-{row % 16}"]))
+    fitted = svm.fit(spark.createDataFrame(examples, "text string, labels array<string>"))
+    fitted.model.save(str(tmp_path))
+    matrix = design_matrix(plain.Model(str(tmp_path)), [text for text, _ in examples])
+    for name, _, objective, passes in fitted.summary.collect():
+        signs = np.array([1 if name in labels else -1 for _, labels in examples])
+        assert 1 - 1e-9 <= objective / newton_minimum(matrix, signs) <= 1.01
+        assert passes < most_passes
+
+
 def test_an_unproven_fit_fails(spark):
     examples = [("red blue", ["a"]), ("red green", ["b"]), ("blue green", ["a"])]
     given = spark.createDataFrame(examples, "text string, labels array<string>")
